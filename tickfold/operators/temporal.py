@@ -1,0 +1,96 @@
+"""Looking back over a span of time, with the work split by the clock rather than by key."""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tickfold.functions.clock import HOUR, MINUTE, micros_between, period_no
+
+_STATS = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
+_MERGE = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+
+
+def as_of_join(
+    rows: DataFrame, series: DataFrame, time: str, tolerance: int, width: int = MINUTE
+) -> DataFrame:
+    """Give each row, as struct ``match``, the newest row of ``series`` at or before its ``time``.
+
+    ``series`` has one row per time, and a match is at most ``tolerance`` microseconds older.
+    Both sides are sorted together within clock slices of ``width``; each slice also receives the
+    last row of ``series`` from before it.
+    """
+    slice_no = period_no(time, width).alias("_slice")
+    offers = series.select(slice_no, time, F.struct(*series.columns).alias("match"))
+
+    # A slice's last offer is handed on until the next slice with an offer of its own. That one
+    # is looked for within a stretch of the clock; at a stretch's end, spare copies do no harm.
+    reach = -(-tolerance // width)
+    stretch = Window.partitionBy(period_no(time, (reach + 1) * width)).orderBy("_slice")
+    until = F.least(F.lead("_slice").over(stretch), F.col("_slice") + max(reach, 1))
+    handed_on = (
+        offers.groupBy("_slice")
+        .agg(F.max(time).alias(time), F.max_by("match", time).alias("match"))
+        .withColumn("_until", until)
+        .select(F.expr("explode(sequence(_slice + 1, _until)) AS _slice"), time, "match")
+    )
+
+    asks = rows.select("*", slice_no, F.lit(True).alias("_asks"))
+    in_order = Window.partitionBy("_slice").orderBy(time, "_asks")
+    in_order = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    recent = micros_between(f"match.{time}", time) <= tolerance
+    return (
+        asks.unionByName(offers.unionByName(handed_on), allowMissingColumns=True)
+        .withColumn("match", F.last("match", ignorenulls=True).over(in_order))
+        .where("_asks")
+        .select(*rows.columns, F.when(recent, F.col("match")).alias("match"))
+    )
+
+
+def trailing_stats(
+    rows: DataFrame, key: str, time: str, value: str, span: int, width: int = HOUR
+) -> DataFrame:
+    """``count``, ``sum``, ``min`` and ``max`` of ``value`` over each row's trailing ``span``.
+
+    ``rows`` have one non-null value per key and time, and a window excludes its oldest instant.
+    A sliding range frame would gather a key in one task and add up the whole window again for
+    every row. Here a window has three parts, each of them a running aggregate or a few summaries:
+    the start of the row's own clock slice, the whole slices before it, and the end of the slice
+    that lies one ``span`` back. For the last, every row is echoed one ``span`` ahead.
+    """
+    if span % width or span <= width:
+        raise ValueError("span must be two or more whole slices")
+    n_slices = span // width
+    sliced = rows.select(key, time, value, period_no(time, width).alias("_slice"))
+    echoed = sliced.selectExpr(
+        key,
+        time,
+        f"pmod(unix_micros({time}), {width}) AS _place",
+        f"stack(2, _slice, {value}, NULL, _slice + {n_slices}, NULL, {value})"
+        f" AS (_slice, {value}, _echo)",
+    )
+
+    between = Window.partitionBy(key).orderBy("_slice").rangeBetween(1 - n_slices, -1)
+    whole = (
+        sliced.groupBy(key, "_slice")
+        .agg(*(stat(value).alias(name) for name, stat in _STATS.items()))
+        .withColumns({name: merge(name).over(between) for name, merge in _MERGE.items()})
+    )
+
+    in_slice = Window.partitionBy(key, "_slice")
+    own = in_slice.orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = in_slice.orderBy(F.desc("_place")).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        echoed.join(whole, [key, "_slice"])
+        .withColumns({name: _combined(name, value, own, later) for name in _STATS})
+        .where(F.col(value).isNotNull())
+        .select(key, time, value, *_STATS)
+    )
+
+
+def _combined(name: str, value: str, own: WindowSpec, later: WindowSpec) -> Column:
+    stat = _STATS[name]
+    start, middle, end = stat("_echo").over(later), F.col(name), stat(value).over(own)
+    if name == "min":
+        return F.least(start, middle, end)
+    if name == "max":
+        return F.greatest(start, middle, end)
+    return F.zeroifnull(start) + F.zeroifnull(middle) + end

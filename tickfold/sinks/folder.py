@@ -1,0 +1,59 @@
+"""The few file operations that Spark's writers do not offer, on any Hadoop file system."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder named by a path or URI, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._as_path(self.path)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def create(self) -> None:
+        """Make the folder if it is missing."""
+        self._files.mkdirs(self._root)
+
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names of the entries that start with ``prefix``."""
+        if not self._files.exists(self._root):
+            return []
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        with closing(self._files.open(self._entry(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file; an existing one is an error."""
+        with closing(self._files.create(self._entry(name), False)) as stream:
+            stream.write(text.encode())
+
+    @contextmanager
+    def staged(self, name: str) -> Iterator[str]:
+        """Yield a hidden name to write to, which becomes ``name`` only if the block succeeds."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield draft
+            if self._files.exists(self._entry(name)):
+                raise FileExistsError(f"{self.path}/{name} was written by another job")
+            if not self._files.rename(self._entry(draft), self._entry(name)):
+                raise OSError(f"could not publish {self.path}/{name}")
+        except BaseException:
+            self.remove(draft)
+            raise
+
+    def remove(self, name: str) -> None:
+        """Remove an entry that the caller itself has made in this run."""
+        self._files.delete(self._entry(name), True)
+
+    def _entry(self, name: str):
+        return self._as_path(f"{self.path}/{name}")
