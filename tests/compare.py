@@ -30,7 +30,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 def run_statement(name: str, data_dir: str) -> pa.Table:
     """The result of a stored statement."""
     with connect(data_dir) as connection:
-        return connection.execute(load_statement(name)).to_arrow_table()
+        return connection.sql(load_statement(name)).to_arrow_table()
 
 
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:

@@ -63,20 +63,18 @@ def mark_strings(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, f'"{_STRING_BODY}"', f'"{STRING_MARK}$1"')
 
 
-def marked_members(text: ColumnOrName) -> Column:
-    """The marked ``key`` and ``value`` of each field of a JSON object; null for other text.
+def field_types(text: ColumnOrName) -> Column:
+    """The marked ``names`` and the JSON ``types`` of an object's fields, in order and with repeats.
 
-    Of a repeated field only the last is listed.
+    Both are null unless the text is one complete JSON object.
     """
-
-    def last_of_each(members: Column) -> Column:
-        keys, entries = F.map_keys(members), F.map_entries(members)
-        final = F.filter(
-            entries, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"])
-        )
-        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(final)
-
-    return let(parse_whole(mark_strings(text), "map<string,string>"), last_of_each)
+    return let(
+        parse_whole(mark_strings(text), "map<string,string>"),
+        lambda fields: F.struct(
+            F.map_keys(fields).alias("names"),
+            F.transform(F.map_values(fields), marked_type).alias("types"),
+        ),
+    )
 
 
 def marked_type(value: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.clock import DAY, HOUR, floor_time, period_no, utc_date
+from tickfold.functions.clock import DAY, HOUR, floor_time, period_no, period_start, utc_date
 from tickfold.functions.columns import present
 from tickfold.functions.numbers import finite_or_null
 from tickfold.operators.quotes import QUOTE_KEY, QUOTE_VALUES, priced_rows
@@ -36,8 +36,8 @@ def thin(history: DataFrame, full_days: int = FULL_DAYS_KEPT) -> DataFrame:
     ``n_quotes`` says how many usable quotes each kept row stands for.
     """
     priced = priced_rows(history)
-    first_full_day = priced.agg(period_no(F.max("dates"), DAY) - full_days).scalar()
-    is_recent = period_no("dates", DAY) >= first_full_day
+    cutoff = period_start(period_no(F.max("dates"), DAY) - full_days, DAY)
+    is_recent = F.col("dates") >= priced.agg(cutoff).scalar()
 
     recent = compact(priced.where(is_recent)).drop("n_copies").withColumn("n_quotes", F.lit(1))
     last = F.max(F.struct("dates", *QUOTE_VALUES))
@@ -75,7 +75,13 @@ def compact_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
     folder = output_folder(spark, out_dir, "compact")
     history = read_table(spark, data_dir, "price_history")
     save_table(history.where(~present(*QUOTE_KEY)), f"{folder}/rejects")
-    by_day = compact(history).withColumn("quote_day", utc_date("dates"))
+    # Rebalancing splits large days over many tasks, and spares small ones a file per task.
+    by_day = (
+        compact(history)
+        .withColumn("quote_day", utc_date("dates"))
+        .hint("rebalance", "quote_day")
+        .sortWithinPartitions("quote_day", *QUOTE_KEY)
+    )
     return save_table(by_day, f"{folder}/history", ["quote_day"]).drop("quote_day")
 
 

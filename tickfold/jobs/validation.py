@@ -5,27 +5,13 @@ from pyspark.sql import functions as F
 
 from tickfold.operators.decoding import inspect_quotes, payload_text
 from tickfold.operators.messages import payload_bytes, topic_of
-from tickfold.operators.snapshots import item_id, parse_snapshots, rejected_bodies
+from tickfold.operators.snapshots import check_snapshots, rejected_bodies
 from tickfold.schemas import MESSAGE_KEY, TOPIC_PREFIX
 from tickfold.sinks.tables import new_token, save_table, set_aside
 from tickfold.sources.tables import read_table
 from tickfold.workspace import materialize, output_folder
 
 
-def check_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Add each response's ``status``, its element counts and the service's ``error_code``."""
-    routable = F.filter("items", lambda item: item_id(item).isNotNull())
-    error = F.from_json("body", "status struct<error_code bigint>")["status"]["error_code"]
-    checked = parse_snapshots(snapshots).withColumns(
-        {
-            "n_items": F.array_size("items"),
-            "n_routable": F.array_size(routable),
-            "error_code": F.when(F.col("status") == "not_array", error),
-        }
-    )
-    return checked.drop("items")
-
-
 def faulty_messages(messages: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
     """The messages that decoding would damage or misfile, with the first ``reason`` found."""
     reason = (

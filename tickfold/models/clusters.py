@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import is_positive, number_array
+from tickfold.functions.numbers import is_positive
 from tickfold.operators.quotes import priced_rows
 from tickfold.operators.series import Series, running_rank
 from tickfold.sinks.records import RecordLog
@@ -50,18 +50,17 @@ def fit_centres(points: DataFrame, n_points: int, k: int) -> np.ndarray:
     cut = by_cap.with_running(points, rank=running_rank()).withColumn(
         "cluster_no", F.expr(f"(rank - 1) * {k} DIV {n_points}")
     )
-    centres, _ = _cluster_means(cut, moved=F.lit(False))
-    former = None
+    means, _ = _cluster_means(cut, moved=F.lit(True))
+    candidate = None
     for _ in range(MAX_PASSES):
-        centres, former = _topped_up(points, centres, k), former if len(centres) == k else None
-        assigned = points.withColumn("cluster_no", nearest(centres))
-        moved = F.lit(True) if former is None else F.col("cluster_no") != nearest(former)
-        means, n_moved = _cluster_means(assigned, moved)
-        all_in_use = len(means) == len(centres)
-        if all_in_use and (n_moved < SETTLED_SHARE * n_points or np.allclose(means, centres)):
-            break
-        former, centres = centres, means
-    return centres
+        # One pass both tests the candidate against its clusters' means and takes the next step.
+        centres = _topped_up(points, means, k)
+        moved = F.lit(True) if candidate is None else F.col("cluster_no") != nearest(candidate)
+        means, n_moved = _cluster_means(points.withColumn("cluster_no", nearest(centres)), moved)
+        if n_moved < SETTLED_SHARE * n_points:
+            return candidate
+        candidate = centres if len(means) == len(centres) else None
+    return means
 
 
 def nearest(centres: np.ndarray) -> Column:
@@ -71,10 +70,9 @@ def nearest(centres: np.ndarray) -> Column:
 
 
 def _squared_distances(centres: np.ndarray) -> Column:
-    def to_centre(centre: Column) -> Column:
-        return sum((F.col("point")[n] - centre[n]) ** 2 for n in range(len(FEATURES)))
-
-    return F.transform(F.array(*(number_array(centre.tolist()) for centre in centres)), to_centre)
+    terms = " + ".join(f"pow(point[{n}] - centre[{n}], 2)" for n in range(len(FEATURES)))
+    table = f"from_json('{centres.tolist()}', 'array<array<double>>')"
+    return F.expr(f"transform({table}, centre -> {terms})")
 
 
 def _cluster_means(assigned: DataFrame, moved: Column) -> tuple[np.ndarray, int]:

@@ -10,6 +10,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,11 +100,11 @@ def _multiply(
         for _, dense in chunks(batches):
             total += dense.T @ np.column_stack([dense @ basis, np.ones(len(dense))])
         if total.any():
-            yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+            yield pa.record_batch({"bar": hours, "sums": list(total)})
 
-    partials = matrix.mapInArrow(partial_product, "cell bigint, value double")
-    sums = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
-    product = sums["value"].to_numpy().reshape(len(hours), width)
+    partials = matrix.mapInArrow(partial_product, "bar bigint, sums array<double>")
+    totals = partials.groupBy("bar").agg(Summarizer.sum(array_to_vector("sums")))
+    product = np.array([sums.toArray() for _, sums in sorted(totals.collect())])
     return product[:, :-1], product[:, -1]
 
 

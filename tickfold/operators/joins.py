@@ -35,8 +35,10 @@ class Lookup:
 
         salts = F.broadcast(self._salts_of_hot_keys(rows))
         n_salts = F.coalesce("_n_salts", F.lit(1))
+        # Unlike a random salt, this one is the same when a lost task is run again.
+        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
         salted = rows.join(salts, self._keys, "left").select(
-            *rows.columns, F.pmod(F.xxhash64(*rows.columns), n_salts).alias("_salt")
+            *rows.columns, F.pmod(spread, n_salts).alias("_salt")
         )
         copies = self._table.join(salts, self._keys, "left").select(
             *self._table.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")

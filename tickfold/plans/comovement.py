@@ -65,7 +65,8 @@ def pair_correlations(history: DataFrame, watchlists: DataFrame) -> DataFrame:
     )
     pair = ["currency_a", "currency_b"]
     pairs = watched_pairs(watchlists.join(traded, "asset_id", "left_semi"))
-    pairs = pairs.repartition(task_count(history.sparkSession), *pair)
+    # Pairs are small but costly, so they must not be coalesced by size into a few tasks.
+    pairs = pairs.repartition(task_count(history.sparkSession), "currency_b", "currency_a")
 
     returns = weeks.select("currency", "week", "returns")
     side_a = Lookup(returns.toDF("currency_a", "week", "a"), ["currency_a"])

@@ -86,3 +86,22 @@ def price_spikes(spark: SparkSession, data_dir: str, log_gap: float = SPIKE_LOG_
         .withColumn("log_gap", log_ratio("price", "median_price"))
         .where(F.abs("log_gap") > log_gap)
     )
+
+
+def asset_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids that differ from a more frequent one only in case or surrounding spaces.
+
+    Both sinks compare ids exactly, so each such variant splits an asset's history and document.
+    """
+    spellings = (
+        read_table(spark, data_dir, "price_history")
+        .where(present("currency"))
+        .groupBy("currency")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("folded", F.lower(F.trim("currency")))
+    )
+    usual = spellings.groupBy("folded").agg(
+        F.min_by("currency", F.struct(-F.col("n_rows"), "currency")).alias("usual_currency"),
+        F.max("n_rows").alias("n_usual_rows"),
+    )
+    return spellings.join(usual, "folded").where("currency != usual_currency").drop("folded")

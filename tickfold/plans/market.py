@@ -10,6 +10,7 @@ from tickfold.operators.joins import Lookup
 from tickfold.operators.quotes import QUOTE_KEY, adjacent, first_price, last_price, priced_rows
 from tickfold.operators.series import Series, key_total, running_rank, running_sum
 from tickfold.sources.tables import read_table
+from tickfold.workspace import materialize
 
 TOP_MOVERS = 10
 INDEX_BASE_LEVEL = 100
@@ -39,7 +40,7 @@ def market_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each day's assets by their closing market cap, with single and cumulative shares."""
-    caps = (
+    caps = materialize(
         read_table(spark, data_dir, "price_history")
         .where(present(*QUOTE_KEY) & is_positive("market_cap"))
         .groupBy(utc_date("dates").alias("quote_day"), "currency")

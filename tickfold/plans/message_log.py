@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tickfold.functions import json_text
 from tickfold.functions.clock import utc_date
+from tickfold.functions.columns import present
 from tickfold.operators.decoding import decode_messages, payload_text
 from tickfold.operators.joins import Lookup
 from tickfold.operators.messages import PARTITION_KEY
+from tickfold.operators.quotes import QUOTE_KEY, to_history
 from tickfold.operators.series import Series
-from tickfold.schemas import MESSAGE_KEY, TICK_FIELDS
+from tickfold.schemas import ARRIVAL_ORDER, MESSAGE_KEY, TICK_FIELDS
 from tickfold.sources.tables import read_table
 
 
@@ -82,17 +84,51 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per day, the top-level fields and JSON types that the source really sends."""
-    messages = read_table(spark, data_dir, "quote_messages")
-    fields = messages.select(
-        utc_date("broker_ts").alias("broker_day"), "topic", "payload"
-    ).select("broker_day", "topic", F.inline(json_text.marked_members(payload_text())))
+    """Count, per day, the top-level fields and JSON types that the source really sends.
+
+    Most of a topic's messages share one layout, so layouts are counted before they are unpacked.
+    """
+    layouts = (
+        read_table(spark, data_dir, "quote_messages")
+        .groupBy(
+            utc_date("broker_ts").alias("broker_day"),
+            "topic",
+            json_text.field_types(payload_text()).alias("layout"),
+        )
+        .count()
+    )
+    last_of_its_name = "array_position(reverse(layout.names), name) = size(layout.names) - place"
     return (
-        fields.groupBy(
+        layouts.selectExpr("*", "posexplode(layout.names) AS (place, name)")
+        .where(last_of_its_name)
+        .groupBy(
             "broker_day",
-            json_text.marked_text(F.col("key")).alias("field_name"),
-            json_text.marked_type(F.col("value")).alias("json_type"),
+            json_text.marked_text(F.col("name")).alias("field_name"),
+            F.get("layout.types", "place").alias("json_type"),
         )
-        .agg(F.count("*").alias("n_messages"), F.count_distinct("topic").alias("n_topics"))
+        .agg(F.sum("count").alias("n_messages"), F.count_distinct("topic").alias("n_topics"))
         .withColumn("declared", F.col("field_name").isin(*TICK_FIELDS))
     )
+
+
+def quote_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the quotes whose last published price differs from their first.
+
+    The history holds both prices without saying which came later; only the log can tell.
+    """
+    ticks = decode_messages(read_table(spark, data_dir, "quote_messages"))
+    published = F.struct(*ARRIVAL_ORDER, "price")
+    return (
+        to_history(ticks, *ARRIVAL_ORDER)
+        .where(present(*QUOTE_KEY, "price"))
+        .groupBy(*QUOTE_KEY)
+        .agg(F.min(published).alias("first"), F.max(published).alias("last"))
+        .where("first.price != last.price")
+        .selectExpr(
+            *QUOTE_KEY,
+            "first.price AS first_price",
+            "last.price AS corrected_price",
+            "first.broker_ts AS first_ts",
+            "last.broker_ts AS last_ts",
+        )
+    )

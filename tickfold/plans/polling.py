@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions.clock import POLL_INTERVAL, period_no, period_start
-from tickfold.operators.snapshots import has_elements
+from tickfold.operators.snapshots import check_snapshots, has_elements
 from tickfold.sources.tables import read_table
 
+# The error code with which the market service asks a collector to slow down.
+RATE_LIMITED = 429
+
 
 def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of five-minute slots in which a collector landed no usable response.
@@ -56,3 +59,20 @@ def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("n_bad").alias("n_bad_responses"),
         )
     )
+
+
+def collector_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each collector's responses by outcome, to tell used-up quotas from bad connections."""
+    status = F.col("status")
+    return (
+        check_snapshots(read_table(spark, data_dir, "market_snapshots"))
+        .groupBy("collector_id")
+        .agg(
+            F.count("*").alias("n_responses"),
+            F.count_if(status == "ok").alias("n_good"),
+            F.count_if(F.col("error_code") == RATE_LIMITED).alias("n_rate_limited"),
+            F.count_if(F.col("error_code") != RATE_LIMITED).alias("n_service_errors"),
+            F.count_if(status.isin("blank", "not_json")).alias("n_broken"),
+            F.max(F.when(status == "ok", F.col("fetched_at"))).alias("last_good_at"),
+        )
+    )

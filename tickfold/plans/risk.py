@@ -99,26 +99,27 @@ def beta_to_bitcoin(spark: SparkSession, data_dir: str, base: str = BASE_ASSET)
 
 def peg_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the episodes off the dollar peg of assets that are on it for most of their quotes."""
-    quotes = usable_quotes(read_table(spark, data_dir, "price_history"))
-    quotes = quotes.withColumn("on_peg", F.col("price").between(*PEG_BAND))
-    pegged = (
-        quotes.groupBy("currency")
-        .agg(F.expr("2 * count_if(on_peg) > count(*)").alias("pegged"))
+    history = read_table(spark, data_dir, "price_history")
+    on_peg = F.col("price").between(*PEG_BAND)
+    pegged = materialize(
+        usable_quotes(history)
+        .groupBy("currency")
+        .agg((2 * F.count_if(on_peg) > F.count("*")).alias("pegged"))
         .where("pegged")
     )
+    quotes = usable_quotes(Lookup(pegged, ["currency"]).join(history, "left_semi"))
     episodes = quote_series().runs(
-        quotes, ["on_peg"], low_price=(F.min, "price"), high_price=(F.max, "price")
+        quotes.withColumn("on_peg", on_peg),
+        ["on_peg"],
+        low_price=(F.min, "price"),
+        high_price=(F.max, "price"),
     )
-    return (
-        episodes.where("NOT on_peg")
-        .join(pegged, "currency")
-        .selectExpr(
-            "currency",
-            "run_start AS start_dates",
-            "run_end AS end_dates",
-            "next_start AS recovered_dates",
-            "run_length AS n_quotes",
-            "low_price",
-            "high_price",
-        )
+    return episodes.where("NOT on_peg").selectExpr(
+        "currency",
+        "run_start AS start_dates",
+        "run_end AS end_dates",
+        "next_start AS recovered_dates",
+        "run_length AS n_quotes",
+        "low_price",
+        "high_price",
     )

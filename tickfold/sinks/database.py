@@ -1,37 +1,37 @@
 """The price history as a table in a relational database."""
 
-import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
-from py4j.protocol import Py4JJavaError
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.functions.numbers import finite_or_null
-from tickfold.schemas import SINK_NAME
+from tickfold.operators.quotes import QUOTE_KEY, QUOTE_VALUES
+from tickfold.schemas import HISTORY, SINK_NAME
 from tickfold.sinks.tables import new_token
+from tickfold.sources.tables import empty_table
 
 SETTINGS_PREFIX = "spark.tickfold.jdbc."
 
-_NUMBERS = ("price", "volume", "market_cap")
-_NO_SUCH_TABLE = re.compile(r"(table|relation)\b.* (does not|doesn't) exist", re.IGNORECASE)
-
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A JDBC table, created on first write.
+    """A JDBC table, created on first use. ``options`` carry credentials and other JDBC options.
 
-    ``options`` carry the credentials and any other JDBC option. At most ``connections`` tasks
-    talk to the database at a time. Appends are at least once: the rows have no key by which the
-    database could recognise a repeated task or batch.
+    History rows have no key, so a plain JDBC append would store a retried task or a replayed batch
+    twice. Here at most ``connections`` tasks fill a staging table, and one transaction then moves
+    the rows over and enters the batch's token in the table ``<table>_loads``.
     """
 
+    spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
     table: str = SINK_NAME
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
-    rows_per_insert: int = 10_000
+    rows_per_call: int = 10_000
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "DatabaseTable":
@@ -45,44 +45,95 @@ class DatabaseTable:
             if name.startswith(SETTINGS_PREFIX)
         }
         url = settings.pop("url", None) or in_process_database(spark)
-        return cls(url, settings.pop("table", SINK_NAME), settings)
-
-    def jdbc_options(self) -> dict[str, str]:
-        """Options for Spark's JDBC reader and writer."""
-        return {
-            "url": self.url,
-            "dbtable": self.table,
-            "numPartitions": str(self.connections),
-            "batchsize": str(self.rows_per_insert),
-            "fetchsize": str(self.rows_per_insert),
-            **self.options,
-        }
+        return cls(spark, url, settings.pop("table", SINK_NAME), settings)
 
     def append(self, rows: DataFrame, token: str) -> None:
-        """Insert the five history columns. NaN and infinities become null outside PostgreSQL."""
-        history = rows.select("currency", "dates", *_NUMBERS)
+        """Insert the five history columns, all or nothing, unless this token was loaded before.
+
+        Only PostgreSQL can hold NaN and infinities; elsewhere they are stored as null.
+        """
+        staging = f"{self.table}_{new_token()[:16]}"
+        history = rows.select(*QUOTE_KEY, *QUOTE_VALUES)
         if not self.url.startswith("jdbc:postgresql:"):
-            history = history.withColumns({name: finite_or_null(name) for name in _NUMBERS})
-        history.write.save(format="jdbc", mode="append", **self.jdbc_options())
-
-    def exists(self, spark: SparkSession) -> bool:
-        """Whether the table is there. Any other error of the database is raised."""
-        try:
-            spark.read.load(format="jdbc", **self.jdbc_options())
-        except Py4JJavaError as error:
-            if not _NO_SUCH_TABLE.search(str(error.java_exception.getMessage())):
-                raise
-            return False
-        return True
-
-    def read(self, spark: SparkSession) -> DataFrame:
+            history = history.withColumns({name: finite_or_null(name) for name in QUOTE_VALUES})
+
+        self._create(self.table, HISTORY)
+        self._create(self._ledger, "token string", createTableColumnTypes="token VARCHAR(99)")
+        with self._connect() as connection:
+            if self._is_loaded(connection, token):
+                return
+            self._create(staging, HISTORY)
+            try:
+                history.write.save(format="jdbc", mode="append", **self._options(dbtable=staging))
+                self._move(connection, staging, history.count(), token)
+            finally:
+                connection.rollback()
+                connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
+                connection.commit()
+
+    def read(self) -> DataFrame:
         """The stored rows, fetched in parallel by ranges of ``dates``."""
-        options = self.jdbc_options()
-        times = spark.read.load(format="jdbc", **options).select("dates")
-        low, high = times.agg(*(end("dates").cast("string") for end in (F.min, F.max))).first()
+        self._create(self.table, HISTORY)
+        dates = self._quoted("dates")
+        span = f"SELECT MIN({dates}) AS oldest, MAX({dates}) AS newest FROM {self.table}"
+        ends = self.spark.read.load(format="jdbc", **self._options(query=span))
+        low, high = ends.select(*(F.col(name).cast("string") for name in ends.columns)).first()
+        options = self._options(dbtable=self.table)
         if low != high:
             options |= {"partitionColumn": "dates", "lowerBound": low, "upperBound": high}
-        return spark.read.load(format="jdbc", **options)
+        return self.spark.read.load(format="jdbc", **options)
+
+    @property
+    def _ledger(self) -> str:
+        return f"{self.table}_loads"
+
+    def _options(self, **specific: str) -> dict[str, str]:
+        sizes = dict.fromkeys(("batchsize", "fetchsize"), str(self.rows_per_call))
+        common = {"url": self.url, "numPartitions": str(self.connections), **sizes}
+        return common | dict(self.options) | specific
+
+    def _quoted(self, column: str) -> str:
+        mark = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+        return f"{mark}{column}{mark}"
+
+    def _create(self, table: str, schema: str, **options: str) -> None:
+        """Have Spark create a table, in the database's own types, if it is missing."""
+        writer = empty_table(self.spark, schema).write
+        writer.save(format="jdbc", mode="ignore", **self._options(dbtable=table, **options))
+
+    @contextmanager
+    def _connect(self) -> Iterator[JavaObject]:
+        properties = self.spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        manager = self.spark._jvm.java.sql.DriverManager
+        with closing(manager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            finally:
+                connection.rollback()
+
+    def _is_loaded(self, connection: JavaObject, token: str) -> bool:
+        lookup = connection.prepareStatement(
+            f"SELECT 1 FROM {self._ledger} WHERE {self._quoted('token')} = ?"
+        )
+        lookup.setString(1, token)
+        found = lookup.executeQuery().next()
+        connection.rollback()
+        return found
+
+    def _move(self, connection: JavaObject, staging: str, n_rows: int, token: str) -> None:
+        columns = ", ".join(map(self._quoted, (*QUOTE_KEY, *QUOTE_VALUES)))
+        n_moved = connection.createStatement().executeLargeUpdate(
+            f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging}"
+        )
+        if n_moved != n_rows:
+            raise RuntimeError(f"staged {n_moved} rows instead of {n_rows}; nothing was loaded")
+        entry = connection.prepareStatement(f"INSERT INTO {self._ledger} VALUES (?)")
+        entry.setString(1, token)
+        entry.executeUpdate()
+        connection.commit()
 
 
 def in_process_database(spark: SparkSession) -> str:

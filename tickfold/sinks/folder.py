@@ -3,7 +3,9 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import partial
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +14,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._as_path = self._java("org.apache.hadoop.fs.Path")
         self._root = self._as_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,7 +27,12 @@ class Folder:
         """The sorted names of the entries that start with ``prefix``."""
         if not self._files.exists(self._root):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        # Joined on the Java side, because a call per entry would be slow for a long-lived table.
+        entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._files.listStatus(self._root)
+        )
+        paths = self._java("scala.Predef").genericWrapArray(entries).mkString("\n")
+        names = (path.rpartition("/")[2] for path in paths.splitlines())
         return sorted(name for name in names if name.startswith(prefix))
 
     def read_text(self, name: str) -> str:
@@ -55,5 +63,5 @@ class Folder:
         """Remove an entry that the caller itself has made in this run."""
         self._files.delete(self._entry(name), True)
 
-    def _entry(self, name: str):
+    def _entry(self, name: str) -> JavaObject:
         return self._as_path(f"{self.path}/{name}")

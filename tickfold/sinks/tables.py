@@ -61,7 +61,8 @@ class _Table:
 
     def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         with self.folder.staged(name) as draft:
-            _write_files(rows.select(self.schema.names), f"{self.folder.path}/{draft}", partition_by)
+            writer = rows.select(self.schema.names).write.partitionBy(*partition_by)
+            writer.parquet(f"{self.folder.path}/{draft}")
 
 
 class AppendTable(_Table):
@@ -89,7 +90,9 @@ class AppendTable(_Table):
     def read(self, token: str | None = None) -> DataFrame:
         """The rows written so far, or those of one write."""
         commits = self._commits()
-        return self._scan(*commits.values()) if token is None else self._scan(commits[token])
+        if token is not None:
+            return self._scan(commits[token])
+        return self._scan(".") if commits else self._scan()
 
     def without_stored(self, rows: DataFrame, key: str) -> DataFrame:
         """Those ``rows`` whose ``key`` the table does not hold."""
@@ -166,7 +169,7 @@ class DailyTable(_Table):
         with self.folder.staged(name) as draft:
             parts = Folder(self.spark, f"{self.folder.path}/{draft}")
             by_day = rows.select(*self.schema.names, self._day.alias(_DAY))
-            _write_files(by_day, parts.path, [_DAY])
+            by_day.write.partitionBy(_DAY).parquet(parts.path)
             written = {int(part.split("=")[1]): name for part in parts.names(_DAY)}
             untouched = {day: holder for day, holder in before.items() if day not in days}
             if written.keys() & untouched.keys():
@@ -201,10 +204,3 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     table = VersionedTable(rows.sparkSession, path, rows.schema)
     table.replace(rows, new_token(), partition_by)
     return table.read()
-
-
-def _write_files(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write Parquet. Rebalancing splits large partitions and spares small ones a file per task."""
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    rows.write.partitionBy(*partition_by).parquet(path)

@@ -22,7 +22,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer removes from the plans that use it."""
     layout = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    return spark.range(1).select(F.lit(None).cast(layout).alias("row")).select("row.*").limit(0)
+    nothing = spark.range(0).where(F.lit(False))
+    return nothing.select(F.lit(None).cast(layout).alias("row")).select("row.*")
 
 
 def stream_files(

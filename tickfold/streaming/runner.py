@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 from typing import Literal
 
@@ -76,14 +77,16 @@ class Delivery:
 def start_job(stream: DataFrame, job: Job, delivery: Delivery) -> StreamingQuery:
     """Start delivering ``stream``. Progress is saved only after a batch has been dealt with."""
     trigger = {"processingTime": job.every} if job.every else {"availableNow": True}
+    query_id: Future[str] = Future()
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         # Batch ids restart with every new checkpoint; the query id tells the checkpoints apart.
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        deliver(rows, batch_id, f"{query_id}-{batch_id}", job, delivery)
+        deliver(rows, batch_id, f"{query_id.result()}-{batch_id}", job, delivery)
 
     writer = stream.writeStream.option("checkpointLocation", job.checkpoint).trigger(**trigger)
-    return writer.foreachBatch(on_batch).start()
+    query = writer.foreachBatch(on_batch).start()
+    query_id.set_result(query.id)
+    return query
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -103,10 +106,13 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 
 def deliver(rows: DataFrame, batch_id: int, token: str, job: Job, delivery: Delivery) -> None:
-    """Hand one batch to the handler unless it is empty, and record the outcome."""
+    """Hand one batch to the handler unless it is empty, and record the outcome.
+
+    Only the handler's failures are quarantined. A batch that cannot be read always stops the job.
+    """
     audit = job.audit(rows.sparkSession)
     reason = F.lit(None) if delivery.reject_reason is None else delivery.reject_reason
-    n_rows = None
+    n_rows, handed_over = None, False
     with cached(delivery.prepare(rows) if delivery.prepare else rows) as batch:
         try:
             n_rows, n_rejects = batch.agg(F.count("*"), F.count(reason)).first()
@@ -114,11 +120,12 @@ def deliver(rows: DataFrame, batch_id: int, token: str, job: Job, delivery: Deli
                 rejects = batch.withColumn("reason", reason).where("reason IS NOT NULL")
                 set_aside(rejects, job.path("rejects"), token, delivery.identity)
             if n_rows:
+                handed_over = True
                 delivery.handler(batch, token)
         except Exception as error:
             log.error("batch %d failed: %s", batch_id, error)
             audit.write_audit(batch_id, n_rows, FAILED, str(error))
-            if job.on_error == "fail":
+            if job.on_error == "fail" or not handed_over:
                 raise
             refused = batch.where(reason.isNull()).withColumn("error", F.lit(str(error)))
             if "batch_id" not in refused.columns:
