@@ -33,18 +33,16 @@ def run_statement(name: str, data_dir: str) -> pa.Table:
         return connection.sql(load_statement(name)).to_arrow_table()
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
-    """Check a result's column names, types and rows against a stored statement."""
-    assert_same_rows(result.toArrow(), run_statement(name, data_dir))
-
-
-def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(
+    actual: pa.Table | DataFrame, expected: pa.Table | DataFrame, exact: bool = False
+) -> None:
     """Check that two results have the same columns and, in any order, the same rows."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _layout(actual) == _layout(expected)
     found, wanted = _sorted_rows(actual), _sorted_rows(expected)
     for row, other in zip(found, wanted):
-        assert all(map(_same_value, row, other)), f"{row} != {other} in {actual.column_names}"
+        same = all(_same_value(left, right, exact) for left, right in zip(row, other))
+        assert same, f"{row} != {other} in {actual.column_names}"
     assert len(found) == len(wanted)
 
 
@@ -61,8 +59,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in ordered.columns)))
 
 
-def _same_value(left: object, right: object) -> bool:
+def _same_value(left: object, right: object, exact: bool) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         close = math.isclose(left, right, rel_tol=RELATIVE_TOLERANCE, abs_tol=ABSOLUTE_TOLERANCE)
-        return close or (math.isnan(left) and math.isnan(right))
+        return (left == right if exact else close) or (math.isnan(left) and math.isnan(right))
     return left == right

@@ -11,12 +11,17 @@ from tickfold.session import build_session
 def spark(tmp_path_factory):
     """A session whose time zone is half an hour off UTC, which no result may depend on."""
     folder = tmp_path_factory.mktemp("spark")
+    # The quick compiler alone suits thousands of tiny jobs best.
+    java_options = (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        f"-Dderby.stream.error.file={folder}/derby.log"
+    )
     session = build_session(
         "tickfold-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
+            "spark.driver.extraJavaOptions": java_options,
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kolkata",
@@ -47,3 +52,9 @@ def odd_dir(odd_feed, tmp_path_factory):
     for name, rows in odd_feed.items():
         land(folder, name, rows)
     return folder
+
+
+@pytest.fixture(params=["odd_dir", "sample_dir"])
+def data_dir(request):
+    """Each of the two data folders in turn."""
+    return request.getfixturevalue(request.param)
