@@ -13,7 +13,7 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     # The quick compiler alone suits thousands of tiny jobs best.
     java_options = (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m "
         f"-Dderby.stream.error.file={folder}/derby.log"
     )
     session = build_session(
@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": java_options,
             "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kolkata",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -9,8 +9,10 @@ import random
 from datetime import timedelta, timezone
 
 from tests.rows import at
+from tickfold.schemas import DEFAULT_ASSETS
 
-ASSETS = ["bitcoin", "ethereum", "solana", "tether", "Bitcoin", "bitcoin ", "café/😀", "￮", ""]
+ASSETS = [*DEFAULT_ASSETS, "Bitcoin", "bitcoin ", "café/😀", "\uffee", ""]
+WATCHED = [*ASSETS, "flat", "typo"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0]
 BROKEN_PAYLOADS = [
     None,
@@ -50,7 +52,7 @@ def build_feed(seed: int) -> dict[str, list[tuple]]:
     history, messages = _history(dice), _messages(dice)
     return {
         "market_snapshots": _snapshots(dice),
-        "watchlists": [(dice.randrange(4), dice.choice([*ASSETS, "flat", "typo"])) for _ in range(30)],
+        "watchlists": [(dice.randrange(4), dice.choice(WATCHED)) for _ in range(30)],
         "quote_messages": messages,
         "consumer_offsets": _commits(dice, messages),
         "tick_batches": _ticks(dice),
@@ -136,7 +138,8 @@ def _messages(dice):
     for time in sorted(_time(dice, hours=72) for _ in range(500)):
         asset = dice.choice(["bitcoin"] * 4 + ASSETS)
         partition = ("crypto_" + asset, dice.randrange(3) if asset == "bitcoin" else 0)
-        ends[partition] = ends.get(partition, dice.choice([0, 2**33])) + dice.choice([1, 1, 1, 2, 90])
+        end = ends.get(partition, dice.choice([0, 2**33]))
+        ends[partition] = end + dice.choice([1, 1, 1, 2, 90])
         payload = json.dumps(_object(dice, asset), ensure_ascii=dice.random() < 0.5).encode()
         rows.append((*partition, ends[partition], time, _spoil(dice, payload, BROKEN_PAYLOADS)))
     return rows

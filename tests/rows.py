@@ -60,7 +60,8 @@ def values(result: DataFrame, *columns: str) -> list[tuple]:
 
 def quote(asset, price=None, time: datetime | None = None, **fields) -> dict:
     """A quote object as the market service sends it."""
-    return {"id": asset, "current_price": price, "last_updated": time and time.isoformat(), **fields}
+    spelled = time and time.isoformat()
+    return {"id": asset, "current_price": price, "last_updated": spelled, **fields}
 
 
 def message(offset: int, content: dict | bytes | None, topic: str = "crypto_bitcoin") -> tuple:

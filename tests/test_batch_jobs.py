@@ -18,7 +18,8 @@ from tickfold.operators.snapshots import REJECTED_STATUSES
 def test_a_backfill_keeps_the_stored_rows_and_inserts_once(spark, odd_feed, odd_dir, tmp_path):
     first, second = (backfill_history(spark, odd_dir, str(tmp_path)).count() for _ in range(2))
     assert first > 0 and second == 0
-    assert spark.read.parquet(f"{tmp_path}/history").count() == len(odd_feed["price_history"]) + first
+    n_stored = spark.read.parquet(f"{tmp_path}/history").count()
+    assert n_stored == len(odd_feed["price_history"]) + first
 
 
 def test_missing_quotes_are_republished_once_on_their_own_topic(spark, odd_dir, tmp_path):
@@ -61,7 +62,8 @@ def test_compaction_accounts_for_every_row_in_a_folder_per_day(spark, odd_feed,
 
 
 def test_rejected_bodies_are_kept_unchanged(spark, odd_feed, odd_dir, tmp_path):
-    statuses = dict(values(validate_snapshots(spark, odd_dir, str(tmp_path)), "snapshot_id", "status"))
+    checked = validate_snapshots(spark, odd_dir, str(tmp_path))
+    statuses = dict(values(checked, "snapshot_id", "status"))
     assert values(spark.read.parquet(f"{tmp_path}/rejects").drop("commit")) == sorted(
         (*row, statuses[row[0]])
         for row in odd_feed["market_snapshots"]

@@ -46,7 +46,7 @@ def test_the_three_jobs_run_one_after_another(spark, run, poll, tmp_path):
 
 
 def test_the_chain_can_be_scheduled_again_and_again(spark, run, poll, tmp_path):
-    places = " ".join(f"--{name} {tmp_path}/{name}" for name in ("log", "history", "index", "folder"))
+    places = " ".join(f"--{n} {tmp_path}/{n}" for n in ("log", "history", "index", "folder"))
     chain = f"--prefix coin. chain --source {tmp_path}/landing --layout files {places}"
     run(chain)
     poll(1, bitcoin=100, tether=1)
@@ -70,6 +70,7 @@ def test_every_query_is_listed_with_its_purpose(run, capsys):
 
 
 def test_addresses_choose_the_connector(spark):
-    stores = cli.Stores(spark, {"kafka": {"maxOffsetsPerTrigger": "5"}}, name="quotes")
-    assert stores.log("kafka://a:9092,b:9092") == Broker("a:9092,b:9092", {"maxOffsetsPerTrigger": "5"})
+    limit = {"maxOffsetsPerTrigger": "5"}
+    stores = cli.Stores(spark, {"kafka": limit}, name="quotes")
+    assert stores.log("kafka://a:9092,b:9092") == Broker("a:9092,b:9092", limit)
     assert stores.index("https://search:9200") == SearchIndex("https://search:9200", "quotes")

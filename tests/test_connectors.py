@@ -131,7 +131,8 @@ def test_broker_options_subscribe_to_named_topics_or_to_all():
         "maxOffsetsPerTrigger": "10",
     }
     everything = broker.read_options(None, from_end=True)
-    assert (everything["subscribePattern"], everything["startingOffsets"]) == ("crypto_.*", "latest")
+    assert everything["subscribePattern"] == "crypto_.*"
+    assert everything["startingOffsets"] == "latest"
 
 
 def test_broker_records_reach_the_database(spark, stand_in, database, tmp_path):
@@ -147,18 +148,21 @@ def test_broker_records_reach_the_database(spark, stand_in, database, tmp_path):
 
 def test_a_broker_is_sent_keyless_messages_in_order(spark, stand_in, tmp_path):
     broker = Broker("broker:9092", {"file": str(tmp_path / "sent")}, connector=stand_in)
-    messages = frame(spark, "topic string, n bigint, payload string", [("t", 2, "é"), ("t", 1, "a")])
+    rows = [("t", 2, "é"), ("t", 1, "a")]
+    messages = frame(spark, "topic string, n bigint, payload string", rows)
     publisher_for(spark, broker).write_messages(messages, "token", ["n"])
     assert sent(tmp_path / "sent") == [{"topic": "t", "value": "a"}, {"topic": "t", "value": "é"}]
 
 
 def test_a_search_index_is_sent_one_document_per_currency(spark, stand_in, tmp_path):
-    index = SearchIndex("http://search", options={"file": str(tmp_path / "sent")}, connector=stand_in)
+    options = {"file": str(tmp_path / "sent")}
+    index = SearchIndex("http://search", options=options, connector=stand_in)
     quotes = [(2, "a", None, 2.0, None, None), (1, "a", None, 1.0, 5.0, None)]
     index.upsert(frame(spark, f"n bigint, {DOCUMENT}", quotes), "token", ["n"])
 
     assert sent(tmp_path / "sent") == [
         {"currency": "a", "timestamp": None, "price": 2.0, "volume": 5.0, "market_cap": None}
     ]
-    wanted = {"es.resource": "crypto_data", "es.mapping.id": "currency", "es.write.operation": "upsert"}
-    assert wanted.items() <= index.write_options().items()
+    chosen = index.write_options()
+    assert chosen["es.resource"] == "crypto_data"
+    assert (chosen["es.write.operation"], chosen["es.mapping.id"]) == ("upsert", "currency")

@@ -23,7 +23,11 @@ def tick(offset, asset, minute, price, volume):
 
 
 BATCHES = [
-    [tick(0, "bitcoin", 10, 100, 10), tick(1, "ethereum", 10, 20, 5), tick(2, "bitcoin", 15, 101, 11)],
+    [
+        tick(0, "bitcoin", 10, 100, 10),
+        tick(1, "ethereum", 10, 20, 5),
+        tick(2, "bitcoin", 15, 101, 11),
+    ],
     [
         tick(3, "bitcoin", 15, 101, 11),
         tick(4, "ethereum", 15, 21, None),

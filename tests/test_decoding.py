@@ -27,7 +27,8 @@ CASES = {
     b' {"extra":{"id":"b"},\n"current_price":7,"id":"a"}\n': {"id": "a", "current_price": 7.0},
     b'{"id":"a","current_price":null}': {"id": "a"},
     b'{"id":" caf\\u00e9\\t\\"\\\\ "}': {"id": ' café\t"\\ '},
-    b'{"id":42,"symbol":true,"name":{"x":"y"}}': {"id": "42", "symbol": "true", "name": '{"x":"y"}'},
+    b'{"id":42,"symbol":true}': {"id": "42", "symbol": "true"},
+    b'{"name":{"x":"y"}}': {"name": '{"x":"y"}'},
     b'{"id":["x",1],"market_cap":"1"}': {"id": '["x",1]', "bad_number": True},
     b'{"ID":"a"}': {},
     b"{}": {},
@@ -107,7 +108,7 @@ def nullable(strategy):
     return st.none() | strategy
 
 
-TEXTS = nullable(st.text() | st.sampled_from(['"market_cap":"NaN"', "NaN", "﷐", "\\"]))
+TEXTS = nullable(st.text() | st.sampled_from(['"market_cap":"NaN"', "NaN", "\ufdd0", "\\"]))
 NUMBERS = nullable(st.floats())
 TIMES = nullable(st.integers(-(2**55), 2**57))
 

@@ -1,7 +1,6 @@
 """Models against plain numpy, and against their baselines on held-out days."""
 
 import math
-import random
 
 import numpy as np
 import pandas as pd
@@ -76,13 +75,18 @@ def test_the_volatility_model_beats_both_baselines_on_unseen_days(spark, sample_
 
 @pytest.mark.parametrize(
     "forecast, time, prediction",
-    [(bot_direction_forecast, "bar_start", "p_up"), (bot_volatility_forecast, "hour_start", "forecast")],
+    [
+        (bot_direction_forecast, "bar_start", "p_up"),
+        (bot_volatility_forecast, "hour_start", "forecast"),
+    ],
 )
-def test_later_quotes_change_no_earlier_forecast(spark, odd_feed, tmp_path, forecast, time, prediction):
+def test_later_quotes_change_no_earlier_forecast(
+    spark, odd_feed, tmp_path, forecast, time, prediction
+):
     turn = at(days=4)
     history = odd_feed["price_history"]
     altered = [
-        (asset, dates, price and price * (1 + n % 3), *sizes) if dates and dates >= turn else history[n]
+        (asset, dates, price * (1 + n % 3) if price and dates and dates >= turn else price, *sizes)
         for n, (asset, dates, price, *sizes) in enumerate(history)
     ]
     found = []
@@ -104,7 +108,8 @@ def assert_is_leading_factor(result, data_dir):
     assert found.n_returns.to_dict() == matrix.count().to_dict()
     wanted = vectors[:, 0] * np.sign(vectors[:, 0].sum())
     assert np.linalg.norm(found.loading[matrix.columns] - wanted) < 1e-5
-    assert list(found.explained_share.unique()) == pytest.approx([strengths[0] ** 2 / np.sum(scores**2)])
+    (share,) = found.explained_share.unique()
+    assert share == pytest.approx(strengths[0] ** 2 / np.sum(scores**2))
 
 
 def test_the_market_factor_is_the_leading_singular_vector(spark, sample_dir):
@@ -161,7 +166,8 @@ def trending_history(spark, n_bars):
 
 def test_the_bot_follows_trends_decides_once_and_reuses_its_models(spark, tmp_path):
     now = at(minutes=30 * 200)
-    documents = [(asset, now, 1.0, None, None) for asset in ("rising", "falling", "flat", "unknown")]
+    current = ("rising", "falling", "flat", "unknown")
+    documents = [(asset, now, 1.0, None, None) for asset in current]
     documents.append(("stale", now - pd.Timedelta(microseconds=MAX_AGE + 1), 1.0, None, None))
     index = frame(spark, DOCUMENT, documents)
 
@@ -175,8 +181,9 @@ def test_the_bot_follows_trends_decides_once_and_reuses_its_models(spark, tmp_pa
     }
     assert list(decided.stake > 0) == list(decided.action.isin(["buy", "sell"]))
 
-    for n_bars in (200, 201):
-        run_bot(trending_history(spark, n_bars), index, tmp_path)
+    for minutes_later in (29, 30):
+        as_of = now + pd.Timedelta(minutes=minutes_later)
+        run_bot(trending_history(spark, 250), index, tmp_path, as_of)
     runs = spark.read.parquet(f"{tmp_path}/decisions").groupBy("decided_at").count()
     assert values(runs) == [(now, 5), (at(minutes=30 * 201), 5)]
     assert RecordLog(spark, tmp_path / "direction").read("cutoff bigint").count() == 1

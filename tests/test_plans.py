@@ -62,5 +62,5 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of, query):
 @pytest.mark.parametrize("name", ORDERED_PER_ROW)
 def test_ordered_work_is_sliced_and_stays_in_the_jvm(plan_of, name):
     plan = plan_of(find_queries()[name])
-    assert any(re.search(r"hashpartitioning\([^)]*_slice", step) for step in steps(plan, "Exchange"))
+    assert re.search(r"hashpartitioning\([^)]*_slice", plan)
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan)

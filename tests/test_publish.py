@@ -93,7 +93,7 @@ def test_later_runs_continue_the_offsets_and_skip_known_responses(spark, tmp_pat
 def test_a_folder_of_bodies_is_published_with_any_assets_and_prefix(spark, tmp_path):
     folder = tmp_path / "landing" / "collector_id=3"
     folder.mkdir(parents=True)
-    (folder / "11.json").write_text('[\n  {"id": "gold", "note": "é"},\n  {"id": "tin"}\n]', "utf-8")
+    (folder / "11.json").write_text('[\n{"id": "gold", "note": "é"},\n{"id": "tin"}\n]', "utf-8")
     (folder / "retry.json").write_text("<html>")
     log = MessageTable(str(tmp_path / "log"), schema=PUBLISHED_MESSAGE)
     landing, job = Landing(str(tmp_path / "landing"), "files"), Job.at(tmp_path / "job")

@@ -35,6 +35,12 @@ def test_a_unique_column_is_stored_once(spark, tmp_path):
     assert values(table.read("middle")) == [(3,), (5,)]
 
 
+def test_a_folder_of_other_files_is_not_taken_for_an_empty_table(spark, tmp_path):
+    (tmp_path / "part-0.parquet").touch()
+    with pytest.raises(ValueError, match="did not write"):
+        AppendTable(spark, tmp_path, "id bigint").read()
+
+
 def test_a_failed_append_leaves_nothing_behind(spark, tmp_path):
     with pytest.raises(Exception, match="disk full"):
         AppendTable(spark, tmp_path, "id bigint").append(failing_halfway(spark), "a")

@@ -11,6 +11,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -112,7 +113,7 @@ def build_parser() -> argparse.ArgumentParser:
     chain = command("chain", _chain, "source", "log", "history", "index", "folder")
     load = command("load", _load, "source", "target", "rejects")
     command("replay", _replay, "records", "index")
-    command("bot", _bot, "history", "index", "folder")
+    bot = command("bot", _bot, "history", "index", "folder")
     query = command("query", _query, "data")
     commands.add_parser("list", help="List the ready-made queries.")
 
@@ -130,6 +131,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--start", default="earliest", help="earliest, latest or an offsets table")
     history.add_argument("--preview", type=int, default=PREVIEW_ROWS, help="rows shown per batch")
     latest.add_argument("--on-error", choices=["fail", "quarantine"], default="fail")
+    bot.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time; now by default")
     query.add_argument("name", choices=sorted(find_queries()), metavar="NAME")
     query.add_argument("--out", help="folder for the tables that the query writes")
     query.add_argument("--save", help="new folder for the result; without it, rows are shown")
@@ -189,7 +191,8 @@ def _chain(stores: Stores, args: argparse.Namespace) -> None:
 
 def _load(stores: Stores, args: argparse.Namespace) -> None:
     """Load archived responses straight into a history table."""
-    load_snapshots(stores.spark, stores.landing(args.source, args.layout), args.target, args.rejects)
+    archive = stores.landing(args.source, args.layout)
+    load_snapshots(stores.spark, archive, args.target, args.rejects)
 
 
 def _replay(stores: Stores, args: argparse.Namespace) -> None:
@@ -200,9 +203,10 @@ def _replay(stores: Stores, args: argparse.Namespace) -> None:
 
 
 def _bot(stores: Stores, args: argparse.Namespace) -> None:
-    """Make the bot's decisions for the newest half-hour."""
-    documents = KeyedTable(stores.spark, args.index).read()
-    run_bot(stores.history(args.history).read(), documents, args.folder).show(truncate=False)
+    """Make the bot's decisions on the half-hour that ended last."""
+    history, index = stores.history(args.history), KeyedTable(stores.spark, args.index)
+    as_of = args.as_of or datetime.now(timezone.utc)
+    run_bot(history.read(), index.read(), args.folder, as_of).show(truncate=False)
 
 
 def _query(stores: Stores, args: argparse.Namespace) -> None:

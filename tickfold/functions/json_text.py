@@ -136,10 +136,14 @@ def full_iso_instant(text: ColumnOrName) -> Column:
 
 def iso_instant(text: ColumnOrName) -> Column:
     """The instant named by an ISO-8601 calendar date or time, in UTC if it has no zone."""
-    parts = F.split(F.regexp_replace(text, _ISO_TIME, "$1-$2-$3|$4|$5|$6|$7|$8"), r"\|")
-    defaults = F.split(F.lit("|0|0|0|0|Z"), r"\|")
-    filled = F.zip_with(parts, defaults, lambda part, default: F.when(part == "", default).otherwise(part))
-    spelled = let(filled, lambda p: F.format_string("%sT%s:%s:%s.%s%s", *(p[i] for i in range(6))))
+
+    def in_full(parts: Column) -> Column:
+        defaults = enumerate(("0", "0", "0", "0", "Z"), start=1)
+        time = (F.when(parts[n] == "", default).otherwise(parts[n]) for n, default in defaults)
+        return F.format_string("%sT%s:%s:%s.%s%s", parts[0], *time)
+
+    spaced = F.regexp_replace(text, _ISO_TIME, "$1-$2-$3 $4 $5 $6 $7 $8")
+    spelled = let(F.split(spaced, " "), in_full)
     return F.when(as_column(text).rlike(_ISO_TIME), spelled.try_cast("timestamp"))
 
 

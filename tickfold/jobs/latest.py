@@ -10,19 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickfold.streaming.consumer import (
-    Subscription,
-    start_consumer,
-    stored_log,
-    stored_log_after_commits,
-)
-from tickfold.operators.batches import (
-    batch_outcomes,
-    count_rows,
-    distinct_ticks,
-    missing_key,
-    refused_batches,
-)
+from tickfold.operators.batches import batch_outcomes, count_rows, missing_key, refused_batches
 from tickfold.operators.decoding import decode_messages
 from tickfold.operators.joins import Lookup
 from tickfold.operators.latest import SET_BY, Nulls, compare_documents, keyed, latest_by_key
@@ -32,6 +20,12 @@ from tickfold.schemas import ARRIVAL_ORDER, LATEST_TOPICS, SINK_NAME
 from tickfold.sinks.index import Index, KeyedTable
 from tickfold.sinks.tables import new_token, set_aside
 from tickfold.sources.tables import read_table, stored_documents, stream_table
+from tickfold.streaming.consumer import (
+    Subscription,
+    start_consumer,
+    stored_log,
+    stored_log_after_commits,
+)
 from tickfold.streaming.runner import Delivery, Handler, Job, start_job, wait_for
 from tickfold.workspace import output_folder
 

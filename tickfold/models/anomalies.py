@@ -11,7 +11,7 @@ from tickfold.operators.medians import exact_medians
 from tickfold.operators.quotes import price_steps
 from tickfold.operators.series import Series
 from tickfold.sinks.tables import AppendTable, VersionedTable
-from tickfold.sources.tables import read_table, stream_table
+from tickfold.sources.tables import read_table, stream_ticks_in_order
 from tickfold.streaming.runner import Delivery, Job, start_job, wait_for
 from tickfold.workspace import cached, output_folder
 
@@ -90,5 +90,5 @@ def score_tick_anomalies(
     if not model.tokens():
         fit_normal_steps(read_table(spark, data_dir, "price_history"), model, "first-fit")
     scorer = AnomalyScorer(spark, job, model.read())
-    wait_for(scorer.start(stream_table(spark, data_dir, "tick_batches")))
+    wait_for(scorer.start(stream_ticks_in_order(spark, data_dir)))
     return scorer.read()

@@ -5,12 +5,13 @@ It only writes decisions to a table; acting on them is left to whoever reads it.
 
 from collections.abc import Callable
 from dataclasses import asdict
+from datetime import datetime
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.clock import DAY, HALF_HOUR, HOUR
+from tickfold.functions.clock import DAY, HALF_HOUR, HOUR, SECOND
 from tickfold.functions.numbers import is_positive
 from tickfold.models.direction import DirectionModel, direction_features
 from tickfold.models.holdout import newest_quote_time
@@ -27,6 +28,9 @@ DECISION = (
 
 REFIT_AFTER = DAY
 
+# A bar's features need the returns of the day before it, and those need one more close.
+FEATURE_REACH = DAY + 2 * HOUR
+
 # Documents and signals older than this are not acted on.
 MAX_AGE = 2 * HOUR
 
@@ -39,30 +43,24 @@ TARGET_MOVE = 0.005
 Model = TypeVar("Model", DirectionModel, VolatilityModel)
 
 
-def run_bot(history: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
-    """Decide as of the end of the history's newest half-hour, and return those decisions.
+def run_bot(
+    history: DataFrame, documents: DataFrame, folder: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Decide on the last half-hour that ended by ``as_of``, and return those decisions.
 
-    Each half-hour is decided once: running again before the history has moved on changes nothing.
-    The models below ``folder`` are refitted daily; other runs read only the last day or so.
+    Without ``as_of`` that is the half-hour of the history's newest quote. Each half-hour is
+    decided once, so running again changes nothing. The models below ``folder`` are refitted daily;
+    other runs compute features from little more than the last day.
     """
-    spark = history.sparkSession
-    decisions = AppendTable(spark, f"{folder}/decisions", DECISION)
-    now = (newest_quote_time(history) // HALF_HOUR + 1) * HALF_HOUR
+    if as_of is None:
+        now = (newest_quote_time(history) // HALF_HOUR + 1) * HALF_HOUR
+    else:
+        now = int(as_of.timestamp()) * SECOND // HALF_HOUR * HALF_HOUR
+    decisions = AppendTable(history.sparkSession, f"{folder}/decisions", DECISION)
     token = f"as_of_{now}"
     if not decisions.holds(token):
-        direction = _current(DirectionModel, direction_features, history, now, f"{folder}/direction")
-        volatility = _current(
-            VolatilityModel, volatility_features, history, now, f"{folder}/volatility"
-        )
-        since = F.timestamp_micros(F.lit(now - MAX_AGE - DAY - 2 * HOUR))
-        recent = history.where(F.col("dates") >= since)
-        chances = _newest(
-            direction_features(recent), HALF_HOUR, now, direction.p_up().alias("p_up"), "flat_share"
-        )
-        moves = _newest(
-            volatility_features(recent), HOUR, now, volatility.forecast().alias("expected_move")
-        )
-        signals = documents.join(chances, "currency", "left").join(moves, "currency", "left")
+        known = history.where(F.col("dates") < _instant(now))
+        signals = documents.join(_signals(known, now, folder), "currency", "left")
         decisions.append(decide(signals, now), token)
     return decisions.read(token)
 
@@ -85,13 +83,28 @@ def decide(signals: DataFrame, now: int) -> DataFrame:
     size = F.abs(edge) * TARGET_MOVE / F.greatest("expected_move", F.lit(TARGET_MOVE))
     return signals.withColumns(
         {
-            "decided_at": F.timestamp_micros(F.lit(now)),
+            "decided_at": _instant(now),
             "action": action,
             "stake": F.when(F.abs(edge) >= MIN_EDGE, size).otherwise(0.0),
         }
     )
 
 
+def _signals(history: DataFrame, now: int, folder: str) -> DataFrame:
+    """Each currency's newest ``p_up``, ``flat_share`` and ``expected_move``."""
+    rises = _current(DirectionModel, direction_features, history, now, f"{folder}/direction")
+    moves = _current(VolatilityModel, volatility_features, history, now, f"{folder}/volatility")
+    recent = history.where(F.col("dates") >= _instant(now - MAX_AGE - FEATURE_REACH))
+    p_up, expected_move = rises.p_up().alias("p_up"), moves.forecast().alias("expected_move")
+    chances = _newest(direction_features(recent), HALF_HOUR, now, p_up, "flat_share")
+    sizes = _newest(volatility_features(recent), HOUR, now, expected_move)
+    return chances.join(sizes, "currency", "full")
+
+
+def _instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
+
+
 def _current(
     kind: type[Model],
     features: Callable[[DataFrame], DataFrame],

@@ -45,7 +45,7 @@ def asset_features(history: DataFrame) -> DataFrame:
 
 
 def fit_centres(points: DataFrame, n_points: int, k: int) -> np.ndarray:
-    """Up to ``k`` centres for assets with ``currency``, ``log_cap`` and a standardised ``point``."""
+    """Up to ``k`` centres for rows with ``currency``, ``log_cap`` and a standardised ``point``."""
     by_cap = Series([], ["log_cap", "currency"], F.floor(F.col("log_cap") * 100))
     cut = by_cap.with_running(points, rank=running_rank()).withColumn(
         "cluster_no", F.expr(f"(rank - 1) * {k} DIV {n_points}")

@@ -1,7 +1,8 @@
 WITH returns AS {{half_hour_returns}}, pairs AS (
     SELECT this.currency, this.bar_start::DATE AS day, earlier.log_return AS x, this.log_return AS y
     FROM returns AS this JOIN returns AS earlier
-      ON this.currency = earlier.currency AND this.bar_start = earlier.bar_start + INTERVAL 30 MINUTE
+      ON this.currency = earlier.currency
+     AND this.bar_start = earlier.bar_start + INTERVAL 30 MINUTE
 ), fits AS (
     SELECT currency, test_day, count(*) AS n_train,
            regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope

@@ -107,7 +107,8 @@ def _irregular_tick(text: ColumnOrName, fields: Fields) -> Column:
             )
             return _named(values | dict(zip(FINDINGS, findings)))
 
-        return let(_named({name: _READERS[fields[name]](raw[name]) for name in fields}), with_findings)
+        typed = {name: _READERS[kind](raw[name]) for name, kind in fields.items()}
+        return let(_named(typed), with_findings)
 
     return let(json_text.parse_whole(json_text.mark_strings(text), f"struct<{layout}>"), convert)
 

@@ -28,7 +28,7 @@ def select_topics(messages: DataFrame, topics: Sequence[str] | None) -> DataFram
 
 
 def encode_messages(ticks: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
-    """Replace the tick fields by a ``topic`` and a JSON ``payload`` that decodes to them exactly."""
+    """Replace the tick fields by a ``topic`` and a JSON ``payload`` that decodes back to them."""
     numbers = [name for name, kind in TICK_FIELDS.items() if kind == "double"]
     payload = to_json_exact(F.struct(*TICK_FIELDS), numbers)
     return with_topic(ticks, prefix).withColumn("payload", payload).drop(*TICK_FIELDS)

@@ -43,12 +43,12 @@ class Running:
 
 def running_sum(value: ColumnOrName) -> Running:
     """Sum of a non-null ``value`` up to and including each row."""
-    return Running(value, F.sum, lambda before, rows: F.zeroifnull(before) + F.sum(value).over(rows))
+    return Running(value, F.sum, lambda start, rows: F.zeroifnull(start) + F.sum(value).over(rows))
 
 
 def running_rank() -> Running:
     """Position of each row in its series, from 1. Rows that tie in the order share a position."""
-    return Running(F.lit(1), F.sum, lambda before, rows: F.zeroifnull(before) + F.rank().over(rows))
+    return Running(F.lit(1), F.sum, lambda start, rows: F.zeroifnull(start) + F.rank().over(rows))
 
 
 def earlier_max(value: ColumnOrName) -> Running:
@@ -127,7 +127,8 @@ class Series:
             .agg(*(spec.aggregate(spec.value).alias(name) for name, spec in columns.items()))
             .withColumns({name: handed_on(name, spec) for name, spec in columns.items()})
         )
-        results = {name: spec.finish(F.col(name), self._in_slice()) for name, spec in columns.items()}
+        in_slice = self._in_slice()
+        results = {name: spec.finish(F.col(name), in_slice) for name, spec in columns.items()}
         return sliced.join(carried, [*self.keys, _SLICE], "left").withColumns(results).drop(_SLICE)
 
     def with_shifted(self, rows: DataFrame, **columns: tuple[str, int]) -> DataFrame:

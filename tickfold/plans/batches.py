@@ -16,7 +16,8 @@ from tickfold.workspace import output_folder
 def audit_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write an audit table with every batch's row count and outcome; return it."""
     counts = count_rows(read_table(spark, data_dir, "tick_batches"))
-    outcomes = batch_outcomes(counts.join(read_table(spark, data_dir, "batch_runs"), "batch_id", "full"))
+    runs = read_table(spark, data_dir, "batch_runs")
+    outcomes = batch_outcomes(counts.join(runs, "batch_id", "full"))
     return save_table(outcomes, f"{output_folder(spark, out_dir, 'audit')}/audit")
 
 

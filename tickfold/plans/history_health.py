@@ -47,7 +47,7 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per asset and day, the rows that are incomplete, impossible, repeated or in conflict."""
+    """Count the incomplete, impossible, repeated and conflicting rows per asset and day."""
     history = read_table(spark, data_dir, "price_history")
     copies = F.col("count")
     faults = {

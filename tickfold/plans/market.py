@@ -72,12 +72,11 @@ def daily_top_movers(spark: SparkSession, data_dir: str, places: int = TOP_MOVER
         .where("price_change != 0")
         .withColumn("side", F.expr("if(price_change > 0, 'gain', 'loss')"))
     )
-    biggest = Window.partitionBy("quote_day", "side").orderBy(F.abs("price_change").desc(), "currency")
-    return (
-        changes.withColumn("place", F.row_number().over(biggest))
-        .where(F.col("place") <= places)
-        .select("quote_day", "side", "place", "currency", "open_price", "close_price", "price_change")
-    )
+    side = Window.partitionBy("quote_day", "side")
+    place = F.row_number().over(side.orderBy(F.abs("price_change").desc(), "currency"))
+    move = ("currency", "open_price", "close_price", "price_change")
+    ranked = changes.select("quote_day", "side", place.alias("place"), *move)
+    return ranked.where(F.col("place") <= places)
 
 
 def cap_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH polls AS (
     GROUP BY ALL
 ), schedule AS (
     SELECT collector_id,
-           unnest((SELECT generate_series(min(slot), max(slot), INTERVAL 5 MINUTE) FROM polls)) AS slot
+           unnest((SELECT generate_series(min(slot), max(slot), INTERVAL 5 MINUTE) FROM polls))
+               AS slot
     FROM (SELECT DISTINCT collector_id FROM polls)
 ), numbered AS (
     SELECT *, count(*) FILTER (good) OVER (PARTITION BY collector_id ORDER BY slot) AS run

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, price IS DISTINCT FROM lag(price) OVER (PARTITION BY currency ORDER BY dates) AS starts
+    SELECT *,
+           price IS DISTINCT FROM lag(price) OVER (PARTITION BY currency ORDER BY dates) AS starts
     FROM {{usable_quotes}}
 ), numbered AS (
     SELECT *, sum(starts::INTEGER) OVER (PARTITION BY currency ORDER BY dates) AS run FROM marked

@@ -44,11 +44,17 @@ class _Table:
         """Whether the write with this token has been completed."""
         return token in self._commits()
 
+    def _names(self) -> list[str]:
+        names = [name for name in self.folder.names() if not name.startswith(("_", "."))]
+        if not all(name.startswith(_COMMIT) for name in names):
+            raise ValueError(f"{self.folder.path} holds files that this table did not write")
+        return names
+
     def _commits(self) -> dict[str, str]:
-        return {name.split("-", 1)[1]: name for name in self.folder.names(_COMMIT)}
+        return {name.split("-", 1)[1]: name for name in self._names()}
 
     def _next_name(self, token: str) -> str:
-        names = self.folder.names(_COMMIT)
+        names = self._names()
         number = int(names[-1].removeprefix(_COMMIT).split("-")[0]) + 1 if names else 0
         return f"{_COMMIT}{number:010d}-{token}"
 
@@ -128,7 +134,7 @@ class VersionedTable(_Table):
 
     def read(self) -> DataFrame:
         """The newest complete version."""
-        return self._scan(*self.folder.names(_COMMIT)[-1:])
+        return self._scan(*self._names()[-1:])
 
 
 class DailyTable(_Table):
@@ -179,7 +185,7 @@ class DailyTable(_Table):
         self._retire({day: before[day] for day in before.keys() & days})
 
     def _holders(self) -> dict[int, str]:
-        for name in self.folder.names(_COMMIT)[-1:]:
+        for name in self._names()[-1:]:
             listing = json.loads(self.folder.read_text(f"{name}/{self._LISTING}"))
             return {int(day): holder for day, holder in listing.items()}
         return {}

@@ -4,9 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tickfold.schemas import TABLES
+from tickfold.session import task_count
+
+BATCH_BYTES_PER_TASK = 256 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,19 +33,31 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 def stream_files(
     spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Follow the Parquet files below ``path``.
+    """Follow the Parquet files below ``path``, in micro-batches that the cluster can cache.
 
-    ``options`` such as ``maxBytesPerTrigger`` or ``maxFilesPerTrigger`` bound each micro-batch.
+    The size of a batch follows the number of tasks, unless ``options`` set ``maxBytesPerTrigger``
+    or ``maxFilesPerTrigger``. Files are taken in the order in which they landed.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    return reader.options(**(options or {})).parquet(path)
+    options = dict(options or {})
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(BATCH_BYTES_PER_TASK * task_count(spark)))
+    return _follow(spark, schema).options(**options).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow a table as its files land."""
+    """Follow a table as its files land, for a job that can take the rows in any order."""
     return stream_files(spark, table_path(data_dir, name), TABLES[name])
 
 
+def stream_ticks_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the ticks with each backlog as one micro-batch, as its files may be in any order."""
+    return _follow(spark, TABLES["tick_batches"]).parquet(table_path(data_dir, "tick_batches"))
+
+
 def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored latest-quote index, under the column names that the index jobs use."""
     return read_table(spark, data_dir, "latest_index").withColumnRenamed("quoted_at", "timestamp")
+
+
+def _follow(spark: SparkSession, schema: str) -> DataStreamReader:
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true")

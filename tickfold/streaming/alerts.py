@@ -9,7 +9,7 @@ from tickfold.operators.batches import distinct_ticks
 from tickfold.operators.quotes import priced_ticks
 from tickfold.operators.series import Series, earlier_max
 from tickfold.sinks.tables import AppendTable, VersionedTable
-from tickfold.sources.tables import stream_table
+from tickfold.sources.tables import stream_ticks_in_order
 from tickfold.streaming.runner import Delivery, Job, start_job, wait_for
 from tickfold.workspace import output_folder
 
@@ -78,5 +78,5 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Alert on every fresh quote that moves a price by over two percent; return the alerts."""
     alerts = PriceAlerts(spark, Job.at(output_folder(spark, out_dir, "price-alerts")))
-    wait_for(alerts.start(stream_table(spark, data_dir, "tick_batches")))
+    wait_for(alerts.start(stream_ticks_in_order(spark, data_dir)))
     return alerts.read()

@@ -10,7 +10,7 @@ from tickfold.operators.joins import Lookup
 from tickfold.operators.series import Series, earlier_max
 from tickfold.schemas import TABLES
 from tickfold.sinks.tables import AppendTable, VersionedTable
-from tickfold.sources.tables import stream_table
+from tickfold.sources.tables import stream_ticks_in_order
 from tickfold.streaming.runner import Delivery, Job, start_job, wait_for
 from tickfold.workspace import output_folder
 
@@ -62,6 +62,6 @@ def stream_divert_late_ticks(
 ) -> DataFrame:
     """Pass timely ticks on and divert those over an hour behind; return the diverted ones."""
     gate = LatenessGate(spark, Job.at(output_folder(spark, out_dir, "lateness")))
-    wait_for(gate.start(stream_table(spark, data_dir, "tick_batches")))
+    wait_for(gate.start(stream_ticks_in_order(spark, data_dir)))
     late = gate.late.read()
     return late.selectExpr("tick_seq", "batch_id", "id AS currency", "last_updated", "limit_ts")

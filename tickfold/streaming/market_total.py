@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickfold.functions.numbers import is_positive
 from tickfold.operators.intervals import covering_totals
 from tickfold.sinks.tables import VersionedTable
-from tickfold.sources.tables import stream_table
+from tickfold.sources.tables import stream_ticks_in_order
 from tickfold.streaming.runner import Delivery, Job, start_job, wait_for
 from tickfold.workspace import output_folder
 
@@ -89,5 +89,5 @@ def stream_market_total(
 ) -> DataFrame:
     """Keep the headline market cap after every batch of the tick stream; return the totals."""
     market = MarketTotal(spark, Job.at(output_folder(spark, out_dir, "market-total")))
-    wait_for(market.start(stream_table(spark, data_dir, "tick_batches")))
+    wait_for(market.start(stream_ticks_in_order(spark, data_dir)))
     return market.read()
