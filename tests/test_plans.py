@@ -10,6 +10,7 @@ from tickfold.plans.batches import preview_batches
 from tickfold.plans.estimates import approx_heavy_topics
 from tickfold.plans.market import daily_top_movers
 from tickfold.plans.message_log import consumer_lag, decode_ticks, offset_gaps
+from tickfold.sources.tables import spread
 
 # Queries that put all quotes of an asset, or all messages of a partition, in order.
 ORDERED_PER_ROW = [
@@ -38,11 +39,18 @@ def steps(plan, name):
     return re.findall(rf"^\(\d+\) {name}\b.*?(?=^$)", plan, re.MULTILINE | re.DOTALL)
 
 
-def test_the_latest_quotes_take_one_shuffle_after_a_pushed_topic_filter(plan_of):
+def test_the_latest_quotes_are_grouped_once_after_a_pushed_topic_filter(plan_of):
     plan = plan_of(latest_quotes)
     assert "PushedFilters: [In(topic, [crypto_bitcoin," in plan
     assert "partial_max" in plan
-    assert len(steps(plan, "Exchange")) == 1
+    assert plan.count("hashpartitioning") == 1
+
+
+def test_only_a_scan_with_too_few_parts_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(0, 100, 1, n_parts) for n_parts in (1, cores))
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    assert spread(wide) is wide
 
 
 def test_filters_do_not_repeat_the_parse(plan_of):

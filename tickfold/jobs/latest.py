@@ -19,7 +19,7 @@ from tickfold.operators.quotes import to_quotes
 from tickfold.schemas import ARRIVAL_ORDER, LATEST_TOPICS, SINK_NAME
 from tickfold.sinks.index import Index, KeyedTable
 from tickfold.sinks.tables import new_token, set_aside
-from tickfold.sources.tables import read_table, stored_documents, stream_table
+from tickfold.sources.tables import read_for_parsing, read_table, stored_documents, stream_table
 from tickfold.streaming.consumer import (
     Subscription,
     start_consumer,
@@ -109,7 +109,7 @@ def merge_backlog(ticks: DataFrame, target: KeyedTable, rejects_path: str) -> Da
 
 def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the latest quote of each subscribed asset straight from the log, writing nothing."""
-    messages = select_topics(read_table(spark, data_dir, "quote_messages"), LATEST_TOPICS)
+    messages = select_topics(read_for_parsing(spark, data_dir, "quote_messages"), LATEST_TOPICS)
     quotes = to_quotes(decode_messages(messages), *ARRIVAL_ORDER)
     return latest_by_key(keyed(quotes), ARRIVAL_ORDER).drop(SET_BY)
 

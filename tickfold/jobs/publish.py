@@ -21,7 +21,7 @@ from tickfold.sinks.messages import publisher_for
 from tickfold.sinks.tables import new_token, set_aside
 from tickfold.sources.messages import MessageLog, MessageTable, scan_messages
 from tickfold.sources.snapshots import Landing, read_snapshots
-from tickfold.sources.tables import read_table, table_path
+from tickfold.sources.tables import read_table, spread, table_path
 from tickfold.streaming.runner import Delivery, Job, start_job, wait_for
 from tickfold.workspace import cached, output_folder
 
@@ -61,7 +61,12 @@ def start_publisher(
         messages = messages.withColumnsRenamed({"item": "payload", "fetched_at": "broker_ts"})
         publisher.write_messages(messages, token, PUBLISH_ORDER)
 
-    delivery = Delivery(publish, parse_snapshots, reject_reason(), identity="snapshot_id")
+    delivery = Delivery(
+        publish,
+        prepare=lambda snapshots: parse_snapshots(spread(snapshots)),
+        reject_reason=reject_reason(),
+        identity="snapshot_id",
+    )
     return start_job(read_snapshots(spark, source, streaming=True), job, delivery)
 
 

@@ -58,9 +58,10 @@ def asset_directory(ticks: DataFrame) -> DataFrame:
         .groupBy("id", "last_updated")
         .agg(label["symbol"].alias("symbol"), label["name"].alias("name"))
     )
-    runs = materialize(Series.by_clock("id", "last_updated").runs(sightings, ["symbol", "name"]))
-    numbered = Series.by_clock("id", "run_start").with_running(runs, version_no=running_rank())
-    return numbered.selectExpr(
+    by_time = Series.by_clock(ticks.sparkSession, "id", "last_updated")
+    by_start = Series.by_clock(ticks.sparkSession, "id", "run_start")
+    runs = materialize(by_time.runs(sightings, ["symbol", "name"]))
+    return by_start.with_running(runs, version_no=running_rank()).selectExpr(
         "id",
         "CAST(version_no AS int)",
         "symbol",

@@ -8,7 +8,7 @@ from tickfold.operators.messages import payload_bytes, topic_of
 from tickfold.operators.snapshots import check_snapshots, rejected_bodies
 from tickfold.schemas import MESSAGE_KEY, TOPIC_PREFIX
 from tickfold.sinks.tables import new_token, save_table, set_aside
-from tickfold.sources.tables import read_table
+from tickfold.sources.tables import read_for_parsing
 from tickfold.workspace import materialize, output_folder
 
 
@@ -29,7 +29,7 @@ def faulty_messages(messages: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFram
 def validate_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify every landed response, and keep the unusable bodies in a rejects table."""
     folder = output_folder(spark, out_dir, "validate")
-    checked = materialize(check_snapshots(read_table(spark, data_dir, "market_snapshots")))
+    checked = materialize(check_snapshots(read_for_parsing(spark, data_dir, "market_snapshots")))
     set_aside(rejected_bodies(checked), f"{folder}/rejects", new_token(), "snapshot_id")
     return checked.drop("fetched_at", "body")
 
@@ -37,5 +37,5 @@ def validate_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None =
 def reject_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the log's faulty messages, with their original bytes, to a dead-letter table."""
     path = f"{output_folder(spark, out_dir, 'dead-letters')}/dead_letters"
-    letters = save_table(faulty_messages(read_table(spark, data_dir, "quote_messages")), path)
+    letters = save_table(faulty_messages(read_for_parsing(spark, data_dir, "quote_messages")), path)
     return letters.select(*MESSAGE_KEY, "reason", payload_bytes().alias("n_bytes"))

@@ -62,8 +62,9 @@ class AnomalyScorer:
 
     def _update(self, batch: DataFrame, token: str) -> None:
         recent = self._recent.read()
-        is_new = F.col("tick_seq") > recent.agg(F.max("tick_seq")).scalar()
-        ticks = recent.unionByName(batch.where(F.coalesce(is_new, F.lit(True))))
+        (last_seen,) = recent.agg(F.max("tick_seq")).first()
+        fresh = batch if last_seen is None else batch.where(F.col("tick_seq") > last_seen)
+        ticks = recent.unionByName(fresh)
 
         before = {f"price_{n}": ("price", -n) for n in range(1, RECENT_PRICES + 1)}
         series = Series.by_quantiles(batch, ["currency"], ["tick_seq"])

@@ -92,12 +92,10 @@ def decide(signals: DataFrame, now: int) -> DataFrame:
 
 def _signals(history: DataFrame, now: int, folder: str) -> DataFrame:
     """Each currency's newest ``p_up``, ``flat_share`` and ``expected_move``."""
-    rises = _current(DirectionModel, direction_features, history, now, f"{folder}/direction")
-    moves = _current(VolatilityModel, volatility_features, history, now, f"{folder}/volatility")
-    recent = history.where(F.col("dates") >= _instant(now - MAX_AGE - FEATURE_REACH))
-    p_up, expected_move = rises.p_up().alias("p_up"), moves.forecast().alias("expected_move")
-    chances = _newest(direction_features(recent), HALF_HOUR, now, p_up, "flat_share")
-    sizes = _newest(volatility_features(recent), HOUR, now, expected_move)
+    rises, bars = _current(DirectionModel, direction_features, history, now, f"{folder}/direction")
+    chances = _newest(bars, HALF_HOUR, now, rises.p_up().alias("p_up"), "flat_share")
+    moves, hours = _current(VolatilityModel, volatility_features, history, now, f"{folder}/moves")
+    sizes = _newest(hours, HOUR, now, moves.forecast().alias("expected_move"))
     return chances.join(sizes, "currency", "full")
 
 
@@ -107,19 +105,21 @@ def _instant(micros: int) -> Column:
 
 def _current(
     kind: type[Model],
-    features: Callable[[DataFrame], DataFrame],
+    features_of: Callable[[DataFrame], DataFrame],
     history: DataFrame,
     now: int,
     path: str,
-) -> Model:
-    """The model saved at ``path`` if it is recent enough, else a newly fitted and saved one."""
+) -> tuple[Model, DataFrame]:
+    """The model saved at ``path``, refitted first if it is too old, and features to apply it to."""
     saved = RecordLog(history.sparkSession, path)
     record = saved.last()
     if record and 0 <= now - record["cutoff"] < REFIT_AFTER:
-        return kind(**record)
-    model = kind.fit(features(history), now)
+        recent = history.where(F.col("dates") >= _instant(now - MAX_AGE - FEATURE_REACH))
+        return kind(**record), features_of(recent)
+    features = features_of(history)
+    model = kind.fit(features, now)
     saved.add(asdict(model))
-    return model
+    return model, features
 
 
 def _newest(features: DataFrame, width: int, now: int, *signals: Column | str) -> DataFrame:

@@ -8,16 +8,20 @@ the answer from a few rows per slice. Results equal those of the plain window.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickfold.functions.clock import HOUR, period_no
+from tickfold.functions.clock import DAY, HOUR, MINUTE, period_no
 from tickfold.functions.columns import ColumnOrName, any_of
 from tickfold.functions.numbers import floor_div, number_array
 from tickfold.session import task_count
 
 Aggregate = Callable[[ColumnOrName], Column]
 
+# The share of all rows that the busiest key is expected to hold.
+HOT_KEY_SHARE = 1 / 3
+
+SLICE_WIDTHS = (6 * HOUR, 2 * HOUR, HOUR, 15 * MINUTE, 5 * MINUTE, MINUTE)
 SLICES_PER_TASK = 8
 MAX_SLICES = 16_384
 NUMBERS_PER_SLICE = 64
@@ -78,8 +82,8 @@ def key_total(value: ColumnOrName) -> Running:
 class Series:
     """Rows grouped by ``keys`` and sorted by the ``order`` columns.
 
-    Keys are never null, ``order`` has no ties within a key, and ``slice_no`` never falls as the
-    order rises. The choice of slices affects only the balance of the work.
+    Keys are never null, ``order`` has no ties within a key except for ranking, and ``slice_no``
+    never falls as the order rises. The choice of slices affects only the balance of the work.
     """
 
     keys: Sequence[str]
@@ -87,9 +91,9 @@ class Series:
     slice_no: Column
 
     @classmethod
-    def by_clock(cls, key: str, time: str, width: int = HOUR) -> "Series":
-        """A time series, sliced by the clock."""
-        return cls([key], [time], period_no(time, width))
+    def by_clock(cls, spark: SparkSession, key: str, time: str) -> "Series":
+        """A time series, sliced by the clock as finely as the cluster's size calls for."""
+        return cls([key], [time], period_no(time, slice_width(spark)))
 
     @classmethod
     def by_number(cls, number: str) -> "Series":
@@ -202,6 +206,12 @@ class Series:
         return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
 
 
+def slice_width(spark: SparkSession) -> int:
+    """The widest clock slice that spreads one day of a hot key over its share of the tasks."""
+    widest = DAY / (HOT_KEY_SHARE * task_count(spark))
+    return next((width for width in SLICE_WIDTHS if width <= widest), SLICE_WIDTHS[-1])
+
+
 def _count_at_or_below(cuts: list[float], position: Column) -> Column:
     """Binary search: how many of the sorted ``cuts`` are at most ``position``."""
     table = number_array(cuts)

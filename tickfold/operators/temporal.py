@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickfold.functions.clock import HOUR, MINUTE, micros_between, period_no
+from tickfold.functions.clock import MINUTE, micros_between, period_no
 
 _STATS = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
 _MERGE = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
@@ -46,7 +46,7 @@ def as_of_join(
 
 
 def trailing_stats(
-    rows: DataFrame, key: str, time: str, value: str, span: int, width: int = HOUR
+    rows: DataFrame, key: str, time: str, value: str, span: int, width: int
 ) -> DataFrame:
     """``count``, ``sum``, ``min`` and ``max`` of ``value`` over each row's trailing ``span``.
 

@@ -8,7 +8,7 @@ from tickfold.functions.columns import present
 from tickfold.operators.decoding import decode_messages
 from tickfold.operators.quotes import QUOTE_KEY, bar_returns
 from tickfold.sinks.tables import save_table
-from tickfold.sources.tables import read_table
+from tickfold.sources.tables import read_for_parsing, read_table
 from tickfold.workspace import output_folder
 
 # A quantile's rank is off by at most one part in this many.
@@ -23,7 +23,7 @@ HEAVY_ONE_IN = 100
 
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, per topic, how many seconds pass between a quote's time and its arrival."""
-    messages = read_table(spark, data_dir, "quote_messages")
+    messages = read_for_parsing(spark, data_dir, "quote_messages")
     return (
         decode_messages(messages, {"last_updated": "timestamp"})
         .where(present("last_updated"))

@@ -27,7 +27,7 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_table(spark, data_dir, "price_history")
     times = history.select(*QUOTE_KEY).where(present(*QUOTE_KEY)).distinct()
     spacings = materialize(
-        quote_series()
+        quote_series(spark)
         .with_shifted(times, gap_start=("dates", -1))
         .withColumn("spacing", micros_between("gap_start", "dates"))
     )
@@ -78,7 +78,7 @@ def price_spikes(spark: SparkSession, data_dir: str, log_gap: float = SPIKE_LOG_
     nearby = {f"neighbour_{n}": ("price", step) for n, step in enumerate(steps)}
     quotes = usable_quotes(read_table(spark, data_dir, "price_history"))
     return (
-        quote_series()
+        quote_series(spark)
         .with_shifted(quotes, **nearby)
         .withColumn("neighbours", F.sort_array(F.array_compact(F.array(*nearby))))
         .where(F.size("neighbours") >= SPIKE_MIN_NEIGHBOURS)

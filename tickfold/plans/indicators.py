@@ -52,7 +52,7 @@ def moving_average_crossings(
 
 def exponential_price_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every quote its 12- and 26-quote exponential averages and 14-quote relative strength."""
-    quotes = quote_series().with_running(
+    quotes = quote_series(spark).with_running(
         usable_quotes(read_table(spark, data_dir, "price_history")),
         position=running_rank(),
         previous_price=previous("price", "dates"),

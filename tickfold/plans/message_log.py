@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from tickfold.functions import json_text
 from tickfold.functions.clock import utc_date
 from tickfold.functions.columns import present
-from tickfold.operators.decoding import decode_messages, payload_text
+from tickfold.operators.decoding import decode_messages, flatten, payload_text
 from tickfold.operators.joins import Lookup
 from tickfold.operators.messages import PARTITION_KEY
 from tickfold.operators.quotes import QUOTE_KEY, to_history
 from tickfold.operators.series import Series
 from tickfold.schemas import ARRIVAL_ORDER, MESSAGE_KEY, TICK_FIELDS
-from tickfold.sources.tables import read_table
+from tickfold.sources.tables import read_for_parsing, read_table
 
 
 def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the messages of all topics into typed ticks, one row out per message in."""
-    ticks = decode_messages(read_table(spark, data_dir, "quote_messages"))
+    ticks = decode_messages(read_for_parsing(spark, data_dir, "quote_messages"))
     return ticks.select(*MESSAGE_KEY, *TICK_FIELDS)
 
 
@@ -88,23 +88,20 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Most of a topic's messages share one layout, so layouts are counted before they are unpacked.
     """
+    messages = read_for_parsing(spark, data_dir, "quote_messages")
     layouts = (
-        read_table(spark, data_dir, "quote_messages")
-        .groupBy(
-            utc_date("broker_ts").alias("broker_day"),
-            "topic",
-            json_text.field_types(payload_text()).alias("layout"),
-        )
+        flatten(messages, json_text.field_types(payload_text()))
+        .groupBy(utc_date("broker_ts").alias("broker_day"), "topic", "names", "types")
         .count()
     )
-    last_of_its_name = "array_position(reverse(layout.names), name) = size(layout.names) - place"
+    last_of_its_name = "array_position(reverse(names), name) = size(names) - place"
     return (
-        layouts.selectExpr("*", "posexplode(layout.names) AS (place, name)")
+        layouts.selectExpr("*", "posexplode(names) AS (place, name)")
         .where(last_of_its_name)
         .groupBy(
             "broker_day",
             json_text.marked_text(F.col("name")).alias("field_name"),
-            F.get("layout.types", "place").alias("json_type"),
+            F.get("types", "place").alias("json_type"),
         )
         .agg(F.sum("count").alias("n_messages"), F.count_distinct("topic").alias("n_topics"))
         .withColumn("declared", F.col("field_name").isin(*TICK_FIELDS))
@@ -116,7 +113,7 @@ def quote_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The history holds both prices without saying which came later; only the log can tell.
     """
-    ticks = decode_messages(read_table(spark, data_dir, "quote_messages"))
+    ticks = decode_messages(read_for_parsing(spark, data_dir, "quote_messages"))
     published = F.struct(*ARRIVAL_ORDER, "price")
     return (
         to_history(ticks, *ARRIVAL_ORDER)

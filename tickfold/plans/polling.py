@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickfold.functions.clock import POLL_INTERVAL, period_no, period_start
 from tickfold.operators.snapshots import check_snapshots, has_elements
-from tickfold.sources.tables import read_table
+from tickfold.sources.tables import read_for_parsing, read_table, spread
 
 # The error code with which the market service asks a collector to slow down.
 RATE_LIMITED = 429
@@ -17,14 +17,13 @@ def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     The schedule spans all responses of all collectors. Gaps are read off between a collector's
     good slots, so the empty slots are never generated.
     """
-    polls = read_table(spark, data_dir, "market_snapshots").select(
-        "collector_id",
-        period_no("fetched_at", POLL_INTERVAL).alias("slot"),
-        has_elements("body").alias("good"),
-    )
-    first_slot, last_slot = (polls.agg(end("slot")).scalar() for end in (F.min, F.max))
-    slots = polls.groupBy("collector_id", "slot").agg(
-        F.bool_or("good").alias("good"), F.count("*").alias("n_responses")
+    snapshots = read_table(spark, data_dir, "market_snapshots")
+    slot = period_no("fetched_at", POLL_INTERVAL)
+    first_slot, last_slot = (snapshots.agg(end(slot)).scalar() for end in (F.min, F.max))
+    slots = (
+        spread(snapshots)
+        .groupBy("collector_id", slot.alias("slot"))
+        .agg(F.bool_or(has_elements("body")).alias("good"), F.count("*").alias("n_responses"))
     )
 
     # A stretch is a good slot with the bad ones that follow it; the first may lack the good slot.
@@ -65,7 +64,7 @@ def collector_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each collector's responses by outcome, to tell used-up quotas from bad connections."""
     status = F.col("status")
     return (
-        check_snapshots(read_table(spark, data_dir, "market_snapshots"))
+        check_snapshots(read_for_parsing(spark, data_dir, "market_snapshots"))
         .groupBy("collector_id")
         .agg(
             F.count("*").alias("n_responses"),

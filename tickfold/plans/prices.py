@@ -7,6 +7,7 @@ from tickfold.functions.clock import (
     DAY,
     HALF_HOUR,
     HOUR,
+    MINUTE,
     POLL_INTERVAL,
     SECOND,
     day_date,
@@ -15,6 +16,7 @@ from tickfold.functions.clock import (
 )
 from tickfold.functions.numbers import floor_div
 from tickfold.operators.quotes import QUOTE_KEY, priced_rows, quote_series, usable_quotes
+from tickfold.operators.series import slice_width
 from tickfold.operators.temporal import as_of_join, trailing_stats
 from tickfold.schemas import BASE_ASSET
 from tickfold.sources.tables import read_table
@@ -24,11 +26,14 @@ GRID_CARRY = HALF_HOUR
 MAX_STANDING = HOUR
 MAX_BASE_AGE = HOUR
 
+# Every slice of a trailing day adds up the summaries of all the others, so they must stay few.
+FINEST_TRAILING_SLICE = 15 * MINUTE
+
 
 def price_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the history into gapless periods in which one price held; the last one is open."""
     quotes = usable_quotes(read_table(spark, data_dir, "price_history"))
-    return quote_series().runs(quotes, ["price"]).selectExpr(
+    return quote_series(spark).runs(quotes, ["price"]).selectExpr(
         "currency",
         "run_start AS valid_from",
         "next_start AS valid_to",
@@ -91,7 +96,8 @@ def five_minute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every quote the count, high, low and mean of its currency's last 24 hours."""
     quotes = usable_quotes(read_table(spark, data_dir, "price_history"))
-    return trailing_stats(quotes, "currency", "dates", "price", DAY).selectExpr(
+    width = max(slice_width(spark), FINEST_TRAILING_SLICE)
+    return trailing_stats(quotes, "currency", "dates", "price", DAY, width).selectExpr(
         *QUOTE_KEY,
         "price",
         "count AS n_quotes",
@@ -109,7 +115,7 @@ def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
     midnight = F.col("day") * DAY
     standing = F.least(end, midnight + DAY) - F.greatest(start, midnight)
     return (
-        quote_series()
+        quote_series(spark)
         .with_shifted(quotes, next_dates=("dates", 1))
         .withColumn("day", F.explode(F.sequence(floor_div(start, DAY), floor_div(end - 1, DAY))))
         .groupBy("currency", day_date("day").alias("quote_day"))
@@ -121,7 +127,7 @@ def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_in_bitcoin(spark: SparkSession, data_dir: str, base: str = BASE_ASSET) -> DataFrame:
-    """Restate every quote in ``base``, at its newest price that is at most an hour older."""
+    """Restate every quote in bitcoin, at bitcoin's newest price that is at most an hour older."""
     quotes = usable_quotes(read_table(spark, data_dir, "price_history"))
     rates = quotes.where(F.col("currency") == base).drop("currency")
     return as_of_join(quotes, rates, "dates", MAX_BASE_AGE).selectExpr(

@@ -50,7 +50,7 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each asset's worst fall from an earlier peak, and when the peak was regained."""
     history = read_table(spark, data_dir, "price_history")
     worst = materialize(
-        quote_series()
+        quote_series(spark)
         .with_running(usable_quotes(history), earlier_peak=earlier_max("price"))
         .withColumn("peak_price", F.greatest("earlier_peak", "price"))
         .withColumn("drawdown", 1 - F.col("price") / F.col("peak_price"))
@@ -81,7 +81,7 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def beta_to_bitcoin(spark: SparkSession, data_dir: str, base: str = BASE_ASSET) -> DataFrame:
-    """Measure how strongly and how closely each asset's hourly returns follow those of ``base``."""
+    """Measure how strongly and how closely each asset's hourly returns follow bitcoin's."""
     returns = bar_returns(read_table(spark, data_dir, "price_history"), HOUR)
     market = returns.where(F.col("currency") == base).selectExpr("bar", "log_return AS base_return")
     slope = F.try_divide(F.covar_pop("log_return", "base_return"), F.var_pop("base_return"))
@@ -108,7 +108,7 @@ def peg_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("pegged")
     )
     quotes = usable_quotes(Lookup(pegged, ["currency"]).join(history, "left_semi"))
-    episodes = quote_series().runs(
+    episodes = quote_series(spark).runs(
         quotes.withColumn("on_peg", on_peg),
         ["on_peg"],
         low_price=(F.min, "price"),

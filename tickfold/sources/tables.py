@@ -23,6 +23,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose JSON is about to be parsed."""
+    return spread(read_table(spark, data_dir, name))
+
+
+def spread(source: DataFrame) -> DataFrame:
+    """Share out a scan that would leave most cores idle; a large one is returned as it is.
+
+    JSON compresses so well that a file too small to split can still hold minutes of parsing.
+    """
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return source if 2 * source.rdd.getNumPartitions() > cores else source.repartition(cores)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer removes from the plans that use it."""
     layout = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
