@@ -10,6 +10,7 @@ from tickfold.plans.batches import preview_batches
 from tickfold.plans.estimates import approx_heavy_topics
 from tickfold.plans.market import daily_top_movers
 from tickfold.plans.message_log import consumer_lag, decode_ticks, offset_gaps
+from tickfold.schemas import LATEST_TOPICS
 from tickfold.sources.tables import spread
 
 # Queries that put all quotes of an asset, or all messages of a partition, in order.
@@ -27,8 +28,8 @@ ORDERED_PER_ROW = [
 
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys):
-    def explain(query):
-        query(spark, sample_dir).explain("formatted")
+    def explain(query, **options):
+        query(spark, sample_dir, **options).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -40,7 +41,7 @@ def steps(plan, name):
 
 
 def test_the_latest_quotes_are_grouped_once_after_a_pushed_topic_filter(plan_of):
-    plan = plan_of(latest_quotes)
+    plan = plan_of(latest_quotes, topics=LATEST_TOPICS)
     assert "PushedFilters: [In(topic, [crypto_bitcoin," in plan
     assert "partial_max" in plan
     assert plan.count("hashpartitioning") == 1

@@ -1,5 +1,6 @@
 """Small helpers for composing column expressions."""
 
+import json
 import operator
 from collections.abc import Callable, Iterable
 from functools import reduce
@@ -15,6 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant_array(values: list, element_type: str) -> Column:
+    """A constant array, handed to Spark in one piece rather than value by value."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a costly ``value`` once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]

@@ -1,8 +1,6 @@
 """Arithmetic that stays well defined on the NaNs, infinities and zeros of a dirty feed."""
 
-import json
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,17 +36,22 @@ def log_ratio(value: ColumnOrName, base: ColumnOrName) -> Column:
     return F.log(as_column(value) / as_column(base))
 
 
-def number_array(values: Sequence[float]) -> Column:
-    """A constant array of doubles, handed to Spark in one piece rather than value by value."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
-
-
 def sorted_median(values: ColumnOrName) -> Column:
     """Median of a sorted array: the mean of the middle two for an even size, null if empty."""
     size = F.size(values)
     return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
 
 
+def binned_median(value: ColumnOrName) -> Column:
+    """Aggregate: the median of non-negative values, to within 0.1 percent.
+
+    Its state is a count per logarithmic bin. Unlike a quantile sketch, it gives the same answer
+    however the rows are partitioned.
+    """
+    binned = F.exp(F.rint(F.log(value) * 1000) / 1000)
+    return F.median(F.coalesce(binned, value))
+
+
 def varies(value: ColumnOrName) -> Column:
     """Aggregate: whether a group holds two different values. Exact, unlike a variance of 0."""
     return F.min(value) < F.max(value)

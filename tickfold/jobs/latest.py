@@ -107,9 +107,11 @@ def merge_backlog(ticks: DataFrame, target: KeyedTable, rejects_path: str) -> Da
     return changes.withColumn("old_price", F.col("old.price")).drop("old")
 
 
-def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the latest quote of each subscribed asset straight from the log, writing nothing."""
-    messages = select_topics(read_for_parsing(spark, data_dir, "quote_messages"), LATEST_TOPICS)
+def latest_quotes(
+    spark: SparkSession, data_dir: str, topics: Sequence[str] | None = None
+) -> DataFrame:
+    """Work out every asset's latest quote straight from the log, without writing an index."""
+    messages = select_topics(read_for_parsing(spark, data_dir, "quote_messages"), topics)
     quotes = to_quotes(decode_messages(messages), *ARRIVAL_ORDER)
     return latest_by_key(keyed(quotes), ARRIVAL_ORDER).drop(SET_BY)
 

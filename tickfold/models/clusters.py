@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickfold.functions.columns import constant_array
 from tickfold.functions.numbers import is_positive
 from tickfold.operators.quotes import priced_rows
 from tickfold.operators.series import Series, running_rank
@@ -71,8 +72,8 @@ def nearest(centres: np.ndarray) -> Column:
 
 def _squared_distances(centres: np.ndarray) -> Column:
     terms = " + ".join(f"pow(point[{n}] - centre[{n}], 2)" for n in range(len(FEATURES)))
-    table = f"from_json('{centres.tolist()}', 'array<array<double>>')"
-    return F.expr(f"transform({table}, centre -> {terms})")
+    table = constant_array(centres.tolist(), "array<double>")
+    return F.call_function("transform", table, F.expr(f"centre -> {terms}"))
 
 
 def _cluster_means(assigned: DataFrame, moved: Column) -> tuple[np.ndarray, int]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions.clock import DAY, HOUR, period_start
-from tickfold.functions.numbers import sorted_median
+from tickfold.functions.numbers import binned_median, sorted_median
 from tickfold.models.holdout import HELD_OUT, newest_quote_time, settled_before, starts_from
 from tickfold.operators.quotes import adjacent, bar_returns
 from tickfold.sinks.records import RecordLog
@@ -50,7 +50,7 @@ class VolatilityModel:
     def fit(cls, features: DataFrame, cutoff: int) -> "VolatilityModel":
         """Choose the scale with the least median absolute error on quotes before ``cutoff``."""
         known = features.where(settled_before(cutoff, HOUR) & F.col("next_move").isNotNull())
-        n_train, median = known.agg(F.count("*"), F.percentile_approx("next_move", 0.5)).first()
+        n_train, median = known.agg(F.count("*"), binned_median("next_move")).first()
         unscaled = cls(cutoff, n_train, median or 0.0)
         if not n_train:
             return unscaled
@@ -66,8 +66,8 @@ class VolatilityModel:
 
 
 def median_error(forecast: Column) -> Column:
-    """Aggregate: the median absolute error of a forecast of ``next_move``, from a sketch."""
-    return F.percentile_approx(F.abs(F.col("next_move") - forecast), 0.5)
+    """Aggregate: the median absolute error of a forecast of ``next_move``."""
+    return binned_median(F.abs(F.col("next_move") - forecast))
 
 
 def bot_volatility_forecast(

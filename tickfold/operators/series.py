@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickfold.functions.clock import DAY, HOUR, MINUTE, period_no
-from tickfold.functions.columns import ColumnOrName, any_of
-from tickfold.functions.numbers import floor_div, number_array
+from tickfold.functions.columns import ColumnOrName, any_of, constant_array
+from tickfold.functions.numbers import floor_div
 from tickfold.session import task_count
 
 Aggregate = Callable[[ColumnOrName], Column]
@@ -107,15 +107,23 @@ class Series:
 
     @classmethod
     def by_quantiles(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
-        """A series whose order has no natural unit, cut into equally full slices of ``rows``.
+        """A series in order of whole numbers or times, cut into equally full slices of ``rows``.
 
-        Reads the first order column once to find the cuts.
+        Reads the first two order columns once to find the cuts. A value of the first that many
+        rows share is always a cut, and its rows are sliced further by the second.
         """
-        position = F.col(order[0]).cast("double")
+        positions = [_as_whole_number(rows, name) for name in order[:2]]
         n_slices = min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
-        shares = number_array([n / n_slices for n in range(1, n_slices)])
-        (cuts,) = rows.agg(F.percentile_approx(position, shares, 4 * n_slices)).first()
-        return cls(keys, order, _count_at_or_below(sorted(set(cuts or [])), position))
+        shares = constant_array([n / n_slices for n in range(1, n_slices)], "double")
+        found = rows.agg(*(F.percentile_approx(p, shares, 4 * n_slices) for p in positions)).first()
+        cuts = [sorted(set(quantiles or [])) for quantiles in found]
+
+        slice_no = _count_at_or_below(cuts[0], positions[0])
+        if len(positions) == 2:
+            on_cut = F.get(constant_array(cuts[0], "bigint"), slice_no - 1) == positions[0]
+            within = F.when(on_cut, _count_at_or_below(cuts[1], positions[1])).otherwise(n_slices)
+            slice_no = slice_no * (n_slices + 1) + within
+        return cls(keys, order, slice_no)
 
     def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates: each slice starts from the totals of the slices before it."""
@@ -212,9 +220,13 @@ def slice_width(spark: SparkSession) -> int:
     return next((width for width in SLICE_WIDTHS if width <= widest), SLICE_WIDTHS[-1])
 
 
-def _count_at_or_below(cuts: list[float], position: Column) -> Column:
+def _as_whole_number(rows: DataFrame, name: str) -> Column:
+    return F.unix_micros(name) if dict(rows.dtypes)[name] == "timestamp" else F.col(name)
+
+
+def _count_at_or_below(cuts: list[int], position: Column) -> Column:
     """Binary search: how many of the sorted ``cuts`` are at most ``position``."""
-    table = number_array(cuts)
+    table = constant_array(cuts, "bigint")
     steps = [2**power for power in reversed(range(max(len(cuts), 1).bit_length()))]
     return F.aggregate(
         F.lit(steps),
