@@ -11,7 +11,7 @@ from tickfold.plans.estimates import approx_heavy_topics
 from tickfold.plans.market import daily_top_movers
 from tickfold.plans.message_log import consumer_lag, decode_ticks, offset_gaps
 from tickfold.schemas import LATEST_TOPICS
-from tickfold.sources.tables import spread
+from tickfold.sources.tables import MAX_SPREAD, spread
 
 # Queries that put all quotes of an asset, or all messages of a partition, in order.
 ORDERED_PER_ROW = [
@@ -50,7 +50,7 @@ def test_the_latest_quotes_are_grouped_once_after_a_pushed_topic_filter(plan_of)
 def test_only_a_scan_with_too_few_parts_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     narrow, wide = (spark.range(0, 100, 1, n_parts) for n_parts in (1, cores))
-    assert spread(narrow).rdd.getNumPartitions() == cores
+    assert spread(narrow).rdd.getNumPartitions() == min(cores, MAX_SPREAD)
     assert spread(wide) is wide
 
 

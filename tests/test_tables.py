@@ -1,6 +1,7 @@
 """Atomic, repeatable writes to Parquet tables, and the shared working folder."""
 
 import os
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -35,6 +36,21 @@ def test_a_unique_column_is_stored_once(spark, tmp_path):
     assert values(table.read("middle")) == [(3,), (5,)]
 
 
+def test_old_commits_outside_the_range_of_a_batch_are_not_opened(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMMITS_PER_RANGE_UPDATE", 2)
+    table = AppendTable(spark, tmp_path, "id bigint", unique_by="id")
+    for start in range(0, 50, 10):
+        table.append(spark.range(start, start + 12, 1, 1), f"from_{start}")
+    assert values(table.read()) == [(n,) for n in range(52)]
+
+    nearby = table.read_around(spark.range(15, 18), "id")
+    assert values(nearby) == [(15,), (16,), (17,)]
+    assert sorted(re.search(r"from_\d+", file)[0] for file in nearby.inputFiles()) == [
+        "from_10",
+        "from_40",
+    ]
+
+
 def test_a_folder_of_other_files_is_not_taken_for_an_empty_table(spark, tmp_path):
     (tmp_path / "part-0.parquet").touch()
     with pytest.raises(ValueError, match="did not write"):

@@ -21,6 +21,9 @@ from tickfold.sources.tables import empty_table
 # How many of its own versions a running writer leaves in place for readers that are under way.
 VERSIONS_KEPT = 10
 
+# How many commits gather before a table notes which range of values each of them holds.
+COMMITS_PER_RANGE_UPDATE = 32
+
 _COMMIT = "commit="
 _DAY = "epoch_day"
 
@@ -61,9 +64,11 @@ class _Table:
     def _scan(self, *names: str) -> DataFrame:
         if not names:
             return empty_table(self.spark, self.schema)
+        return self._load(names).selectExpr(*(f"`{name}`" for name in self.schema.names))
+
+    def _load(self, names: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        paths = (f"{self.folder.path}/{name}" for name in names)
-        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in self.schema.names))
+        return reader.parquet(*(f"{self.folder.path}/{name}" for name in names))
 
     def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         with self.folder.staged(name) as draft:
@@ -109,10 +114,29 @@ class AppendTable(_Table):
     def read_around(self, rows: DataFrame, column: str) -> DataFrame:
         """Stored rows within the range that ``rows`` span in ``column``.
 
-        New rows are mostly newer than old ones, so Parquet statistics skip nearly all the table.
+        New rows are mostly newer than old ones, so only the last few commits are opened.
         """
         low, high = (rows.agg(end(column)).scalar() for end in (F.min, F.max))
-        return self.read().where(F.col(column).between(low, high))
+        names = self._names()
+        n_indexed = len(names) - len(names) % COMMITS_PER_RANGE_UPDATE
+        nearby = names[n_indexed:]
+        if n_indexed:
+            ranges = self._ranges(column, names[:n_indexed])
+            overlapping = ranges.where((F.col("low") <= high) & (F.col("high") >= low))
+            nearby += overlapping.agg(F.collect_list("name")).first()[0]
+        return self._scan(*nearby).where(F.col(column).between(low, high))
+
+    def _ranges(self, column: str, names: list[str]) -> DataFrame:
+        """The ``low`` and ``high`` of ``column`` in the named commits, kept in a side table."""
+        kind = self.schema[column].dataType.simpleString()
+        path = f"{self.folder.path}/_ranges_of_{column}"
+        ranges = VersionedTable(self.spark, path, f"name string, low {kind}, high {kind}")
+        n_known = max(map(int, ranges.tokens()), default=0)
+        if n_known < len(names):
+            name = F.concat(F.lit(_COMMIT), "commit")
+            added = self._load(names[n_known:]).groupBy(name).agg(F.min(column), F.max(column))
+            ranges.replace(ranges.read().union(added), str(len(names)))
+        return ranges.read()
 
 
 class VersionedTable(_Table):

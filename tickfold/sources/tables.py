@@ -12,6 +12,9 @@ from tickfold.session import task_count
 
 BATCH_BYTES_PER_TASK = 256 * 1024 * 1024
 
+# Spreading one part over more tasks than this would turn a small batch into many tiny files.
+MAX_SPREAD = 8
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -31,10 +34,13 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def spread(source: DataFrame) -> DataFrame:
     """Share out a scan that would leave most cores idle; a large one is returned as it is.
 
-    JSON compresses so well that a file too small to split can still hold minutes of parsing.
+    JSON compresses so well that a file too small to split can still be a lot to parse.
     """
     cores = source.sparkSession.sparkContext.defaultParallelism
-    return source if 2 * source.rdd.getNumPartitions() > cores else source.repartition(cores)
+    n_parts = source.rdd.getNumPartitions()
+    if 0 < 2 * n_parts <= cores:
+        return source.repartition(min(cores, MAX_SPREAD * n_parts))
+    return source
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
