@@ -27,11 +27,10 @@ _ISO_TIME = (
 _FULL_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 
 
-def _framed(text: ColumnOrName, value_type: str, allow_nan: bool) -> Column:
-    """Parse ``text`` as the first of two array elements; null unless the frame comes out whole."""
-    frame = F.concat(F.lit(f'{{"{_VALUE}":['), text, F.lit(f',null],"{_END}":true}}'))
-    parsed = F.from_json(
-        frame,
+def parse_framed(text: ColumnOrName, value_type: str, allow_nan: bool = True) -> Column:
+    """Parse ``text`` inside a frame that only comes out whole around exactly one JSON value."""
+    return F.from_json(
+        F.concat(F.lit(f'{{"{_VALUE}":['), text, F.lit(f',null],"{_END}":true}}')),
         f"`{_VALUE}` array<{value_type}>, `{_END}` boolean, `{_DAMAGE}` string",
         {
             "allowSingleQuotes": "false",
@@ -39,20 +38,25 @@ def _framed(text: ColumnOrName, value_type: str, allow_nan: bool) -> Column:
             "columnNameOfCorruptRecord": _DAMAGE,
         },
     )
-    return let(
-        parsed,
-        lambda p: F.when(p[_END] & p[_DAMAGE].isNull() & (F.size(p[_VALUE]) == 2), p[_VALUE]),
-    )
 
 
-def parse_whole(text: ColumnOrName, value_type: str, allow_nan: bool = True) -> Column:
+def framed_value(frame: Column) -> Column:
+    """The value in a parsed frame, or null if the frame is broken."""
+    return F.when(_is_whole(frame), F.get(frame[_VALUE], 0))
+
+
+def _is_whole(frame: Column) -> Column:
+    return frame[_END] & frame[_DAMAGE].isNull() & (F.size(frame[_VALUE]) == 2)
+
+
+def parse_whole(text: ColumnOrName, value_type: str) -> Column:
     """Parse text that is exactly one JSON value of ``value_type``; anything else gives null."""
-    return _framed(text, value_type, allow_nan)[0]
+    return let(parse_framed(text, value_type), framed_value)
 
 
 def is_json(text: ColumnOrName) -> Column:
-    """Whether text is exactly one JSON value of any type."""
-    return _framed(text, "string", allow_nan=True).isNotNull()
+    """True if text is exactly one JSON value of any type, else false or null."""
+    return let(parse_framed(text, "string"), _is_whole)
 
 
 def mark_strings(text: ColumnOrName) -> Column:

@@ -6,13 +6,15 @@ and is settled by one typed parse; only the rest pay for a field-by-field readin
 """
 
 from collections.abc import Mapping
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.functions import json_text
 from tickfold.functions.clock import SECOND
-from tickfold.functions.columns import ColumnOrName, all_of, any_of, let
+from tickfold.functions.columns import ColumnOrName, all_of, any_of, as_column, let
 from tickfold.schemas import TICK_FIELDS
 
 Fields = Mapping[str, str]
@@ -44,7 +46,10 @@ def inspect_quotes(rows: DataFrame, text: ColumnOrName, fields: Fields = TICK_FI
     unsupported = set(fields.values()) - set(_READERS)
     if unsupported:
         raise ValueError(f"cannot decode fields of type {sorted(unsupported)}")
-    return flatten(rows, F.coalesce(_plain_tick(text, fields), _irregular_tick(text, fields)))
+    steps = {"_text": as_column(text)} | _steps(rows.sparkSession.sparkContext, *fields.items())
+    for name, step in steps.items():
+        rows = rows.withColumn(name, step)
+    return flatten(rows, "_tick").drop(*steps)
 
 
 def decode_quotes(rows: DataFrame, text: ColumnOrName, fields: Fields = TICK_FIELDS) -> DataFrame:
@@ -65,23 +70,25 @@ def _of_type(fields: Fields, kind: str) -> list[str]:
     return [name for name in fields if fields[name] == kind]
 
 
-def _plain_tick(text: ColumnOrName, fields: Fields) -> Column:
-    """The tick of a well-typed object whose times are spelled in full; else null."""
+@lru_cache(maxsize=16)
+def _steps(_context: SparkContext, *declared: tuple[str, str]) -> dict[str, Column]:
+    """The columns that lead from ``_text`` to ``_tick``, built once for all micro-batches.
+
+    A payload is plain if it is a well-typed object whose times are spelled in full.
+    """
+    fields = dict(declared)
     times = _of_type(fields, "timestamp")
     layout = ", ".join(f"`{name}` {'string' if name in times else fields[name]}" for name in fields)
-
-    def convert(raw: Column) -> Column:
-        values = {name: raw[name] for name in fields}
-        values.update({name: json_text.full_iso_instant(raw[name]) for name in times})
-        values.update(dict.fromkeys(FINDINGS, F.lit(False)))
-
-        def if_whole(tick: Column) -> Column:
-            kept = all_of(tick[name].isNotNull() | raw[name].isNull() for name in times)
-            return F.when(raw.isNotNull() & kept, tick)
-
-        return let(_named(values), if_whole)
-
-    return let(json_text.parse_whole(text, f"struct<{layout}>", allow_nan=False), convert)
+    raw, plain = F.col("_raw"), F.col("_plain")
+    values = {name: raw[name] for name in fields}
+    values |= {name: json_text.full_iso_instant(raw[name]) for name in times}
+    is_plain = raw.isNotNull() & all_of(plain[t].isNotNull() | raw[t].isNull() for t in times)
+    return {
+        "_frame": json_text.parse_framed("_text", f"struct<{layout}>", allow_nan=False),
+        "_raw": json_text.framed_value(F.col("_frame")),
+        "_plain": _named(values | dict.fromkeys(FINDINGS, F.lit(False))),
+        "_tick": F.when(is_plain, plain).otherwise(_irregular_tick("_text", fields)),
+    }
 
 
 def _irregular_tick(text: ColumnOrName, fields: Fields) -> Column:
