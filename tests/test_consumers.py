@@ -171,6 +171,14 @@ def test_starting_at_the_end_skips_only_the_first_backlog(spark, log, job, tmp_p
     assert values(history.read(), "currency", "price") == [("bitcoin", 102), ("new", 7)]
 
 
+def test_a_log_with_a_folder_per_topic_can_be_consumed(spark, log, job, tmp_path):
+    by_topic = MessageTable(str(tmp_path / "by_topic"))
+    spark.read.parquet(log.path).write.partitionBy("topic").parquet(by_topic.path)
+    index = KeyedTable(spark, job.path("index"))
+    wait_for(start_latest_job(spark, Subscription(by_topic, HISTORY_TOPICS), index, job))
+    assert values(index.read()) == BY_ARRIVAL[:1]
+
+
 def test_a_new_checkpoint_does_not_mistake_its_batches_for_old_ones(spark, tmp_path):
     history = AppendTable(spark, tmp_path / "history", HISTORY)
     for price in (1, 2):

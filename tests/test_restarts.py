@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, run_statement
 from tests.rows import land
 from tests.side_by_side import started_cases
 from tickfold.catalog import find_queries
-from tickfold.sinks.folder import Folder
+from tickfold.folder import Folder
 
 # Each job, the table that it streams, and whether it needs that table in arrival order.
 STREAMS = {

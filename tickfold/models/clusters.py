@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickfold.functions.columns import constant_array
 from tickfold.functions.numbers import is_positive
-from tickfold.operators.quotes import priced_rows
+from tickfold.operators.quotes import QUOTE_KEY, QUOTE_VALUES, priced_rows
 from tickfold.operators.series import Series, running_rank
 from tickfold.sinks.records import RecordLog
 from tickfold.sources.tables import read_table
@@ -32,7 +32,8 @@ def asset_features(history: DataFrame) -> DataFrame:
     """The ``FEATURES`` of each currency that has enough distinct, complete rows."""
     complete = priced_rows(history).where(is_positive("volume") & is_positive("market_cap"))
     return (
-        complete.distinct()
+        complete.select(*QUOTE_KEY, *QUOTE_VALUES)
+        .distinct()
         .groupBy("currency")
         .agg(
             F.avg(F.log("market_cap")).alias("log_cap"),

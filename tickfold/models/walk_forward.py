@@ -12,14 +12,14 @@ TRAINING_DAYS = 3
 MIN_TRAINING_PAIRS = 24
 
 
-def bot_walk_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a line from each return to the next on three days, and measure its error on the fourth.
+def walk_forward(history: DataFrame) -> DataFrame:
+    """Per currency and day, a line from each return to the next and its error on that day.
 
-    ``naive_mae`` is the error of predicting no change. All fits share the one shuffle that orders
-    each currency's half-hours.
+    The line is fitted by least squares to the ``TRAINING_DAYS`` before. ``naive_mae`` is the error
+    of predicting no change. All fits share the one shuffle that orders each currency's half-hours.
     """
     pairs = (
-        bar_returns(read_table(spark, data_dir, "price_history"), HALF_HOUR)
+        bar_returns(history, HALF_HOUR)
         .select(
             "currency",
             floor_div("bar", DAY // HALF_HOUR).alias("day"),
@@ -48,3 +48,8 @@ def bot_walk_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("avg(abs(y))").alias("naive_mae"),
         )
     )
+
+
+def bot_walk_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit each asset's return model daily, to see whether it beats predicting no change."""
+    return walk_forward(read_table(spark, data_dir, "price_history"))

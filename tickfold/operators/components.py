@@ -7,6 +7,7 @@ a number of passes that grows with the logarithm of a component's size, not with
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.operators.joins import Lookup
 from tickfold.workspace import materialize
 
 
@@ -24,11 +25,10 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours on to its smallest one."""
+    """Hand each node's larger neighbours on to its smallest one. Roots are hot keys here."""
     onward = _smallest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select(
-        "node", F.coalesce("smallest", "root").alias("root")
-    )
+    joined = Lookup(onward, ["root"]).join(links, "left")
+    return joined.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -13,28 +13,24 @@ from tickfold.sources.tables import read_table
 from tickfold.workspace import output_folder
 
 
-def audit_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write an audit table with every batch's row count and outcome; return it."""
-    counts = count_rows(read_table(spark, data_dir, "tick_batches"))
-    runs = read_table(spark, data_dir, "batch_runs")
-    outcomes = batch_outcomes(counts.join(runs, "batch_id", "full"))
-    return save_table(outcomes, f"{output_folder(spark, out_dir, 'audit')}/audit")
-
-
-def preview_batches(spark: SparkSession, data_dir: str, n_rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Show the first rows of every batch as the history would store them.
+def first_ticks(ticks: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The ``n_rows`` ticks of each batch that arrived first, numbered from 1 as ``row_no``.
 
     Spark applies the row limit before the shuffle, so a huge batch never meets in one task.
     """
-    ticks = distinct_ticks(read_table(spark, data_dir, "tick_batches"))
+    ticks = distinct_ticks(ticks)
     row_no = F.row_number().over(Window.partitionBy("batch_id").orderBy("tick_seq"))
     first = ticks.withColumn("row_no", row_no).where(F.col("row_no") <= n_rows)
     return to_history(first, "batch_id", "row_no", "tick_seq")
 
 
-def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per asset, the ticks that arrived after a newer one or repeated an earlier time."""
-    dated = read_table(spark, data_dir, "tick_batches").where(present("id", "last_updated"))
+def count_late_ticks(ticks: DataFrame) -> DataFrame:
+    """Per asset, how many dated ticks were late or repeated, and the greatest delay.
+
+    A tick is late if one that arrived before it has a later time, and repeated if one has the same
+    time. It can be both. A late tick turns an arrival-ordered index back.
+    """
+    dated = ticks.where(present("id", "last_updated"))
     arrivals = Series.by_quantiles(dated, ["id"], ["tick_seq"])
     ticks = dated.select("id", "tick_seq", "last_updated").distinct()
     behind = seconds_between("last_updated", "newest")
@@ -49,3 +45,21 @@ def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("late_seconds").alias("max_late_seconds"),
         )
     )
+
+
+def audit_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write an audit table with every batch's row count and outcome; return it."""
+    counts = count_rows(read_table(spark, data_dir, "tick_batches"))
+    runs = read_table(spark, data_dir, "batch_runs")
+    outcomes = batch_outcomes(counts.join(runs, "batch_id", "full"))
+    return save_table(outcomes, f"{output_folder(spark, out_dir, 'audit')}/audit")
+
+
+def preview_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first rows of every batch as the history would store them."""
+    return first_ticks(read_table(spark, data_dir, "tick_batches"))
+
+
+def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per asset, the ticks that arrived after a newer one or repeated an earlier time."""
+    return count_late_ticks(read_table(spark, data_dir, "tick_batches"))

@@ -95,21 +95,31 @@ def _weekly_returns(history: DataFrame) -> DataFrame:
     )
 
 
-def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every two assets that a collector watches together."""
-    history = read_table(spark, data_dir, "price_history")
-    return pair_correlations(history, read_table(spark, data_dir, "watchlists"))
-
-
-def comovement_groups(
-    spark: SparkSession, data_dir: str, threshold: float = LINK_CORRELATION
+def linked_groups(
+    history: DataFrame, watchlists: DataFrame, threshold: float = LINK_CORRELATION
 ) -> DataFrame:
-    """Group the assets that are connected by chains of strongly correlated watched pairs."""
-    links = watchlist_correlations(spark, data_dir).where(F.col("correlation") >= threshold)
+    """Each quoted currency's group, named after its first member; alone if it has no link.
+
+    Two currencies are linked if they are watched together and correlate by ``threshold`` or more.
+    """
+    links = pair_correlations(history, watchlists).where(F.col("correlation") >= threshold)
     members = connected_components(links, "currency_a", "currency_b")
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("size"))
-    grouped = members.join(sizes, "root").unionByName(sizes.withColumn("node", F.col("root")))
-    assets = priced_rows(read_table(spark, data_dir, "price_history")).select("currency").distinct()
+    roots = sizes.withColumn("node", F.col("root"))
+    grouped = Lookup(sizes, ["root"]).join(members).unionByName(roots)
+    assets = priced_rows(history).select("currency").distinct()
     return assets.join(grouped, F.col("currency") == F.col("node"), "left").selectExpr(
         "currency", "coalesce(root, currency) AS group_id", "coalesce(size, 1) AS group_size"
     )
+
+
+def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate every two assets that are watched together, to show which do not diversify."""
+    history = read_table(spark, data_dir, "price_history")
+    return pair_correlations(history, read_table(spark, data_dir, "watchlists"))
+
+
+def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the assets that are connected by chains of strongly correlated watched pairs."""
+    history = read_table(spark, data_dir, "price_history")
+    return linked_groups(history, read_table(spark, data_dir, "watchlists"))

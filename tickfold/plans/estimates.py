@@ -21,9 +21,8 @@ SKETCH_BITS = 14
 HEAVY_ONE_IN = 100
 
 
-def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, per topic, how many seconds pass between a quote's time and its arrival."""
-    messages = read_for_parsing(spark, data_dir, "quote_messages")
+def delay_quantiles(messages: DataFrame) -> DataFrame:
+    """Per topic, quantiles and the exact maximum of ``broker_ts`` minus the quote's own time."""
     return (
         decode_messages(messages, {"last_updated": "timestamp"})
         .where(present("last_updated"))
@@ -37,22 +36,22 @@ def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_return_tails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each day's spread of hourly returns across the whole market, as a stress gauge."""
-    returns = bar_returns(read_table(spark, data_dir, "price_history"), HOUR)
+def return_quantiles(history: DataFrame) -> DataFrame:
+    """Per UTC day, quantiles of the hourly log returns of all currencies pooled."""
+    returns = bar_returns(history, HOUR)
     return returns.groupBy(utc_date(period_start("bar", HOUR)).alias("quote_day")).agg(
         F.count("*").alias("n_returns"),
         *_quantiles("log_return", p01=0.01, p05=0.05, p50=0.5, p95=0.95, p99=0.99),
     )
 
 
-def approx_heavy_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the topics that carry at least one percent of a day's messages.
+def heavy_topics(messages: DataFrame) -> DataFrame:
+    """Each UTC day's heavy topics, which are the ones that need more partitions.
 
     A counter per topic combines before the shuffle just as a sketch would, so the counts are exact.
     """
     day = utc_date("broker_ts").alias("broker_day")
-    counts = read_table(spark, data_dir, "quote_messages").groupBy(day, "topic").count()
+    counts = messages.groupBy(day, "topic").count()
     totals = counts.groupBy("broker_day").agg(F.sum("count").alias("day_messages"))
     place = F.row_number().over(Window.partitionBy("broker_day").orderBy(F.desc("count"), "topic"))
     return (
@@ -90,6 +89,27 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _quantiles(value: str, **shares: float) -> list[Column]:
+    """Named quantiles that all come from one sketch."""
+    sketch = F.percentile_approx(value, list(shares.values()), QUANTILE_ACCURACY)
+    return [sketch[n].alias(name) for n, name in enumerate(shares)]
+
+
+def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate, per topic, how many seconds pass between a quote's time and its arrival."""
+    return delay_quantiles(read_for_parsing(spark, data_dir, "quote_messages"))
+
+
+def approx_return_tails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each day's spread of hourly returns across the whole market, as a stress gauge."""
+    return return_quantiles(read_table(spark, data_dir, "price_history"))
+
+
+def approx_heavy_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the topics that carry at least one percent of a day's messages."""
+    return heavy_topics(read_table(spark, data_dir, "quote_messages"))
+
+
 def approx_distinct_quotes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -97,9 +117,3 @@ def approx_distinct_quotes(
     sketches = daily_sketches(read_table(spark, data_dir, "price_history"))
     path = f"{output_folder(spark, out_dir, 'distinct-counts')}/daily_sketches"
     return distinct_estimates(save_table(sketches, path))
-
-
-def _quantiles(value: str, **shares: float) -> list[Column]:
-    """Named quantiles that all come from one sketch."""
-    sketch = F.percentile_approx(value, list(shares.values()), QUANTILE_ACCURACY)
-    return [sketch[n].alias(name) for n, name in enumerate(shares)]

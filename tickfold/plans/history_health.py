@@ -8,7 +8,7 @@ from tickfold.functions.columns import present
 from tickfold.functions.numbers import is_positive, log_ratio, sorted_median
 from tickfold.operators.joins import Lookup
 from tickfold.operators.medians import exact_medians
-from tickfold.operators.quotes import QUOTE_KEY, quote_series, usable_quotes
+from tickfold.operators.quotes import QUOTE_KEY, QUOTE_VALUES, quote_series, usable_quotes
 from tickfold.sources.tables import read_table
 from tickfold.workspace import materialize
 
@@ -22,12 +22,11 @@ SPIKE_MIN_NEIGHBOURS = 4
 SPIKE_LOG_GAP = 0.2
 
 
-def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the holes in each asset's history, measured against its own median spacing."""
-    history = read_table(spark, data_dir, "price_history")
+def find_gaps(history: DataFrame) -> DataFrame:
+    """The spacings between an asset's quote times that are unusually long for that asset."""
     times = history.select(*QUOTE_KEY).where(present(*QUOTE_KEY)).distinct()
     spacings = materialize(
-        quote_series(spark)
+        quote_series(history.sparkSession)
         .with_shifted(times, gap_start=("dates", -1))
         .withColumn("spacing", micros_between("gap_start", "dates"))
     )
@@ -46,9 +45,12 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def history_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the incomplete, impossible, repeated and conflicting rows per asset and day."""
-    history = read_table(spark, data_dir, "price_history")
+def count_faults(history: DataFrame) -> DataFrame:
+    """Row counts by kind of fault, per currency and UTC day; null is a value of both.
+
+    A bad price is NaN, infinite, zero or negative. A repeat equals another row in every column. A
+    conflict is a time with more than one price.
+    """
     copies = F.col("count")
     faults = {
         "n_rows": copies,
@@ -58,7 +60,7 @@ def history_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_repeats": copies - 1,
     }
     instants = (
-        history.groupBy(*history.columns)
+        history.groupBy(*QUOTE_KEY, *QUOTE_VALUES)
         .count()
         .groupBy(*QUOTE_KEY)
         .agg(
@@ -72,13 +74,13 @@ def history_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def price_spikes(spark: SparkSession, data_dir: str, log_gap: float = SPIKE_LOG_GAP) -> DataFrame:
-    """Flag the prices that lie far from the median of the quotes just before and after them."""
+def find_spikes(history: DataFrame, log_gap: float = SPIKE_LOG_GAP) -> DataFrame:
+    """Usable quotes whose log distance from their neighbours' median price exceeds ``log_gap``."""
     steps = [step for step in range(-SPIKE_REACH, SPIKE_REACH + 1) if step]
     nearby = {f"neighbour_{n}": ("price", step) for n, step in enumerate(steps)}
-    quotes = usable_quotes(read_table(spark, data_dir, "price_history"))
+    quotes = usable_quotes(history)
     return (
-        quote_series(spark)
+        quote_series(history.sparkSession)
         .with_shifted(quotes, **nearby)
         .withColumn("neighbours", F.sort_array(F.array_compact(F.array(*nearby))))
         .where(F.size("neighbours") >= SPIKE_MIN_NEIGHBOURS)
@@ -88,14 +90,13 @@ def price_spikes(spark: SparkSession, data_dir: str, log_gap: float = SPIKE_LOG_
     )
 
 
-def asset_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids that differ from a more frequent one only in case or surrounding spaces.
+def find_id_variants(history: DataFrame) -> DataFrame:
+    """Each stray spelling of an id with its row count, beside the usual spelling.
 
     Both sinks compare ids exactly, so each such variant splits an asset's history and document.
     """
     spellings = (
-        read_table(spark, data_dir, "price_history")
-        .where(present("currency"))
+        history.where(present("currency"))
         .groupBy("currency")
         .agg(F.count("*").alias("n_rows"))
         .withColumn("folded", F.lower(F.trim("currency")))
@@ -105,3 +106,23 @@ def asset_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("n_rows").alias("n_usual_rows"),
     )
     return spellings.join(usual, "folded").where("currency != usual_currency").drop("folded")
+
+
+def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the holes in each asset's history, measured against its own median spacing."""
+    return find_gaps(read_table(spark, data_dir, "price_history"))
+
+
+def history_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the incomplete, impossible, repeated and conflicting rows per asset and day."""
+    return count_faults(read_table(spark, data_dir, "price_history"))
+
+
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the prices that lie far from the median of the quotes just before and after them."""
+    return find_spikes(read_table(spark, data_dir, "price_history"))
+
+
+def asset_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids that differ from a more frequent one only in case or surrounding spaces."""
+    return find_id_variants(read_table(spark, data_dir, "price_history"))

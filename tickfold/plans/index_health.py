@@ -8,23 +8,25 @@ from tickfold.functions.columns import present
 from tickfold.operators.joins import Lookup
 from tickfold.operators.latest import DOCUMENT_VALUES, SET_BY, keyed, latest_by_key
 from tickfold.operators.quotes import QUOTE_KEY, to_quotes
-from tickfold.sources.tables import read_table
+from tickfold.sources.tables import read_table, stored_documents
 
 STALE_AFTER = 2 * HOUR
 
 
-def reconcile_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each index document with the newest history rows of its currency."""
-    index = read_table(spark, data_dir, "latest_index")
-    history = read_table(spark, data_dir, "price_history").where(present(*QUOTE_KEY))
-    prices = Lookup(index.selectExpr("currency", "price AS index_price"), ["currency"])
+def compare_sinks(documents: DataFrame, history: DataFrame) -> DataFrame:
+    """Per currency of either sink, both newest times and a ``status`` that says how they differ.
+
+    The history may hold several prices for its newest time; the index agrees if it has any of them.
+    """
+    quotes = history.where(present(*QUOTE_KEY)).select(*QUOTE_KEY, "price")
+    prices = Lookup(documents.selectExpr("currency", "price AS index_price"), ["currency"])
     newest = (
-        prices.join(history.select(*QUOTE_KEY, "price"), "left")
+        prices.join(quotes, "left")
         .groupBy("currency")
         .agg(F.expr("max(struct(dates, price <=> index_price AS agrees))").alias("newest"))
     )
-    documents = index.selectExpr("currency", "quoted_at", "true AS indexed")
-    return newest.join(documents, "currency", "full").selectExpr(
+    index = documents.selectExpr("currency", "`timestamp` AS quoted_at", "true AS indexed")
+    return newest.join(index, "currency", "full").selectExpr(
         "currency",
         "newest.dates AS history_dates",
         "quoted_at",
@@ -38,16 +40,16 @@ def reconcile_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stale_watched_assets(
-    spark: SparkSession, data_dir: str, stale_after: int = STALE_AFTER
+def stale_documents(
+    documents: DataFrame, watchlists: DataFrame, stale_after: int = STALE_AFTER
 ) -> DataFrame:
-    """List watched assets whose document is missing, undated or too far behind the newest one."""
-    index = read_table(spark, data_dir, "latest_index")
-    watched = (
-        read_table(spark, data_dir, "watchlists")
-        .groupBy("asset_id")
-        .agg(F.count_distinct("collector_id").alias("n_collectors"))
-    )
+    """The watched assets without a current document, and how many collectors list each.
+
+    Age is measured from the newest document in the index, not from the clock.
+    """
+    index = documents.withColumnRenamed("timestamp", "quoted_at")
+    n_collectors = F.count_distinct("collector_id").alias("n_collectors")
+    watched = watchlists.groupBy("asset_id").agg(n_collectors)
     age = micros_between("quoted_at", index.agg(F.max("quoted_at")).scalar())
     status = (
         F.when(F.col("currency").isNull(), "missing")
@@ -67,11 +69,13 @@ def stale_watched_assets(
     )
 
 
-def latest_at_day_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover what the index held at the end of each day on which a batch ran."""
-    runs = read_table(spark, data_dir, "batch_runs")
+def day_end_documents(runs: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The documents of an initially empty index at the end of each UTC day in ``runs``.
+
+    A tick takes effect on the day its batch started; ticks of unknown batches are left out.
+    """
     batch_days = runs.select("batch_id", utc_date("started_at").alias("day"))
-    quotes = keyed(to_quotes(read_table(spark, data_dir, "tick_batches"), "tick_seq", "batch_id"))
+    quotes = keyed(to_quotes(ticks, "tick_seq", "batch_id"))
     daily = latest_by_key(
         Lookup(batch_days, ["batch_id"]).join(quotes), ["tick_seq"], keys=["currency", "day"]
     )
@@ -84,3 +88,24 @@ def latest_at_day_end(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("days", batch_days.agg(F.collect_set("day")).scalar())
     standing = F.expr("filter(days, d -> d >= day AND (next_day IS NULL OR d < next_day))")
     return documents.select(F.explode(standing).alias("as_of_day"), "currency", *DOCUMENT_VALUES)
+
+
+def reconcile_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each index document with the newest history rows of its currency."""
+    documents = stored_documents(spark, data_dir)
+    history = read_table(spark, data_dir, "price_history")
+    return compare_sinks(documents, history)
+
+
+def stale_watched_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List watched assets whose document is missing, undated or too far behind the newest one."""
+    documents = stored_documents(spark, data_dir)
+    watchlists = read_table(spark, data_dir, "watchlists")
+    return stale_documents(documents, watchlists)
+
+
+def latest_at_day_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover what the index held at the end of each day on which a batch ran."""
+    runs = read_table(spark, data_dir, "batch_runs")
+    ticks = read_table(spark, data_dir, "tick_batches")
+    return day_end_documents(runs, ticks)

@@ -17,13 +17,14 @@ TREND_TOLERANCE = 1e-9
 MIN_MOVEMENT = 1e-12
 
 
-def moving_average_crossings(
-    spark: SparkSession, data_dir: str, fast: int = FAST_CLOSES, slow: int = SLOW_CLOSES
-) -> DataFrame:
-    """List the hourly closes at which an asset's fast moving average crosses its slow one."""
+def trend_turns(history: DataFrame, fast: int = FAST_CLOSES, slow: int = SLOW_CLOSES) -> DataFrame:
+    """The closes at which the mean of the last ``fast`` passes the mean of the last ``slow``.
+
+    Hours without a close are skipped. While the means are level, the trend stays as it was.
+    """
     in_order = Window.partitionBy("currency").orderBy("bar")
     means = (
-        closes(read_table(spark, data_dir, "price_history"), HOUR)
+        closes(history, HOUR)
         .withColumns(
             {
                 "fast_mean": F.avg("close").over(in_order.rowsBetween(1 - fast, 0)),
@@ -50,10 +51,14 @@ def moving_average_crossings(
     )
 
 
-def exponential_price_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every quote its 12- and 26-quote exponential averages and 14-quote relative strength."""
-    quotes = quote_series(spark).with_running(
-        usable_quotes(read_table(spark, data_dir, "price_history")),
+def smoothed_indicators(history: DataFrame) -> DataFrame:
+    """``ema_12``, ``ema_26`` and ``rsi_14`` at each usable quote, from the asset's whole past.
+
+    Relative strength is the smoothed gain as a percentage of the smoothed absolute move. It is null
+    at the first quote and while the price has all but stopped moving.
+    """
+    quotes = quote_series(history.sparkSession).with_running(
+        usable_quotes(history),
         position=running_rank(),
         previous_price=previous("price", "dates"),
     )
@@ -71,3 +76,13 @@ def exponential_price_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     moving = F.col("mean_move") >= MIN_MOVEMENT * F.col("price")
     strength = F.when(moving, 100 * F.try_divide("mean_gain", "mean_move"))
     return smoothed.select(*QUOTE_KEY, "ema_12", "ema_26", strength.alias("rsi_14"))
+
+
+def moving_average_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the hourly closes at which an asset's fast moving average crosses its slow one."""
+    return trend_turns(read_table(spark, data_dir, "price_history"))
+
+
+def exponential_price_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every quote its 12- and 26-quote exponential averages and 14-quote relative strength."""
+    return smoothed_indicators(read_table(spark, data_dir, "price_history"))

@@ -9,17 +9,20 @@ from tickfold.functions.numbers import is_positive, log_ratio
 from tickfold.operators.joins import Lookup
 from tickfold.operators.quotes import QUOTE_KEY, adjacent, first_price, last_price, priced_rows
 from tickfold.operators.series import Series, key_total, running_rank, running_sum
-from tickfold.sources.tables import read_table
+from tickfold.sources.tables import read_table, stored_documents
 from tickfold.workspace import materialize
 
 TOP_MOVERS = 10
 INDEX_BASE_LEVEL = 100
 
 
-def market_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every indexed asset its latest price, rank by market cap and 24-hour change."""
-    index = read_table(spark, data_dir, "latest_index")
-    quotes = priced_rows(read_table(spark, data_dir, "price_history")).select(*QUOTE_KEY, "price")
+def rank_documents(documents: DataFrame, history: DataFrame) -> DataFrame:
+    """Documents with their ``cap_rank``, which ties share, and their change over 24 hours.
+
+    The earlier price is the newest usable quote from 24 to 48 hours before the document's own time.
+    """
+    index = documents.withColumnRenamed("timestamp", "quoted_at")
+    quotes = priced_rows(history).select(*QUOTE_KEY, "price")
     day_before = (
         Lookup(index.select("currency", "quoted_at"), ["currency"])
         .join(quotes)
@@ -38,11 +41,10 @@ def market_board(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each day's assets by their closing market cap, with single and cumulative shares."""
+def market_shares(history: DataFrame) -> DataFrame:
+    """Each currency's last positive market cap of a UTC day, as a share of that day's total."""
     caps = materialize(
-        read_table(spark, data_dir, "price_history")
-        .where(present(*QUOTE_KEY) & is_positive("market_cap"))
+        history.where(present(*QUOTE_KEY) & is_positive("market_cap"))
         .groupBy(utc_date("dates").alias("quote_day"), "currency")
         .agg(F.max(F.struct("dates", "market_cap"))["market_cap"].alias("market_cap"))
     )
@@ -62,10 +64,13 @@ def daily_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_top_movers(spark: SparkSession, data_dir: str, places: int = TOP_MOVERS) -> DataFrame:
-    """List each day's biggest gainers and losers. Every task keeps only its own top places."""
+def top_movers(history: DataFrame, places: int = TOP_MOVERS) -> DataFrame:
+    """The greatest rises and falls from a UTC day's first usable price to its last.
+
+    Every task keeps only its own top places, so a day's assets never meet in one task.
+    """
     changes = (
-        priced_rows(read_table(spark, data_dir, "price_history"))
+        priced_rows(history)
         .groupBy(utc_date("dates").alias("quote_day"), "currency")
         .agg(first_price().alias("open_price"), last_price().alias("close_price"))
         .withColumn("price_change", F.col("close_price") / F.col("open_price") - 1)
@@ -79,13 +84,15 @@ def daily_top_movers(spark: SparkSession, data_dir: str, places: int = TOP_MOVER
     return ranked.where(F.col("place") <= places)
 
 
-def cap_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain the cap-weighted hourly growth of the assets quoted in both hours into an index.
+def market_index(history: DataFrame) -> DataFrame:
+    """Per hour, the market's growth and the level that all growth so far compounds to.
 
-    Assets that enter or leave are no members in that hour, so the index does not jump.
+    Growth is the geometric mean of the price changes of the assets with a close in this hour and
+    the one before, weighted by their earlier market cap. Assets that enter or leave are thus no
+    members in that hour, and the index does not jump.
     """
     members = (
-        priced_rows(read_table(spark, data_dir, "price_history"))
+        priced_rows(history)
         .where(is_positive("market_cap"))
         .groupBy("currency", period_no("dates", HOUR).alias("bar"))
         .agg(F.max(F.struct("dates", "price", "market_cap")).alias("close"))
@@ -103,3 +110,25 @@ def cap_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
         F.exp("log_growth").alias("growth"),
         (INDEX_BASE_LEVEL * F.exp("log_level")).alias("index_level"),
     )
+
+
+def market_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every indexed asset its latest price, rank by market cap and 24-hour change."""
+    documents = stored_documents(spark, data_dir)
+    history = read_table(spark, data_dir, "price_history")
+    return rank_documents(documents, history)
+
+
+def daily_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each day's assets by their closing market cap, with single and cumulative shares."""
+    return market_shares(read_table(spark, data_dir, "price_history"))
+
+
+def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each day's biggest gainers and losers. Every task keeps only its own top places."""
+    return top_movers(read_table(spark, data_dir, "price_history"))
+
+
+def cap_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain the cap-weighted hourly growth of the assets quoted in both hours into an index."""
+    return market_index(read_table(spark, data_dir, "price_history"))

@@ -15,24 +15,17 @@ from tickfold.schemas import ARRIVAL_ORDER, MESSAGE_KEY, TICK_FIELDS
 from tickfold.sources.tables import read_for_parsing, read_table
 
 
-def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the messages of all topics into typed ticks, one row out per message in."""
-    ticks = decode_messages(read_for_parsing(spark, data_dir, "quote_messages"))
-    return ticks.select(*MESSAGE_KEY, *TICK_FIELDS)
-
+def lag_by_partition(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each consumer's highest commit against each partition that it or the log knows.
 
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, per consumer and partition, the unread messages and what a restart would meet.
-
-    Offsets have gaps, so unread messages are counted rather than derived from the offsets.
+    Offsets have gaps, so unread messages are counted rather than derived from the offsets. The
+    status ``expired`` means that the log has dropped messages that the consumer never read, and
+    ``ahead`` that the log ends before the commit.
     """
     partition = list(PARTITION_KEY)
-    messages = read_table(spark, data_dir, "quote_messages").drop("payload")
-    commits = (
-        read_table(spark, data_dir, "consumer_offsets")
-        .groupBy("consumer", *partition)
-        .agg(F.max("last_offset").alias("committed_offset"))
-    )
+    messages = messages.select(*ARRIVAL_ORDER)
+    highest = F.max("last_offset").alias("committed_offset")
+    commits = commits.groupBy("consumer", *partition).agg(highest)
     unread = (
         Lookup(commits, partition)
         .join(messages)
@@ -68,9 +61,8 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ranges of offsets that are missing between two messages of a partition."""
-    messages = read_table(spark, data_dir, "quote_messages").drop("payload")
+def missing_offsets(messages: DataFrame) -> DataFrame:
+    """The inclusive offset ranges that a partition skips, with the times on either side."""
     log = Series.by_quantiles(messages, PARTITION_KEY, ["msg_offset"])
     pairs = log.with_shifted(messages, before=("msg_offset", -1), before_ts=("broker_ts", -1))
     return pairs.where("msg_offset - 1 > before").selectExpr(
@@ -83,12 +75,12 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per day, the top-level fields and JSON types that the source really sends.
+def profile_fields(messages: DataFrame) -> DataFrame:
+    """Messages and topics per UTC day, field name and JSON type.
 
-    Most of a topic's messages share one layout, so layouts are counted before they are unpacked.
+    Of a field that an object repeats, the last counts. Most of a topic's messages share one layout,
+    so layouts are counted before they are unpacked.
     """
-    messages = read_for_parsing(spark, data_dir, "quote_messages")
     layouts = (
         flatten(messages, json_text.field_types(payload_text()))
         .groupBy(utc_date("broker_ts").alias("broker_day"), "topic", "names", "types")
@@ -108,12 +100,12 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quote_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the quotes whose last published price differs from their first.
+def corrected_quotes(messages: DataFrame) -> DataFrame:
+    """The quotes that arrived last with another price than they first had.
 
     The history holds both prices without saying which came later; only the log can tell.
     """
-    ticks = decode_messages(read_for_parsing(spark, data_dir, "quote_messages"))
+    ticks = decode_messages(messages)
     published = F.struct(*ARRIVAL_ORDER, "price")
     return (
         to_history(ticks, *ARRIVAL_ORDER)
@@ -129,3 +121,31 @@ def quote_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
             "last.broker_ts AS last_ts",
         )
     )
+
+
+def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the messages of all topics into typed ticks, one row out per message in."""
+    ticks = decode_messages(read_for_parsing(spark, data_dir, "quote_messages"))
+    return ticks.select(*MESSAGE_KEY, *TICK_FIELDS)
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, per consumer and partition, the unread messages and what a restart would meet."""
+    messages = read_table(spark, data_dir, "quote_messages")
+    commits = read_table(spark, data_dir, "consumer_offsets")
+    return lag_by_partition(messages, commits)
+
+
+def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ranges of offsets that are missing between two messages of a partition."""
+    return missing_offsets(read_table(spark, data_dir, "quote_messages"))
+
+
+def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per day, the top-level fields and JSON types that the source really sends."""
+    return profile_fields(read_for_parsing(spark, data_dir, "quote_messages"))
+
+
+def quote_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the quotes whose last published price differs from their first."""
+    return corrected_quotes(read_for_parsing(spark, data_dir, "quote_messages"))

@@ -5,66 +5,52 @@ from pyspark.sql import functions as F
 
 from tickfold.functions.clock import POLL_INTERVAL, period_no, period_start
 from tickfold.operators.snapshots import check_snapshots, has_elements
-from tickfold.sources.tables import read_for_parsing, read_table, spread
+from tickfold.sources.tables import read_for_parsing
 
 # The error code with which the market service asks a collector to slow down.
 RATE_LIMITED = 429
 
 
-def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the runs of five-minute slots in which a collector landed no usable response.
+def polling_gaps(snapshots: DataFrame) -> DataFrame:
+    """Each collector's runs of clock slots without a response that is a non-empty JSON array.
 
-    The schedule spans all responses of all collectors. Gaps are read off between a collector's
-    good slots, so the empty slots are never generated.
+    The schedule spans all responses of all collectors, so runs at either end count too. Gaps are
+    read off between a collector's good slots; the empty slots are never generated.
     """
-    snapshots = read_table(spark, data_dir, "market_snapshots")
     slot = period_no("fetched_at", POLL_INTERVAL)
     first_slot, last_slot = (snapshots.agg(end(slot)).scalar() for end in (F.min, F.max))
-    slots = (
-        spread(snapshots)
-        .groupBy("collector_id", slot.alias("slot"))
-        .agg(F.bool_or(has_elements("body")).alias("good"), F.count("*").alias("n_responses"))
-    )
+    polls = snapshots.select("collector_id", slot.alias("slot"), has_elements("body").alias("good"))
 
-    # A stretch is a good slot with the bad ones that follow it; the first may lack the good slot.
-    in_order = Window.partitionBy("collector_id").orderBy("slot")
-    stretches = (
-        slots.withColumn("last_good", F.max(F.when(F.col("good"), F.col("slot"))).over(in_order))
-        .withColumn("next_slot", F.lead("slot").over(in_order))
-        .withColumn("is_first", F.row_number().over(in_order) == 1)
-        .groupBy("collector_id", "last_good")
-        .agg(
-            F.max_by("next_slot", "slot").alias("next_good"),
-            F.expr("sum(if(good, 0, n_responses))").alias("n_bad"),
-            F.expr("bool_or(is_first AND good)").alias("silent_before"),
-        )
-    )
-    last_good = F.col("last_good")
-    after = F.struct(
-        F.coalesce(last_good + 1, first_slot).alias("start"),
-        F.coalesce("next_good", last_slot + 1).alias("end"),
-        "n_bad",
+    # A good slot just past the end of the schedule closes each collector's last gap.
+    closing = polls.select("collector_id", (last_slot + 1).alias("slot"), F.lit(True).alias("good"))
+    slots = (
+        polls.unionByName(closing)
+        .groupBy("collector_id", "slot")
+        .agg(F.bool_or("good").alias("good"), F.count("*").alias("n_responses"))
     )
-    before = F.struct(first_slot.alias("start"), last_good.alias("end"), F.lit(0).alias("n_bad"))
-    gaps = stretches.withColumn("gaps", F.array(after, F.when(F.col("silent_before"), before)))
+    earlier = Window.partitionBy("collector_id").orderBy("slot")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        gaps.select("collector_id", F.inline("gaps"))
+        slots.withColumn("last_good", F.expr("max(if(good, slot, NULL))").over(earlier))
+        .withColumn("start", F.coalesce(F.col("last_good") + 1, first_slot))
+        .groupBy("collector_id", "start")
+        .agg(F.max("slot").alias("end"), F.expr("sum(if(good, 0, n_responses)) AS n_bad_responses"))
         .where("start < end")
         .select(
             "collector_id",
             period_start("start", POLL_INTERVAL).alias("gap_start"),
             period_start("end", POLL_INTERVAL).alias("gap_end"),
             (F.col("end") - F.col("start")).alias("n_slots"),
-            F.col("n_bad").alias("n_bad_responses"),
+            "n_bad_responses",
         )
     )
 
 
-def collector_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each collector's responses by outcome, to tell used-up quotas from bad connections."""
+def count_responses(snapshots: DataFrame) -> DataFrame:
+    """Per collector, its responses by outcome and the time of its last good one."""
     status = F.col("status")
     return (
-        check_snapshots(read_for_parsing(spark, data_dir, "market_snapshots"))
+        check_snapshots(snapshots)
         .groupBy("collector_id")
         .agg(
             F.count("*").alias("n_responses"),
@@ -75,3 +61,13 @@ def collector_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(F.when(status == "ok", F.col("fetched_at"))).alias("last_good_at"),
         )
     )
+
+
+def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs of five-minute slots in which a collector landed no usable response."""
+    return polling_gaps(read_for_parsing(spark, data_dir, "market_snapshots"))
+
+
+def collector_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each collector's responses by outcome, to tell used-up quotas from bad connections."""
+    return count_responses(read_for_parsing(spark, data_dir, "market_snapshots"))

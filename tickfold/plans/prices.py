@@ -30,10 +30,10 @@ MAX_BASE_AGE = HOUR
 FINEST_TRAILING_SLICE = 15 * MINUTE
 
 
-def price_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the history into gapless periods in which one price held; the last one is open."""
-    quotes = usable_quotes(read_table(spark, data_dir, "price_history"))
-    return quote_series(spark).runs(quotes, ["price"]).selectExpr(
+def validity_periods(history: DataFrame) -> DataFrame:
+    """One row per run of usable quotes at one price, valid until the next run starts."""
+    quotes = usable_quotes(history)
+    return quote_series(history.sparkSession).runs(quotes, ["price"]).selectExpr(
         "currency",
         "run_start AS valid_from",
         "next_start AS valid_to",
@@ -42,10 +42,10 @@ def price_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the history up into hourly candles, and those into daily ones."""
+def candles(history: DataFrame) -> DataFrame:
+    """Open, high, low and close of the usable quotes, per currency and UTC hour and day."""
     hours = (
-        usable_quotes(read_table(spark, data_dir, "price_history"))
+        usable_quotes(history)
         .groupBy("currency", floor_time("dates", HOUR).alias("hour"))
         .agg(
             F.min_by("price", "dates").alias("open"),
@@ -69,11 +69,14 @@ def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def five_minute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put quotes on the five-minute grid, carrying a price forward for less than 30 minutes."""
+def grid_prices(history: DataFrame) -> DataFrame:
+    """The newest usable quote at each grid point, as long as it is younger than ``GRID_CARRY``.
+
+    Nothing is interpolated. A price counts as ``carried`` once it is a whole poll interval old.
+    """
     first_point = -floor_div(-F.unix_micros("dates"), POLL_INTERVAL)
     newest = (
-        priced_rows(read_table(spark, data_dir, "price_history"))
+        priced_rows(history)
         .groupBy("currency", first_point.alias("point"))
         .agg(F.max(F.struct("dates", "price")).alias("quote"))
     )
@@ -93,10 +96,10 @@ def five_minute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trailing_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every quote the count, high, low and mean of its currency's last 24 hours."""
-    quotes = usable_quotes(read_table(spark, data_dir, "price_history"))
-    width = max(slice_width(spark), FINEST_TRAILING_SLICE)
+def with_day_stats(history: DataFrame) -> DataFrame:
+    """Usable quotes with figures over the 24 hours that end with, and include, each of them."""
+    quotes = usable_quotes(history)
+    width = max(slice_width(history.sparkSession), FINEST_TRAILING_SLICE)
     return trailing_stats(quotes, "currency", "dates", "price", DAY, width).selectExpr(
         *QUOTE_KEY,
         "price",
@@ -107,15 +110,19 @@ def trailing_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average each day's prices by how long they stood, so that bursts of polls add no weight."""
-    quotes = usable_quotes(read_table(spark, data_dir, "price_history"))
+def time_weighted_means(history: DataFrame) -> DataFrame:
+    """Per currency and UTC day, how long usable quotes stood, and their mean price meanwhile.
+
+    A quote stands until the next one, but for ``MAX_STANDING`` at most. Time that crosses midnight
+    is split between the two days.
+    """
+    quotes = usable_quotes(history)
     start = F.unix_micros("dates")
     end = F.least(F.unix_micros("next_dates"), start + MAX_STANDING)
     midnight = F.col("day") * DAY
     standing = F.least(end, midnight + DAY) - F.greatest(start, midnight)
     return (
-        quote_series(spark)
+        quote_series(history.sparkSession)
         .with_shifted(quotes, next_dates=("dates", 1))
         .withColumn("day", F.explode(F.sequence(floor_div(start, DAY), floor_div(end - 1, DAY))))
         .groupBy("currency", day_date("day").alias("quote_day"))
@@ -126,9 +133,9 @@ def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def price_in_bitcoin(spark: SparkSession, data_dir: str, base: str = BASE_ASSET) -> DataFrame:
-    """Restate every quote in bitcoin, at bitcoin's newest price that is at most an hour older."""
-    quotes = usable_quotes(read_table(spark, data_dir, "price_history"))
+def in_base_asset(history: DataFrame, base: str = BASE_ASSET) -> DataFrame:
+    """Usable quotes with their price in units of ``base``; null where no rate is recent enough."""
+    quotes = usable_quotes(history)
     rates = quotes.where(F.col("currency") == base).drop("currency")
     return as_of_join(quotes, rates, "dates", MAX_BASE_AGE).selectExpr(
         *QUOTE_KEY,
@@ -137,3 +144,33 @@ def price_in_bitcoin(spark: SparkSession, data_dir: str, base: str = BASE_ASSET)
         "match.price AS base_price",
         "price / match.price AS price_in_base",
     )
+
+
+def price_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the history into gapless periods in which one price held; the last one is open."""
+    return validity_periods(read_table(spark, data_dir, "price_history"))
+
+
+def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll the history up into hourly candles, and those into daily ones."""
+    return candles(read_table(spark, data_dir, "price_history"))
+
+
+def five_minute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put quotes on the five-minute grid, carrying a price forward for less than 30 minutes."""
+    return grid_prices(read_table(spark, data_dir, "price_history"))
+
+
+def trailing_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every quote the count, high, low and mean of its currency's last 24 hours."""
+    return with_day_stats(read_table(spark, data_dir, "price_history"))
+
+
+def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average each day's prices by how long they stood, so that bursts of polls add no weight."""
+    return time_weighted_means(read_table(spark, data_dir, "price_history"))
+
+
+def price_in_bitcoin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate every quote in bitcoin, at bitcoin's newest price that is at most an hour older."""
+    return in_base_asset(read_table(spark, data_dir, "price_history"))

@@ -25,10 +25,14 @@ from tickfold.workspace import materialize
 PEG_BAND = (0.99, 1.01)
 
 
-def daily_return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each asset's daily close, day-over-day return and realised volatility."""
+def daily_risk(history: DataFrame) -> DataFrame:
+    """Per currency and UTC day, the close, its change from the day before, and the volatility.
+
+    Volatility is the root of the summed squares of the log steps that end on that day. It is not
+    annualised, and outlying prices stay in.
+    """
     days = (
-        price_steps(read_table(spark, data_dir, "price_history"))
+        price_steps(history)
         .groupBy("currency", period_no("dates", DAY).alias("bar"))
         .agg(
             F.max_by("price", "dates").alias("close_price"),
@@ -46,11 +50,13 @@ def daily_return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each asset's worst fall from an earlier peak, and when the peak was regained."""
-    history = read_table(spark, data_dir, "price_history")
+def worst_drawdowns(history: DataFrame) -> DataFrame:
+    """Each currency's greatest ``1 - price / peak so far``, with its peak, trough and recovery.
+
+    Of equally deep falls the first counts. A price that never falls gives 0 and no times.
+    """
     worst = materialize(
-        quote_series(spark)
+        quote_series(history.sparkSession)
         .with_running(usable_quotes(history), earlier_peak=earlier_max("price"))
         .withColumn("peak_price", F.greatest("earlier_peak", "price"))
         .withColumn("drawdown", 1 - F.col("price") / F.col("peak_price"))
@@ -80,9 +86,12 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def beta_to_bitcoin(spark: SparkSession, data_dir: str, base: str = BASE_ASSET) -> DataFrame:
-    """Measure how strongly and how closely each asset's hourly returns follow bitcoin's."""
-    returns = bar_returns(read_table(spark, data_dir, "price_history"), HOUR)
+def betas(history: DataFrame, base: str = BASE_ASSET) -> DataFrame:
+    """Slope and correlation of each currency's hourly log returns against those of ``base``.
+
+    Only hours in which both have a return count, and a currency needs ``MIN_SHARED_HOURS`` of them.
+    """
+    returns = bar_returns(history, HOUR)
     market = returns.where(F.col("currency") == base).selectExpr("bar", "log_return AS base_return")
     slope = F.try_divide(F.covar_pop("log_return", "base_return"), F.var_pop("base_return"))
     return (
@@ -97,9 +106,11 @@ def beta_to_bitcoin(spark: SparkSession, data_dir: str, base: str = BASE_ASSET)
     )
 
 
-def peg_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the episodes off the dollar peg of assets that are on it for most of their quotes."""
-    history = read_table(spark, data_dir, "price_history")
+def peg_episodes(history: DataFrame) -> DataFrame:
+    """The runs of consecutive quotes outside ``PEG_BAND``, with their range and recovery time.
+
+    A currency counts as pegged if more than half of its usable quotes lie inside the band.
+    """
     on_peg = F.col("price").between(*PEG_BAND)
     pegged = materialize(
         usable_quotes(history)
@@ -108,7 +119,7 @@ def peg_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("pegged")
     )
     quotes = usable_quotes(Lookup(pegged, ["currency"]).join(history, "left_semi"))
-    episodes = quote_series(spark).runs(
+    episodes = quote_series(history.sparkSession).runs(
         quotes.withColumn("on_peg", on_peg),
         ["on_peg"],
         low_price=(F.min, "price"),
@@ -123,3 +134,23 @@ def peg_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "low_price",
         "high_price",
     )
+
+
+def daily_return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each asset's daily close, day-over-day return and realised volatility."""
+    return daily_risk(read_table(spark, data_dir, "price_history"))
+
+
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each asset's worst fall from an earlier peak, and when the peak was regained."""
+    return worst_drawdowns(read_table(spark, data_dir, "price_history"))
+
+
+def beta_to_bitcoin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how strongly and how closely each asset's hourly returns follow bitcoin's."""
+    return betas(read_table(spark, data_dir, "price_history"))
+
+
+def peg_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the episodes off the dollar peg of assets that are on it for most of their quotes."""
+    return peg_episodes(read_table(spark, data_dir, "price_history"))

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfold.sinks.folder import Folder
+from tickfold.folder import Folder
 from tickfold.sinks.tables import new_token
 
 _PREFIX = "record-"

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickfold.folder import Folder
 from tickfold.functions.clock import DAY, period_no
-from tickfold.sinks.folder import Folder
 from tickfold.sources.tables import empty_table
 
 # How many of its own versions a running writer leaves in place for readers that are under way.

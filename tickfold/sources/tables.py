@@ -4,9 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tickfold.folder import Folder
 from tickfold.schemas import TABLES
 from tickfold.session import task_count
 
@@ -21,9 +21,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the columns of ``schema`` from a Parquet file or folder, however it is partitioned."""
+    return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """Read a table with its declared columns."""
+    return read_files(spark, table_path(data_dir, name), TABLES[name])
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,7 +66,7 @@ def stream_files(
     options = dict(options or {})
     if "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", str(BATCH_BYTES_PER_TASK * task_count(spark)))
-    return _follow(spark, schema).options(**options).parquet(path)
+    return _follow(spark, path, schema, options)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,7 +76,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_ticks_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the ticks with each backlog as one micro-batch, as its files may be in any order."""
-    return _follow(spark, TABLES["tick_batches"]).parquet(table_path(data_dir, "tick_batches"))
+    return _follow(spark, table_path(data_dir, "tick_batches"), TABLES["tick_batches"], {})
 
 
 def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +84,9 @@ def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "latest_index").withColumnRenamed("quoted_at", "timestamp")
 
 
-def _follow(spark: SparkSession, schema: str) -> DataStreamReader:
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+def _follow(spark: SparkSession, path: str, schema: str, options: Mapping[str, str]) -> DataFrame:
+    """A file stream for which folder names count only if they hold a column, such as ``topic=``."""
+    columns = StructType.fromDDL(schema).names
+    partitioned = any(name.partition("=")[0] in columns for name in Folder(spark, path).names())
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", not partitioned)
+    return reader.options(**options).parquet(path).select(columns)

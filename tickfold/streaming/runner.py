@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickfold.folder import Folder
 from tickfold.operators.batches import EMPTY, FAILED, WRITTEN
 from tickfold.sinks.audit import AuditTrail
-from tickfold.sinks.folder import Folder
 from tickfold.sinks.tables import set_aside
 from tickfold.workspace import cached
 
