@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": java_options,
             "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.default.parallelism": "3",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kolkata",

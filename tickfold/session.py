@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets a small cached micro-batch be coalesced, so that it is not written as many tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Micro-batches repeat the same plans, whose generated classes outnumber the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
