@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.rows import at, land, quote, values
+from tests.rows import at, land, message, quote, values
 from tickfold import cli
 from tickfold.catalog import find_queries
 from tickfold.sinks.database import DatabaseTable, in_process_database
@@ -56,6 +56,31 @@ def test_the_chain_can_be_scheduled_again_and_again(spark, run, poll, tmp_path):
     assert values(KeyedTable(spark, tmp_path / "index").read(), "price") == [(1,), (100,)]
 
 
+def test_the_bot_reads_what_the_fan_out_wrote(spark, run, tmp_path):
+    log = land(tmp_path, "quote_messages", [message(0, quote("new", 2, at()), "crypto_new")])
+    sinks = f"--history {tmp_path}/history --index {tmp_path}/index"
+    run(f"fan-out --source {log} {sinks} --checkpoint {tmp_path}/progress")
+    run(f"bot {sinks} --folder {tmp_path}/bot --as-of {at(minutes=40).isoformat()}")
+    decisions = spark.read.parquet(f"{tmp_path}/bot/decisions")
+    (decision,) = values(decisions, "decided_at", "currency", "action")
+    assert decision == (at(minutes=30), "new", "skip")
+
+
+def test_batches_quarantined_for_a_bad_target_are_replayed_to_a_good_one(spark, run, tmp_path):
+    log = land(tmp_path, "quote_messages", [message(0, quote("bitcoin", 100))])
+    run(f"latest --source {log} --target {log} --checkpoint {tmp_path}/job --on-error quarantine")
+    run(f"replay --records {tmp_path}/job-records --index {tmp_path}/index")
+    assert values(KeyedTable(spark, tmp_path / "index").read(), "price") == [(100,)]
+
+
+def test_archived_files_are_loaded_for_every_asset(spark, run, poll, tmp_path):
+    poll(1, bitcoin=100, dogecoin=1)
+    outputs = f"--target {tmp_path}/history --rejects {tmp_path}/rejects"
+    run(f"load --source {tmp_path}/landing --layout files {outputs}")
+    history = spark.read.parquet(f"{tmp_path}/history")
+    assert values(history, "snapshot_id", "currency") == [(1, "bitcoin"), (1, "dogecoin")]
+
+
 def test_a_query_is_run_by_name(spark, run, odd_dir, tmp_path):
     run(f"query audit_batches --data {odd_dir} --out {tmp_path}/out --save {tmp_path}/result")
     saved, written = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("result", "out/audit"))
