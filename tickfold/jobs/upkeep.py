@@ -58,15 +58,15 @@ def asset_directory(ticks: DataFrame) -> DataFrame:
         .groupBy("id", "last_updated")
         .agg(label["symbol"].alias("symbol"), label["name"].alias("name"))
     )
-    by_time = Series.by_clock(ticks.sparkSession, "id", "last_updated")
-    by_start = Series.by_clock(ticks.sparkSession, "id", "run_start")
-    runs = materialize(by_time.runs(sightings, ["symbol", "name"]))
-    return by_start.with_running(runs, version_no=running_rank()).selectExpr(
+    series = Series.by_quantiles(ticks, ["id"], ["last_updated"])
+    runs = materialize(series.runs(sightings, ["symbol", "name"]))
+    changes = runs.withColumnRenamed("run_start", "last_updated")
+    return series.with_running(changes, version_no=running_rank()).selectExpr(
         "id",
         "CAST(version_no AS int)",
         "symbol",
         "name",
-        "run_start AS valid_from",
+        "last_updated AS valid_from",
         "next_start AS valid_to",
     )
 

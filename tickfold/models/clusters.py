@@ -48,9 +48,9 @@ def asset_features(history: DataFrame) -> DataFrame:
 
 def fit_centres(points: DataFrame, n_points: int, k: int) -> np.ndarray:
     """Up to ``k`` centres for rows with ``currency``, ``log_cap`` and a standardised ``point``."""
-    by_cap = Series([], ["log_cap", "currency"], F.floor(F.col("log_cap") * 100))
+    by_cap = Series.by_size(points, [], F.exp("log_cap"), "currency")
     cut = by_cap.with_running(points, rank=running_rank()).withColumn(
-        "cluster_no", F.expr(f"(rank - 1) * {k} DIV {n_points}")
+        "cluster_no", F.expr(f"({n_points} - rank) * {k} DIV {n_points}")
     )
     means, _ = _cluster_means(cut, moved=F.lit(True))
     candidate = None

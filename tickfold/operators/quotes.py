@@ -1,6 +1,6 @@
 """Ticks under the names that the sinks use, and the clean price series behind the reports."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions.clock import period_no
@@ -55,15 +55,14 @@ def usable_quotes(history: DataFrame) -> DataFrame:
     return priced_rows(history).groupBy(*QUOTE_KEY).agg(F.max("price").alias("price"))
 
 
-def quote_series(spark: SparkSession) -> Series:
-    """Each currency's quotes in time order."""
-    return Series.by_clock(spark, "currency", "dates")
+def quote_series(history: DataFrame) -> Series:
+    """Each currency's quotes in time order, sliced to suit the times in ``history``."""
+    return Series.by_quantiles(history, ["currency"], ["dates"])
 
 
 def price_steps(history: DataFrame) -> DataFrame:
     """Usable quotes with ``step``, the log change from the quote before; null for the first."""
-    series = quote_series(history.sparkSession)
-    quotes = series.with_shifted(usable_quotes(history), previous=("price", -1))
+    quotes = quote_series(history).with_shifted(usable_quotes(history), previous=("price", -1))
     return quotes.withColumn("step", log_ratio("price", "previous")).drop("previous")
 
 

@@ -8,22 +8,18 @@ the answer from a few rows per slice. Results equal those of the plain window.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickfold.functions.clock import DAY, HOUR, MINUTE, period_no
-from tickfold.functions.columns import ColumnOrName, any_of, constant_array
+from tickfold.functions.columns import ColumnOrName, any_of
 from tickfold.functions.numbers import floor_div
+from tickfold.operators.cuts import find_cuts
 from tickfold.session import task_count
 
 Aggregate = Callable[[ColumnOrName], Column]
 
-# The share of all rows that the busiest key is expected to hold.
-HOT_KEY_SHARE = 1 / 3
-
-SLICE_WIDTHS = (6 * HOUR, 2 * HOUR, HOUR, 15 * MINUTE, 5 * MINUTE, MINUTE)
 SLICES_PER_TASK = 8
-MAX_SLICES = 16_384
+MAX_SLICES = 4096
 NUMBERS_PER_SLICE = 64
 
 _SLICE = "_slice"
@@ -90,41 +86,32 @@ class Series:
     order: Sequence[ColumnOrName]
     slice_no: Column
 
-    @classmethod
-    def by_clock(cls, spark: SparkSession, key: str, time: str) -> "Series":
-        """A time series, sliced by the clock as finely as the cluster's size calls for."""
-        return cls([key], [time], period_no(time, slice_width(spark)))
-
-    @classmethod
-    def by_number(cls, number: str) -> "Series":
-        """A single series with one row per value of a counter, such as an hour or a batch id."""
-        return cls([], [number], floor_div(number, NUMBERS_PER_SLICE))
-
-    @classmethod
-    def by_size(cls, keys: Sequence[str], size: str, *ties: str) -> "Series":
-        """A ranking from the largest positive ``size`` down, in slices about one percent wide."""
-        return cls(keys, [F.desc(size), *ties], -F.floor(F.log(size) * 100))
-
     @classmethod
     def by_quantiles(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
         """A series in order of whole numbers or times, cut into equally full slices of ``rows``.
 
-        Reads the first two order columns once to find the cuts. A value of the first that many
-        rows share is always a cut, and its rows are sliced further by the second.
+        Reads the first two order columns once, so ``rows`` should be the cheapest DataFrame that
+        has them. Where many rows share a value of the first, they are sliced by the second.
         """
-        positions = [_as_whole_number(rows, name) for name in order[:2]]
-        n_slices = min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
-        shares = constant_array([n / n_slices for n in range(1, n_slices)], "double")
-        found = rows.agg(*(F.percentile_approx(p, shares, 4 * n_slices) for p in positions)).first()
-        cuts = [sorted(set(quantiles or [])) for quantiles in found]
-
-        slice_no = _count_at_or_below(cuts[0], positions[0])
-        if len(positions) == 2:
-            on_cut = F.get(constant_array(cuts[0], "bigint"), slice_no - 1) == positions[0]
-            within = F.when(on_cut, _count_at_or_below(cuts[1], positions[1])).otherwise(n_slices)
+        n_slices = _slice_count(rows)
+        first, *others = find_cuts(rows, [_whole_number(rows, n) for n in order[:2]], n_slices)
+        slice_no = first.slice_no()
+        if others:
+            within = F.when(first.on_point(), others[0].slice_no()).otherwise(n_slices)
             slice_no = slice_no * (n_slices + 1) + within
         return cls(keys, order, slice_no)
 
+    @classmethod
+    def by_size(cls, rows: DataFrame, keys: Sequence[str], size: Column, *ties: str) -> "Series":
+        """A ranking from the largest positive ``size`` down, in equally full slices of ``rows``."""
+        (cuts,) = find_cuts(rows, [-F.floor(F.log(size) * 1e12)], _slice_count(rows))
+        return cls(keys, [size.desc(), *ties], cuts.slice_no())
+
+    @classmethod
+    def by_number(cls, number: str) -> "Series":
+        """A single series with one row per value of a counter, such as an hour or a batch id."""
+        return cls([], [number], floor_div(number, NUMBERS_PER_SLICE))
+
     def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates: each slice starts from the totals of the slices before it."""
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
@@ -214,22 +201,9 @@ class Series:
         return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
 
 
-def slice_width(spark: SparkSession) -> int:
-    """The widest clock slice that spreads one day of a hot key over its share of the tasks."""
-    widest = DAY / (HOT_KEY_SHARE * task_count(spark))
-    return next((width for width in SLICE_WIDTHS if width <= widest), SLICE_WIDTHS[-1])
+def _slice_count(rows: DataFrame) -> int:
+    return min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
 
 
-def _as_whole_number(rows: DataFrame, name: str) -> Column:
+def _whole_number(rows: DataFrame, name: str) -> Column:
     return F.unix_micros(name) if dict(rows.dtypes)[name] == "timestamp" else F.col(name)
-
-
-def _count_at_or_below(cuts: list[int], position: Column) -> Column:
-    """Binary search: how many of the sorted ``cuts`` are at most ``position``."""
-    table = constant_array(cuts, "bigint")
-    steps = [2**power for power in reversed(range(max(len(cuts), 1).bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda n, step: F.when(F.get(table, n + step - 1) <= position, n + step).otherwise(n),
-    )

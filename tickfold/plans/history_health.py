@@ -26,7 +26,7 @@ def find_gaps(history: DataFrame) -> DataFrame:
     """The spacings between an asset's quote times that are unusually long for that asset."""
     times = history.select(*QUOTE_KEY).where(present(*QUOTE_KEY)).distinct()
     spacings = materialize(
-        quote_series(history.sparkSession)
+        quote_series(history)
         .with_shifted(times, gap_start=("dates", -1))
         .withColumn("spacing", micros_between("gap_start", "dates"))
     )
@@ -80,7 +80,7 @@ def find_spikes(history: DataFrame, log_gap: float = SPIKE_LOG_GAP) -> DataFrame
     nearby = {f"neighbour_{n}": ("price", step) for n, step in enumerate(steps)}
     quotes = usable_quotes(history)
     return (
-        quote_series(history.sparkSession)
+        quote_series(history)
         .with_shifted(quotes, **nearby)
         .withColumn("neighbours", F.sort_array(F.array_compact(F.array(*nearby))))
         .where(F.size("neighbours") >= SPIKE_MIN_NEIGHBOURS)

@@ -57,7 +57,7 @@ def smoothed_indicators(history: DataFrame) -> DataFrame:
     Relative strength is the smoothed gain as a percentage of the smoothed absolute move. It is null
     at the first quote and while the price has all but stopped moving.
     """
-    quotes = quote_series(history.sparkSession).with_running(
+    quotes = quote_series(history).with_running(
         usable_quotes(history),
         position=running_rank(),
         previous_price=previous("price", "dates"),

@@ -31,7 +31,8 @@ def rank_documents(documents: DataFrame, history: DataFrame) -> DataFrame:
         .agg(last_price().alias("price_24h_ago"))
     )
     sized = index.where(is_positive("market_cap")).select("currency", "market_cap")
-    ranks = Series.by_size([], "market_cap").with_running(sized, cap_rank=running_rank())
+    ranking = Series.by_size(sized, [], F.col("market_cap"))
+    ranks = ranking.with_running(sized, cap_rank=running_rank())
     change = F.when(is_positive("price"), F.col("price") / F.col("price_24h_ago") - 1)
     return (
         index.select("currency", "price", "market_cap")
@@ -48,7 +49,8 @@ def market_shares(history: DataFrame) -> DataFrame:
         .groupBy(utc_date("dates").alias("quote_day"), "currency")
         .agg(F.max(F.struct("dates", "market_cap"))["market_cap"].alias("market_cap"))
     )
-    ranked = Series.by_size(["quote_day"], "market_cap", "currency").with_running(
+    ranking = Series.by_size(caps, ["quote_day"], F.col("market_cap"), "currency")
+    ranked = ranking.with_running(
         caps,
         cap_rank=running_rank(),
         cap_so_far=running_sum("market_cap"),

@@ -7,17 +7,18 @@ from tickfold.functions.clock import (
     DAY,
     HALF_HOUR,
     HOUR,
-    MINUTE,
     POLL_INTERVAL,
     SECOND,
     day_date,
     floor_time,
+    micros_between,
+    period_no,
     period_start,
 )
 from tickfold.functions.numbers import floor_div
 from tickfold.operators.quotes import QUOTE_KEY, priced_rows, quote_series, usable_quotes
-from tickfold.operators.series import slice_width
-from tickfold.operators.temporal import as_of_join, trailing_stats
+from tickfold.operators.series import Series, earlier_max
+from tickfold.operators.trailing import repeating_cuts, trailing_stats
 from tickfold.schemas import BASE_ASSET
 from tickfold.sources.tables import read_table
 
@@ -26,14 +27,11 @@ GRID_CARRY = HALF_HOUR
 MAX_STANDING = HOUR
 MAX_BASE_AGE = HOUR
 
-# Every slice of a trailing day adds up the summaries of all the others, so they must stay few.
-FINEST_TRAILING_SLICE = 15 * MINUTE
-
 
 def validity_periods(history: DataFrame) -> DataFrame:
     """One row per run of usable quotes at one price, valid until the next run starts."""
     quotes = usable_quotes(history)
-    return quote_series(history.sparkSession).runs(quotes, ["price"]).selectExpr(
+    return quote_series(history).runs(quotes, ["price"]).selectExpr(
         "currency",
         "run_start AS valid_from",
         "next_start AS valid_to",
@@ -99,8 +97,8 @@ def grid_prices(history: DataFrame) -> DataFrame:
 def with_day_stats(history: DataFrame) -> DataFrame:
     """Usable quotes with figures over the 24 hours that end with, and include, each of them."""
     quotes = usable_quotes(history)
-    width = max(slice_width(history.sparkSession), FINEST_TRAILING_SLICE)
-    return trailing_stats(quotes, "currency", "dates", "price", DAY, width).selectExpr(
+    cuts = repeating_cuts(history, "dates", DAY)
+    return trailing_stats(quotes, "currency", "dates", "price", DAY, cuts).selectExpr(
         *QUOTE_KEY,
         "price",
         "count AS n_quotes",
@@ -122,7 +120,7 @@ def time_weighted_means(history: DataFrame) -> DataFrame:
     midnight = F.col("day") * DAY
     standing = F.least(end, midnight + DAY) - F.greatest(start, midnight)
     return (
-        quote_series(history.sparkSession)
+        quote_series(history)
         .with_shifted(quotes, next_dates=("dates", 1))
         .withColumn("day", F.explode(F.sequence(floor_div(start, DAY), floor_div(end - 1, DAY))))
         .groupBy("currency", day_date("day").alias("quote_day"))
@@ -134,15 +132,37 @@ def time_weighted_means(history: DataFrame) -> DataFrame:
 
 
 def in_base_asset(history: DataFrame, base: str = BASE_ASSET) -> DataFrame:
-    """Usable quotes with their price in units of ``base``; null where no rate is recent enough."""
-    quotes = usable_quotes(history)
-    rates = quotes.where(F.col("currency") == base).drop("currency")
-    return as_of_join(quotes, rates, "dates", MAX_BASE_AGE).selectExpr(
-        *QUOTE_KEY,
-        "price",
-        "match.dates AS base_dates",
-        "match.price AS base_price",
-        "price / match.price AS price_in_base",
+    """Usable quotes with their price in units of ``base``; null where no rate is recent enough.
+
+    This as-of join is a running maximum over the quotes of all currencies in a clock period as
+    long as ``MAX_BASE_AGE``. Each period also receives the base's last quote of the one before.
+    Within an instant the base's quote has the first turn, so that the others see it.
+    """
+    is_base, period = F.col("currency") == base, period_no("dates", MAX_BASE_AGE)
+    placement = {"period": period, "turn": F.when(~is_base, F.hash("currency"))}
+    periods = Series.by_quantiles(history.withColumns(placement), ["period"], ["dates", "turn"])
+
+    rate = F.struct("dates", "price")
+    quotes = usable_quotes(history).withColumns(placement | {"offer": F.when(is_base, rate)})
+    handed_on = (
+        priced_rows(history.where(is_base))
+        .groupBy((period + 1).alias("period"))
+        .agg(F.max("dates").alias("dates"), F.max(rate).alias("offer"))
+    )
+    rows = quotes.unionByName(handed_on, allowMissingColumns=True)
+    recent = micros_between("rate.dates", "dates") <= MAX_BASE_AGE
+    return (
+        periods.with_running(rows, earlier=earlier_max("offer"))
+        .where("currency IS NOT NULL")
+        .withColumn("rate", F.coalesce("offer", "earlier"))
+        .withColumn("rate", F.when(recent, F.col("rate")))
+        .selectExpr(
+            *QUOTE_KEY,
+            "price",
+            "rate.dates AS base_dates",
+            "rate.price AS base_price",
+            "price / rate.price AS price_in_base",
+        )
     )
 
 

@@ -56,7 +56,7 @@ def worst_drawdowns(history: DataFrame) -> DataFrame:
     Of equally deep falls the first counts. A price that never falls gives 0 and no times.
     """
     worst = materialize(
-        quote_series(history.sparkSession)
+        quote_series(history)
         .with_running(usable_quotes(history), earlier_peak=earlier_max("price"))
         .withColumn("peak_price", F.greatest("earlier_peak", "price"))
         .withColumn("drawdown", 1 - F.col("price") / F.col("peak_price"))
@@ -119,7 +119,7 @@ def peg_episodes(history: DataFrame) -> DataFrame:
         .where("pegged")
     )
     quotes = usable_quotes(Lookup(pegged, ["currency"]).join(history, "left_semi"))
-    episodes = quote_series(history.sparkSession).runs(
+    episodes = quote_series(history).runs(
         quotes.withColumn("on_peg", on_peg),
         ["on_peg"],
         low_price=(F.min, "price"),
