@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import arrow_table, at, frame, values
+from tickfold.functions.json_text import array_objects
 from tickfold.operators.decoding import decode_messages, inspect_quotes, payload_text
 from tickfold.operators.messages import encode_messages
 from tickfold.schemas import TICK
@@ -92,6 +94,48 @@ def test_no_cut_off_payload_gives_a_partial_tick(spark):
     assert values(decode_messages(messages_of(spark, cuts))) == [(None,) * 7] * len(cuts)
 
 
+def mangled(text, n_variants):
+    """Variants of ``text`` with up to three pieces of JSON syntax put in or over random places."""
+    dice = random.Random(4)
+    pieces = [*'"\\{}[],: \n0-.e', "", "", "null", "NaN", '"NaN"', '"id":', '"{', "\ufdd0"]
+    for _ in range(n_variants):
+        variant = text
+        for _ in range(dice.randint(1, 3)):
+            place = dice.randrange(len(variant) + 1)
+            variant = variant[:place] + dice.choice(pieces) + variant[place + dice.randrange(4) :]
+        yield variant
+
+
+def parsed_as(kind, text):
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    return value if isinstance(value, kind) else None
+
+
+def test_mangled_payloads_are_read_as_a_strict_parser_reads_them(spark):
+    texts = set(mangled('{"id":"a\\"b","x":{"y":[1,"z"]},"market_cap":125,"name":"NaN"}', 5000))
+    ticks = inspect_quotes(frame(spark, "text string", [(text,) for text in texts]), "text")
+    for text, unreadable, name, cap in values(ticks, "text", "unreadable", "name", "market_cap"):
+        wanted = parsed_as(dict, text)
+        assert unreadable == (wanted is None), text
+        if wanted and isinstance(wanted.get("name"), str):
+            assert name == wanted["name"], text
+        number = (wanted or {}).get("market_cap")
+        assert str(cap) == str(float(number) if type(number) in (int, float) else None), text
+
+
+def test_mangled_bodies_are_split_as_a_strict_parser_splits_them(spark):
+    texts = set(mangled('[{"id":"{a","cap":NaN,"x":["NaN"]},"{}",null,{"n":125}]', 5000))
+    bodies = frame(spark, "text string", [(text,) for text in texts])
+    for text, items in values(bodies.withColumn("items", array_objects("text"))):
+        elements = parsed_as(list, text)
+        wanted = elements and [item if isinstance(item, dict) else None for item in elements]
+        found = items and [item and json.loads(item) for item in items]
+        assert json.dumps(found) == json.dumps(wanted), text
+
+
 def test_epoch_milliseconds_are_read_as_seconds(spark):
     ticks = decode_messages(messages_of(spark, [b'{"last_updated":1723032000000}']))
     assert values(ticks.select(F.unix_seconds("last_updated").alias("s"))) == [(1723032000000,)]

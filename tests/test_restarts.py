@@ -15,6 +15,7 @@ from tests.rows import land
 from tests.side_by_side import started_cases
 from tickfold.catalog import find_queries
 from tickfold.folder import Folder
+from tickfold.streaming.market_total import stream_market_total
 
 # Each job, the table that it streams, and whether it needs that table in arrival order.
 STREAMS = {
@@ -120,3 +121,10 @@ def test_failures_replays_and_cuts_change_nothing(name, interrupted_runs, odd_di
     assert n_failures > 0
     assert leftovers == []
     assert_same_rows(result, run_statement(name, odd_dir))
+
+
+def test_market_totals_are_revised_when_older_batches_arrive(spark, odd_feed, odd_dir, tmp_path):
+    for part in three_parts(odd_feed["tick_batches"], "tick_batches", in_order=False):
+        land(tmp_path, "tick_batches", part)
+        totals = stream_market_total(spark, tmp_path, f"{tmp_path}/out")
+    assert_same_rows(totals, run_statement("stream_market_total", odd_dir))

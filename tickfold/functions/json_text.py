@@ -64,7 +64,8 @@ def mark_strings(text: ColumnOrName) -> Column:
 
     Values of marked text can be parsed as plain strings without losing their JSON type.
     """
-    return F.regexp_replace(text, f'"{_STRING_BODY}"', f'"{STRING_MARK}$1"')
+    # The closing quote is optional, or a cut-off string would be searched again at every escape.
+    return F.regexp_replace(text, f'"{_STRING_BODY}("?)', f'"{STRING_MARK}$1$2')
 
 
 def field_types(text: ColumnOrName) -> Column:
@@ -102,7 +103,7 @@ def marked_text(value: Column) -> Column:
 def marked_number(value: Column) -> Column:
     """A value of marked text as a double, or null if it is no number.
 
-    Spark hands back bare NaN and infinities in quotes, which only they can start with.
+    Spark hands back bare NaN and infinities in quotes; real strings start with the mark instead.
     """
     return F.btrim(value, F.lit('"')).try_cast("double")
 

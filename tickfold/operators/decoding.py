@@ -94,30 +94,24 @@ def _steps(_context: SparkContext, *declared: tuple[str, str]) -> dict[str, Colu
 def _irregular_tick(text: ColumnOrName, fields: Fields) -> Column:
     """The tick of any text, with each field read according to the JSON type it really has."""
     layout = ", ".join(f"`{json_text.STRING_MARK}{name}` string" for name in fields)
+    marked = json_text.parse_whole(json_text.mark_strings(text), f"struct<{layout}>")
+    return let(marked, lambda parsed: _read_marked(parsed, fields))
 
-    def convert(marked: Column) -> Column:
-        raw = {name: marked[json_text.STRING_MARK + name] for name in fields}
 
-        def with_findings(tick: Column) -> Column:
-            values = {name: tick[name] for name in fields}
+def _read_marked(parsed: Column, fields: Fields) -> Column:
+    raw = {name: parsed[json_text.STRING_MARK + name] for name in fields}
+    values = {name: _READERS[kind](raw[name]) for name, kind in fields.items()}
 
-            def lost(name: str) -> Column:
-                return raw[name].isNotNull() & values[name].isNull()
+    def lost(name: str) -> Column:
+        return raw[name].isNotNull() & values[name].isNull()
 
-            findings = (
-                marked.isNull(),
-                any_of(lost(name) for name in _of_type(fields, "double")),
-                any_of(
-                    lost(name) & ~raw[name].rlike(_WHOLE_NUMBER)
-                    for name in _of_type(fields, "timestamp")
-                ),
-            )
-            return _named(values | dict(zip(FINDINGS, findings)))
-
-        typed = {name: _READERS[kind](raw[name]) for name, kind in fields.items()}
-        return let(_named(typed), with_findings)
-
-    return let(json_text.parse_whole(json_text.mark_strings(text), f"struct<{layout}>"), convert)
+    numbers, times = _of_type(fields, "double"), _of_type(fields, "timestamp")
+    findings = {
+        "unreadable": parsed.isNull(),
+        "bad_number": any_of(map(lost, numbers)),
+        "bad_time": any_of(lost(name) & ~raw[name].rlike(_WHOLE_NUMBER) for name in times),
+    }
+    return _named(values | findings)
 
 
 def _read_time(value: Column) -> Column:

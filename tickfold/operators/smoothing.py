@@ -57,7 +57,8 @@ def with_smoothed(rows: DataFrame, key: str, position: str, **columns: Smoothing
     ahead = F.col("_ahead")
     inherited = (
         blocks.groupBy(key, "_block")
-        .agg(*(F.sum(term).alias(term) for term in terms))
+        .agg(F.max(place).alias("_filled_to"), *(F.sum(term).alias(term) for term in terms))
+        .where(F.col("_filled_to") == BLOCK - 1)
         .withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(_reach(columns)))))
         .groupBy(key, (F.col("_block") + ahead).alias("_block"))
         .agg(
@@ -73,9 +74,8 @@ def with_smoothed(rows: DataFrame, key: str, position: str, **columns: Smoothing
         * spec.decay(place - BLOCK // 2)
         for name, (term, spec) in zip(columns, terms.items())
     }
-    return blocks.join(inherited, [key, "_block"], "left").withColumns(smoothed).drop(
-        "_block", *terms
-    )
+    joined = blocks.join(inherited, [key, "_block"], "left")
+    return joined.withColumns(smoothed).drop("_block", *terms)
 
 
 def _reach(columns: dict[str, Smoothing]) -> int:

@@ -1,12 +1,12 @@
 """The total market cap that the latest-quote index shows after every batch."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.functions.numbers import is_positive
 from tickfold.operators.intervals import covering_totals
-from tickfold.sinks.tables import VersionedTable
+from tickfold.sinks.tables import AppendTable, VersionedTable
 from tickfold.sources.tables import stream_ticks_in_order
 from tickfold.streaming.runner import Delivery, Job, start_job, wait_for
 from tickfold.workspace import output_folder
@@ -15,15 +15,20 @@ _CAP = "id string, batch_id bigint, tick_seq bigint, market_cap double"
 _TOTAL = "batch_id bigint, n_assets bigint, n_refreshed bigint, total_cap double"
 
 
-def market_totals(caps: DataFrame, batch_ids: DataFrame, first: int, last: int) -> DataFrame:
-    """The market after each of ``batch_ids``, which lie from ``first`` to ``last``.
+def last_refreshes(caps: DataFrame) -> DataFrame:
+    """Each asset's last tick in each batch, of ticks with an id and a usable market cap."""
+    return caps.groupBy("id", "batch_id").agg(*_last_cap())
 
-    ``caps`` are ticks with an id and a usable market cap. An asset's cap is that of its highest
-    ``tick_seq`` so far, and stands until the next batch that refreshes it.
+
+def _last_cap() -> list[Column]:
+    return [F.max_by(name, "tick_seq").alias(name) for name in ("tick_seq", "market_cap")]
+
+
+def market_totals(refreshes: DataFrame, batch_ids: DataFrame, first: int, last: int) -> DataFrame:
+    """The market after each of the distinct ``batch_ids``, which lie from ``first`` to ``last``.
+
+    An asset's cap is that of its highest ``tick_seq`` so far, and stands until its next refresh.
     """
-    refreshes = caps.groupBy("id", "batch_id").agg(
-        F.max("tick_seq").alias("tick_seq"), F.max_by("market_cap", "tick_seq").alias("market_cap")
-    )
     # An asset has at most one row per batch by now, however many ticks it sent.
     in_order = Window.partitionBy("id").orderBy("batch_id")
     standing = refreshes.select(
@@ -43,16 +48,17 @@ def market_totals(caps: DataFrame, batch_ids: DataFrame, first: int, last: int)
 
 
 class MarketTotal:
-    """A table of totals over a tick stream whose batches arrive in order of ``batch_id``.
+    """A table of totals over a tick stream.
 
-    The newest batch may be continued in the next micro-batch, so its row is worked out again
-    then. Ticks of older batches can only be copies, and change nothing.
+    While batches arrive in order, each asset's current cap is all the state that is read. Ticks of
+    an older batch revise the totals from that batch on, from the log of all refreshes.
     """
 
     def __init__(self, spark: SparkSession, job: Job):
         self._job = job
         self._totals = VersionedTable(spark, job.path("totals"), _TOTAL)
         self._caps = VersionedTable(spark, job.path("caps"), _CAP)
+        self._refreshes = AppendTable(spark, job.path("refreshes"), _CAP)
 
     def start(self, ticks: DataFrame) -> StreamingQuery:
         """Follow a stream of decoded ticks."""
@@ -63,24 +69,25 @@ class MarketTotal:
         return self._totals.read()
 
     def _update(self, batch: DataFrame, token: str) -> None:
+        counting = batch.where(F.col("id").isNotNull() & is_positive("market_cap"))
+        self._refreshes.append(last_refreshes(counting), token)
+        current = self._caps.read().unionByName(self._refreshes.read(token))
+
         totals = self._totals.read()
-        open_batch = totals.agg(F.max("batch_id").alias("batch_id")).dropna()
-        current = batch.where(F.coalesce(F.col("batch_id") >= open_batch.scalar(), F.lit(True)))
-        batch_ids = current.select("batch_id").unionByName(open_batch)
-        first, last = batch_ids.agg(F.min("batch_id"), F.max("batch_id")).first()
-
-        counting = F.col("id").isNotNull() & is_positive("market_cap")
-        known = self._caps.read()
-        revised = market_totals(
-            known.unionByName(current.where(counting)), batch_ids.distinct(), first, last
-        )
-        self._totals.replace(totals.where(F.col("batch_id") < first).unionByName(revised), token)
-
-        caps = known.unionByName(batch.where(counting)).groupBy("id").agg(
-            F.max("batch_id").alias("batch_id"),
-            F.max("tick_seq").alias("tick_seq"),
-            F.max_by("market_cap", "tick_seq").alias("market_cap"),
-        )
+        reached = totals.agg(F.max("batch_id")).scalar()
+        span = batch.agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
+        first, last, goes_back = span.select(
+            "first", F.greatest("last", reached), F.col("first") < reached
+        ).first()
+
+        refreshes = last_refreshes(self._refreshes.read() if goes_back else current)
+        affected = F.col("batch_id") >= first
+        batch_ids = batch.select("batch_id").union(totals.select("batch_id").where(affected))
+        revised = market_totals(refreshes, batch_ids.distinct(), first, last)
+        self._totals.replace(totals.where(~affected).unionByName(revised), token)
+
+        # The caps move on last, so a replayed batch finds the caps it started from.
+        caps = current.groupBy("id").agg(F.max("batch_id").alias("batch_id"), *_last_cap())
         self._caps.replace(caps, token)
 
 
