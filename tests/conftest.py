@@ -12,10 +12,7 @@ def spark(tmp_path_factory):
     """A session whose time zone is half an hour off UTC, which no result may depend on."""
     folder = tmp_path_factory.mktemp("spark")
     # The quick compiler alone suits thousands of tiny jobs best.
-    java_options = (
-        "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m "
-        f"-Dderby.stream.error.file={folder}/derby.log"
-    )
+    java_options = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
     session = build_session(
         "tickfold-tests",
         {

@@ -59,7 +59,7 @@ def size_in_bytes(table: DataFrame) -> int:
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             row_size += F.coalesce(F.octet_length(name), F.lit(0))
-        elif kind in ("array<double>", "array<int>"):
+        elif kind in ("array<double>", "array<bigint>"):
             row_size += F.coalesce(F.array_size(name), F.lit(0)) * _BYTES_PER_ELEMENT
         elif "<" in kind:
             raise ValueError(f"cannot measure column {name} of type {kind}")

@@ -1,98 +1,126 @@
-"""Which of the assets that are watched together also move together."""
+"""Which of the assets that are watched together also move together.
 
+Correlations are worked out list by list with numpy, so no row per pair and hour ever exists. A
+long list is split into parts, and each two parts form a tile of their own. A task thus holds the
+returns of a few hundred assets at most, however long the list is.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.functions.clock import HOUR
-from tickfold.functions.numbers import correlation, floor_div
 from tickfold.operators.components import connected_components
 from tickfold.operators.joins import Lookup
 from tickfold.operators.quotes import MIN_SHARED_HOURS, bar_returns, priced_rows
-from tickfold.session import task_count
 from tickfold.sources.tables import read_table
 from tickfold.workspace import materialize
 
 LINK_CORRELATION = 0.6
-
-# A watchlist is split into parts of about this many assets, and each two parts meet separately.
 ASSETS_PER_PART = 128
 
-_WEEK = 7 * 24
+_CELLS_PER_CHUNK = 100_000
+_PAIR = "one string, other string, n_hours bigint, correlation double"
 
 
-def watched_pairs(watchlists: DataFrame, part_size: int = ASSETS_PER_PART) -> DataFrame:
-    """Each two assets that share a list, once, with ``currency_a`` before ``currency_b``.
+def watchlist_tiles(watchlists: DataFrame, part_size: int) -> DataFrame:
+    """Each listed ``currency`` with its ``part``, once per tile (``low``, ``high``) it belongs to.
 
-    Lists with the same content are expanded once, and a long list is spread over many tasks.
+    Of lists with the same content, told by a 128-bit hash, only one is kept.
     """
-    entries = watchlists.select("collector_id", "asset_id").distinct()
-    content = [F.bit_xor(F.xxhash64(F.lit(n), "asset_id")).alias(f"hash_{n}") for n in range(2)]
+    entries = watchlists.selectExpr("collector_id", "asset_id AS currency").distinct()
+    content = [F.bit_xor(F.xxhash64(F.lit(n), "currency")).alias(f"hash_{n}") for n in range(2)]
     lists = (
         entries.groupBy("collector_id")
         .agg(F.ceil(F.count("*") / part_size).alias("n_parts"), *content)
         .groupBy("n_parts", "hash_0", "hash_1")
         .agg(F.min("collector_id").alias("collector_id"))
     )
-    seats = entries.join(lists, "collector_id").selectExpr(
-        "collector_id",
-        "asset_id",
-        "pmod(xxhash64(asset_id), n_parts) AS own",
-        "explode(sequence(0, n_parts - 1)) AS other",
-    )
-    meeting = ["collector_id", "part_a", "part_b"]
-    left = seats.toDF("collector_id", "currency_a", "part_a", "part_b")
-    right = seats.toDF("collector_id", "currency_b", "part_b", "part_a")
     return (
-        left.repartition(task_count(watchlists.sparkSession), *meeting)
-        .join(right, meeting)
-        .where("currency_a < currency_b")
-        .select("currency_a", "currency_b")
-        .distinct()
+        entries.join(lists, "collector_id")
+        .withColumn("part", F.expr("pmod(xxhash64(currency), n_parts)"))
+        .withColumn("other", F.expr("explode(sequence(0, n_parts - 1))"))
+        .selectExpr(
+            "collector_id",
+            "least(part, other) AS low",
+            "greatest(part, other) AS high",
+            "part",
+            "currency",
+        )
     )
 
 
-def pair_correlations(history: DataFrame, watchlists: DataFrame) -> DataFrame:
+def pair_correlations(
+    history: DataFrame,
+    watchlists: DataFrame,
+    at_least: float | None = None,
+    part_size: int = ASSETS_PER_PART,
+) -> DataFrame:
     """Pearson's correlation of the hourly returns of each watched pair, over their shared hours.
 
-    Returns travel as one array per asset and week. A pair's hours are unpacked and summed up
-    within a single stage, so no row per pair and hour is ever shuffled.
+    A pair needs ``MIN_SHARED_HOURS``, and has a null correlation if either side never varies in
+    them. With ``at_least``, only pairs that correlate so strongly leave the task.
     """
-    weeks = materialize(_weekly_returns(history))
-    traded = (
-        weeks.groupBy(F.col("currency").alias("asset_id"))
-        .agg(F.sum("n_returns").alias("n_returns"))
-        .where(F.col("n_returns") >= MIN_SHARED_HOURS)
-    )
-    pair = ["currency_a", "currency_b"]
-    pairs = watched_pairs(watchlists.join(traded, "asset_id", "left_semi"))
-    # Pairs are small but costly, so they must not be coalesced by size into a few tasks.
-    pairs = pairs.repartition(task_count(history.sparkSession), "currency_b", "currency_a")
-
-    returns = weeks.select("currency", "week", "returns")
-    side_a = Lookup(returns.toDF("currency_a", "week", "a"), ["currency_a"])
-    side_b = Lookup(returns.toDF("currency_b", "week", "b"), ["currency_b", "week"])
-    return (
-        side_b.join(side_a.join(pairs))
-        .select(*pair, F.inline(F.arrays_zip("a", "b")))
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy(*pair)
-        .agg(F.count("*").alias("n_hours"), correlation("a", "b").alias("correlation"))
-        .where(F.col("n_hours") >= MIN_SHARED_HOURS)
-    )
-
-
-def _weekly_returns(history: DataFrame) -> DataFrame:
-    """Per currency and week, the ``returns`` by hour of the week, null where there is none."""
-    hour = F.pmod("bar", F.lit(_WEEK)).cast("int").alias("hour")
-    padded = """flatten(transform(known, (entry, i) -> array_append(
-        array_repeat(double(NULL), entry.hour - coalesce(get(known, i - 1).hour, -1) - 1),
-        entry.log_return)))"""
-    return (
+    returns = materialize(
         bar_returns(history, HOUR)
-        .groupBy("currency", floor_div("bar", _WEEK).alias("week"))
-        .agg(F.sort_array(F.collect_list(F.struct(hour, "log_return"))).alias("known"))
-        .selectExpr("currency", "week", "size(known) AS n_returns", f"{padded} AS returns")
+        .groupBy("currency")
+        .agg(F.collect_list(F.struct("bar", "log_return")).alias("known"))
+        .where(F.size("known") >= MIN_SHARED_HOURS)
+        .selectExpr("currency", "known.bar AS bars", "known.log_return AS returns")
     )
+    tiles = Lookup(returns, ["currency"]).join(watchlist_tiles(watchlists, part_size))
+    pairs = tiles.groupBy("collector_id", "low", "high").applyInArrow(_tile_correlator(), _PAIR)
+    if at_least is not None:
+        pairs = pairs.where(F.col("correlation") >= at_least)
+    return pairs.groupBy(
+        F.least("one", "other").alias("currency_a"), F.greatest("one", "other").alias("currency_b")
+    ).agg(F.max("n_hours").alias("n_hours"), F.max("correlation").alias("correlation"))
+
+
+def _tile_correlator() -> Callable[[pa.Table], pa.Table]:
+    """A closure, so that tasks need not import this package, that correlates one tile."""
+
+    def centred(values: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        # Measuring from one of its own values turns a constant series into exact zeros.
+        anchor = np.take_along_axis(values, shared.argmax(axis=1, keepdims=True), axis=1)
+        offsets = np.where(shared, values - anchor, 0.0)
+        return (offsets - (offsets.sum(axis=1) / shared.sum(axis=1))[:, None]) * shared
+
+    def pearson(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        shared = ~(np.isnan(left) | np.isnan(right))
+        x, y = centred(left, shared), centred(right, shared)
+        with np.errstate(invalid="ignore"):
+            return np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
+
+    def correlate(tile: pa.Table) -> pa.Table:
+        bars = tile["bars"].combine_chunks()
+        hours, hour_no = np.unique(bars.flatten(), return_inverse=True)
+        returns = np.full((tile.num_rows, len(hours)), np.nan)
+        returns[bars.value_parent_indices(), hour_no] = pc.list_flatten(tile["returns"])
+
+        known = (~np.isnan(returns)).astype(float)
+        n_hours = (known @ known.T).astype(np.int64)
+        part = tile["part"].to_numpy()
+        in_tile = (part[:, None] != part) | tile["low"].equals(tile["high"])
+        ones, others = np.nonzero(np.triu(in_tile & (n_hours >= MIN_SHARED_HOURS), 1))
+
+        n_chunks = len(ones) * len(hours) // _CELLS_PER_CHUNK + 1
+        chunks = zip(np.array_split(ones, n_chunks), np.array_split(others, n_chunks))
+        found = np.concatenate([pearson(returns[one], returns[other]) for one, other in chunks])
+        return pa.table(
+            {
+                "one": tile["currency"].take(ones),
+                "other": tile["currency"].take(others),
+                "n_hours": n_hours[ones, others],
+                "correlation": pa.array(found, mask=np.isnan(found)),
+            }
+        )
+
+    return correlate
 
 
 def linked_groups(
@@ -102,7 +130,7 @@ def linked_groups(
 
     Two currencies are linked if they are watched together and correlate by ``threshold`` or more.
     """
-    links = pair_correlations(history, watchlists).where(F.col("correlation") >= threshold)
+    links = pair_correlations(history, watchlists, at_least=threshold)
     members = connected_components(links, "currency_a", "currency_b")
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("size"))
     roots = sizes.withColumn("node", F.col("root"))

@@ -140,4 +140,7 @@ def in_process_database(spark: SparkSession) -> str:
     """The URL of a new embedded Derby database, which only this process can see."""
     if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+    # Derby would otherwise leave a log file in the working directory.
+    system = spark._jvm.java.lang.System
+    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return f"jdbc:derby:memory:{new_token()};create=true"
