@@ -107,6 +107,18 @@ def test_the_database_loads_a_batch_once_and_whole_or_not_at_all(spark, database
     assert values(catalog, "tablename") == [("CRYPTO_DATA",), ("CRYPTO_DATA_LOADS",)]
 
 
+def test_rows_that_a_retried_task_staged_twice_are_loaded_once(spark, database, monkeypatch):
+    insert, stagings = DatabaseTable._insert, []
+
+    def insert_twice_at_first(self, rows, table):
+        insert(self, rows if stagings else rows.union(rows), table)
+        stagings.append(table)
+
+    monkeypatch.setattr(DatabaseTable, "_insert", insert_twice_at_first)
+    database.append(frame(spark, HISTORY, [("a", at(), 1.0, 1.0, 1.0)]), "batch")
+    assert (len(stagings), database.read().count()) == (2, 1)
+
+
 def test_the_database_is_named_by_session_settings():
     # The password is made up for the test.
     settings = {"url": "jdbc:postgresql://db/quotes", "table": "prices", "password": "made-up"}

@@ -47,7 +47,8 @@ def start_publisher(
     Only ``asset_ids`` are published (all for ``None``), and with ``watchlists`` only those that
     the response's own collector lists. Bodies that are no JSON array go to the job's rejects.
     """
-    publisher = publisher_for(spark, with_layout(target, PUBLISHED_MESSAGE), "snapshot_id")
+    log = with_layout(target, PUBLISHED_MESSAGE)
+    publisher = publisher_for(spark, log, unique_by=["broker_ts", "snapshot_id"])
     allowed = None
     if watchlists is not None:
         pairs = watchlists.select("collector_id", F.col("asset_id").alias("id")).distinct()
@@ -75,7 +76,7 @@ def refill_topics(
 ) -> None:
     """Publish typed ticks in ``tick_seq`` order. Ticks without an id have no topic: rejects."""
     log = with_layout(target, REFILLED_MESSAGE)
-    publisher, token = publisher_for(ticks.sparkSession, log, "tick_seq"), new_token()
+    publisher, token = publisher_for(ticks.sparkSession, log, unique_by=["tick_seq"]), new_token()
     with cached(distinct_ticks(ticks)) as once:
         set_aside(once.where("id IS NULL"), rejects_path, token, "tick_seq")
         messages = encode_messages(once.where("id IS NOT NULL"), prefix)

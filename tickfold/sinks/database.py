@@ -16,6 +16,9 @@ from tickfold.sources.tables import empty_table
 
 SETTINGS_PREFIX = "spark.tickfold.jdbc."
 
+# An executor lost just after its commit leaves rows staged twice; the batch is then staged anew.
+LOAD_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -52,7 +55,6 @@ class DatabaseTable:
 
         Only PostgreSQL can hold NaN and infinities; elsewhere they are stored as null.
         """
-        staging = f"{self.table}_{new_token()[:16]}"
         history = rows.select(*QUOTE_KEY, *QUOTE_VALUES)
         if not self.url.startswith("jdbc:postgresql:"):
             history = history.withColumns({name: finite_or_null(name) for name in QUOTE_VALUES})
@@ -62,14 +64,14 @@ class DatabaseTable:
         with self._connect() as connection:
             if self._is_loaded(connection, token):
                 return
-            self._create(staging, HISTORY)
-            try:
-                history.write.save(format="jdbc", mode="append", **self._options(dbtable=staging))
-                self._move(connection, staging, history.count(), token)
-            finally:
-                connection.rollback()
-                connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
-                connection.commit()
+            n_rows = history.count()
+            for _ in range(LOAD_ATTEMPTS):
+                with self._staging_table(connection) as staging:
+                    self._insert(history, staging)
+                    if self._copy_over(connection, staging) == n_rows:
+                        self._commit(connection, token)
+                        return
+        raise RuntimeError(f"could not stage exactly {n_rows} rows; nothing was loaded")
 
     def read(self) -> DataFrame:
         """The stored rows, fetched in parallel by ranges of ``dates``."""
@@ -123,13 +125,28 @@ class DatabaseTable:
         connection.rollback()
         return found
 
-    def _move(self, connection: JavaObject, staging: str, n_rows: int, token: str) -> None:
+    @contextmanager
+    def _staging_table(self, connection: JavaObject) -> Iterator[str]:
+        """A new table for one attempt. Whatever the block leaves uncommitted is rolled back."""
+        staging = f"{self.table}_{new_token()[:16]}"
+        self._create(staging, HISTORY)
+        try:
+            yield staging
+        finally:
+            connection.rollback()
+            connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
+            connection.commit()
+
+    def _insert(self, history: DataFrame, table: str) -> None:
+        history.write.save(format="jdbc", mode="append", **self._options(dbtable=table))
+
+    def _copy_over(self, connection: JavaObject, staging: str) -> int:
         columns = ", ".join(map(self._quoted, (*QUOTE_KEY, *QUOTE_VALUES)))
-        n_moved = connection.createStatement().executeLargeUpdate(
+        return connection.createStatement().executeLargeUpdate(
             f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging}"
         )
-        if n_moved != n_rows:
-            raise RuntimeError(f"staged {n_moved} rows instead of {n_rows}; nothing was loaded")
+
+    def _commit(self, connection: JavaObject, token: str) -> None:
         entry = connection.prepareStatement(f"INSERT INTO {self._ledger} VALUES (?)")
         entry.setString(1, token)
         entry.executeUpdate()

@@ -36,7 +36,7 @@ class TablePublisher:
     Parquet's dictionaries and page indexes.
     """
 
-    def __init__(self, spark: SparkSession, table: MessageTable, unique_by: str | None = None):
+    def __init__(self, spark: SparkSession, table: MessageTable, unique_by: Sequence[str] = ()):
         self._log = AppendTable(spark, table.path, table.schema)
         self._ends = VersionedTable(spark, f"{table.path}/_end_offsets", OFFSETS)
         self._unique_by = unique_by
@@ -47,7 +47,7 @@ class TablePublisher:
         if self._log.holds(token):
             return
         if self._unique_by:
-            messages = self._log.without_stored(messages, self._unique_by)
+            messages = self._log.without_stored(messages, *self._unique_by)
         records = messages.withColumns(
             {"partition_id": F.lit(0).cast("long"), "payload": F.col("payload").cast("binary")}
         )
@@ -70,7 +70,7 @@ class TablePublisher:
 
 
 def publisher_for(
-    spark: SparkSession, target: MessageLog, unique_by: str | None = None
+    spark: SparkSession, target: MessageLog, unique_by: Sequence[str] = ()
 ) -> BrokerPublisher | TablePublisher:
     """The publisher for a log. A table skips messages whose ``unique_by`` it already holds."""
     if isinstance(target, Broker):

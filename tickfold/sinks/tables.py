@@ -105,11 +105,11 @@ class AppendTable(_Table):
             return self._scan(commits[token])
         return self._scan(".") if commits else self._scan()
 
-    def without_stored(self, rows: DataFrame, key: str) -> DataFrame:
-        """Those ``rows`` whose ``key`` the table does not hold."""
+    def without_stored(self, rows: DataFrame, *key: str) -> DataFrame:
+        """Those ``rows`` whose ``key`` the table lacks. Its first column should rise over time."""
         if not self.tokens():
             return rows
-        return rows.join(self.read_around(rows, key).select(key), key, "left_anti")
+        return rows.join(self.read_around(rows, key[0]).select(*key), list(key), "left_anti")
 
     def read_around(self, rows: DataFrame, column: str) -> DataFrame:
         """Stored rows within the range that ``rows`` span in ``column``.
