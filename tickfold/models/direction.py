@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickfold.functions.clock import DAY, HALF_HOUR, period_start
 from tickfold.models.holdout import HELD_OUT, newest_quote_time, settled_before, starts_from
+from tickfold.operators.joins import Lookup
 from tickfold.operators.quotes import adjacent, bar_returns
 from tickfold.sinks.records import RecordLog
 from tickfold.sources.tables import read_table
@@ -42,7 +43,7 @@ def direction_features(history: DataFrame) -> DataFrame:
         )
     )
     market = bars.groupBy("bar").agg(F.avg("momentum").alias("market_momentum"))
-    return bars.join(market, "bar")
+    return Lookup(materialize(market), ["bar"]).join(bars)
 
 
 @dataclass(frozen=True)

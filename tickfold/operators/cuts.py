@@ -1,5 +1,6 @@
 """Cut points that split an order into equally full slices, however its values are bunched."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,14 @@ from tickfold.functions.columns import constant_array
 
 @dataclass(frozen=True)
 class Cuts:
-    """Rising ``points`` along a whole-number ``position``. Any points give correct slices."""
+    """Rising ``points`` along a whole-number ``position``. Any points give correct slices.
+
+    Only the keys for which ``is_cut`` holds are cut; each of the others stays whole, as slice 0.
+    """
 
     position: Column
     points: list[int]
+    is_cut: Column
 
     def slice_no(self) -> Column:
         """How many points lie at or below the position, by binary search; 0 for null."""
@@ -23,16 +28,36 @@ class Cuts:
         def advance(n: Column, step: Column) -> Column:
             return F.when(F.get(table, n + step - 1) <= self.position, n + step).otherwise(n)
 
-        return F.aggregate(constant_array(steps, "int"), F.lit(0), advance)
+        search = F.aggregate(constant_array(steps, "int"), F.lit(0), advance)
+        return F.when(self.is_cut, search).otherwise(0)
 
     def on_point(self) -> Column:
         """Whether the position is one of the points, as any value that fills a slice is."""
         return F.get(constant_array(self.points, "bigint"), self.slice_no() - 1) == self.position
 
 
-def find_cuts(rows: DataFrame, positions: list[Column], n_slices: int) -> list[Cuts]:
-    """Cuts into at most ``n_slices`` for each position, from one pass with a quantile sketch."""
-    named = rows.select(*(position.alias(f"_{n}") for n, position in enumerate(positions)))
+def find_cuts(
+    rows: DataFrame, positions: list[Column], n_slices: int, keys: Sequence[str] = ()
+) -> list[Cuts]:
+    """Cuts into at most ``n_slices`` for each position, placed by a quantile sketch.
+
+    With ``keys``, the cuts are for the heavy keys alone. Cutting a long tail of small keys too
+    would leave about as many slices as rows.
+    """
+    is_cut = heavy_keys(rows, keys, n_slices) if keys else F.lit(True)
+    named = rows.where(is_cut).select(*(p.alias(f"_{n}") for n, p in enumerate(positions)))
     shares = [n / n_slices for n in range(1, n_slices)]
     quantiles = named.approxQuantile(named.columns, shares, 1 / (2 * n_slices))
-    return [Cuts(p, sorted(set(map(int, found)))) for p, found in zip(positions, quantiles)]
+    return [Cuts(p, sorted(set(map(int, found))), is_cut) for p, found in zip(positions, quantiles)]
+
+
+def heavy_keys(rows: DataFrame, keys: Sequence[str], one_in: int) -> Column:
+    """A condition that holds for every key with at least one in ``one_in`` of the rows.
+
+    No more than ``one_in`` keys can have such a share, so only that many hashes are collected.
+    """
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    largest = rows.groupBy(F.expr(key_hash)).count().orderBy(F.desc("count")).take(one_in)
+    n_rows = sum(size for _, size in largest)
+    heavy = sorted(key for key, size in largest if size * one_in >= n_rows)
+    return F.expr(f"{key_hash} IN ({', '.join(map(str, heavy))})") if heavy else F.lit(False)

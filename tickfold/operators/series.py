@@ -1,12 +1,13 @@
-"""Ordered computations per key that never gather a whole key in one task.
+"""Ordered computations per key that never gather a heavy key in one task.
 
 A plain ``Window.partitionBy("currency")`` sends every bitcoin row to one core. A ``Series`` cuts
-each key's rows into consecutive slices instead, runs the window inside each slice, and completes
-the answer from a few rows per slice. Results equal those of the plain window.
+the rows of such a heavy key into consecutive slices instead, runs the window inside each slice,
+and completes the answer from a few rows per slice. Any other key is a single slice, which needs no
+completing. Results equal those of the plain window.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 class Running:
     """An aggregate of ``value`` along a series.
 
-    Each slice is handed the aggregate of all earlier slices, or of the whole key. ``finish`` turns
-    that, and the window inside the slice, into each row's result.
+    Each slice is handed the aggregate of all earlier slices, or of the whole key; a key that is not
+    cut is handed null. ``finish`` turns that, and the window inside the slice, into the result.
     """
 
     value: ColumnOrName
@@ -71,7 +72,11 @@ def previous(value: str, order: str) -> Running:
 
 def key_total(value: ColumnOrName) -> Running:
     """Sum of ``value`` over the whole series that each row belongs to."""
-    return Running(value, F.sum, lambda total, _: total, whole_key=True)
+
+    def finish(total: Column, rows: WindowSpec) -> Column:
+        return F.coalesce(total, F.sum(value).over(rows.rowsBetween(*_ALL_ROWS)))
+
+    return Running(value, F.sum, finish, whole_key=True)
 
 
 @dataclass(frozen=True)
@@ -79,27 +84,30 @@ class Series:
     """Rows grouped by ``keys`` and sorted by the ``order`` columns.
 
     Keys are never null, ``order`` has no ties within a key except for ranking, and ``slice_no``
-    never falls as the order rises. The choice of slices affects only the balance of the work.
+    never falls as the order rises. It is constant within each key for which ``is_cut`` is false.
+    The choice of slices affects only the balance of the work.
     """
 
     keys: Sequence[str]
     order: Sequence[ColumnOrName]
     slice_no: Column
+    is_cut: Column = field(default_factory=lambda: F.lit(True))
 
     @classmethod
     def by_quantiles(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
-        """A series in order of whole numbers or times, cut into equally full slices of ``rows``.
+        """A series in order of whole numbers or times, with the heavy keys of ``rows`` cut evenly.
 
-        Reads the first two order columns once, so ``rows`` should be the cheapest DataFrame that
-        has them. Where many rows share a value of the first, they are sliced by the second.
+        Scans the keys and the first two order columns, so ``rows`` should be the cheapest DataFrame
+        that has them. Where many rows share a value of the first, they are sliced by the second.
         """
         n_slices = _slice_count(rows)
-        first, *others = find_cuts(rows, [_whole_number(rows, n) for n in order[:2]], n_slices)
+        positions = [_whole_number(rows, name) for name in order[:2]]
+        first, *others = find_cuts(rows, positions, n_slices, keys)
         slice_no = first.slice_no()
         if others:
             within = F.when(first.on_point(), others[0].slice_no()).otherwise(n_slices)
             slice_no = slice_no * (n_slices + 1) + within
-        return cls(keys, order, slice_no)
+        return cls(keys, order, slice_no, first.is_cut)
 
     @classmethod
     def by_size(cls, rows: DataFrame, keys: Sequence[str], size: Column, *ties: str) -> "Series":
@@ -122,7 +130,8 @@ class Series:
 
         sliced = rows.withColumn(_SLICE, self.slice_no)
         carried = (
-            sliced.groupBy(*self.keys, _SLICE)
+            sliced.where(self.is_cut)
+            .groupBy(*self.keys, _SLICE)
             .agg(*(spec.aggregate(spec.value).alias(name) for name, spec in columns.items()))
             .withColumns({name: handed_on(name, spec) for name, spec in columns.items()})
         )
@@ -143,9 +152,10 @@ class Series:
         def shifted(source: str, step: int, window: WindowSpec) -> Column:
             return (F.lead(source, step) if step > 0 else F.lag(source, -step)).over(window)
 
+        near_end = any_of(shifted(_SLICE, n, in_slice).isNull() for n in (reach, -reach))
         local = rows.withColumn(_SLICE, self.slice_no).withColumns(
             {name: shifted(*spec, in_slice) for name, spec in columns.items()}
-            | {"_edge": any_of(shifted(_SLICE, n, in_slice).isNull() for n in (reach, -reach))}
+            | {"_edge": self.is_cut & near_end}
         )
         edges = local.where("_edge").withColumns(
             {name: F.coalesce(name, shifted(*spec, across)) for name, spec in columns.items()}
@@ -181,7 +191,7 @@ class Series:
 
         # Only the first and last piece of a slice can belong to a run that crosses slices.
         opens_slice = F.col("_piece") == 1
-        at_edge = opens_slice | F.col("next_start").isNull()
+        at_edge = self.is_cut & (opens_slice | F.col("next_start").isNull())
         across = Window.partitionBy(*self.keys).orderBy("run_start")
         stitched = (
             pieces.where(at_edge)

@@ -4,9 +4,11 @@ A sliding range frame would gather a key in one task and add up the whole window
 row. Here time is cut into slices that repeat once per span, and a window has three parts: the start
 of the row's own slice, the whole slices before it, and the end of the slice one span back. The
 first is a running aggregate and the second comes from summaries. For the third, every row is echoed
-one span ahead.
+one span ahead. Only heavy keys need more than one slice per span.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,10 +23,10 @@ _STATS = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
 _MERGE = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
 
 
-def repeating_cuts(rows: DataFrame, time: str, span: int) -> Cuts:
-    """Cuts along the time since the start of a ``span``, placed to suit ``rows``."""
+def repeating_cuts(rows: DataFrame, time: str, span: int, keys: Sequence[str] = ()) -> Cuts:
+    """Cuts along the time since the start of a ``span``, for all rows or the heavy ``keys``."""
     n_slices = max(2, min(task_count(rows.sparkSession), MAX_SLICES_PER_SPAN))
-    return find_cuts(rows, [F.pmod(F.unix_micros(time), F.lit(span))], n_slices)[0]
+    return find_cuts(rows, [F.pmod(F.unix_micros(time), F.lit(span))], n_slices, keys)[0]
 
 
 def trailing_stats(
@@ -48,7 +50,8 @@ def trailing_stats(
 
     between = Window.partitionBy(key).orderBy("_slice").rangeBetween(1 - n_slices, -1)
     whole = (
-        sliced.groupBy(key, "_slice")
+        sliced.where(cuts.is_cut)
+        .groupBy(key, "_slice")
         .agg(*(stat(value).alias(name) for name, stat in _STATS.items()))
         .withColumns({name: merge(name).over(between) for name, merge in _MERGE.items()})
     )
@@ -57,7 +60,7 @@ def trailing_stats(
     own = in_slice.orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     later = in_slice.orderBy(F.desc("_place")).rangeBetween(Window.unboundedPreceding, -1)
     return (
-        echoed.join(whole, [key, "_slice"])
+        echoed.join(whole, [key, "_slice"], "left")
         .withColumns({name: _combined(name, value, own, later) for name in _STATS})
         .where(F.col(value).isNotNull())
         .select(key, time, value, *_STATS)

@@ -6,21 +6,36 @@ from pyspark.sql import functions as F
 from tickfold.functions.clock import seconds_between
 from tickfold.functions.columns import present
 from tickfold.operators.batches import PREVIEW_ROWS, batch_outcomes, count_rows, distinct_ticks
+from tickfold.operators.joins import Lookup
 from tickfold.operators.quotes import to_history
 from tickfold.operators.series import Series, earlier_max
 from tickfold.sinks.tables import save_table
 from tickfold.sources.tables import read_table
-from tickfold.workspace import output_folder
+from tickfold.workspace import materialize, output_folder
+
+# More lanes than wanted rows keep the bound on a batch's first ticks tight.
+LANES_PER_ROW = 3
 
 
 def first_ticks(ticks: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame:
     """The ``n_rows`` ticks of each batch that arrived first, numbered from 1 as ``row_no``.
 
-    Spark applies the row limit before the shuffle, so a huge batch never meets in one task.
+    Removing copies first would shuffle every tick. Instead a batch is dealt into lanes by a hash of
+    ``tick_seq``. The lanes' earliest ticks all differ, so no wanted tick comes after the
+    ``n_rows``-th of them, and only the few ticks up to that bound are shuffled.
     """
-    ticks = distinct_ticks(ticks)
     row_no = F.row_number().over(Window.partitionBy("batch_id").orderBy("tick_seq"))
-    first = ticks.withColumn("row_no", row_no).where(F.col("row_no") <= n_rows)
+    lane = F.pmod(F.xxhash64("tick_seq"), F.lit(LANES_PER_ROW * n_rows))
+    bounds = materialize(
+        ticks.groupBy("batch_id", lane)
+        .agg(F.min("tick_seq").alias("tick_seq"))
+        .withColumn("row_no", row_no)
+        .where(F.col("row_no") == n_rows)
+        .selectExpr("batch_id", "tick_seq AS bound")
+    )
+    bounded = Lookup(bounds, ["batch_id"]).join(ticks, "left")
+    early = distinct_ticks(bounded.where("bound IS NULL OR tick_seq <= bound"))
+    first = early.withColumn("row_no", row_no).where(F.col("row_no") <= n_rows)
     return to_history(first, "batch_id", "row_no", "tick_seq")
 
 

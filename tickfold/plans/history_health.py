@@ -78,10 +78,12 @@ def find_spikes(history: DataFrame, log_gap: float = SPIKE_LOG_GAP) -> DataFrame
     """Usable quotes whose log distance from their neighbours' median price exceeds ``log_gap``."""
     steps = [step for step in range(-SPIKE_REACH, SPIKE_REACH + 1) if step]
     nearby = {f"neighbour_{n}": ("price", step) for n, step in enumerate(steps)}
-    quotes = usable_quotes(history)
+    # A price close to both extremes is close to the median too, which spares nearly all the sorts.
+    above, below = (log_ratio("price", end(*nearby)) for end in (F.least, F.greatest))
     return (
         quote_series(history)
-        .with_shifted(quotes, **nearby)
+        .with_shifted(usable_quotes(history), **nearby)
+        .where((above > log_gap) | (below < -log_gap))
         .withColumn("neighbours", F.sort_array(F.array_compact(F.array(*nearby))))
         .where(F.size("neighbours") >= SPIKE_MIN_NEIGHBOURS)
         .select(*QUOTE_KEY, "price", sorted_median("neighbours").alias("median_price"))

@@ -97,7 +97,7 @@ def grid_prices(history: DataFrame) -> DataFrame:
 def with_day_stats(history: DataFrame) -> DataFrame:
     """Usable quotes with figures over the 24 hours that end with, and include, each of them."""
     quotes = usable_quotes(history)
-    cuts = repeating_cuts(history, "dates", DAY)
+    cuts = repeating_cuts(history, "dates", DAY, ["currency"])
     return trailing_stats(quotes, "currency", "dates", "price", DAY, cuts).selectExpr(
         *QUOTE_KEY,
         "price",

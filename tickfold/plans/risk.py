@@ -95,7 +95,8 @@ def betas(history: DataFrame, base: str = BASE_ASSET) -> DataFrame:
     market = returns.where(F.col("currency") == base).selectExpr("bar", "log_return AS base_return")
     slope = F.try_divide(F.covar_pop("log_return", "base_return"), F.var_pop("base_return"))
     return (
-        returns.join(market, "bar")
+        Lookup(materialize(market), ["bar"])
+        .join(returns)
         .groupBy("currency")
         .agg(
             F.count("*").alias("n_hours"),
@@ -112,15 +113,17 @@ def peg_episodes(history: DataFrame) -> DataFrame:
     A currency counts as pegged if more than half of its usable quotes lie inside the band.
     """
     on_peg = F.col("price").between(*PEG_BAND)
+    # Most assets never come near the peg, and their rows need not be shuffled to find that out.
+    ever_on_peg = materialize(history.where(on_peg).select("currency").distinct())
     pegged = materialize(
-        usable_quotes(history)
+        usable_quotes(Lookup(ever_on_peg, ["currency"]).join(history, "left_semi"))
         .groupBy("currency")
         .agg((2 * F.count_if(on_peg) > F.count("*")).alias("pegged"))
         .where("pegged")
     )
-    quotes = usable_quotes(Lookup(pegged, ["currency"]).join(history, "left_semi"))
-    episodes = quote_series(history).runs(
-        quotes.withColumn("on_peg", on_peg),
+    rows = Lookup(pegged, ["currency"]).join(history, "left_semi")
+    episodes = quote_series(rows).runs(
+        usable_quotes(rows).withColumn("on_peg", on_peg),
         ["on_peg"],
         low_price=(F.min, "price"),
         high_price=(F.max, "price"),
