@@ -56,6 +56,38 @@ def test_the_chain_can_be_scheduled_again_and_again(spark, run, poll, tmp_path):
     assert values(KeyedTable(spark, tmp_path / "index").read(), "price") == [(1,), (100,)]
 
 
+def test_the_chain_keeps_the_history_of_the_named_assets(spark, run, poll, tmp_path):
+    poll(1, bitcoin=100, solana=3, tether=1)
+    places = " ".join(f"--{n} {tmp_path}/{n}" for n in ("log", "history", "index", "folder"))
+    run(f"chain --source {tmp_path}/landing --layout files {places} --history-assets solana tether")
+    assert values(spark.read.parquet(f"{tmp_path}/history"), "price") == [(1,), (3,)]
+
+
+@pytest.mark.parametrize(
+    "selection, topics",
+    [("--assets", ["crypto_bitcoin", "crypto_dogecoin"]), ("--watchlists {}", ["crypto_dogecoin"])],
+)
+def test_all_assets_or_the_watched_are_published(spark, run, poll, tmp_path, selection, topics):
+    poll(1, bitcoin=100, dogecoin=1)
+    watchlists = land(tmp_path, "watchlists", [(0, "dogecoin"), (1, "bitcoin")])
+    places = f"--source {tmp_path}/landing --target {tmp_path}/log --checkpoint {tmp_path}/job"
+    run(f"publish --layout files {places} {selection.format(watchlists)}")
+    assert values(spark.read.parquet(f"{tmp_path}/log"), "topic") == [(name,) for name in topics]
+
+
+def test_the_newest_quote_can_win_whole_also_in_a_replay(spark, run, tmp_path):
+    newest, late = quote("bitcoin", 101, at(hours=1)), quote("bitcoin", 99, at(), market_cap=5)
+    log = land(tmp_path, "quote_messages", [message(0, newest), message(1, late)])
+    rules = "--order event-time --nulls overwrite"
+    latest = f"latest --source {log} --on-error quarantine {rules}"
+    run(f"{latest} --target {tmp_path}/direct --checkpoint {tmp_path}/good")
+    run(f"{latest} --target {log} --checkpoint {tmp_path}/bad")
+    run(f"replay --records {tmp_path}/bad-records --index {tmp_path}/replayed {rules}")
+    for name in ("direct", "replayed"):
+        documents = KeyedTable(spark, tmp_path / name).read()
+        assert values(documents, "price", "market_cap") == [(101, None)]
+
+
 def test_the_bot_reads_what_the_fan_out_wrote(spark, run, tmp_path):
     log = land(tmp_path, "quote_messages", [message(0, quote("new", 2, at()), "crypto_new")])
     sinks = f"--history {tmp_path}/history --index {tmp_path}/index"

@@ -15,6 +15,7 @@ from pyspark.sql.datasource import (
 
 from tests.rows import at, frame, values
 from tickfold.jobs.history import start_history_job
+from tickfold.jobs.latest import MESSAGE_ORDERS, start_latest_job
 from tickfold.schemas import DOCUMENT, HISTORY, LATEST_TOPICS
 from tickfold.sinks.database import DatabaseTable, in_process_database
 from tickfold.sinks.index import SearchIndex
@@ -178,3 +179,19 @@ def test_a_search_index_is_sent_one_document_per_currency(spark, stand_in, tmp_p
     chosen = index.write_options()
     assert chosen["es.resource"] == "crypto_data"
     assert (chosen["es.write.operation"], chosen["es.mapping.id"]) == ("upsert", "currency")
+
+
+def test_a_search_index_is_sent_no_number_that_json_cannot_hold(spark, stand_in, tmp_path):
+    options = {"file": str(tmp_path / "sent")}
+    index = SearchIndex("http://search", options=options, connector=stand_in)
+    quotes = [(1, "a", None, 1.0, None, None), (2, "a", None, math.nan, math.inf, 3.0)]
+    index.upsert(frame(spark, f"n bigint, {DOCUMENT}", quotes), "token", ["n"])
+    assert sent(tmp_path / "sent") == [
+        {"currency": "a", "timestamp": None, "price": 1.0, "volume": None, "market_cap": 3.0}
+    ]
+
+
+def test_a_search_index_cannot_be_ordered_by_event_time(spark, tmp_path):
+    subscription, index = Subscription(Broker("broker:9092")), SearchIndex("http://search")
+    with pytest.raises(ValueError, match="event time"):
+        start_latest_job(spark, subscription, index, Job.at(tmp_path), MESSAGE_ORDERS["event-time"])

@@ -11,11 +11,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, run_statement
-from tests.rows import land
+from tests.rows import frame, land, values
 from tests.side_by_side import started_cases
 from tickfold.catalog import find_queries
 from tickfold.folder import Folder
+from tickfold.models.anomalies import MODEL, AnomalyScorer
+from tickfold.sources.tables import stream_ticks_in_order
 from tickfold.streaming.market_total import stream_market_total
+from tickfold.streaming.runner import Job, wait_for
 
 # Each job, the table that it streams, and whether it needs that table in arrival order.
 STREAMS = {
@@ -128,3 +131,13 @@ def test_market_totals_are_revised_when_older_batches_arrive(spark, odd_feed, od
         land(tmp_path, "tick_batches", part)
         totals = stream_market_total(spark, tmp_path, f"{tmp_path}/out")
     assert_same_rows(totals, run_statement("stream_market_total", odd_dir))
+
+
+def test_a_tick_that_lands_too_late_to_be_scored_is_set_aside_once(spark, tmp_path):
+    job = Job.at(tmp_path / "job")
+    scorer = AnomalyScorer(spark, job, frame(spark, MODEL, [("a", 0.001)]))
+    for landed in ([1, 2, 4], [2, 3, 5], [3, 5]):
+        ticks = [(seq, 0, "a", None, None, 1.0, None, None, None) for seq in landed]
+        land(tmp_path, "tick_batches", ticks)
+        wait_for(scorer.start(stream_ticks_in_order(spark, tmp_path)))
+    assert values(spark.read.parquet(job.path("out_of_order")), "tick_seq") == [(3,)]

@@ -19,19 +19,20 @@ from pyspark.sql import SparkSession
 from tickfold.catalog import find_queries, writes_output
 from tickfold.jobs.chain import run_chain, start_fan_out
 from tickfold.jobs.history import History, start_history_job
-from tickfold.jobs.latest import start_latest_job
+from tickfold.jobs.latest import MESSAGE_ORDERS, start_latest_job
 from tickfold.jobs.publish import start_publisher
 from tickfold.jobs.repair import load_snapshots, replay
 from tickfold.models.bot import run_bot
 from tickfold.operators.batches import PREVIEW_ROWS
 from tickfold.operators.messages import committed_offsets
 from tickfold.schemas import (
-    ARRIVAL_ORDER,
+    BASE_ASSET,
     DEFAULT_ASSETS,
     HISTORY,
     HISTORY_TOPICS,
     LATEST_TOPICS,
     SINK_NAME,
+    TABLES,
     TOPIC_PREFIX,
 )
 from tickfold.session import build_session
@@ -40,6 +41,7 @@ from tickfold.sinks.index import Index, KeyedTable, SearchIndex
 from tickfold.sinks.tables import AppendTable
 from tickfold.sources.messages import Broker, MessageLog, MessageTable
 from tickfold.sources.snapshots import Landing
+from tickfold.sources.tables import read_files
 from tickfold.streaming.consumer import Subscription
 from tickfold.streaming.runner import Job, wait_for
 
@@ -112,15 +114,21 @@ def build_parser() -> argparse.ArgumentParser:
     fan_out = command("fan-out", _fan_out, "source", "history", "index")
     chain = command("chain", _chain, "source", "log", "history", "index", "folder")
     load = command("load", _load, "source", "target", "rejects")
-    command("replay", _replay, "records", "index")
+    repair = command("replay", _replay, "records", "index")
     bot = command("bot", _bot, "history", "index", "folder")
     query = command("query", _query, "data")
     commands.add_parser("list", help="List the ready-made queries.")
 
     for sub in (publish, chain, load):
         sub.add_argument("--layout", choices=["table", "files"], default="table")
-    for sub in (publish, chain):
-        sub.add_argument("--assets", nargs="+", default=DEFAULT_ASSETS, help="ids to publish")
+    wanted = publish.add_mutually_exclusive_group()
+    wanted.add_argument("--assets", nargs="*", default=DEFAULT_ASSETS, help="name none for all ids")
+    wanted.add_argument("--watchlists", help="table of the ids that each collector publishes")
+    chain.add_argument("--assets", nargs="+", default=DEFAULT_ASSETS, help="ids to publish")
+    chain.add_argument("--history-assets", nargs="+", default=[BASE_ASSET], help="ids to append")
+    for sub in (latest, repair):
+        sub.add_argument("--order", choices=MESSAGE_ORDERS, default="arrival", help="what is last")
+        sub.add_argument("--nulls", choices=["keep", "overwrite"], default="keep")
     for sub in (publish, history, latest, fan_out):
         sub.add_argument("--checkpoint", required=True, help="folder for the job's progress")
         sub.add_argument("--records", help="folder for audit and rejects (CHECKPOINT-records)")
@@ -153,7 +161,10 @@ def _subscription(stores: Stores, args: argparse.Namespace) -> Subscription:
 def _publish(stores: Stores, args: argparse.Namespace) -> None:
     """Publish landed responses as one message per asset."""
     source, target = stores.landing(args.source, args.layout), stores.log(args.target)
-    selection = {"asset_ids": args.assets, "prefix": args.prefix}
+    selection = {"asset_ids": args.assets or None, "prefix": args.prefix}
+    if args.watchlists:
+        watchlists = read_files(stores.spark, args.watchlists, TABLES["watchlists"])
+        selection |= {"asset_ids": None, "watchlists": watchlists}
     wait_for(start_publisher(stores.spark, source, target, _job(args), **selection))
 
 
@@ -166,7 +177,8 @@ def _history(stores: Stores, args: argparse.Namespace) -> None:
 def _latest(stores: Stores, args: argparse.Namespace) -> None:
     """Upsert messages into the latest-quote index."""
     subscription, target = _subscription(stores, args), stores.index(args.target)
-    wait_for(start_latest_job(stores.spark, subscription, target, _job(args)))
+    order = MESSAGE_ORDERS[args.order]
+    wait_for(start_latest_job(stores.spark, subscription, target, _job(args), order, args.nulls))
 
 
 def _fan_out(stores: Stores, args: argparse.Namespace) -> None:
@@ -185,6 +197,7 @@ def _chain(stores: Stores, args: argparse.Namespace) -> None:
         stores.index(args.index),
         args.folder,
         asset_ids=args.assets,
+        history_ids=args.history_assets,
         prefix=args.prefix,
     )
 
@@ -198,8 +211,8 @@ def _load(stores: Stores, args: argparse.Namespace) -> None:
 def _replay(stores: Stores, args: argparse.Namespace) -> None:
     """Apply the batches that the latest-quote job quarantined to its keyed table."""
     quarantine = stores.spark.read.parquet(f"{args.records}/quarantine")
-    index = KeyedTable(stores.spark, args.index)
-    replay(quarantine, index, ARRIVAL_ORDER, f"{args.records}/replayed").show(truncate=False)
+    index, ledger = KeyedTable(stores.spark, args.index), f"{args.records}/replayed"
+    replay(quarantine, index, MESSAGE_ORDERS[args.order], ledger, args.nulls).show(truncate=False)
 
 
 def _bot(stores: Stores, args: argparse.Namespace) -> None:

@@ -17,7 +17,7 @@ from tickfold.operators.latest import SET_BY, Nulls, compare_documents, keyed, l
 from tickfold.operators.messages import select_topics
 from tickfold.operators.quotes import to_quotes
 from tickfold.schemas import ARRIVAL_ORDER, LATEST_TOPICS, SINK_NAME
-from tickfold.sinks.index import Index, KeyedTable
+from tickfold.sinks.index import Index, KeyedTable, SearchIndex
 from tickfold.sinks.tables import new_token, set_aside
 from tickfold.sources.tables import read_for_parsing, read_table, stored_documents, stream_table
 from tickfold.streaming.consumer import (
@@ -33,6 +33,9 @@ from tickfold.workspace import output_folder
 TICK_ARRIVAL = ("tick_seq",)
 TICK_EVENT_TIME = ("timestamp", "tick_seq")
 
+# The same choice for ticks that come from the message log.
+MESSAGE_ORDERS = {"arrival": ARRIVAL_ORDER, "event-time": ("timestamp", *ARRIVAL_ORDER)}
+
 
 def start_latest_job(
     spark: SparkSession,
@@ -47,6 +50,8 @@ def start_latest_job(
     ``order`` names the message columns that decide which tick is last. Put ``timestamp`` first to
     keep late ticks from turning a keyed table back.
     """
+    if "timestamp" in order and isinstance(target, SearchIndex):
+        raise ValueError("a search index lets the last batch win, so it cannot order by event time")
     kept = [name for name in order if name != "timestamp"]
     delivery = Delivery(
         upsert_latest(target, order, nulls),

@@ -10,7 +10,7 @@ from tickfold.operators.joins import Lookup
 from tickfold.operators.medians import exact_medians
 from tickfold.operators.quotes import price_steps
 from tickfold.operators.series import Series
-from tickfold.sinks.tables import AppendTable, VersionedTable
+from tickfold.sinks.tables import AppendTable, VersionedTable, set_aside
 from tickfold.sources.tables import read_table, stream_ticks_in_order
 from tickfold.streaming.runner import Delivery, Job, start_job, wait_for
 from tickfold.workspace import cached, output_folder
@@ -37,7 +37,8 @@ def fit_normal_steps(history: DataFrame, model: VersionedTable, token: str) -> N
 class AnomalyScorer:
     """A table of the abnormal ticks of a stream that arrives in ``tick_seq`` order.
 
-    The state is each asset's last few ticks. A tick numbered no higher than those is a copy.
+    The state is each asset's last few ticks. A tick numbered no higher than those is not scored:
+    either it is a copy, or it landed too late and goes to the job's ``out_of_order`` table.
     """
 
     def __init__(self, spark: SparkSession, job: Job, model: DataFrame):
@@ -49,6 +50,7 @@ class AnomalyScorer:
         self._recent = VersionedTable(
             spark, job.path("recent_ticks"), "tick_seq bigint, currency string, price double"
         )
+        self._scored = AppendTable(spark, job.path("scored_ticks"), "tick_seq bigint")
 
     def start(self, ticks: DataFrame) -> StreamingQuery:
         """Follow a stream of decoded ticks."""
@@ -63,7 +65,8 @@ class AnomalyScorer:
     def _update(self, batch: DataFrame, token: str) -> None:
         recent = self._recent.read()
         (last_seen,) = recent.agg(F.max("tick_seq")).first()
-        fresh = batch if last_seen is None else batch.where(F.col("tick_seq") > last_seen)
+        fresh = batch if last_seen is None else self._after(last_seen, batch, token)
+        self._scored.append(fresh, token)
         ticks = recent.unionByName(fresh)
 
         before = {f"price_{n}": ("price", -n) for n in range(1, RECENT_PRICES + 1)}
@@ -81,6 +84,14 @@ class AnomalyScorer:
         newest = ticks.withColumn("age", age).where(F.col("age") <= RECENT_PRICES)
         self._recent.replace(newest, token)
 
+    def _after(self, last_seen: int, batch: DataFrame, token: str) -> DataFrame:
+        """The ticks numbered above ``last_seen``. Others that were never scored are set aside."""
+        in_order = F.col("tick_seq") > last_seen
+        overtaken = self._scored.without_stored(batch.where(~in_order), "tick_seq")
+        if not overtaken.isEmpty():
+            set_aside(overtaken, self._job.path("out_of_order"), token, "tick_seq")
+        return batch.where(in_order)
+
 
 def score_tick_anomalies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None

@@ -6,7 +6,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickfold.functions.numbers import finite_or_null
 from tickfold.operators.latest import DOCUMENT_KEY, DOCUMENT_VALUES, SET_BY, Nulls, latest_by_key
+from tickfold.operators.quotes import QUOTE_VALUES
 from tickfold.schemas import DOCUMENT, SINK_NAME
 from tickfold.sinks.tables import VersionedTable
 
@@ -76,8 +78,12 @@ class SearchIndex:
     def upsert(
         self, quotes: DataFrame, token: str, order: Sequence[str], nulls: Nulls = "keep"
     ) -> None:
-        """Send a batch's documents. Sending them twice is harmless, so no token is kept."""
-        documents = latest_by_key(quotes, order, nulls=nulls).drop(SET_BY)
+        """Send a batch's documents. Sending them twice is harmless, so no token is kept.
+
+        NaN and infinities count as null: the store refuses them, which would fail every retry too.
+        """
+        storable = quotes.withColumns({name: finite_or_null(name) for name in QUOTE_VALUES})
+        documents = latest_by_key(storable, order, nulls=nulls).drop(SET_BY)
         documents.write.save(format=self.connector, mode="append", **self.write_options(nulls))
 
 
