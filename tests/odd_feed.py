@@ -161,6 +161,9 @@ def _snapshots(dice):
         fetched_at = at(minutes=5 * dice.randrange(30)) + _jitter(dice)
         broken = BROKEN_BODIES[len(rows) // 4 % len(BROKEN_BODIES)]
         rows.append((snapshot_id, dice.randrange(5), fetched_at, body if len(rows) % 4 else broken))
+    # Some responses land a second time, and some are served again from a cache.
+    for n, (_, collector_id, fetched_at, body) in enumerate(rows[:5] + rows[:3]):
+        rows.append((-n - 1, collector_id, fetched_at + timedelta(minutes=10 * (n % 2)), body))
     return rows
 
 

@@ -85,6 +85,13 @@ def closes(history: DataFrame, width: int) -> DataFrame:
     return priced_rows(history).groupBy("currency", bar).agg(last_price().alias("close"))
 
 
+def closes_with_caps(history: DataFrame, width: int) -> DataFrame:
+    """Like ``closes``, for rows with a positive market cap; ``close`` holds its price and cap."""
+    sized = priced_rows(history).where(is_positive("market_cap"))
+    close = F.max(F.struct("dates", "price", "market_cap")).alias("close")
+    return sized.groupBy("currency", period_no("dates", width).alias("bar")).agg(close)
+
+
 def adjacent(column: str, step: int) -> Column:
     """The currency's ``column`` in the previous (-1) or next (1) bar; null if it has no row."""
     bars = Window.partitionBy("currency").orderBy("bar")

@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickfold.functions.clock import DAY, HOUR, micros_between, period_no, period_start, utc_date
+from tickfold.functions.clock import DAY, HOUR, micros_between, period_start, utc_date
 from tickfold.functions.columns import present
 from tickfold.functions.numbers import is_positive, log_ratio
 from tickfold.operators.joins import Lookup
-from tickfold.operators.quotes import QUOTE_KEY, adjacent, first_price, last_price, priced_rows
+from tickfold.operators.quotes import (
+    QUOTE_KEY,
+    adjacent,
+    closes_with_caps,
+    first_price,
+    last_price,
+    priced_rows,
+)
 from tickfold.operators.series import Series, key_total, running_rank, running_sum
 from tickfold.sources.tables import read_table, stored_documents
 from tickfold.workspace import materialize
@@ -93,13 +100,7 @@ def market_index(history: DataFrame) -> DataFrame:
     the one before, weighted by their earlier market cap. Assets that enter or leave are thus no
     members in that hour, and the index does not jump.
     """
-    members = (
-        priced_rows(history)
-        .where(is_positive("market_cap"))
-        .groupBy("currency", period_no("dates", HOUR).alias("bar"))
-        .agg(F.max(F.struct("dates", "price", "market_cap")).alias("close"))
-        .withColumn("before", adjacent("close", -1))
-    )
+    members = closes_with_caps(history, HOUR).withColumn("before", adjacent("close", -1))
     weight = F.col("before.market_cap")
     mean_return = F.sum(weight * log_ratio("close.price", "before.price")) / F.sum(weight)
     hours = members.groupBy("bar").agg(

@@ -1,11 +1,19 @@
-"""Reports on how well the collectors keep their polling schedule."""
+"""Reports on the collectors: do they poll on schedule, and get fresh and complete answers?"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickfold.functions.clock import POLL_INTERVAL, period_no, period_start
-from tickfold.operators.snapshots import check_snapshots, has_elements
-from tickfold.sources.tables import read_for_parsing
+from tickfold.functions.clock import POLL_INTERVAL, period_no, period_start, seconds_between
+from tickfold.operators.joins import Lookup
+from tickfold.operators.snapshots import (
+    check_snapshots,
+    explode_snapshots,
+    has_elements,
+    parse_snapshots,
+    select_assets,
+)
+from tickfold.sources.tables import read_for_parsing, read_table
+from tickfold.workspace import materialize
 
 # The error code with which the market service asks a collector to slow down.
 RATE_LIMITED = 429
@@ -63,6 +71,45 @@ def count_responses(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def find_repeats(snapshots: DataFrame) -> DataFrame:
+    """The good responses whose very body the same collector had landed before, and the first one.
+
+    A repeat after 0 seconds was landed twice; one after minutes was answered from a cache. Only a
+    digest of each body is shuffled.
+    """
+    content = ["collector_id", "digest"]
+    good = snapshots.where(has_elements("body"))
+    digests = materialize(good.withColumn("digest", F.sha2("body", 256)).drop("body"))
+    originals = materialize(
+        digests.groupBy(content)
+        .agg(F.min(F.struct("fetched_at", "snapshot_id")).alias("first"), F.count("*").alias("n"))
+        .where("n > 1")
+        .selectExpr(*content, "first.snapshot_id AS first_snapshot_id", "first.fetched_at AS since")
+    )
+    return (
+        Lookup(originals, content)
+        .join(digests)
+        .where("snapshot_id != first_snapshot_id")
+        .withColumn("seconds_later", seconds_between("since", "fetched_at"))
+        .select("snapshot_id", "collector_id", "fetched_at", "first_snapshot_id", "seconds_later")
+    )
+
+
+def count_sightings(snapshots: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Per watchlist entry, how many of its collector's responses held the asset, and the last time.
+
+    The service leaves out ids that it does not know, so a misspelt or delisted one raises no error.
+    """
+    entry = ["collector_id", "asset_id"]
+    items = select_assets(explode_snapshots(parse_snapshots(snapshots)), None)
+    sightings = items.groupBy("collector_id", F.col("id").alias("asset_id")).agg(
+        F.count_distinct("snapshot_id").alias("n_responses"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+    listed = watchlists.select(entry).distinct()
+    return listed.join(sightings, entry, "left").fillna({"n_responses": 0})
+
+
 def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of five-minute slots in which a collector landed no usable response."""
     return polling_gaps(read_for_parsing(spark, data_dir, "market_snapshots"))
@@ -71,3 +118,14 @@ def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def collector_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each collector's responses by outcome, to tell used-up quotas from bad connections."""
     return count_responses(read_for_parsing(spark, data_dir, "market_snapshots"))
+
+
+def repeated_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the responses that only repeat an earlier one: double landings and cached answers."""
+    return find_repeats(read_for_parsing(spark, data_dir, "market_snapshots"))
+
+
+def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the responses that held each watched asset, to expose misspelt and delisted ids."""
+    snapshots = read_for_parsing(spark, data_dir, "market_snapshots")
+    return count_sightings(snapshots, read_table(spark, data_dir, "watchlists"))
