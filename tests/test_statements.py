@@ -1,8 +1,9 @@
-"""Every query against the SQL statement that says what it returns."""
+"""Every query against the SQL statement and the documentation that say what it returns."""
 
 import pytest
 
 from tests.compare import assert_same_rows, run_statement
+from tests.documented import DOCUMENTED, assert_as_documented
 from tests.rows import land
 from tests.side_by_side import started_cases
 from tickfold.catalog import find_queries
@@ -43,6 +44,11 @@ def test_query_matches_its_statement_on_odd_rows(name, odd_results, odd_dir):
     assert_same_rows(odd_results[name].result(), expected)
 
 
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() | DOCUMENTED.keys()))
+def test_query_has_its_documented_columns_and_key(name, odd_results):
+    assert_as_documented(name, odd_results[name].result())
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement_on_the_sample(name, sample_results, sample_dir):
     assert_same_rows(sample_results[name].result(), run_statement(name, sample_dir))
