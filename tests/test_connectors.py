@@ -167,6 +167,16 @@ def test_a_broker_is_sent_keyless_messages_in_order(spark, stand_in, tmp_path):
     assert sent(tmp_path / "sent") == [{"topic": "t", "value": "a"}, {"topic": "t", "value": "é"}]
 
 
+def test_each_topics_newest_message_is_sent_after_the_backlog(spark, stand_in, tmp_path):
+    broker = Broker("broker:9092", {"file": str(tmp_path / "sent")}, connector=stand_in)
+    rows = [(topic, n, str(n)) for topic, size in (("a", 40), ("b", 3)) for n in range(size)]
+    messages = frame(spark, "topic string, n bigint, payload string", [*rows, ("c", 7, "7")])
+    publisher_for(spark, broker).write_messages(messages.repartition(3), "token", ["n"])
+    arrived = [(record["topic"], int(record["value"])) for record in sent(tmp_path / "sent")]
+    assert sorted(arrived) == values(messages, "topic", "n")
+    assert sorted(arrived[-3:]) == [("a", 39), ("b", 2), ("c", 7)]
+
+
 def test_a_search_index_is_sent_one_document_per_currency(spark, stand_in, tmp_path):
     options = {"file": str(tmp_path / "sent")}
     index = SearchIndex("http://search", options=options, connector=stand_in)

@@ -11,19 +11,31 @@ from tickfold.operators.series import Series, running_rank
 from tickfold.schemas import OFFSETS
 from tickfold.sinks.tables import AppendTable, VersionedTable
 from tickfold.sources.messages import Broker, MessageLog, MessageTable
-from tickfold.workspace import cached
+from tickfold.workspace import cached, materialize
 
 
 class BrokerPublisher:
-    """Sends messages to Kafka, at least once. Tasks send their shares in order, side by side."""
+    """Sends messages to Kafka, at least once.
+
+    Tasks send their shares in order but side by side, so a busy topic's backlog can interleave.
+    Each topic's newest message is held back until the rest are in, because whatever arrives last
+    stays in the latest-quote index.
+    """
 
     def __init__(self, broker: Broker):
         self._broker = broker
 
     def write_messages(self, messages: DataFrame, token: str, order: Sequence[str]) -> None:
         """Send each ``payload`` to its ``topic`` without a key, and wait for the broker."""
-        ordered = messages.orderBy("topic", *order)
-        records = ordered.select("topic", F.col("payload").cast("binary").alias("value"))
+        place = ["topic", *order]
+        with cached(messages.select(*place, "payload")) as batch:
+            ends = batch.groupBy("topic").agg(F.max(F.struct(*order)).alias("end"))
+            newest = Lookup(materialize(ends.select("topic", "end.*")), place)
+            self._send(newest.join(batch, "left_anti").orderBy(place))
+            self._send(newest.join(batch, "left_semi"))
+
+    def _send(self, messages: DataFrame) -> None:
+        records = messages.select("topic", F.col("payload").cast("binary").alias("value"))
         options = self._broker.connection_options()
         records.write.save(format=self._broker.connector, mode="append", **options)
 
