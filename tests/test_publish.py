@@ -1,10 +1,13 @@
 """Publishing responses and ticks. All damaged bodies are made up."""
 
 import json
+import os
 from collections import Counter
 
+import pytest
+
 from tests.compare import assert_same_rows
-from tests.rows import at, land, quote, values
+from tests.rows import at, frame, land, quote, values
 from tickfold.jobs.publish import (
     PUBLISHED_MESSAGE,
     encode_ticks,
@@ -13,9 +16,9 @@ from tickfold.jobs.publish import (
     start_publisher,
 )
 from tickfold.operators.decoding import decode_messages
-from tickfold.schemas import DEFAULT_ASSETS
+from tickfold.schemas import DEFAULT_ASSETS, SNAPSHOT
 from tickfold.sources.messages import MessageTable, scan_messages
-from tickfold.sources.snapshots import Landing
+from tickfold.sources.snapshots import Landing, read_snapshots
 from tickfold.sources.tables import read_table
 from tickfold.streaming.runner import Job, wait_for
 
@@ -107,6 +110,31 @@ def test_a_folder_of_bodies_is_published_with_any_assets_and_prefix(spark, tmp_p
     assert values(rejects, "body", "reason") == [("<html>", "not_json")]
 
 
+def test_a_response_uploaded_weeks_after_it_was_fetched_is_published(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    log = MessageTable(str(tmp_path / "log"), schema=PUBLISHED_MESSAGE)
+    landing, job = Landing(str(tmp_path / "landing"), "files"), Job.at(tmp_path / "job")
+    for number, fetched_at in ((1, at(days=30)), (2, at())):
+        body = tmp_path / "landing" / f"{number}.json"
+        body.write_text(json.dumps([quote("bitcoin")]))
+        os.utime(body, (fetched_at.timestamp(),) * 2)
+        wait_for(start_publisher(spark, landing, log, job))
+    assert values(scan_messages(spark, log), "snapshot_id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize(
+    "below, partitions", [("", ["collector_id"]), ("day=1", ["collector_id"]), ("2024/08", [])]
+)
+def test_a_landing_table_may_be_partitioned_or_nested(spark, tmp_path, below, partitions):
+    responses = frame(spark, SNAPSHOT, [(1, 7, at(), json.dumps([quote("bitcoin")]))])
+    responses.write.partitionBy(*partitions).parquet(f"{tmp_path}/landing/{below}")
+    landing = Landing(f"{tmp_path}/landing")
+    log = MessageTable(f"{tmp_path}/log", schema=PUBLISHED_MESSAGE)
+    wait_for(start_publisher(spark, landing, log, Job.at(tmp_path / "job")))
+    assert values(scan_messages(spark, log), "snapshot_id", "collector_id") == [(1, 7)]
+    assert_same_rows(read_snapshots(spark, landing), responses)
+
+
 def test_refilled_topics_decode_to_the_ticks_in_order(spark, data_dir, tmp_path):
     ticks = read_table(spark, data_dir, "tick_batches").drop("batch_id").distinct()
     encode_ticks(spark, data_dir, str(tmp_path))

@@ -11,10 +11,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, run_statement
-from tests.rows import frame, land, values
+from tests.rows import at, frame, land, message, quote, values
 from tests.side_by_side import started_cases
 from tickfold.catalog import find_queries
 from tickfold.folder import Folder
+from tickfold.jobs.history import append_history_stream
 from tickfold.models.anomalies import MODEL, AnomalyScorer
 from tickfold.sources.tables import stream_ticks_in_order
 from tickfold.streaming.market_total import stream_market_total
@@ -141,3 +142,11 @@ def test_a_tick_that_lands_too_late_to_be_scored_is_set_aside_once(spark, tmp_pa
         land(tmp_path, "tick_batches", ticks)
         wait_for(scorer.start(stream_ticks_in_order(spark, tmp_path)))
     assert values(spark.read.parquet(job.path("out_of_order")), "tick_seq") == [(3,)]
+
+
+def test_a_file_restored_with_an_old_modification_time_is_consumed(spark, tmp_path):
+    for offset, modified in enumerate((at(days=30), at())):
+        log = land(tmp_path, "quote_messages", [message(offset, quote("bitcoin", offset))])
+        os.utime(max(glob.glob(f"{log}/*")), (modified.timestamp(),) * 2)
+        history = append_history_stream(spark, tmp_path, f"{tmp_path}/out")
+    assert values(history, "price") == [(0,), (1,)]

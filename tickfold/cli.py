@@ -139,7 +139,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--start", default="earliest", help="earliest, latest or an offsets table")
     history.add_argument("--preview", type=int, default=PREVIEW_ROWS, help="rows shown per batch")
     latest.add_argument("--on-error", choices=["fail", "quarantine"], default="fail")
-    bot.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time; now by default")
+    bot.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time, UTC if no zone")
     query.add_argument("name", choices=sorted(find_queries()), metavar="NAME")
     query.add_argument("--out", help="folder for the tables that the query writes")
     query.add_argument("--save", help="new folder for the result; without it, rows are shown")
@@ -218,7 +218,8 @@ def _replay(stores: Stores, args: argparse.Namespace) -> None:
 def _bot(stores: Stores, args: argparse.Namespace) -> None:
     """Make the bot's decisions on the half-hour that ended last."""
     history, index = stores.history(args.history), KeyedTable(stores.spark, args.index)
-    as_of = args.as_of or datetime.now(timezone.utc)
+    given = args.as_of or datetime.now(timezone.utc)
+    as_of = given.replace(tzinfo=given.tzinfo or timezone.utc)
     run_bot(history.read(), index.read(), args.folder, as_of).show(truncate=False)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tickfold.folder import Folder
 from tickfold.functions.clock import DAY, period_no
+from tickfold.schemas import COMMIT_PREFIX
 from tickfold.sources.tables import empty_table
 
 # How many of its own versions a running writer leaves in place for readers that are under way.
@@ -24,7 +25,6 @@ VERSIONS_KEPT = 10
 # How many commits gather before a table notes which range of values each of them holds.
 COMMITS_PER_RANGE_UPDATE = 32
 
-_COMMIT = "commit="
 _DAY = "epoch_day"
 
 
@@ -49,7 +49,7 @@ class _Table:
 
     def _names(self) -> list[str]:
         names = [name for name in self.folder.names() if not name.startswith(("_", "."))]
-        if not all(name.startswith(_COMMIT) for name in names):
+        if not all(name.startswith(COMMIT_PREFIX) for name in names):
             raise ValueError(f"{self.folder.path} holds files that this table did not write")
         return names
 
@@ -58,8 +58,8 @@ class _Table:
 
     def _next_name(self, token: str) -> str:
         names = self._names()
-        number = int(names[-1].removeprefix(_COMMIT).split("-")[0]) + 1 if names else 0
-        return f"{_COMMIT}{number:010d}-{token}"
+        number = int(names[-1].removeprefix(COMMIT_PREFIX).split("-")[0]) + 1 if names else 0
+        return f"{COMMIT_PREFIX}{number:010d}-{token}"
 
     def _scan(self, *names: str) -> DataFrame:
         if not names:
@@ -133,7 +133,7 @@ class AppendTable(_Table):
         ranges = VersionedTable(self.spark, path, f"name string, low {kind}, high {kind}")
         n_known = max(map(int, ranges.tokens()), default=0)
         if n_known < len(names):
-            name = F.concat(F.lit(_COMMIT), "commit")
+            name = F.concat(F.lit(COMMIT_PREFIX), "commit")
             added = self._load(names[n_known:]).groupBy(name).agg(F.min(column), F.max(column))
             ranges.replace(ranges.read().union(added), str(len(names)))
         return ranges.read()

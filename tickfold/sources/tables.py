@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tickfold.folder import Folder
-from tickfold.schemas import TABLES
+from tickfold.schemas import COMMIT_PREFIX, TABLES
 from tickfold.session import task_count
 
 BATCH_BYTES_PER_TASK = 256 * 1024 * 1024
@@ -15,15 +16,20 @@ BATCH_BYTES_PER_TASK = 256 * 1024 * 1024
 # Spreading one part over more tasks than this would turn a small batch into many tiny files.
 MAX_SPREAD = 8
 
+# By default a file stream skips, without a word, files a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_files(
+    spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read the columns of ``schema`` from a Parquet file or folder, however it is partitioned."""
-    return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
+    return _load(spark, spark.read.options(**options or {}), path, schema)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,7 +72,7 @@ def stream_files(
     options = dict(options or {})
     if "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", str(BATCH_BYTES_PER_TASK * task_count(spark)))
-    return _follow(spark, path, schema, options)
+    return follow_files(spark, path, schema, options)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,7 +82,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_ticks_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the ticks with each backlog as one micro-batch, as its files may be in any order."""
-    return _follow(spark, table_path(data_dir, "tick_batches"), TABLES["tick_batches"], {})
+    return follow_files(spark, table_path(data_dir, "tick_batches"), TABLES["tick_batches"], {})
 
 
 def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +90,18 @@ def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "latest_index").withColumnRenamed("quoted_at", "timestamp")
 
 
-def _follow(spark: SparkSession, path: str, schema: str, options: Mapping[str, str]) -> DataFrame:
-    """A file stream for which folder names count only if they hold a column, such as ``topic=``."""
-    columns = StructType.fromDDL(schema).names
-    partitioned = any(name.partition("=")[0] in columns for name in Folder(spark, path).names())
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", not partitioned)
-    return reader.options(**options).parquet(path).select(columns)
+def follow_files(
+    spark: SparkSession, path: str, schema: str, options: Mapping[str, str]
+) -> DataFrame:
+    """Follow the Parquet files below ``path``; only ``options`` bound a micro-batch."""
+    return _load(spark, spark.readStream.options(**ANY_FILE_AGE).options(**options), path, schema)
+
+
+def _load(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, schema: str
+) -> DataFrame:
+    """Load files at any depth. Folder names count if they hold a value, as ``topic=`` does."""
+    names = Folder(spark, path).names()
+    partitioned = any("=" in name and not name.startswith(COMMIT_PREFIX) for name in names)
+    reader = reader.schema(schema).option("recursiveFileLookup", not partitioned)
+    return reader.parquet(path).select(StructType.fromDDL(schema).names)
