@@ -47,6 +47,16 @@ def running_sum(value: ColumnOrName) -> Running:
     return Running(value, F.sum, lambda start, rows: F.zeroifnull(start) + F.sum(value).over(rows))
 
 
+def earlier_sum(value: ColumnOrName) -> Running:
+    """Sum of ``value`` over the rows before each row. Equal rows may tie; they count in turn."""
+
+    def finish(start: Column, rows: WindowSpec) -> Column:
+        in_slice = F.sum(value).over(rows.rowsBetween(*_EARLIER_ROWS))
+        return F.zeroifnull(start) + F.zeroifnull(in_slice)
+
+    return Running(value, F.sum, finish)
+
+
 def running_rank() -> Running:
     """Position of each row in its series, from 1. Rows that tie in the order share a position."""
     return Running(F.lit(1), F.sum, lambda start, rows: F.zeroifnull(start) + F.rank().over(rows))
