@@ -1,10 +1,10 @@
 """From the buckets of a similarity index to bounded groups for exact comparison, without pairs.
 
-Near copies share many buckets, and one bucket may hold a third of all rows. So the nodes first
-gather around an *anchor*, in *homes* of bounded size, and the caller gives one *label* to those it
-can prove alike. What remains are pairs with different labels. They are screened by their sketches,
-tile by tile, and the nodes that pass are invited to a *meeting* of their two homes. No bucket is
-capped: every pair that shares one has the same label, fails the screen, or meets.
+Near copies share many buckets, and one bucket may hold a third of all rows. So the caller first
+compares each node with its closest leaders, and gives one *label* to the nodes it proves alike. What
+remains are pairs with different labels. They are screened by their sketches, tile by tile. Nodes live
+in *homes* of bounded size, and those that pass are invited to a *meeting* of their two homes. No
+bucket is capped: every pair that shares one has the same label, fails the screen, or meets.
 """
 
 from collections.abc import Callable, Iterator
@@ -35,36 +35,36 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
     return materialize(lookup(buckets.where("size > 1").drop("size"), "bucket").join(entries))
 
 
-def assign_homes(members: DataFrame, nodes: DataFrame, load: Column) -> DataFrame:
-    """Add anchor, n_gathered, n_homes and home to the ``nodes`` that share a bucket.
+def closest_leaders(members: DataFrame) -> DataFrame:
+    """Of those who lead two or more of a ``node``'s buckets, the ``anchor`` and the ``elder``.
 
-    A node's anchor leads more of its buckets than any other node, and at least two; without one it
-    is its own anchor. ``load`` is the share of a home that a node takes up.
+    The anchor leads the most, so it tends to be the nearest. The elder has the least hash, so a
+    large group of near copies mostly agrees on it.
     """
-    votes = members.groupBy("node", "leader").count()
-    rank = F.when(F.col("count") > 1, F.col("count") * 2**32 + F.hash("leader"))
-    anchors = votes.groupBy("node").agg(F.max_by("leader", rank).alias("anchor"))
-    anchors = anchors.withColumn("anchor", F.coalesce("anchor", "node"))
-    anchored = materialize(lookup(anchors, "node").join(nodes))
-    sizes = anchored.groupBy("anchor").agg(
-        F.count("*").alias("n_gathered"), F.ceil(F.sum(load)).alias("n_homes")
+    votes = members.groupBy("node", "leader").count().where("count > 1")
+    return materialize(
+        votes.groupBy("node").agg(
+            F.max_by("leader", _most_then_least_hash("leader")).alias("anchor"),
+            F.min_by("leader", F.xxhash64("leader")).alias("elder"),
+        )
     )
-    return lookup(sizes, "anchor").join(anchored).withColumn("home", home_of())
 
 
-def home_of(choice: int = 0) -> Column:
-    """One of the homes around a node's anchor; each ``choice`` deals the nodes out anew."""
-    return F.xxhash64("anchor", F.pmod(F.xxhash64("node", F.lit(choice)), F.col("n_homes")))
+def with_homes(guests: DataFrame, draw: Column) -> DataFrame:
+    """Deal the guests of each ``host`` by ``draw`` into as many homes as their ``load`` adds up to."""
+    sizes = guests.groupBy("host").agg(F.ceil(F.sum("load")).alias("n_homes"))
+    dealt = lookup(sizes.where("n_homes > 1"), "host").join(guests, "left")
+    return dealt.withColumn("home", F.xxhash64("host", F.pmod(draw, "n_homes"))).drop("n_homes")
 
 
 def find_meetings(
     members: DataFrame, nodes: DataFrame, screen: Screen, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """List (low_home, high_home, node) for the nodes that may have a link between two homes.
+    """List each node, with home and label, under every (low_home, high_home) it may have links in.
 
-    ``nodes`` has node, home, label and the columns that ``screen`` reads. The two homes may be the
-    same. A bucket's most frequent label is never compared with itself, so a large group of copies
-    costs in proportion to its size.
+    ``nodes`` has node, label, load (the share of a home that it takes up) and the columns that
+    ``screen`` reads. The two homes may be the same. A bucket's most frequent label is never
+    compared with itself, so a large group of copies costs in proportion to its size.
     """
     labelled = lookup(nodes.select("node", "label"), "node").join(members.drop("leader"))
     buckets = (
@@ -72,15 +72,42 @@ def find_meetings(
         .count()
         .groupBy("bucket")
         .agg(
-            F.max_by("label", "count").alias("main_label"),
+            F.max_by("label", _most_then_least_hash("label")).alias("main_label"),
             F.ceil(F.max("count") / block_size).alias("n_main"),
             F.ceil((F.sum("count") - F.max("count")) / block_size).alias("n_other"),
         )
     )
-    tiles = _tiles(lookup(buckets.where("n_other > 0"), "bucket").join(labelled))
-    rows = tiles.join(nodes, "node").repartition("tile").sortWithinPartitions("tile")
-    found = rows.mapInArrow(partial(_screen_tiles, screen), "low_home long, high_home long, node long")
-    return materialize(found.distinct())
+    contested = lookup(buckets.where("n_other > 0"), "bucket").join(labelled)
+    housed = _housed(contested, nodes)
+    rows = _tiles(contested).join(housed, "node").repartition("tile").sortWithinPartitions("tile")
+    found = rows.mapInArrow(
+        partial(_screen_tiles, screen), "node long, home long, label long, visited array<long>"
+    )
+    # A node meets the same homes in many tiles, so its lists are merged before they become rows.
+    visited = F.explode(F.array_distinct(F.flatten(F.collect_list("visited"))))
+    visits = found.groupBy("node", "home", "label").agg(visited.alias("other"))
+    pair = {"low_home": F.least("home", "other"), "high_home": F.greatest("home", "other")}
+    return materialize(visits.withColumns(pair).drop("other"))
+
+
+def _most_then_least_hash(name: str) -> Column:
+    """Ranks values by their ``count``, and equally frequent ones the same way everywhere."""
+    return F.col("count") - F.xxhash64(name) / 2.0**65
+
+
+def _housed(contested: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give a ``home`` to the nodes of the contested buckets, so that they need few meetings.
+
+    The members of a label share homes. So do those who are about equally close to it.
+    """
+    votes = contested.groupBy("node", "main_label").count().groupBy("node")
+    nearest = votes.agg(
+        F.max_by("main_label", _most_then_least_hash("main_label")).alias("near"),
+        F.floor(F.log2(F.max("count"))).alias("closeness"),
+    )
+    host = F.xxhash64("near", F.when(F.col("label") != F.col("near"), F.col("closeness")))
+    guests = lookup(nearest, "node").join(nodes).withColumn("host", host)
+    return with_homes(guests, F.xxhash64("node")).drop("near", "closeness", "host", "load")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -105,9 +132,7 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 def _screen_tiles(screen: Screen, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in whole_groups(batches, "tile"):
-        tile, side, node, home, label = (
-            rows[name].to_numpy() for name in ("tile", "side", "node", "home", "label")
-        )
+        tile, side, home, label = (rows[n].to_numpy() for n in ("tile", "side", "home", "label"))
         passes = screen(rows)
         homes, home_no = np.unique(home, return_inverse=True)
         visits = []
@@ -118,13 +143,10 @@ def _screen_tiles(screen: Screen, batches: Iterator[pa.RecordBatch]) -> Iterator
             guest, host = np.r_[left[passed], right[passed]], np.r_[right[passed], left[passed]]
             visits.append(np.unique(guest * len(homes) + home_no[host]))
         guest, visited = np.divmod(np.unique(np.concatenate(visits)), len(homes))
-        yield pa.record_batch(
-            {
-                "low_home": np.minimum(home[guest], homes[visited]),
-                "high_home": np.maximum(home[guest], homes[visited]),
-                "node": node[guest],
-            }
-        )
+        firsts = run_starts(guest)
+        lists = pa.ListArray.from_arrays(np.r_[firsts, len(guest)], homes[visited])
+        guests = rows.select(["node", "home", "label"]).take(guest[firsts])
+        yield from guests.append_column("visited", lists).to_batches()
 
 
 def _pairs_within(tile: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.llm.arrays import from_binary, to_binary
-from tickfold.llm.candidates import assign_homes, find_meetings, shared_buckets
+from tickfold.llm.candidates import closest_leaders, find_meetings, shared_buckets
 from tickfold.llm.corpus import lookup, read_corpus
 from tickfold.llm.quantiser import Quantiser, unit_rows
 from tickfold.operators.components import connected_components
@@ -101,15 +101,16 @@ def _links(usable: DataFrame, quantiser: Quantiser, threshold: float, block_size
         usable.mapInArrow(partial(_encode, quantiser), "node long, code binary, keys array<long>")
     )
     members = shared_buckets(codes.select(F.explode("keys").alias("bucket"), "node"))
-    nodes = assign_homes(members, codes.drop("keys"), F.lit(1 / block_size))
 
-    tight = _tight_groups(nodes, usable, threshold)
-    labelled = Lookup(tight, ["node"]).join(nodes, "left").select(
-        "node", "home", F.coalesce("root", -1 - F.col("node")).alias("label"), "code"
+    tight = _tight_groups(closest_leaders(members), usable, threshold)
+    labelled = Lookup(tight, ["node"]).join(codes, "left").select(
+        "node",
+        F.coalesce("root", -1 - F.col("node")).alias("label"),
+        F.lit(1 / block_size).alias("load"),
+        "code",
     )
-    meetings = find_meetings(members, labelled, partial(_screen, quantiser.radius), block_size)
     reranked = (
-        meetings.join(labelled.drop("code"), "node")
+        find_meetings(members, labelled, partial(_screen, quantiser.radius), block_size)
         .join(usable, "node")
         .groupBy("low_home", "high_home")
         .applyInArrow(lambda rows: _rerank(threshold, rows), "node long, root long, n_links long")
@@ -118,12 +119,12 @@ def _links(usable: DataFrame, quantiser: Quantiser, threshold: float, block_size
     return materialize(reranked.unionByName(lookup(sizes, "root").join(tight)))
 
 
-def _tight_groups(nodes: DataFrame, usable: DataFrame, threshold: float) -> DataFrame:
+def _tight_groups(leaders: DataFrame, usable: DataFrame, threshold: float) -> DataFrame:
     """The nodes within half the threshold's angle of their anchor, which is their ``root``.
 
     By the triangle inequality all nodes of one root link with each other, so they are only counted.
     """
-    gathered = nodes.where("n_gathered > 1").select("node", F.col("anchor").alias("root"))
+    gathered = leaders.select("node", F.col("anchor").alias("root"))
     centres = usable.toDF("root", "centre").join(gathered.select("root").distinct(), "root")
     centres = centres.withColumn("centre", F.col("centre").cast("array<double>"))
     paired = lookup(centres, "root").join(gathered.join(usable, "node"))

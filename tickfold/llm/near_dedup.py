@@ -1,10 +1,12 @@
 """Near-duplicate detection on word shingles with HyperMinHash.
 
 Bands of compressed registers propose candidates, the collision-corrected estimate screens them,
-and the full shingle sets confirm every link. Texts are fetched only for the candidates. See
-``candidates`` for how large groups of copies are settled without listing their pairs.
+and the full shingle sets confirm every link. Of texts with equal sets only one takes part, and texts
+are fetched only for the candidates. See ``candidates`` for how large groups of near copies are
+settled without listing their pairs.
 """
 
+import hashlib
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -17,7 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.llm.arrays import from_binary, text_chunks, to_binary
-from tickfold.llm.candidates import BLOCK_SIZE, assign_homes, find_meetings, home_of, shared_buckets
+from tickfold.llm.candidates import (
+    BLOCK_SIZE,
+    closest_leaders,
+    find_meetings,
+    shared_buckets,
+    with_homes,
+)
 from tickfold.llm.corpus import apply_verdicts, lookup, read_corpus, row_key
 from tickfold.llm.hyperminhash import N_REGISTERS, band_keys, estimate_jaccard, shingle_sets, sketch
 from tickfold.operators.components import connected_components
@@ -88,10 +96,8 @@ def find_near_copies(
     gives no rows.
     """
     texts = docs.select("doc_id", row_key("text"), "text")
-    layout = texts.drop("text").schema.add("n_shingles", "long").add("registers", "binary")
-    sketched = spread(texts).mapInArrow(partial(_sketch, likeness.width), layout)
-    sketches = materialize(sketched.withColumn("node", F.monotonically_increasing_id()))
-    roots = _components(texts, sketches.where("n_shingles > 0"), likeness, block_size)
+    sketches = _sketches(texts, likeness.width)
+    roots = _components(texts, sketches.where("is_first AND n_shingles > 0"), likeness, block_size)
 
     rows = Lookup(roots, ["node"]).join(sketches.drop("registers"), "left")
     rows = materialize(rows.withColumn("root", F.coalesce("root", "node")))
@@ -122,40 +128,59 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_copies(docs, Likeness(width=2)).drop("row_key")
 
 
+def _sketches(texts: DataFrame, width: int) -> DataFrame:
+    """Each row's sketch. Rows with one non-empty set share a ``node``, and one of them is_first."""
+    layout = texts.drop("text").schema.add("n_shingles", "long")
+    layout = layout.add("set_digest", "binary").add("registers", "binary")
+    sketched = spread(texts).mapInArrow(partial(_sketch, width), layout)
+    sketches = materialize(sketched.withColumn("row_no", F.monotonically_increasing_id()))
+
+    equal = sketches.where("n_shingles > 0").groupBy("set_digest")
+    repeated = equal.agg(F.min("row_no").alias("node"), F.count("*").alias("n")).where("n > 1")
+    node = F.coalesce("node", "row_no")
+    return (
+        lookup(repeated.drop("n"), "set_digest")
+        .join(sketches, "left")
+        .withColumns({"node": node, "is_first": node == F.col("row_no")})
+        .drop("set_digest", "row_no")
+    )
+
+
 def _components(
     texts: DataFrame, sketches: DataFrame, likeness: Likeness, block_size: int
 ) -> DataFrame:
-    """The ``root`` of every linked ``node``: first within homes, then between them."""
+    """The ``root`` of every linked ``node``: first among likely copies, then in all buckets."""
     entries = sketches.select("node", "registers").mapInArrow(
         partial(_band_entries, likeness.band_width()), "bucket long, node long"
     )
     members = shared_buckets(entries)
     load = F.greatest(F.lit(1 / block_size), F.col("n_shingles") / _SHINGLES_PER_HOME)
-    nodes = assign_homes(members, sketches.drop("doc_id"), load)
-
-    # A visit to a second home ties together the homes that a large group of copies is spread over.
-    homes = F.explode(F.array_distinct(F.array("home", home_of(choice=1))))
-    gathered = nodes.where("n_gathered > 1").select(
-        homes.alias("group"), "row_key", "node", F.col("node").alias("label")
-    )
+    nodes = sketches.select("node", "row_key", "n_shingles", "registers", load.alias("load"))
+    nodes = materialize(lookup(members.select("node").distinct(), "node").join(nodes))
+    gathered = _likely_copies(members, nodes)
     settled = connected_components(_confirm(texts, gathered, likeness), "node", "root")
 
     labelled = Lookup(settled, ["node"]).join(nodes, "left")
-    labelled = labelled.withColumn("label", F.coalesce("root", "node"))
-    meetings = find_meetings(
-        members,
-        labelled.select("node", "home", "label", "n_shingles", "registers"),
-        partial(_screen, likeness),
-        block_size,
-    )
+    labelled = labelled.withColumn("label", F.coalesce("root", "node")).drop("root", "row_key")
     invited = (
-        meetings.where("low_home != high_home")
-        .join(labelled, "node")
-        .select(F.xxhash64("low_home", "high_home").alias("group"), "row_key", "node", "label")
+        find_meetings(members, labelled, partial(_screen, likeness), block_size)
+        .join(nodes, "node")
+        .select(F.xxhash64("low_home", "high_home").alias("group"), "row_key", "label")
     )
     return connected_components(settled.union(_confirm(texts, invited, likeness)), "node", "root")
 
 
+def _likely_copies(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Put each node in a bounded ``group`` near its anchor, and in one near its elder.
+
+    The second visit ties together the many groups that a large family of copies is dealt into.
+    """
+    hosts = F.posexplode(F.array("anchor", "elder")).alias("visit", "host")
+    guests = Lookup(closest_leaders(members), ["node"]).join(nodes)
+    housed = with_homes(guests.select("node", "row_key", "load", hosts), F.xxhash64("node", "visit"))
+    return housed.selectExpr("home AS group", "row_key", "node AS label").distinct()
+
+
 def _confirm(texts: DataFrame, groups: DataFrame, likeness: Likeness) -> DataFrame:
     """Fetch the texts of each ``group``; return the links between labels that they prove."""
     groups = materialize(groups)
@@ -169,9 +194,11 @@ def _confirm(texts: DataFrame, groups: DataFrame, likeness: Likeness) -> DataFra
 def _sketch(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         sets = shingle_sets(chunk["text"], width)
+        digests = [hashlib.sha256(hashes).digest()[:16] for hashes in sets]
         yield (
             chunk.drop_columns("text")
             .append_column("n_shingles", pa.array(map(len, sets), pa.int64()))
+            .append_column("set_digest", pa.array(digests, pa.binary()))
             .append_column("registers", to_binary(sketch(sets)))
         )
 
