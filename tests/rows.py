@@ -2,6 +2,8 @@
 
 import json
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -58,6 +60,16 @@ def values(result: DataFrame, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give the session a setting for the length of a block."""
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def quote(asset, price=None, time: datetime | None = None, **fields) -> dict:
     """A quote object as the market service sends it."""
     spelled = time and time.isoformat()
@@ -68,3 +80,8 @@ def message(offset: int, content: dict | bytes | None, topic: str = "crypto_bitc
     """A row of the message log that arrives ``offset`` seconds after the start."""
     payload = json.dumps(content).encode() if isinstance(content, dict) else content
     return topic, 0, offset, at(seconds=offset), payload
+
+
+def tick(tick_seq: int, time: datetime | None, price: float | None, asset: str = "a") -> tuple:
+    """A decoded tick of batch 0 with only an id, a price and a time."""
+    return tick_seq, 0, asset, None, None, price, None, None, time

@@ -8,9 +8,13 @@ import pytest
 
 from tests.rows import at, frame, values
 from tickfold import workspace
-from tickfold.sinks import tables
+from tickfold.commits import Commits, token_of
+from tickfold.functions.clock import DAY
+from tickfold.sinks import periods, tables
+from tickfold.sinks.periods import PeriodTable, superseded_periods
 from tickfold.sinks.records import RecordLog
-from tickfold.sinks.tables import AppendTable, DailyTable, VersionedTable
+from tickfold.sinks.tables import AppendTable, VersionedTable
+from tickfold.sources.tables import read_files
 
 DAY_ROWS = "time timestamp, n bigint"
 
@@ -71,6 +75,34 @@ def test_a_failed_replacement_leaves_the_old_version(spark, tmp_path):
     assert values(table.read()) == [(0,)]
 
 
+@pytest.mark.parametrize("lost", ["part-00001*", "_holds-*", "*"])
+@pytest.mark.parametrize("kind", [AppendTable, VersionedTable])
+def test_a_half_copied_commit_is_never_read_and_is_written_again(spark, tmp_path, kind, lost):
+    table = kind(spark, tmp_path, "id bigint")
+    write = table.append if kind is AppendTable else table.replace
+    write(spark.range(1), "first")
+    write(spark.range(1, 5, 1, 2), "second")
+    # As if an object store had stopped while copying the second commit into place.
+    for file in tmp_path.glob(f"*-second/{lost}"):
+        file.unlink()
+    assert table.tokens() == ["first"]
+    assert values(table.read()) == values(read_files(spark, tmp_path, "id bigint")) == [(0,)]
+
+    write(spark.range(1, 5, 1, 2), "second")
+    expected = [(n,) for n in range(0 if kind is AppendTable else 1, 5)]
+    assert values(table.read()) == values(read_files(spark, tmp_path, "id bigint")) == expected
+    assert token_of(Commits(table.folder).superseded()[-1]) == "second"
+
+
+def test_a_rewrite_supersedes_earlier_rows_but_not_their_tokens(spark, tmp_path):
+    table = AppendTable(spark, tmp_path, "id bigint")
+    table.append(spark.range(4), "batch-0")
+    table.rewrite(table.read().where("id > 1"), "rewrite")
+    for token in ("batch-0", "batch-1"):
+        table.append(spark.range(9, 10), token)
+    assert values(table.read()) == [(2,), (3,), (9,)]
+
+
 def test_a_writer_removes_only_its_own_old_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "VERSIONS_KEPT", 2)
     VersionedTable(spark, tmp_path, "id bigint").replace(spark.range(1), "earlier-run")
@@ -82,20 +114,22 @@ def test_a_writer_removes_only_its_own_old_versions(spark, tmp_path, monkeypatch
 
 
 def test_a_daily_table_rewrites_only_the_days_it_is_told_to(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "VERSIONS_KEPT", 1)
-    table = DailyTable(spark, tmp_path, DAY_ROWS, "time")
+    monkeypatch.setattr(periods, "VERSIONS_KEPT", 1)
+    table = PeriodTable(spark, tmp_path, DAY_ROWS, "time", DAY)
     table.replace(frame(spark, DAY_ROWS, [(at(days=day), 1) for day in range(3)]), "a", set())
-    first, second, third = sorted(table.days())
+    first, second, third = sorted(table.periods())
 
     revised = frame(spark, DAY_ROWS, [(at(days=1, hours=23), 2), (at(days=5), 2)])
-    assert table.days_touched_by(revised) == {second}
+    assert table.periods_touched_by(revised) == {second}
     with pytest.raises(ValueError, match="not being replaced"):
         table.replace(revised, "b", {third})
     table.replace(revised, "b", {second, third})
+    replaced = [name.rpartition("=")[2] for name in superseded_periods(table.folder)]
+    assert replaced == [str(second), str(third)]
     table.replace(frame(spark, DAY_ROWS, []), "c", set())
 
     assert values(table.read()) == [(at(), 1), (at(days=1, hours=23), 2), (at(days=5), 2)]
-    assert [path.name for path in tmp_path.glob("*-a/epoch_day=*")] == [f"epoch_day={first}"]
+    assert [path.name for path in tmp_path.glob("*-a/period_no=*")] == [f"period_no={first}"]
 
 
 def test_a_record_log_returns_its_newest_record(spark, tmp_path):

@@ -13,12 +13,17 @@ class Folder:
     """A folder named by a path or URI, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self.path = str(path).rstrip("/")
         self._java = partial(getattr, spark._jvm)
         self._as_path = self._java("org.apache.hadoop.fs.Path")
         self._root = self._as_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> "Folder":
+        """The named folder inside this one."""
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._root)
@@ -35,6 +40,18 @@ class Folder:
         names = (path.rpartition("/")[2] for path in paths.splitlines())
         return sorted(name for name in names if name.startswith(prefix))
 
+    def holds(self, name: str) -> bool:
+        """Whether an entry exists."""
+        return self._files.exists(self._entry(name))
+
+    def size_of(self, name: str) -> int:
+        """The bytes in all files of an entry."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
+    def modified_millis(self) -> int:
+        """When the folder, or the file at its path, was last changed, in epoch milliseconds."""
+        return self._files.getFileStatus(self._root).getModificationTime()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._files.open(self._entry(name))) as stream:

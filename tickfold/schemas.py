@@ -27,6 +27,9 @@ TICK_FIELDS = {
 MESSAGE_KEY = ("topic", "partition_id", "msg_offset")
 ARRIVAL_ORDER = ("broker_ts", *MESSAGE_KEY)
 
+# The Kafka record header, and the consumers' column, with the order in which a message was meant.
+SENT_ORDER = "sent_order"
+
 TICK = ", ".join(f"{name} {kind}" for name, kind in TICK_FIELDS.items())
 SNAPSHOT = "snapshot_id bigint, collector_id bigint, fetched_at timestamp, body string"
 MESSAGE = (
@@ -36,9 +39,6 @@ OFFSETS = "topic string, partition_id bigint, last_offset bigint"
 HISTORY = "currency string, dates timestamp, price double, volume double, market_cap double"
 DOCUMENT = "currency string, timestamp timestamp, price double, volume double, market_cap double"
 
-# How the folders start in which this library's own tables keep one write each.
-COMMIT_PREFIX = "commit="
-
 # The tables of a data folder, each stored as <name>.parquet (a file or a folder of files).
 TABLES = {
     "market_snapshots": SNAPSHOT,

@@ -1,23 +1,20 @@
 """Parquet tables whose writes are atomic and safe to repeat.
 
-Every write goes to a hidden folder and is then renamed to ``commit=<number>-<token>``. Readers
-never see half a write, and a write whose token is already there is skipped, which is what makes
-a replayed micro-batch harmless. A table has one writer at a time, and needs a file system that
-renames folders atomically.
+Every write is one commit (see ``tickfold.commits``). Readers never see half a write, and a write
+whose token is already there is skipped, which is what makes a replayed micro-batch harmless.
 """
 
-import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickfold.commits import PREFIX, Commits, token_of
 from tickfold.folder import Folder
-from tickfold.functions.clock import DAY, period_no
-from tickfold.schemas import COMMIT_PREFIX
-from tickfold.sources.tables import empty_table
+from tickfold.operators.joins import Lookup
+from tickfold.sources.tables import empty_table, read_committed
 
 # How many of its own versions a running writer leaves in place for readers that are under way.
 VERSIONS_KEPT = 10
@@ -25,15 +22,15 @@ VERSIONS_KEPT = 10
 # How many commits gather before a table notes which range of values each of them holds.
 COMMITS_PER_RANGE_UPDATE = 32
 
-_DAY = "epoch_day"
-
 
 def new_token() -> str:
     """A token for a write that belongs to no micro-batch."""
     return uuid.uuid4().hex
 
 
-class _Table:
+class Table:
+    """What all kinds of table share: a folder of commits with rows of one schema."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -41,25 +38,15 @@ class _Table:
 
     def tokens(self) -> list[str]:
         """The tokens of the completed writes, oldest first."""
-        return list(self._commits())
+        return [token_of(name) for name in Commits(self.folder).complete]
 
     def holds(self, token: str) -> bool:
         """Whether the write with this token has been completed."""
-        return token in self._commits()
-
-    def _names(self) -> list[str]:
-        names = [name for name in self.folder.names() if not name.startswith(("_", "."))]
-        if not all(name.startswith(COMMIT_PREFIX) for name in names):
-            raise ValueError(f"{self.folder.path} holds files that this table did not write")
-        return names
-
-    def _commits(self) -> dict[str, str]:
-        return {name.split("-", 1)[1]: name for name in self._names()}
+        return token in self.tokens()
 
-    def _next_name(self, token: str) -> str:
-        names = self._names()
-        number = int(names[-1].removeprefix(COMMIT_PREFIX).split("-")[0]) + 1 if names else 0
-        return f"{COMMIT_PREFIX}{number:010d}-{token}"
+    def read(self) -> DataFrame:
+        """The rows that the table holds now."""
+        return self._scan(*Commits(self.folder).current())
 
     def _scan(self, *names: str) -> DataFrame:
         if not names:
@@ -67,19 +54,22 @@ class _Table:
         return self._load(names).selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def _load(self, names: Sequence[str]) -> DataFrame:
+        """The rows below the named folders, each with the ``commit`` that holds it."""
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*(f"{self.folder.path}/{name}" for name in names))
 
-    def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        with self.folder.staged(name) as draft:
-            writer = rows.select(self.schema.names).write.partitionBy(*partition_by)
-            writer.parquet(f"{self.folder.path}/{draft}")
+    def _write(
+        self, rows: DataFrame, token: str, full: bool = False, partition_by: Sequence[str] = ()
+    ) -> str:
+        with Commits(self.folder).adding(token, full) as (name, path):
+            rows.select(self.schema.names).write.partitionBy(*partition_by).parquet(path)
+        return name
 
 
-class AppendTable(_Table):
-    """A table that only grows. Any Parquet reader can read its folder.
+class AppendTable(Table):
+    """A table that grows write by write.
 
-    With ``unique_by``, rows are left out if an earlier write stored their value of that column.
+    With ``unique_by``, rows are left out if an earlier write stored their values of those columns.
     """
 
     def __init__(
@@ -87,27 +77,31 @@ class AppendTable(_Table):
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        unique_by: str | None = None,
+        unique_by: str | Sequence[str] = (),
     ):
         super().__init__(spark, path, schema)
-        self.unique_by = unique_by
+        self.unique_by = [unique_by] if isinstance(unique_by, str) else list(unique_by)
 
     def append(self, rows: DataFrame, token: str) -> None:
         """Add the table's columns of ``rows``, unless this token was written before."""
         if not self.holds(token):
-            fresh = self.without_stored(rows, self.unique_by) if self.unique_by else rows
-            self._write(fresh, self._next_name(token))
+            self._write(self.without_stored(rows, *self.unique_by), token)
+
+    def rewrite(self, rows: DataFrame, token: str) -> None:
+        """Make ``rows`` all that the table holds. Earlier tokens still count as written."""
+        if not self.holds(token):
+            self._write(rows, token, full=True)
 
     def read(self, token: str | None = None) -> DataFrame:
         """The rows written so far, or those of one write."""
-        commits = self._commits()
-        if token is not None:
-            return self._scan(commits[token])
-        return self._scan(".") if commits else self._scan()
+        if token is None:
+            return super().read()
+        (name,) = (name for name in Commits(self.folder).complete if token_of(name) == token)
+        return self._scan(name)
 
     def without_stored(self, rows: DataFrame, *key: str) -> DataFrame:
         """Those ``rows`` whose ``key`` the table lacks. Its first column should rise over time."""
-        if not self.tokens():
+        if not key or not self.tokens():
             return rows
         return rows.join(self.read_around(rows, key[0]).select(*key), list(key), "left_anti")
 
@@ -117,14 +111,16 @@ class AppendTable(_Table):
         New rows are mostly newer than old ones, so only the last few commits are opened.
         """
         low, high = (rows.agg(end(column)).scalar() for end in (F.min, F.max))
-        names = self._names()
+        commits = Commits(self.folder)
+        names = commits.complete
         n_indexed = len(names) - len(names) % COMMITS_PER_RANGE_UPDATE
-        nearby = names[n_indexed:]
+        nearby = set(names[n_indexed:])
         if n_indexed:
             ranges = self._ranges(column, names[:n_indexed])
             overlapping = ranges.where((F.col("low") <= high) & (F.col("high") >= low))
-            nearby += overlapping.agg(F.collect_list("name")).first()[0]
-        return self._scan(*nearby).where(F.col(column).between(low, high))
+            nearby.update(overlapping.agg(F.collect_list("name")).first()[0])
+        opened = (name for name in commits.current() if name in nearby)
+        return self._scan(*opened).where(F.col(column).between(low, high))
 
     def _ranges(self, column: str, names: list[str]) -> DataFrame:
         """The ``low`` and ``high`` of ``column`` in the named commits, kept in a side table."""
@@ -133,13 +129,52 @@ class AppendTable(_Table):
         ranges = VersionedTable(self.spark, path, f"name string, low {kind}, high {kind}")
         n_known = max(map(int, ranges.tokens()), default=0)
         if n_known < len(names):
-            name = F.concat(F.lit(COMMIT_PREFIX), "commit")
+            name = F.concat(F.lit(PREFIX), "commit")
             added = self._load(names[n_known:]).groupBy(name).agg(F.min(column), F.max(column))
             ranges.replace(ranges.read().union(added), str(len(names)))
         return ranges.read()
 
 
-class VersionedTable(_Table):
+class RevisableTable(AppendTable):
+    """An append table whose rows can be withdrawn again, for verdicts that late data overturn.
+
+    Nothing is rewritten. The folder ``_withdrawn`` lists the ``key`` of each withdrawn row and the
+    commit it was ``written_in``, which is also what a reader of the appended rows must take back.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str):
+        super().__init__(spark, path, schema)
+        self._key = key
+        layout = StructType([self.schema[key]]).add("written_in", "string")
+        self.withdrawn = AppendTable(spark, f"{path}/_withdrawn", layout)
+
+    def revise(self, rows: DataFrame, token: str, judged_again: DataFrame) -> None:
+        """Add ``rows``, which replace those stored under the keys of ``judged_again``.
+
+        A row that is stored already stays as it is, so only real changes are written.
+        """
+        names = Commits(self.folder).current()
+        if names and not self.holds(token):
+            rows = rows.select(self.schema.names)
+            keys = Lookup(judged_again.select(self._key), [self._key])
+            standing = keys.join(self._load(names), "left_semi")
+            overturned = standing.select(rows.columns).exceptAll(rows)
+            withdrawn = standing.join(overturned, self._key, "left_semi")
+            self.withdrawn.append(withdrawn.withColumnRenamed("commit", "written_in"), token)
+            rows = rows.exceptAll(standing.select(rows.columns))
+        self.append(rows, token)
+
+    def _load(self, names: Sequence[str]) -> DataFrame:
+        """A withdrawal counts only once the rows of the same revision are in too."""
+        rows, revisions = super()._load(names), set(self.tokens())
+        valid = [n for n in Commits(self.withdrawn.folder).complete if token_of(n) in revisions]
+        if not valid:
+            return rows
+        withdrawn = self.withdrawn._scan(*valid).withColumnRenamed("written_in", "commit")
+        return rows.join(withdrawn, [self._key, "commit"], "left_anti")
+
+
+class VersionedTable(Table):
     """A table that each write replaces whole. The last version stays valid until then."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
@@ -150,83 +185,19 @@ class VersionedTable(_Table):
         """Make ``rows`` the table's content, unless this token was written before."""
         if self.holds(token):
             return
-        name = self._next_name(token)
-        self._write(rows, name, partition_by)
-        self._own_versions.append(name)
+        self._own_versions.append(self._write(rows, token, True, partition_by))
         if len(self._own_versions) > VERSIONS_KEPT:
             self.folder.remove(self._own_versions.pop(0))
 
-    def read(self) -> DataFrame:
-        """The newest complete version."""
-        return self._scan(*self._names()[-1:])
-
+    def read_as_written(self) -> DataFrame:
+        """The newest version with all the columns it has, also those beyond the table's schema."""
+        return read_committed(self.spark, self.folder.path) if self.tokens() else self.read()
 
-class DailyTable(_Table):
-    """A table split by the UTC day of a time column, of which a write replaces only some days.
 
-    The cost of a micro-batch thus follows the days it touches, not the age of the table. Each
-    commit lists which commit holds each day. Days are counted from the epoch.
-    """
-
-    _LISTING = "_days.json"
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, time: str):
-        super().__init__(spark, path, schema)
-        self._day = period_no(time, DAY)
-        self._own_versions: set[str] = set()
-        self._superseded: list[list[str]] = []
-
-    def days(self) -> set[int]:
-        """The days that hold rows."""
-        return set(self._holders())
-
-    def days_touched_by(self, rows: DataFrame) -> set[int]:
-        """The stored days on which any of ``rows`` falls."""
-        stored = self.days()
-        return stored and stored & set(rows.agg(F.collect_set(self._day)).first()[0])
-
-    def read(self, days: Collection[int] | None = None) -> DataFrame:
-        """The current rows of the given days, or of all."""
-        holders = self._holders()
-        wanted = holders if days is None else holders.keys() & days
-        return self._scan(*(f"{holders[day]}/{_DAY}={day}" for day in wanted))
-
-    def replace(self, rows: DataFrame, token: str, days: Collection[int]) -> None:
-        """Put ``rows`` in the place of the given days, unless this token was written before."""
-        if self.holds(token):
-            return
-        name, before = self._next_name(token), self._holders()
-        with self.folder.staged(name) as draft:
-            parts = Folder(self.spark, f"{self.folder.path}/{draft}")
-            by_day = rows.select(*self.schema.names, self._day.alias(_DAY))
-            by_day.write.partitionBy(_DAY).parquet(parts.path)
-            written = {int(part.split("=")[1]): name for part in parts.names(_DAY)}
-            untouched = {day: holder for day, holder in before.items() if day not in days}
-            if written.keys() & untouched.keys():
-                raise ValueError("rows fall on stored days that are not being replaced")
-            parts.write_text(self._LISTING, json.dumps(untouched | written))
-        self._own_versions.add(name)
-        self._retire({day: before[day] for day in before.keys() & days})
-
-    def _holders(self) -> dict[int, str]:
-        for name in self._names()[-1:]:
-            listing = json.loads(self.folder.read_text(f"{name}/{self._LISTING}"))
-            return {int(day): holder for day, holder in listing.items()}
-        return {}
-
-    def _retire(self, replaced: dict[int, str]) -> None:
-        """Remove day folders that this writer made and replaced ``VERSIONS_KEPT`` writes ago."""
-        own = [f"{v}/{_DAY}={day}" for day, v in replaced.items() if v in self._own_versions]
-        self._superseded.append(own)
-        if len(self._superseded) > VERSIONS_KEPT:
-            for name in self._superseded.pop(0):
-                self.folder.remove(name)
-
-
-def set_aside(rows: DataFrame, path: str, token: str, identity: str | None = None) -> None:
+def set_aside(rows: DataFrame, path: str, token: str, identity: str | Sequence[str] = ()) -> None:
     """Append rows to a side table such as rejects or quarantine, once per ``identity`` if given."""
-    once = rows.dropDuplicates([identity]) if identity else rows
-    AppendTable(rows.sparkSession, path, rows.schema, identity).append(once, token)
+    table = AppendTable(rows.sparkSession, path, rows.schema, identity)
+    table.append(rows.dropDuplicates(table.unique_by) if identity else rows, token)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

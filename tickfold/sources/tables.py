@@ -1,14 +1,16 @@
 """Reading the stored tables of a data folder, at once or as a stream of new files."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tickfold.commits import PREFIX, Commits, holds_commits
 from tickfold.folder import Folder
-from tickfold.schemas import COMMIT_PREFIX, TABLES
+from tickfold.functions.columns import any_of
+from tickfold.schemas import TABLES
 from tickfold.session import task_count
 
 BATCH_BYTES_PER_TASK = 256 * 1024 * 1024
@@ -29,12 +31,22 @@ def read_files(
     spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read the columns of ``schema`` from a Parquet file or folder, however it is partitioned."""
-    return _load(spark, spark.read.options(**options or {}), path, schema)
+    rows = load_parquet(spark, spark.read.options(**options or {}), path, schema)
+    return rows.select(StructType.fromDDL(schema).names)
+
+
+def read_committed(spark: SparkSession, path: str) -> DataFrame:
+    """Read what a table of this library holds now, with the columns that it was written with."""
+    return spark.read.option("recursiveFileLookup", True).parquet(*_current(Folder(spark, path)))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared columns."""
-    return read_files(spark, table_path(data_dir, name), TABLES[name])
+    """Read a table with its declared columns. It may be one that this library's jobs write."""
+    path = table_path(data_dir, name)
+    if name != "latest_index":
+        return read_files(spark, path, TABLES[name])
+    index = read_files(spark, path, f"{TABLES[name]}, timestamp timestamp")
+    return index.withColumn("quoted_at", F.coalesce("quoted_at", "timestamp")).drop("timestamp")
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,7 +84,8 @@ def stream_files(
     options = dict(options or {})
     if "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", str(BATCH_BYTES_PER_TASK * task_count(spark)))
-    return follow_files(spark, path, schema, options)
+    rows = load_parquet(spark, spark.readStream.options(**ANY_FILE_AGE | options), path, schema)
+    return rows.select(StructType.fromDDL(schema).names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,28 +93,39 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), TABLES[name])
 
 
-def stream_ticks_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the ticks with each backlog as one micro-batch, as its files may be in any order."""
-    return follow_files(spark, table_path(data_dir, "tick_batches"), TABLES["tick_batches"], {})
-
-
 def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored latest-quote index, under the column names that the index jobs use."""
     return read_table(spark, data_dir, "latest_index").withColumnRenamed("quoted_at", "timestamp")
 
 
-def follow_files(
-    spark: SparkSession, path: str, schema: str, options: Mapping[str, str]
+def load_parquet(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    schema: str,
+    files: Sequence[str] = (),
 ) -> DataFrame:
-    """Follow the Parquet files below ``path``; only ``options`` bound a micro-batch."""
-    return _load(spark, spark.readStream.options(**ANY_FILE_AGE).options(**options), path, schema)
+    """Load the Parquet files at any depth below ``path``, or only the named ``files`` among them.
 
-
-def _load(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, schema: str
-) -> DataFrame:
-    """Load files at any depth. Folder names count if they hold a value, as ``topic=`` does."""
-    names = Folder(spark, path).names()
-    partitioned = any("=" in name and not name.startswith(COMMIT_PREFIX) for name in names)
+    Folder names count if they hold a value, as ``topic=`` does. Of a table that this library wrote,
+    a batch reader gets the current commits only. A stream leaves out the commits abandoned so far,
+    and does not start while one is half copied.
+    """
+    folder = Folder(spark, path)
+    names = folder.names()
+    partitioned = any("=" in name and not name.startswith(PREFIX) for name in names)
     reader = reader.schema(schema).option("recursiveFileLookup", not partitioned)
-    return reader.parquet(path).select(StructType.fromDDL(schema).names)
+    if files:
+        return (reader.option("basePath", path) if partitioned else reader).parquet(*files)
+    if not (names and holds_commits(names)):
+        return reader.parquet(path)
+    if isinstance(reader, DataFrameReader):
+        return reader.parquet(*_current(folder))
+    commits, file = Commits(folder), F.col("_metadata.file_path")
+    if commits.unfinished:
+        raise RuntimeError(f"a write to {path} is unfinished; run its writer first")
+    return reader.parquet(path).where(~any_of(file.contains(name) for name in commits.abandoned))
+
+
+def _current(folder: Folder) -> list[str]:
+    return [f"{folder.path}/{name}" for name in Commits(folder).current()]

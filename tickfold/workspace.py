@@ -8,6 +8,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickfold.folder import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,6 +36,16 @@ def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Yield a new path in shared storage, which is removed when the block ends."""
+    shared, own = Folder(spark, shared_folder(spark)), f"scratch-{uuid.uuid4().hex}"
+    try:
+        yield f"{shared.path}/{own}"
+    finally:
+        shared.remove(own)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and cut their lineage."""
     shared_folder(rows.sparkSession)
