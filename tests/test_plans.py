@@ -73,3 +73,12 @@ def test_ordered_work_is_sliced_and_stays_in_the_jvm(plan_of, name):
     plan = plan_of(find_queries()[name])
     assert re.search(r"hashpartitioning\([^)]*_slice", plan)
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+@pytest.mark.parametrize("name", ["price_spikes", "price_validity_periods", "time_weighted_price"])
+def test_a_series_is_scanned_and_shuffled_once(spark, sample_dir, name):
+    result = find_queries()[name](spark, sample_dir)
+    result.toArrow()
+    final_plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final_plan.count("FileScan parquet") == 1
+    assert "ReusedExchange" in final_plan

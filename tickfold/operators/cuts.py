@@ -1,5 +1,6 @@
 """Cut points that split an order into equally full slices, however its values are bunched."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,6 +9,12 @@ from pyspark.sql import functions as F
 
 from tickfold.functions.columns import constant_array
 
+# About how many rows one task is given to put in order.
+ROWS_PER_SLICE = 10_000_000
+
+# Cut points affect only the balance of the work, so a sample of this size places them well enough.
+_SAMPLES_PER_SLICE = 256
+
 
 @dataclass(frozen=True)
 class Cuts:
@@ -37,27 +44,48 @@ class Cuts:
 
 
 def find_cuts(
-    rows: DataFrame, positions: list[Column], n_slices: int, keys: Sequence[str] = ()
+    rows: DataFrame, positions: list[Column], min_slices: int, keys: Sequence[str] = ()
 ) -> list[Cuts]:
-    """Cuts into at most ``n_slices`` for each position, placed by a quantile sketch.
+    """Cuts for each position: into ``min_slices``, or as many as ``ROWS_PER_SLICE`` calls for.
 
     With ``keys``, the cuts are for the heavy keys alone. Cutting a long tail of small keys too
     would leave about as many slices as rows.
     """
-    is_cut = heavy_keys(rows, keys, n_slices) if keys else F.lit(True)
-    named = rows.where(is_cut).select(*(p.alias(f"_{n}") for n, p in enumerate(positions)))
-    shares = [n / n_slices for n in range(1, n_slices)]
-    quantiles = named.approxQuantile(named.columns, shares, 1 / (2 * n_slices))
-    return [Cuts(p, sorted(set(map(int, found))), is_cut) for p, found in zip(positions, quantiles)]
+    is_cut, n_rows = heavy_keys(rows, keys, min_slices) if keys else (F.lit(True), rows.count())
+    n_slices = max(min_slices, math.ceil(n_rows / ROWS_PER_SLICE))
+    found = quantiles(rows.where(is_cut), positions, n_slices, n_rows)
+    return [Cuts(position, points, is_cut) for position, points in zip(positions, found)]
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], one_in: int) -> Column:
-    """A condition that holds for every key with at least one in ``one_in`` of the rows.
+def heavy_keys(rows: DataFrame, keys: Sequence[str], one_in: int) -> tuple[Column, int]:
+    """A condition for the keys that are too large for one slice, and how many rows they have.
 
-    No more than ``one_in`` keys can have such a share, so only that many hashes are collected.
+    A key is heavy with one in ``one_in`` of the rows, or with ``ROWS_PER_SLICE``. Only the hashes
+    of such keys are collected, so never more of them than there are slices.
     """
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    largest = rows.groupBy(F.expr(key_hash)).count().orderBy(F.desc("count")).take(one_in)
-    n_rows = sum(size for _, size in largest)
-    heavy = sorted(key for key, size in largest if size * one_in >= n_rows)
-    return F.expr(f"{key_hash} IN ({', '.join(map(str, heavy))})") if heavy else F.lit(False)
+    sizes = rows.groupBy(F.expr(key_hash)).count()
+    largest = dict(sizes.orderBy(F.desc("count")).take(one_in))
+    if len(largest) == one_in and min(largest.values()) >= ROWS_PER_SLICE:
+        largest = dict(sizes.where(F.col("count") >= ROWS_PER_SLICE).collect())
+    least = min(sum(largest.values()) / one_in, ROWS_PER_SLICE)
+    heavy = {key: size for key, size in largest.items() if size >= least}
+    condition = f"{key_hash} IN ({', '.join(map(str, sorted(heavy)))})" if heavy else "false"
+    return F.expr(condition), sum(heavy.values())
+
+
+def quantiles(
+    rows: DataFrame, positions: list[Column], n_slices: int, n_rows: int
+) -> list[list[int]]:
+    """For each position, the distinct points that cut ``n_rows`` rows into equal shares."""
+    named = rows.select(*(p.alias(f"_{n}") for n, p in enumerate(positions)))
+    if n_rows > _SAMPLES_PER_SLICE * n_slices:
+        named = named.sample(_SAMPLES_PER_SLICE * n_slices / n_rows, seed=0)
+    shares = constant_array([n / n_slices for n in range(1, n_slices)], "double")
+    sketches = (F.percentile_approx(name, shares, 4 * n_slices) for name in named.columns)
+    return [sorted(set(points or ())) for points in named.agg(*sketches).first()]
+
+
+def whole_number(rows: DataFrame, name: str) -> Column:
+    """A column of whole numbers as it is, and one of times in epoch microseconds."""
+    return F.unix_micros(name) if dict(rows.dtypes)[name] == "timestamp" else F.col(name)

@@ -1,43 +1,49 @@
 """Exact medians of groups too large for one task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.operators.joins import Lookup
+from tickfold.session import task_count
 from tickfold.workspace import materialize
 
-SKETCH_ACCURACY = 10_000
+MIN_ACCURACY = 10_000
 
 
 def exact_medians(
-    rows: DataFrame, key: str, value: str, accuracy: int = SKETCH_ACCURACY
+    rows: DataFrame, key: str | Sequence[str], value: str, accuracy: int | None = None
 ) -> DataFrame:
     """``median`` and ``n_values`` of the non-null ``value`` per non-null ``key``.
 
     Spark's own ``median`` gathers all distinct values of a group in one buffer. Here a quantile
     sketch first brackets the middle; a second pass counts the values on either side, and sorts
-    only the distinct ones inside the bracket, which are about ``8 / accuracy`` of the group.
+    only the distinct ones inside the bracket, which are about ``8 / accuracy`` of the group. By
+    default that is less than one task's share, on a cluster of any size.
     """
-    values = rows.select(key, F.col(value).alias("value")).where("value IS NOT NULL")
+    accuracy = accuracy or max(MIN_ACCURACY, 16 * task_count(rows.sparkSession))
+    keys = [key] if isinstance(key, str) else list(key)
+    values = rows.select(*keys, F.col(value).alias("value")).where("value IS NOT NULL")
     margin = 4 / accuracy
     shares = [max(0.5 - margin, 0.0), min(0.5 + margin, 1.0)]
-    sketched = values.groupBy(key).agg(F.percentile_approx("value", shares, accuracy).alias("ends"))
-    brackets = materialize(sketched.selectExpr(key, "ends[0] AS low", "ends[1] AS high"))
+    sketched = values.groupBy(keys).agg(F.percentile_approx("value", shares, accuracy).alias("at"))
+    brackets = materialize(sketched.selectExpr(*keys, "at[0] AS low", "at[1] AS high"))
 
     # Values outside the bracket form one bin per side, represented by the value nearest to it.
     # In a small group that value can itself be one of the middle two.
     side = F.expr("CASE WHEN value < low THEN -1 WHEN value > high THEN 1 ELSE 0 END")
     bins = (
-        Lookup(brackets, [key])
+        Lookup(brackets, keys)
         .join(values)
         .withColumn("side", side)
-        .groupBy(key, "side", F.expr("if(side = 0, value, NULL)").alias("inside"))
+        .groupBy(*keys, "side", F.expr("if(side = 0, value, NULL)").alias("inside"))
         .agg(F.count("*").alias("n"), F.expr("if(side < 0, max(value), min(value))").alias("value"))
     )
-    group = Window.partitionBy(key)
+    group = Window.partitionBy(*keys)
     ranked = bins.withColumns(
         {"upto": F.sum("n").over(group.orderBy("value")), "n_values": F.sum("n").over(group)}
     )
     lower = F.expr("min(value) FILTER (WHERE 2 * upto >= n_values)")
     upper = F.expr("min(value) FILTER (WHERE 2 * upto > n_values)")
-    return ranked.groupBy(key, "n_values").agg(((lower + upper) / 2).alias("median"))
+    return ranked.groupBy(*keys, "n_values").agg(((lower + upper) / 2).alias("median"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfold.functions.clock import period_no
+from tickfold.functions.clock import HOUR, period_no
 from tickfold.functions.columns import present
 from tickfold.functions.numbers import is_positive, log_ratio
 from tickfold.operators.series import Series
@@ -60,10 +60,17 @@ def quote_series(history: DataFrame) -> Series:
     return Series.by_quantiles(history, ["currency"], ["dates"])
 
 
+def usable_series(history: DataFrame) -> tuple[Series, DataFrame]:
+    """The series of each currency's quotes, and the usable quotes laid out in its slices."""
+    series = quote_series(history)
+    return series, series.without_ties(priced_rows(history), F.max("price").alias("price"))
+
+
 def price_steps(history: DataFrame) -> DataFrame:
     """Usable quotes with ``step``, the log change from the quote before; null for the first."""
-    quotes = quote_series(history).with_shifted(usable_quotes(history), previous=("price", -1))
-    return quotes.withColumn("step", log_ratio("price", "previous")).drop("previous")
+    series, quotes = usable_series(history)
+    paired = series.with_shifted(quotes, previous=("price", -1))
+    return paired.withColumn("step", log_ratio("price", "previous")).drop("previous")
 
 
 def first_price() -> Column:
@@ -106,3 +113,14 @@ def bar_returns(history: DataFrame, width: int) -> DataFrame:
         .select("currency", "bar", log_ratio("close", adjacent("close", -1)).alias("log_return"))
         .where(present("log_return"))
     )
+
+
+def hourly_return_lists(history: DataFrame) -> DataFrame:
+    """Each currency with ``MIN_SHARED_HOURS`` hourly returns, as lists ``bars`` and ``returns``."""
+    return (
+        bar_returns(history, HOUR)
+        .groupBy("currency")
+        .agg(F.collect_list(F.struct("bar", "log_return")).alias("known"))
+        .where(F.size("known") >= MIN_SHARED_HOURS)
+        .selectExpr("currency", "known.bar AS bars", "known.log_return AS returns")
+    )

@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from tickfold.functions.columns import ColumnOrName, any_of
 from tickfold.functions.numbers import floor_div
-from tickfold.operators.cuts import find_cuts
+from tickfold.operators.cuts import find_cuts, whole_number
 from tickfold.session import task_count
 
 Aggregate = Callable[[ColumnOrName], Column]
 
 SLICES_PER_TASK = 8
-MAX_SLICES = 4096
 NUMBERS_PER_SLICE = 64
 
 _SLICE = "_slice"
+_IS_CUT = "_is_cut"
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -110,11 +110,11 @@ class Series:
         Scans the keys and the first two order columns, so ``rows`` should be the cheapest DataFrame
         that has them. Where many rows share a value of the first, they are sliced by the second.
         """
-        n_slices = _slice_count(rows)
-        positions = [_whole_number(rows, name) for name in order[:2]]
-        first, *others = find_cuts(rows, positions, n_slices, keys)
+        positions = [whole_number(rows, name) for name in order[:2]]
+        first, *others = find_cuts(rows, positions, _slice_count(rows), keys)
         slice_no = first.slice_no()
         if others:
+            n_slices = len(others[0].points) + 1
             within = F.when(first.on_point(), others[0].slice_no()).otherwise(n_slices)
             slice_no = slice_no * (n_slices + 1) + within
         return cls(keys, order, slice_no, first.is_cut)
@@ -130,6 +130,15 @@ class Series:
         """A single series with one row per value of a counter, such as an hour or a batch id."""
         return cls([], [number], floor_div(number, NUMBERS_PER_SLICE))
 
+    def without_ties(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Reduce ``rows`` to one per key and place in the order, as input for the other methods.
+
+        The rows are shuffled by key and slice, so those methods need not shuffle them again.
+        """
+        placed = rows.withColumn(_SLICE, self.slice_no).repartition(*self.keys, _SLICE)
+        is_cut = F.max(self.is_cut).alias(_IS_CUT)
+        return placed.groupBy(*self.keys, _SLICE, *self.order).agg(*aggregates, is_cut)
+
     def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates: each slice starts from the totals of the slices before it."""
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
@@ -138,16 +147,17 @@ class Series:
             frame = _ALL_ROWS if spec.whole_key else _EARLIER_ROWS
             return spec.aggregate(name).over(slices.rowsBetween(*frame))
 
-        sliced = rows.withColumn(_SLICE, self.slice_no)
+        sliced = self._sliced(rows)
         carried = (
-            sliced.where(self.is_cut)
+            sliced.where(_IS_CUT)
             .groupBy(*self.keys, _SLICE)
             .agg(*(spec.aggregate(spec.value).alias(name) for name, spec in columns.items()))
             .withColumns({name: handed_on(name, spec) for name, spec in columns.items()})
         )
         in_slice = self._in_slice()
         results = {name: spec.finish(F.col(name), in_slice) for name, spec in columns.items()}
-        return sliced.join(carried, [*self.keys, _SLICE], "left").withColumns(results).drop(_SLICE)
+        joined = sliced.join(carried, [*self.keys, _SLICE], "left")
+        return joined.withColumns(results).drop(_SLICE, _IS_CUT)
 
     def with_shifted(self, rows: DataFrame, **columns: tuple[str, int]) -> DataFrame:
         """Add values of nearby rows: ``name=(column, n)`` looks n rows ahead, or back if negative.
@@ -163,14 +173,14 @@ class Series:
             return (F.lead(source, step) if step > 0 else F.lag(source, -step)).over(window)
 
         near_end = any_of(shifted(_SLICE, n, in_slice).isNull() for n in (reach, -reach))
-        local = rows.withColumn(_SLICE, self.slice_no).withColumns(
-            {name: shifted(*spec, in_slice) for name, spec in columns.items()}
-            | {"_edge": self.is_cut & near_end}
-        )
-        edges = local.where("_edge").withColumns(
-            {name: F.coalesce(name, shifted(*spec, across)) for name, spec in columns.items()}
-        )
-        return local.where("NOT _edge").unionByName(edges).drop(_SLICE, "_edge")
+        local = {name: shifted(*spec, in_slice) for name, spec in columns.items()}
+        local["_edge"] = F.col(_IS_CUT) & near_end
+        filled = {name: F.coalesce(name, shifted(*spec, across)) for name, spec in columns.items()}
+
+        sliced = self._sliced(rows)
+        inner = sliced.withColumns(local).where("NOT _edge")
+        edges = sliced.where(_IS_CUT).withColumns(local).where("_edge").withColumns(filled)
+        return inner.unionByName(edges).drop(_SLICE, _IS_CUT, "_edge")
 
     def runs(
         self, rows: DataFrame, same: Sequence[str], **totals: tuple[Aggregate, ColumnOrName]
@@ -191,17 +201,20 @@ class Series:
         in_slice = self._in_slice()
         pieces_in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy("_piece")
         pieces = (
-            rows.withColumn(_SLICE, self.slice_no)
+            self._sliced(rows)
             .withColumn("_starts", ~value.eqNullSafe(F.lag(value).over(in_slice)))
             .withColumn("_piece", F.count_if("_starts").over(in_slice))
             .groupBy(*self.keys, _SLICE, "_piece", *same)
-            .agg(*(total(source).alias(name) for name, (total, source) in totals.items()))
+            .agg(
+                *(total(source).alias(name) for name, (total, source) in totals.items()),
+                F.max(_IS_CUT).alias(_IS_CUT),
+            )
             .withColumn("next_start", F.lead("run_start").over(pieces_in_slice))
         )
 
         # Only the first and last piece of a slice can belong to a run that crosses slices.
         opens_slice = F.col("_piece") == 1
-        at_edge = self.is_cut & (opens_slice | F.col("next_start").isNull())
+        at_edge = F.col(_IS_CUT) & (opens_slice | F.col("next_start").isNull())
         across = Window.partitionBy(*self.keys).orderBy("run_start")
         stitched = (
             pieces.where(at_edge)
@@ -217,13 +230,14 @@ class Series:
         kept = [*self.keys, *same, *totals, "next_start"]
         return pieces.where(~at_edge).select(kept).unionByName(stitched.select(kept))
 
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        if _SLICE in rows.columns:
+            return rows
+        return rows.withColumns({_SLICE: self.slice_no, _IS_CUT: self.is_cut})
+
     def _in_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
 
 
 def _slice_count(rows: DataFrame) -> int:
-    return min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
-
-
-def _whole_number(rows: DataFrame, name: str) -> Column:
-    return F.unix_micros(name) if dict(rows.dtypes)[name] == "timestamp" else F.col(name)
+    return SLICES_PER_TASK * task_count(rows.sparkSession)

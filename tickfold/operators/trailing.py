@@ -9,23 +9,21 @@ one span ahead. Only heavy keys need more than one slice per span.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions.clock import period_no
+from tickfold.functions.numbers import floor_div
 from tickfold.operators.cuts import Cuts, find_cuts
 from tickfold.session import task_count
 
-# Every slice adds up the summaries of a whole span of slices, so these must stay few.
-MAX_SLICES_PER_SPAN = 128
-
 _STATS = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
 _MERGE = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
 
 
 def repeating_cuts(rows: DataFrame, time: str, span: int, keys: Sequence[str] = ()) -> Cuts:
     """Cuts along the time since the start of a ``span``, for all rows or the heavy ``keys``."""
-    n_slices = max(2, min(task_count(rows.sparkSession), MAX_SLICES_PER_SPAN))
+    n_slices = max(2, task_count(rows.sparkSession))
     return find_cuts(rows, [F.pmod(F.unix_micros(time), F.lit(span))], n_slices, keys)[0]
 
 
@@ -48,30 +46,52 @@ def trailing_stats(
         f" AS (_slice, {value}, _echo)",
     )
 
-    between = Window.partitionBy(key).orderBy("_slice").rangeBetween(1 - n_slices, -1)
-    whole = (
+    summaries = (
         sliced.where(cuts.is_cut)
         .groupBy(key, "_slice")
-        .agg(*(stat(value).alias(name) for name, stat in _STATS.items()))
-        .withColumns({name: merge(name).over(between) for name, merge in _MERGE.items()})
+        .agg(F.struct(*(stat(value).alias(name) for name, stat in _STATS.items())).alias("_own"))
     )
 
     in_slice = Window.partitionBy(key, "_slice")
     own = in_slice.orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     later = in_slice.orderBy(F.desc("_place")).rangeBetween(Window.unboundedPreceding, -1)
+    totals = {
+        name: _combined(name, stat("_echo").over(later), F.col(name), stat(value).over(own))
+        for name, stat in _STATS.items()
+    }
     return (
-        echoed.join(whole, [key, "_slice"], "left")
-        .withColumns({name: _combined(name, value, own, later) for name in _STATS})
+        echoed.join(_whole_slices(summaries, key, n_slices), [key, "_slice"], "left")
+        .withColumns(totals)
         .where(F.col(value).isNotNull())
         .select(key, time, value, *_STATS)
     )
 
 
-def _combined(name: str, value: str, own: WindowSpec, later: WindowSpec) -> Column:
-    stat = _STATS[name]
-    start, middle, end = stat("_echo").over(later), F.col(name), stat(value).over(own)
+def _whole_slices(summaries: DataFrame, key: str, n_slices: int) -> DataFrame:
+    """Per slice, the figures of all slices between it and the same slice one span back.
+
+    Summaries are echoed just as rows are, so this takes linear time however many a span has.
+    """
+    echoed = summaries.selectExpr(
+        key,
+        f"stack(2, _slice, _own, NULL, _slice + {n_slices}, NULL, _own) AS (_slice, _own, _echo)",
+    )
+    in_span = Window.partitionBy(key, "_span")
+    earlier = in_span.orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
+    later = in_span.orderBy(F.desc("_slice")).rangeBetween(Window.unboundedPreceding, -1)
+    totals = {
+        name: _combined(
+            name, merge(f"_echo.{name}").over(later), merge(f"_own.{name}").over(earlier)
+        )
+        for name, merge in _MERGE.items()
+    }
+    spanned = echoed.withColumn("_span", floor_div("_slice", n_slices))
+    return spanned.withColumns(totals).where("_own IS NOT NULL").select(key, "_slice", *_STATS)
+
+
+def _combined(name: str, *parts: Column) -> Column:
     if name == "min":
-        return F.least(start, middle, end)
+        return F.least(*parts)
     if name == "max":
-        return F.greatest(start, middle, end)
-    return F.zeroifnull(start) + F.zeroifnull(middle) + end
+        return F.greatest(*parts)
+    return sum(map(F.zeroifnull, parts))

@@ -13,10 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.clock import HOUR
 from tickfold.operators.components import connected_components
 from tickfold.operators.joins import Lookup
-from tickfold.operators.quotes import MIN_SHARED_HOURS, bar_returns, priced_rows
+from tickfold.operators.quotes import MIN_SHARED_HOURS, hourly_return_lists, priced_rows
 from tickfold.sources.tables import read_table
 from tickfold.workspace import materialize
 
@@ -65,13 +64,7 @@ def pair_correlations(
     A pair needs ``MIN_SHARED_HOURS``, and has a null correlation if either side never varies in
     them. With ``at_least``, only pairs that correlate so strongly leave the task.
     """
-    returns = materialize(
-        bar_returns(history, HOUR)
-        .groupBy("currency")
-        .agg(F.collect_list(F.struct("bar", "log_return")).alias("known"))
-        .where(F.size("known") >= MIN_SHARED_HOURS)
-        .selectExpr("currency", "known.bar AS bars", "known.log_return AS returns")
-    )
+    returns = materialize(hourly_return_lists(history))
     tiles = Lookup(returns, ["currency"]).join(watchlist_tiles(watchlists, part_size))
     pairs = tiles.groupBy("collector_id", "low", "high").applyInArrow(_tile_correlator(), _PAIR)
     if at_least is not None:

@@ -8,7 +8,7 @@ from tickfold.functions.columns import present
 from tickfold.functions.numbers import is_positive, log_ratio, sorted_median
 from tickfold.operators.joins import Lookup
 from tickfold.operators.medians import exact_medians
-from tickfold.operators.quotes import QUOTE_KEY, QUOTE_VALUES, quote_series, usable_quotes
+from tickfold.operators.quotes import QUOTE_KEY, QUOTE_VALUES, quote_series, usable_series
 from tickfold.sources.tables import read_table
 from tickfold.workspace import materialize
 
@@ -24,12 +24,10 @@ SPIKE_LOG_GAP = 0.2
 
 def find_gaps(history: DataFrame) -> DataFrame:
     """The spacings between an asset's quote times that are unusually long for that asset."""
-    times = history.select(*QUOTE_KEY).where(present(*QUOTE_KEY)).distinct()
-    spacings = materialize(
-        quote_series(history)
-        .with_shifted(times, gap_start=("dates", -1))
-        .withColumn("spacing", micros_between("gap_start", "dates"))
-    )
+    series = quote_series(history)
+    times = series.without_ties(history.where(present(*QUOTE_KEY)))
+    paired = series.with_shifted(times, gap_start=("dates", -1))
+    spacings = materialize(paired.withColumn("spacing", micros_between("gap_start", "dates")))
     usual = materialize(exact_medians(spacings, "currency", "spacing"))
     return (
         Lookup(usual, ["currency"])
@@ -80,9 +78,9 @@ def find_spikes(history: DataFrame, log_gap: float = SPIKE_LOG_GAP) -> DataFrame
     nearby = {f"neighbour_{n}": ("price", step) for n, step in enumerate(steps)}
     # A price close to both extremes is close to the median too, which spares nearly all the sorts.
     above, below = (log_ratio("price", end(*nearby)) for end in (F.least, F.greatest))
+    series, quotes = usable_series(history)
     return (
-        quote_series(history)
-        .with_shifted(usable_quotes(history), **nearby)
+        series.with_shifted(quotes, **nearby)
         .where((above > log_gap) | (below < -log_gap))
         .withColumn("neighbours", F.sort_array(F.array_compact(F.array(*nearby))))
         .where(F.size("neighbours") >= SPIKE_MIN_NEIGHBOURS)

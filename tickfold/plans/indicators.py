@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions.clock import HOUR, period_start
-from tickfold.operators.quotes import QUOTE_KEY, closes, quote_series, usable_quotes
+from tickfold.operators.quotes import QUOTE_KEY, closes, usable_series
 from tickfold.operators.series import previous, running_rank
 from tickfold.operators.smoothing import Smoothing, with_smoothed
 from tickfold.sources.tables import read_table
@@ -57,10 +57,9 @@ def smoothed_indicators(history: DataFrame) -> DataFrame:
     Relative strength is the smoothed gain as a percentage of the smoothed absolute move. It is null
     at the first quote and while the price has all but stopped moving.
     """
-    quotes = quote_series(history).with_running(
-        usable_quotes(history),
-        position=running_rank(),
-        previous_price=previous("price", "dates"),
+    series, usable = usable_series(history)
+    quotes = series.with_running(
+        usable, position=running_rank(), previous_price=previous("price", "dates")
     )
     change = F.col("price") - F.col("previous_price")
     moves = quotes.withColumns({"gain": F.greatest(change, F.lit(0.0)), "move": F.abs(change)})

@@ -16,7 +16,7 @@ from tickfold.functions.clock import (
     period_start,
 )
 from tickfold.functions.numbers import floor_div
-from tickfold.operators.quotes import QUOTE_KEY, priced_rows, quote_series, usable_quotes
+from tickfold.operators.quotes import QUOTE_KEY, priced_rows, usable_quotes, usable_series
 from tickfold.operators.series import Series, earlier_max
 from tickfold.operators.trailing import repeating_cuts, trailing_stats
 from tickfold.schemas import BASE_ASSET
@@ -30,8 +30,8 @@ MAX_BASE_AGE = HOUR
 
 def validity_periods(history: DataFrame) -> DataFrame:
     """One row per run of usable quotes at one price, valid until the next run starts."""
-    quotes = usable_quotes(history)
-    return quote_series(history).runs(quotes, ["price"]).selectExpr(
+    series, quotes = usable_series(history)
+    return series.runs(quotes, ["price"]).selectExpr(
         "currency",
         "run_start AS valid_from",
         "next_start AS valid_to",
@@ -114,14 +114,13 @@ def time_weighted_means(history: DataFrame) -> DataFrame:
     A quote stands until the next one, but for ``MAX_STANDING`` at most. Time that crosses midnight
     is split between the two days.
     """
-    quotes = usable_quotes(history)
+    series, quotes = usable_series(history)
     start = F.unix_micros("dates")
     end = F.least(F.unix_micros("next_dates"), start + MAX_STANDING)
     midnight = F.col("day") * DAY
     standing = F.least(end, midnight + DAY) - F.greatest(start, midnight)
     return (
-        quote_series(history)
-        .with_shifted(quotes, next_dates=("dates", 1))
+        series.with_shifted(quotes, next_dates=("dates", 1))
         .withColumn("day", F.explode(F.sequence(floor_div(start, DAY), floor_div(end - 1, DAY))))
         .groupBy("currency", day_date("day").alias("quote_day"))
         .agg(

@@ -13,8 +13,8 @@ from tickfold.operators.quotes import (
     bar_returns,
     price_steps,
     priced_rows,
-    quote_series,
     usable_quotes,
+    usable_series,
 )
 from tickfold.operators.series import earlier_max
 from tickfold.schemas import BASE_ASSET
@@ -55,9 +55,9 @@ def worst_drawdowns(history: DataFrame) -> DataFrame:
 
     Of equally deep falls the first counts. A price that never falls gives 0 and no times.
     """
+    series, quotes = usable_series(history)
     worst = materialize(
-        quote_series(history)
-        .with_running(usable_quotes(history), earlier_peak=earlier_max("price"))
+        series.with_running(quotes, earlier_peak=earlier_max("price"))
         .withColumn("peak_price", F.greatest("earlier_peak", "price"))
         .withColumn("drawdown", 1 - F.col("price") / F.col("peak_price"))
         .groupBy("currency")
@@ -121,9 +121,9 @@ def peg_episodes(history: DataFrame) -> DataFrame:
         .agg((2 * F.count_if(on_peg) > F.count("*")).alias("pegged"))
         .where("pegged")
     )
-    rows = Lookup(pegged, ["currency"]).join(history, "left_semi")
-    episodes = quote_series(rows).runs(
-        usable_quotes(rows).withColumn("on_peg", on_peg),
+    series, quotes = usable_series(Lookup(pegged, ["currency"]).join(history, "left_semi"))
+    episodes = series.runs(
+        quotes.withColumn("on_peg", on_peg),
         ["on_peg"],
         low_price=(F.min, "price"),
         high_price=(F.max, "price"),
