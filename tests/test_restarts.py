@@ -1,4 +1,4 @@
-"""Streaming jobs give the same result however their input is cut and wherever they are stopped."""
+"""Streaming jobs give the same result however their input lands and wherever they are stopped."""
 
 import glob
 import itertools
@@ -11,35 +11,43 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, run_statement
-from tests.rows import at, frame, land, message, quote, values
+from tests.rows import at, land, message, quote, tick, values
 from tests.side_by_side import started_cases
 from tickfold.catalog import find_queries
 from tickfold.folder import Folder
+from tickfold.functions.clock import HOUR, SECOND
 from tickfold.jobs.history import append_history_stream
-from tickfold.models.anomalies import MODEL, AnomalyScorer
-from tickfold.sources.tables import stream_ticks_in_order
+from tickfold.models.anomalies import score_tick_anomalies
+from tickfold.sinks import periods
+from tickfold.sinks.periods import PeriodTable
+from tickfold.sources.tables import stream_table
+from tickfold.streaming.alerts import PriceAlerts
+from tickfold.streaming.candles import stream_half_hour_candles
+from tickfold.streaming.consumer import stored_log
+from tickfold.streaming.distinct import DistinctQuotes
+from tickfold.streaming.lateness import LatenessGate
 from tickfold.streaming.market_total import stream_market_total
 from tickfold.streaming.runner import Job, wait_for
 
-# Each job, the table that it streams, and whether it needs that table in arrival order.
+# Each job, and the table that it streams.
 STREAMS = {
-    "append_history_stream": ("quote_messages", False),
-    "upsert_latest_stream": ("quote_messages", False),
-    "resume_history_from_checkpoint": ("quote_messages", False),
-    "resume_latest_from_checkpoint": ("quote_messages", False),
-    "fan_out_all_topics": ("quote_messages", False),
-    "stream_distinct_quotes": ("quote_messages", False),
-    "stream_topic_rates": ("quote_messages", False),
-    "stream_feed_sessions": ("quote_messages", False),
-    "publish_then_consume": ("market_snapshots", False),
-    "append_history_with_replay": ("tick_batches", False),
-    "upsert_latest_past_failures": ("tick_batches", False),
-    "latest_by_event_time": ("tick_batches", False),
-    "stream_half_hour_candles": ("tick_batches", False),
-    "stream_divert_late_ticks": ("tick_batches", True),
-    "stream_price_alerts": ("tick_batches", True),
-    "stream_market_total": ("tick_batches", True),
-    "score_tick_anomalies": ("tick_batches", True),
+    "append_history_stream": "quote_messages",
+    "upsert_latest_stream": "quote_messages",
+    "resume_history_from_checkpoint": "quote_messages",
+    "resume_latest_from_checkpoint": "quote_messages",
+    "fan_out_all_topics": "quote_messages",
+    "stream_distinct_quotes": "quote_messages",
+    "stream_topic_rates": "quote_messages",
+    "stream_feed_sessions": "quote_messages",
+    "publish_then_consume": "market_snapshots",
+    "append_history_with_replay": "tick_batches",
+    "upsert_latest_past_failures": "tick_batches",
+    "latest_by_event_time": "tick_batches",
+    "stream_half_hour_candles": "tick_batches",
+    "stream_divert_late_ticks": "tick_batches",
+    "stream_price_alerts": "tick_batches",
+    "stream_market_total": "tick_batches",
+    "score_tick_anomalies": "tick_batches",
 }
 OUTAGE = "the store went away"
 
@@ -71,9 +79,9 @@ def _failing(staging):
         raise OSError(OUTAGE)
 
 
-def three_parts(rows, table, in_order):
-    """Cut rows in three. The last part of the ticks hands some early ones over again."""
-    rows = rows if in_order else random.Random(1).sample(rows, len(rows))
+def three_parts(rows, table):
+    """Shuffle rows and cut them in three. The last part of the ticks repeats some early ones."""
+    rows = random.Random(1).sample(rows, len(rows))
     first, second = len(rows) // 3, 2 * len(rows) // 3
     again = rows[20:90] if table == "tick_batches" else []
     return rows[:first], rows[first:second], again + rows[second:]
@@ -92,11 +100,11 @@ def interrupted_runs(request, spark, odd_feed, tmp_path_factory):
     root, outages, queries = tmp_path_factory.mktemp("restarts"), Outages(), find_queries()
 
     def run(name):
-        table, in_order = STREAMS[name]
+        table = STREAMS[name]
         data_dir, out_dir = f"{root}/{name}/data", f"{root}/{name}/out"
         for other in odd_feed.keys() - {table}:
             land(data_dir, other, odd_feed[other])
-        first, second, third = three_parts(odd_feed[table], table, in_order)
+        first, second, third = three_parts(odd_feed[table], table)
 
         land(data_dir, table, first)
         queries[name](spark, data_dir, out_dir)
@@ -128,20 +136,72 @@ def test_failures_replays_and_cuts_change_nothing(name, interrupted_runs, odd_di
 
 
 def test_market_totals_are_revised_when_older_batches_arrive(spark, odd_feed, odd_dir, tmp_path):
-    for part in three_parts(odd_feed["tick_batches"], "tick_batches", in_order=False):
+    for part in three_parts(odd_feed["tick_batches"], "tick_batches"):
         land(tmp_path, "tick_batches", part)
         totals = stream_market_total(spark, tmp_path, f"{tmp_path}/out")
     assert_same_rows(totals, run_statement("stream_market_total", odd_dir))
 
 
-def test_a_tick_that_lands_too_late_to_be_scored_is_set_aside_once(spark, tmp_path):
-    job = Job.at(tmp_path / "job")
-    scorer = AnomalyScorer(spark, job, frame(spark, MODEL, [("a", 0.001)]))
-    for landed in ([1, 2, 4], [2, 3, 5], [3, 5]):
-        ticks = [(seq, 0, "a", None, None, 1.0, None, None, None) for seq in landed]
+def test_ticks_landed_asset_by_asset_are_all_scored(spark, odd_feed, odd_dir, tmp_path):
+    land(tmp_path, "price_history", odd_feed["price_history"])
+    for wanted in (True, False):
+        ticks = [tick for tick in odd_feed["tick_batches"] if (tick[2] == "bitcoin") == wanted]
         land(tmp_path, "tick_batches", ticks)
-        wait_for(scorer.start(stream_ticks_in_order(spark, tmp_path)))
-    assert values(spark.read.parquet(job.path("out_of_order")), "tick_seq") == [(3,)]
+        found = score_tick_anomalies(spark, tmp_path, f"{tmp_path}/out")
+    assert_same_rows(found, run_statement("score_tick_anomalies", odd_dir))
+
+
+def test_a_straggler_withdraws_only_the_alerts_that_it_overturns(spark, tmp_path):
+    alerts = PriceAlerts(spark, Job.at(tmp_path / "job"))
+    for landed, expected in [
+        ({1: 100, 4: 103, 5: 110}, [(4, 100), (5, 103)]),
+        ({2: 101.5}, [(5, 103)]),
+        ({3: 100}, [(4, 100), (5, 103)]),
+    ]:
+        ticks = [tick(n, at(minutes=n), price) for n, price in landed.items()]
+        land(tmp_path, "tick_batches", ticks)
+        wait_for(alerts.start(stream_table(spark, tmp_path, "tick_batches")))
+        assert values(alerts.read(), "tick_seq", "previous_price") == expected
+    assert values(alerts.alerts.withdrawn.read(), "tick_seq") == [(4,)]
+
+
+def test_every_tick_ends_in_one_table_if_later_batches_land_first(spark, odd_feed, tmp_path):
+    gate, ticks = LatenessGate(spark, Job.at(tmp_path / "job")), odd_feed["tick_batches"]
+    for wanted in (True, False):
+        land(tmp_path, "tick_batches", [row for row in ticks if (row[1] % 10 == 5) == wanted])
+        wait_for(gate.start(stream_table(spark, tmp_path, "tick_batches")))
+    late = set(run_statement("stream_divert_late_ticks", tmp_path)["tick_seq"].to_pylist())
+    timely = {row[0] for row in ticks} - late
+    for table, expected in ((gate.late, late), (gate.timely, timely)):
+        assert [seq for (seq,) in values(table.read(), "tick_seq")] == sorted(expected)
+
+
+def test_one_very_old_quote_opens_only_its_own_hour(spark, tmp_path, monkeypatch):
+    quotes, read, opened = DistinctQuotes(spark, Job.at(tmp_path / "job")), PeriodTable.read, set()
+
+    def recording(table, wanted=None):
+        opened.update(wanted or ())
+        return read(table, wanted)
+
+    monkeypatch.setattr(PeriodTable, "read", recording)
+    for first, hours in ((0, [-400_000, *range(6)]), (10, [-400_000, 5])):
+        times = list(enumerate((at(hours=hour) for hour in hours), first))
+        land(tmp_path, "quote_messages", [message(n, quote("a", 1, time)) for n, time in times])
+        land(tmp_path, "tick_batches", [tick(n, time, 1) for n, time in times])
+        wait_for(quotes.start(stored_log(tmp_path)))
+        candles = stream_half_hour_candles(spark, tmp_path, f"{tmp_path}/candles")
+    assert opened == {at(hours=hour).timestamp() * SECOND // HOUR for hour in (-400_000, 5)}
+    assert quotes.read().count() == candles.count() == 7
+
+
+def test_the_distinct_table_itself_holds_no_repeat(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(periods, "MAX_PARTS", 2)
+    quotes = DistinctQuotes(spark, Job.at(tmp_path / "job"))
+    for offset, asset in ((5, "a"), (6, "b"), (7, "c"), (1, "a"), (9, "b")):
+        land(tmp_path, "quote_messages", [message(offset, quote(asset, offset, at()))])
+        wait_for(quotes.start(stored_log(tmp_path)))
+    files = quotes.table.read().inputFiles()
+    assert values(spark.read.parquet(*files), "currency", "price") == [("a", 1), ("b", 6), ("c", 7)]
 
 
 def test_a_file_restored_with_an_old_modification_time_is_consumed(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Scoring live ticks against each asset's normal price step, learnt from the history."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +12,9 @@ from tickfold.operators.joins import Lookup
 from tickfold.operators.medians import exact_medians
 from tickfold.operators.quotes import price_steps
 from tickfold.operators.series import Series
-from tickfold.sinks.tables import AppendTable, VersionedTable, set_aside
-from tickfold.sources.tables import read_table, stream_ticks_in_order
+from tickfold.sinks.tables import RevisableTable, VersionedTable
+from tickfold.sources.tables import read_table, stream_table
+from tickfold.streaming.ordered import OrderedJudge
 from tickfold.streaming.runner import Delivery, Job, start_job, wait_for
 from tickfold.workspace import cached, output_folder
 
@@ -34,23 +37,35 @@ def fit_normal_steps(history: DataFrame, model: VersionedTable, token: str) -> N
         model.replace(medians.withColumn("normal_step", normal_step), token)
 
 
-class AnomalyScorer:
-    """A table of the abnormal ticks of a stream that arrives in ``tick_seq`` order.
+def abnormal_ticks(ticks: DataFrame, model: Lookup) -> DataFrame:
+    """The ticks whose price lies many normal steps from the median of the prices just before."""
+    before = {f"price_{n}": ("price", -n) for n in range(1, RECENT_PRICES + 1)}
+    compared = (
+        Series.by_quantiles(ticks, ["currency"], ["tick_seq"])
+        .with_shifted(ticks, **before)
+        .where(F.col(f"price_{RECENT_PRICES}").isNotNull())
+        .withColumn("usual", F.sort_array(F.array(*before)))
+    )
+    score = log_ratio("price", sorted_median("usual")) / F.col("normal_step")
+    return model.join(compared).withColumn("score", score).where(F.abs("score") > ABNORMAL_SCORE)
+
+
+def recent_ticks(ticks: DataFrame) -> DataFrame:
+    """The last few ticks of each currency. Every task keeps only its own last few."""
+    age = F.row_number().over(Window.partitionBy("currency").orderBy(F.desc("tick_seq")))
+    return ticks.withColumn("age", age).where(F.col("age") <= RECENT_PRICES).drop("age")
 
-    The state is each asset's last few ticks. A tick numbered no higher than those is not scored:
-    either it is a copy, or it landed too late and goes to the job's ``out_of_order`` table.
-    """
+
+class AnomalyScorer:
+    """A table of the abnormal ticks of a stream. A tick that lands late can revise later scores."""
 
     def __init__(self, spark: SparkSession, job: Job, model: DataFrame):
         self._job = job
-        self._model = Lookup(model, ["currency"])
-        self._anomalies = AppendTable(
-            spark, job.path("anomalies"), f"tick_seq bigint, {MODEL}, score double"
-        )
-        self._recent = VersionedTable(
-            spark, job.path("recent_ticks"), "tick_seq bigint, currency string, price double"
-        )
-        self._scored = AppendTable(spark, job.path("scored_ticks"), "tick_seq bigint")
+        anomaly = f"tick_seq bigint, {MODEL}, score double"
+        self._anomalies = RevisableTable(spark, job.path("anomalies"), anomaly, "tick_seq")
+        tick = "tick_seq bigint, currency string, price double"
+        judge = partial(abnormal_ticks, model=Lookup(model, ["currency"]))
+        self._update = OrderedJudge(spark, job, tick, self._anomalies, judge, recent_ticks)
 
     def start(self, ticks: DataFrame) -> StreamingQuery:
         """Follow a stream of decoded ticks."""
@@ -62,36 +77,6 @@ class AnomalyScorer:
         """The abnormal ticks so far."""
         return self._anomalies.read()
 
-    def _update(self, batch: DataFrame, token: str) -> None:
-        recent = self._recent.read()
-        (last_seen,) = recent.agg(F.max("tick_seq")).first()
-        fresh = batch if last_seen is None else self._after(last_seen, batch, token)
-        self._scored.append(fresh, token)
-        ticks = recent.unionByName(fresh)
-
-        before = {f"price_{n}": ("price", -n) for n in range(1, RECENT_PRICES + 1)}
-        series = Series.by_quantiles(batch, ["currency"], ["tick_seq"])
-        compared = (
-            series.with_shifted(ticks, **before)
-            .where(F.col(f"price_{RECENT_PRICES}").isNotNull())
-            .withColumn("usual", F.sort_array(F.array(*before)))
-        )
-        score = log_ratio("price", sorted_median("usual")) / F.col("normal_step")
-        scored = self._model.join(compared).withColumn("score", score)
-        self._anomalies.append(scored.where(F.abs("score") > ABNORMAL_SCORE), token)
-
-        age = F.row_number().over(Window.partitionBy("currency").orderBy(F.desc("tick_seq")))
-        newest = ticks.withColumn("age", age).where(F.col("age") <= RECENT_PRICES)
-        self._recent.replace(newest, token)
-
-    def _after(self, last_seen: int, batch: DataFrame, token: str) -> DataFrame:
-        """The ticks numbered above ``last_seen``. Others that were never scored are set aside."""
-        in_order = F.col("tick_seq") > last_seen
-        overtaken = self._scored.without_stored(batch.where(~in_order), "tick_seq")
-        if not overtaken.isEmpty():
-            set_aside(overtaken, self._job.path("out_of_order"), token, "tick_seq")
-        return batch.where(in_order)
-
 
 def score_tick_anomalies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -102,5 +87,5 @@ def score_tick_anomalies(
     if not model.tokens():
         fit_normal_steps(read_table(spark, data_dir, "price_history"), model, "first-fit")
     scorer = AnomalyScorer(spark, job, model.read())
-    wait_for(scorer.start(stream_ticks_in_order(spark, data_dir)))
+    wait_for(scorer.start(stream_table(spark, data_dir, "tick_batches")))
     return scorer.read()

@@ -1,5 +1,7 @@
 """Alerts on sudden price moves in a tick stream."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,8 +10,9 @@ from tickfold.functions.numbers import log_ratio
 from tickfold.operators.batches import distinct_ticks
 from tickfold.operators.quotes import priced_ticks
 from tickfold.operators.series import Series, earlier_max
-from tickfold.sinks.tables import AppendTable, VersionedTable
-from tickfold.sources.tables import stream_ticks_in_order
+from tickfold.sinks.tables import RevisableTable
+from tickfold.sources.tables import stream_table
+from tickfold.streaming.ordered import OrderedJudge
 from tickfold.streaming.runner import Delivery, Job, start_job, wait_for
 from tickfold.workspace import output_folder
 
@@ -24,37 +27,40 @@ def _freshness() -> Column:
     return F.struct("last_updated", F.bitwise_not("tick_seq").alias("earliness"), "price")
 
 
-def price_alerts(ticks: DataFrame, last_fresh: DataFrame, threshold: float) -> DataFrame:
+def price_alerts(ticks: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """The fresh ticks whose price differs from the fresh tick before by more than ``threshold``.
 
     A tick is fresh if it is newer than all that arrived before it, so late, repeated and corrected
-    quotes neither alert nor serve for comparison. ``last_fresh`` precedes all ``ticks``.
+    quotes neither alert nor serve for comparison.
     """
-    arrivals = ticks.withColumn("arrival", F.col("tick_seq"))
-    series = Series.by_quantiles(arrivals, ["currency"], ["arrival"])
-    rows = arrivals.unionByName(last_fresh, allowMissingColumns=True)
     return (
-        series.with_running(rows, previous=earlier_max(_freshness()))
+        Series.by_quantiles(ticks, ["currency"], ["tick_seq"])
+        .with_running(ticks, previous=earlier_max(_freshness()))
         .where("last_updated > previous.last_updated")
         .withColumn("previous_price", F.col("previous.price"))
         .withColumn("log_change", log_ratio("price", "previous_price"))
         .where(F.abs("log_change") > threshold)
-        .drop("arrival", "previous")
+        .drop("previous")
     )
 
 
-class PriceAlerts:
-    """An alert table over a tick stream that arrives in ``tick_seq`` order.
+def last_fresh_ticks(ticks: DataFrame) -> DataFrame:
+    """Each currency's last fresh tick."""
+    newest = F.max_by(F.struct("tick_seq", "last_updated", "price"), _freshness())
+    return ticks.groupBy("currency").agg(newest.alias("newest")).select("currency", "newest.*")
 
-    The state is one quote per asset. It is kept in a table, not in Spark's per-key state store,
-    which would send all ticks of a hot asset through one task.
-    """
+
+class PriceAlerts:
+    """An alert table over a tick stream. A tick that lands late can add or withdraw alerts."""
 
     def __init__(self, spark: SparkSession, job: Job, threshold: float = ALERT_THRESHOLD):
-        self._job, self._threshold = job, threshold
+        self._job = job
         alert = f"{_QUOTE}, previous_price double, price double, log_change double"
-        self._alerts = AppendTable(spark, job.path("alerts"), alert)
-        self._last_fresh = VersionedTable(spark, job.path("last_fresh"), f"{_QUOTE}, price double")
+        self.alerts = RevisableTable(spark, job.path("alerts"), alert, "tick_seq")
+        judge = partial(price_alerts, threshold=threshold)
+        self._update = OrderedJudge(
+            spark, job, f"{_QUOTE}, price double", self.alerts, judge, last_fresh_ticks
+        )
 
     def start(self, ticks: DataFrame) -> StreamingQuery:
         """Follow a stream of decoded ticks."""
@@ -62,15 +68,7 @@ class PriceAlerts:
 
     def read(self) -> DataFrame:
         """The alerts so far."""
-        return self._alerts.read()
-
-    def _update(self, batch: DataFrame, token: str) -> None:
-        # The state moves on last, so a replayed batch finds the state it started from.
-        known = self._last_fresh.read()
-        self._alerts.append(price_alerts(batch, known, self._threshold), token)
-        newest = F.max_by(F.struct("tick_seq", "last_updated", "price"), _freshness())
-        state = known.unionByName(batch).groupBy("currency").agg(newest.alias("newest"))
-        self._last_fresh.replace(state.select("currency", "newest.*"), token)
+        return self.alerts.read()
 
 
 def stream_price_alerts(
@@ -78,5 +76,5 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Alert on every fresh quote that moves a price by over two percent; return the alerts."""
     alerts = PriceAlerts(spark, Job.at(output_folder(spark, out_dir, "price-alerts")))
-    wait_for(alerts.start(stream_ticks_in_order(spark, data_dir)))
+    wait_for(alerts.start(stream_table(spark, data_dir, "tick_batches")))
     return alerts.read()

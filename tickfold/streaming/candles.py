@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickfold.functions.clock import HALF_HOUR, floor_time
+from tickfold.functions.clock import HALF_HOUR, HOUR, floor_time
 from tickfold.operators.batches import distinct_ticks
 from tickfold.operators.quotes import priced_ticks
-from tickfold.sinks.tables import AppendTable, DailyTable
+from tickfold.sinks.periods import PeriodTable
+from tickfold.sinks.tables import AppendTable
 from tickfold.sources.tables import stream_table
 from tickfold.streaming.runner import Delivery, Job, start_job, wait_for
 from tickfold.workspace import output_folder
@@ -37,13 +38,13 @@ class LiveCandles:
     """A candle table over a tick stream.
 
     No bar is ever closed, so there is no watermark and no tick is too late. The state lives in the
-    table, and a batch rewrites only the days it touches. A ledger of ``tick_seq`` values keeps a
+    table, and a batch rewrites only the hours it touches. A ledger of ``tick_seq`` values keeps a
     tick that is handed over again from counting twice.
     """
 
     def __init__(self, spark: SparkSession, job: Job, width: int = HALF_HOUR):
         self._job, self._width = job, width
-        self._candles = DailyTable(spark, job.path("candles"), _CANDLE, "bar_start")
+        self._candles = PeriodTable(spark, job.path("candles"), _CANDLE, "bar_start", HOUR)
         self._counted = AppendTable(spark, job.path("counted_ticks"), "tick_seq bigint")
 
     def start(self, ticks: DataFrame) -> StreamingQuery:
@@ -65,9 +66,9 @@ class LiveCandles:
             position.alias("opened"),
             position.alias("closed"),
         )
-        days = self._candles.days_touched_by(singles)
-        merged = merge_candles(self._candles.read(days).unionByName(singles))
-        self._candles.replace(merged, token, days)
+        hours = self._candles.periods_touched_by(singles)
+        merged = merge_candles(self._candles.read(hours).unionByName(singles))
+        self._candles.replace(merged, token, hours)
         self._counted.append(fresh, token)
 
 

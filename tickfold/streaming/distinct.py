@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickfold.functions.clock import HOUR
 from tickfold.functions.columns import present
 from tickfold.operators.batches import missing_key
+from tickfold.operators.joins import Lookup
 from tickfold.operators.quotes import QUOTE_KEY, QUOTE_VALUES, to_history
-from tickfold.schemas import ARRIVAL_ORDER, HISTORY, MESSAGE_KEY
-from tickfold.sinks.tables import AppendTable
+from tickfold.schemas import ARRIVAL_ORDER, HISTORY
+from tickfold.sinks.periods import PeriodTable
 from tickfold.streaming.consumer import Subscription, start_consumer, stored_log
 from tickfold.streaming.runner import Delivery, Job, wait_for
-from tickfold.workspace import output_folder
+from tickfold.workspace import materialize, output_folder
 
 _ARRIVAL = "broker_ts timestamp, topic string, partition_id bigint, msg_offset bigint"
 
@@ -20,14 +22,14 @@ class DistinctQuotes:
     """A table with the first message of every currency and quote time.
 
     The table is its own memory of what was seen. Spark's streaming ``dropDuplicates`` would need
-    a watermark to bound its state, and so drop late quotes. Partitions are not read in step, so a
-    message can turn out to precede one that was passed on; its row then names the one it replaces.
+    a watermark to bound its state, and so drop late quotes. A batch opens only the hours that its
+    quotes fall in, and appends those that are new. Partitions are not read in step, so a message
+    can turn out to precede one that was passed on; its hour is then rewritten without that one.
     """
 
     def __init__(self, spark: SparkSession, job: Job):
         self._spark, self._job = spark, job
-        schema = f"{HISTORY}, {_ARRIVAL}, replaces struct<{_ARRIVAL}>"
-        self._quotes = AppendTable(spark, job.path("quotes"), schema)
+        self.table = PeriodTable(spark, job.path("quotes"), f"{HISTORY}, {_ARRIVAL}", "dates", HOUR)
 
     def start(self, subscription: Subscription) -> StreamingQuery:
         """Follow the log. Messages without a currency or a time go to the job's rejects."""
@@ -40,20 +42,29 @@ class DistinctQuotes:
 
     def read(self) -> DataFrame:
         """The distinct quotes so far, with the ``broker_ts`` of their first message."""
-        rows = self._quotes.read()
-        replaced = rows.where("replaces.msg_offset IS NOT NULL").select("replaces.*")
-        current = rows.join(replaced, list(MESSAGE_KEY), "left_anti")
-        return current.select(*QUOTE_KEY, *QUOTE_VALUES, "broker_ts")
+        return self.table.read().select(*QUOTE_KEY, *QUOTE_VALUES, "broker_ts")
 
     def _update(self, batch: DataFrame, token: str) -> None:
-        quotes = batch.where(present(*QUOTE_KEY))
-        arrival, replaces = F.struct(*ARRIVAL_ORDER), F.col("replaces")
-        first = F.min(F.struct(*ARRIVAL_ORDER, *QUOTE_VALUES)).alias("first")
-        firsts = quotes.groupBy(*QUOTE_KEY).agg(first).select(*QUOTE_KEY, "first.*")
-        stored = self._quotes.read_around(quotes, "dates")
-        known = stored.groupBy(*QUOTE_KEY).agg(F.min(arrival).alias("replaces"))
-        matched = firsts.join(known, list(QUOTE_KEY), "left")
-        self._quotes.append(matched.where(replaces.isNull() | (arrival < replaces)), token)
+        quotes, key = batch.where(present(*QUOTE_KEY)), list(QUOTE_KEY)
+        touched = self.table.periods_touched_by(quotes)
+        if not touched:
+            self.table.append(first_messages(quotes), token)
+            return
+        firsts, arrival = materialize(first_messages(quotes)), F.struct(*ARRIVAL_ORDER)
+        stored = Lookup(firsts.select(key), key).join(self.table.read(touched), "left_semi")
+        matched = firsts.join(stored.select(*key, arrival.alias("rival")), key, "left")
+        winners = materialize(matched.where(F.isnull("rival") | (arrival < F.col("rival"))))
+
+        overtaking = winners.where("rival IS NOT NULL")
+        rewritten = self.table.periods_touched_by(overtaking) | self.table.scattered_periods()
+        staying = self.table.read(rewritten).join(overtaking.select(key), key, "left_anti")
+        self.table.append(staying.unionByName(winners.drop("rival")), token, rewritten)
+
+
+def first_messages(quotes: DataFrame) -> DataFrame:
+    """Of the quotes with one currency and time, the first to arrive."""
+    first = F.min(F.struct(*ARRIVAL_ORDER, *QUOTE_VALUES)).alias("first")
+    return quotes.groupBy(*QUOTE_KEY).agg(first).select(*QUOTE_KEY, "first.*")
 
 
 def stream_distinct_quotes(

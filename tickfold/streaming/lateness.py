@@ -9,10 +9,10 @@ from tickfold.operators.batches import distinct_ticks
 from tickfold.operators.joins import Lookup
 from tickfold.operators.series import Series, earlier_max
 from tickfold.schemas import TABLES
-from tickfold.sinks.tables import AppendTable, VersionedTable
-from tickfold.sources.tables import stream_ticks_in_order
+from tickfold.sinks.tables import RevisableTable, VersionedTable
+from tickfold.sources.tables import stream_table
 from tickfold.streaming.runner import Delivery, Job, start_job, wait_for
-from tickfold.workspace import output_folder
+from tickfold.workspace import materialize, output_folder
 
 ALLOWED_LATENESS = HOUR
 
@@ -29,14 +29,16 @@ class LatenessGate:
     """Splits a tick stream into the tables ``timely`` and ``late``.
 
     The limit works like a watermark, but follows the ticks' own ``batch_id``. It thus does not
-    depend on how the stream is cut or restarted, as long as batches arrive in order.
+    depend on how the stream is cut or restarted. If an earlier batch lands after later ones and
+    raises their limits, their ticks are judged again.
     """
 
     def __init__(self, spark: SparkSession, job: Job, lateness: int = ALLOWED_LATENESS):
         self._job, self._lateness = job, lateness
         tick = TABLES["tick_batches"]
-        self.timely = AppendTable(spark, job.path("timely"), tick)
-        self.late = AppendTable(spark, job.path("late"), f"{tick}, limit_ts timestamp")
+        self.timely = RevisableTable(spark, job.path("timely"), tick, "tick_seq")
+        late_tick = f"{tick}, limit_ts timestamp"
+        self.late = RevisableTable(spark, job.path("late"), late_tick, "tick_seq")
         self._limits = VersionedTable(
             spark, job.path("limits"), "batch_id bigint, last_updated timestamp, limit_ts timestamp"
         )
@@ -46,15 +48,37 @@ class LatenessGate:
         return start_job(ticks, self._job, Delivery(self._update, distinct_ticks))
 
     def _update(self, batch: DataFrame, token: str) -> None:
+        # The limits move on last, so a replayed batch finds the limits it started from.
+        if self._limits.holds(token):
+            return
         times = self._limits.read().unionByName(batch, allowMissingColumns=True)
-        self._limits.replace(batch_limits(times, self._lateness), token)
+        limits = materialize(batch_limits(times, self._lateness))
+        ticks = self.late.without_stored(self.timely.without_stored(batch, "tick_seq"), "tick_seq")
+        again = self._ticks_under_risen(limits)
+        if again is not None:
+            ticks = materialize(ticks.unionByName(again))
 
-        fresh = self.late.without_stored(self.timely.without_stored(batch, "tick_seq"), "tick_seq")
-        limits = Lookup(self._limits.read().drop("last_updated"), ["batch_id"])
-        ticks = limits.join(fresh)
+        judged = Lookup(limits.drop("last_updated"), ["batch_id"]).join(ticks)
         is_late = F.expr("(last_updated < limit_ts) IS TRUE")
-        self.timely.append(ticks.where(~is_late), token)
-        self.late.append(ticks.where(is_late), token)
+        # Limits only rise, so ticks only move to the late table. They get there before they leave.
+        for table, belongs in ((self.late, is_late), (self.timely, ~is_late)):
+            if again is None:
+                table.append(judged.where(belongs), token)
+            else:
+                table.revise(judged.where(belongs), token, judged_again=again)
+        self._limits.replace(limits, token)
+
+    def _ticks_under_risen(self, limits: DataFrame) -> DataFrame | None:
+        """The stored ticks of the batches whose limit is no longer the stored one, if any."""
+        if not self._limits.tokens():
+            return None
+        stored = self._limits.read().drop("last_updated")
+        risen = materialize(stored.subtract(limits.select(stored.columns)).select("batch_id"))
+        if risen.isEmpty():
+            return None
+        timely, late = (table.read_around(risen, "batch_id") for table in (self.timely, self.late))
+        ticks = timely.unionByName(late.drop("limit_ts"))
+        return materialize(Lookup(risen, ["batch_id"]).join(ticks, "left_semi"))
 
 
 def stream_divert_late_ticks(
@@ -62,6 +86,6 @@ def stream_divert_late_ticks(
 ) -> DataFrame:
     """Pass timely ticks on and divert those over an hour behind; return the diverted ones."""
     gate = LatenessGate(spark, Job.at(output_folder(spark, out_dir, "lateness")))
-    wait_for(gate.start(stream_ticks_in_order(spark, data_dir)))
+    wait_for(gate.start(stream_table(spark, data_dir, "tick_batches")))
     late = gate.late.read()
     return late.selectExpr("tick_seq", "batch_id", "id AS currency", "last_updated", "limit_ts")

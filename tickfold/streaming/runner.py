@@ -1,7 +1,7 @@
 """Delivering a stream to a handler, one audited micro-batch at a time."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 from typing import Literal
@@ -65,13 +65,15 @@ class Delivery:
 
     ``prepare`` runs first and its result is cached, so the source is read once. Rows for which
     ``reject_reason`` is not null are copied to the rejects table; the handler still sees them.
-    ``identity`` names a column by which a row that is delivered again is recognised there.
+    ``identity`` names the columns by which a row that is delivered again is recognised there.
+    ``split`` cuts a batch that may be too large to cache into named parts, each delivered in turn.
     """
 
     handler: Handler
     prepare: Callable[[DataFrame], DataFrame] | None = None
     reject_reason: Column | None = None
-    identity: str | None = None
+    identity: str | Sequence[str] = ()
+    split: Callable[[DataFrame], Iterable[tuple[str, DataFrame]]] | None = None
 
 
 def start_job(stream: DataFrame, job: Job, delivery: Delivery) -> StreamingQuery:
@@ -81,7 +83,12 @@ def start_job(stream: DataFrame, job: Job, delivery: Delivery) -> StreamingQuery
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         # Batch ids restart with every new checkpoint; the query id tells the checkpoints apart.
-        deliver(rows, batch_id, f"{query_id.result()}-{batch_id}", job, delivery)
+        token = f"{query_id.result()}-{batch_id}"
+        if delivery.split is None:
+            deliver(rows, batch_id, token, job, delivery)
+            return
+        for name, part in delivery.split(rows):
+            deliver(part, batch_id, f"{token}-{name}", job, delivery)
 
     writer = stream.writeStream.option("checkpointLocation", job.checkpoint).trigger(**trigger)
     query = writer.foreachBatch(on_batch).start()

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.functions.clock import DAY, HOUR, MINUTE, micros_between, period_no, period_start
 from tickfold.operators.messages import payload_bytes
-from tickfold.sinks.tables import DailyTable
+from tickfold.sinks.periods import PeriodTable
 from tickfold.sources.tables import stream_table
 from tickfold.streaming.runner import Delivery, Job, start_job, wait_for
 from tickfold.workspace import output_folder
@@ -24,7 +24,7 @@ class TopicRates:
 
     def __init__(self, spark: SparkSession, job: Job):
         self._job = job
-        self._rates = DailyTable(spark, job.path("rates"), _RATE, "window_start")
+        self._rates = PeriodTable(spark, job.path("rates"), _RATE, "window_start", HOUR)
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         """Follow a stream of messages."""
@@ -48,9 +48,9 @@ class TopicRates:
             .withColumn("window_start", period_start("slide", RATE_SLIDE))
             .drop("slide")
         )
-        days = self._rates.days_touched_by(shares)
+        hours = self._rates.periods_touched_by(shares)
         totals = (
-            self._rates.read(days)
+            self._rates.read(hours)
             .unionByName(shares)
             .groupBy("topic", "window_start")
             .agg(
@@ -59,7 +59,7 @@ class TopicRates:
                 F.max("max_bytes").alias("max_bytes"),
             )
         )
-        self._rates.replace(totals, token, days)
+        self._rates.replace(totals, token, hours)
 
 
 def merge_sessions(spells: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
@@ -88,7 +88,7 @@ class FeedSessions:
 
     def __init__(self, spark: SparkSession, job: Job, gap: int = SESSION_GAP):
         self._job, self._gap = job, gap
-        self._sessions = DailyTable(spark, job.path("sessions"), _SESSION, "last_ts")
+        self._sessions = PeriodTable(spark, job.path("sessions"), _SESSION, "last_ts", DAY)
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         """Follow a stream of messages."""
@@ -110,7 +110,7 @@ class FeedSessions:
             )
             .drop("period")
         )
-        days = self._sessions.days()
+        days = self._sessions.periods()
         if days:
             (oldest,) = batch.agg(F.unix_micros(F.min("broker_ts"))).first()
             days = {day for day in days if day >= (oldest - self._gap) // DAY}
