@@ -139,6 +139,16 @@ def test_every_tick_is_applied_rejected_or_quarantined(spark, odd_feed, odd_dir,
     }
 
 
+def test_a_batch_handed_over_again_in_a_later_run_has_one_outcome(spark, odd_feed, tmp_path):
+    for name, rows in odd_feed.items():
+        land(tmp_path, name, rows)
+    upsert_latest_past_failures(spark, tmp_path, f"{tmp_path}/out")
+    land(tmp_path, "tick_batches", odd_feed["tick_batches"][:100])
+    upsert_latest_past_failures(spark, tmp_path, f"{tmp_path}/out")
+    outcomes = spark.read.parquet(f"{tmp_path}/out/batch_outcomes")
+    assert values(outcomes, "batch_id") == sorted({row[1:2] for row in odd_feed["tick_batches"]})
+
+
 def test_the_history_keeps_repeats_and_null_rows_and_shows_each_batch(spark, log, job, capsys):
     history = AppendTable(spark, job.path("history"), HISTORY)
     wait_for(start_history_job(spark, Subscription(log, HISTORY_TOPICS), history, job))

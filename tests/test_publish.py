@@ -1,5 +1,6 @@
 """Publishing responses and ticks. All damaged bodies are made up."""
 
+import itertools
 import json
 import os
 from collections import Counter
@@ -7,7 +8,7 @@ from collections import Counter
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.rows import at, frame, land, quote, values
+from tests.rows import at, frame, land, quote, setting, values
 from tickfold.jobs.publish import (
     PUBLISHED_MESSAGE,
     encode_ticks,
@@ -15,12 +16,17 @@ from tickfold.jobs.publish import (
     publish_watchlists_stream,
     start_publisher,
 )
+from tickfold.jobs.repair import load_history_from_snapshots, load_snapshots
 from tickfold.operators.decoding import decode_messages
+from tickfold.operators.ranges import MAX_ROWS_SETTING
 from tickfold.schemas import DEFAULT_ASSETS, SNAPSHOT
+from tickfold.sinks.tables import AppendTable
 from tickfold.sources.messages import MessageTable, scan_messages
-from tickfold.sources.snapshots import Landing, read_snapshots
+from tickfold.sources.snapshots import Landing, in_ranges, read_snapshots, scan_landing
 from tickfold.sources.tables import read_table
+from tickfold.streaming import runner
 from tickfold.streaming.runner import Job, wait_for
+from tickfold.workspace import cached
 
 
 def elements_of(body):
@@ -146,3 +152,96 @@ def test_refilled_topics_decode_to_the_ticks_in_order(spark, data_dir, tmp_path)
     log = spark.read.parquet(f"{tmp_path}/messages")
     by_offset = [(topic, seq) for topic, _, seq in values(log, "topic", "msg_offset", "tick_seq")]
     assert by_offset == values(log, "topic", "tick_seq")
+
+
+def landed_files(folder, bodies):
+    """Land bodies by relative path, one minute apart."""
+    for minute, (name, body) in enumerate(bodies.items()):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(body)
+        os.utime(folder / name, (at(minutes=minute).timestamp(),) * 2)
+    return Landing(str(folder), "files")
+
+
+def test_an_empty_file_is_a_blank_reject_once_when_published_or_loaded(spark, tmp_path):
+    log, job = MessageTable(f"{tmp_path}/log"), Job.at(tmp_path / "job")
+    blanks = [(2, 0, at(minutes=1), "", "blank"), (3, 4, at(), "", "blank")]
+    for bodies, n_blanks in [
+        ({"1.json": "[]", "a b/2.json": ""}, 1),
+        ({"collector_id=4/3.json": ""}, 2),
+        ({"4.json": "[]"}, 2),
+    ]:
+        landing = landed_files(tmp_path / "landing", bodies)
+        wait_for(start_publisher(spark, landing, log, job))
+        load_snapshots(spark, landing, f"{tmp_path}/history", f"{tmp_path}/rejects")
+        for rejects in map(spark.read.parquet, (job.path("rejects"), f"{tmp_path}/rejects")):
+            found = values(rejects, "snapshot_id", "collector_id", "fetched_at", "body", "reason")
+            assert found == blanks[:n_blanks]
+    assert read_snapshots(spark, landing).count() == 4
+
+
+def test_files_of_two_collectors_with_one_number_are_both_taken(spark, tmp_path):
+    log, job = MessageTable(f"{tmp_path}/log", schema=PUBLISHED_MESSAGE), Job.at(tmp_path / "job")
+    for collector in (1, 2):
+        bodies = {"1.json": json.dumps([quote("bitcoin", collector)]), "2.json": "<html>"}
+        landed_files(tmp_path / "landing" / f"collector_id={collector}", bodies)
+        landing = Landing(f"{tmp_path}/landing", "files")
+        wait_for(start_publisher(spark, landing, log, job))
+        history = load_snapshots(spark, landing, f"{tmp_path}/history", f"{tmp_path}/rejects")
+    assert values(history, "snapshot_id", "price") == [(1, 1), (1, 2)]
+    assert values(scan_messages(spark, log), "msg_offset", "collector_id") == [(0, 1), (1, 2)]
+    for path in (job.path("rejects"), f"{tmp_path}/rejects"):
+        assert values(spark.read.parquet(path), "snapshot_id", "collector_id") == [(2, 1), (2, 2)]
+
+
+@pytest.mark.parametrize(
+    "query, table, n_rows",
+    [
+        (publish_snapshots, "messages", 45),
+        (encode_ticks, "messages", 200),
+        (load_history_from_snapshots, "history", 45),
+    ],
+)
+def test_a_backlog_in_several_commits_with_a_failure_between_equals_one_commit(
+    spark, odd_dir, tmp_path, monkeypatch, query, table, n_rows
+):
+    query(spark, odd_dir, f"{tmp_path}/whole")
+    append, n_writes = AppendTable.append, itertools.count(1)
+
+    def failing_on_the_third(self, rows, token):
+        if self.folder.path.endswith(table) and next(n_writes) == 3:
+            raise ConnectionError("the store went away")
+        append(self, rows, token)
+
+    monkeypatch.setattr(AppendTable, "append", failing_on_the_third)
+    with setting(spark, MAX_ROWS_SETTING, n_rows):
+        with pytest.raises(Exception, match="the store went away"):
+            query(spark, odd_dir, f"{tmp_path}/parts")
+        query(spark, odd_dir, f"{tmp_path}/parts")
+
+    assert len(list(tmp_path.glob(f"parts/{table}/commit=*"))) >= 4
+    for name in (table, "rejects"):
+        both = (spark.read.parquet(f"{tmp_path}/{run}/{name}") for run in ("whole", "parts"))
+        assert_same_rows(*(rows.drop("commit", "broker_ts") for rows in both))
+
+
+def test_each_range_of_a_backlog_opens_only_its_own_files(spark, tmp_path):
+    landing = landed_files(tmp_path, {f"odd [name] 100%/{n}.json": "[]" for n in range(9)})
+    with setting(spark, MAX_ROWS_SETTING, 3):
+        parts = [part for _, part in in_ranges(landing, scan_landing(spark, landing), "fetched_at")]
+    assert len(parts) == 3 and sum(len(part.inputFiles()) for part in parts) == 9
+    assert [n for part in parts for (n,) in values(part, "snapshot_id")] == list(range(9))
+
+
+def test_only_wanted_items_are_cached(spark, tmp_path, monkeypatch):
+    held = []
+
+    def recording(rows):
+        held.extend(values(rows, "id"))
+        return cached(rows)
+
+    monkeypatch.setattr(runner, "cached", recording)
+    body = json.dumps([quote("bitcoin"), quote("dogecoin")])
+    land(tmp_path, "market_snapshots", [(1, 0, at(), body)])
+    publish_snapshots(spark, tmp_path)
+    assert held == [("bitcoin",)]

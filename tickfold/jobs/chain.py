@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.jobs.history import History, start_history_job
-from tickfold.jobs.latest import start_latest_job
+from tickfold.jobs.latest import start_latest_job, upsert_latest
 from tickfold.jobs.publish import PUBLISH_ORDER, PUBLISHED_MESSAGE, start_publisher, with_layout
 from tickfold.operators.batches import missing_key
-from tickfold.operators.latest import keyed
+from tickfold.operators.messages import as_sent
 from tickfold.operators.quotes import to_quotes
 from tickfold.schemas import ARRIVAL_ORDER, BASE_ASSET, DEFAULT_ASSETS, HISTORY, TOPIC_PREFIX
 from tickfold.sinks.index import Index, KeyedTable
@@ -62,11 +62,11 @@ def start_fan_out(
 
     def write_both(quotes: DataFrame, token: str) -> None:
         history.append(quotes.withColumnRenamed("timestamp", "dates"), token)
-        index.upsert(keyed(quotes), token, ARRIVAL_ORDER)
+        upsert_latest(index, ARRIVAL_ORDER)(quotes, token)
 
     delivery = Delivery(
         write_both,
-        prepare=lambda ticks: to_quotes(ticks, *ARRIVAL_ORDER),
+        prepare=lambda ticks: to_quotes(ticks, *as_sent(ARRIVAL_ORDER, ticks)),
         reject_reason=missing_key("currency"),
     )
     return start_consumer(spark, subscription, job, delivery)

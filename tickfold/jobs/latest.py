@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickfold.operators.batches import batch_outcomes, count_rows, missing_key, refused_batches
+from tickfold.operators.batches import FAILED, WRITTEN, missing_key, refused_batches
 from tickfold.operators.decoding import decode_messages
 from tickfold.operators.joins import Lookup
 from tickfold.operators.latest import SET_BY, Nulls, compare_documents, keyed, latest_by_key
-from tickfold.operators.messages import select_topics
+from tickfold.operators.messages import as_sent, select_topics
 from tickfold.operators.quotes import to_quotes
 from tickfold.schemas import ARRIVAL_ORDER, LATEST_TOPICS, SINK_NAME
 from tickfold.sinks.index import Index, KeyedTable, SearchIndex
@@ -55,7 +55,7 @@ def start_latest_job(
     kept = [name for name in order if name != "timestamp"]
     delivery = Delivery(
         upsert_latest(target, order, nulls),
-        prepare=lambda ticks: to_quotes(ticks, *kept),
+        prepare=lambda ticks: to_quotes(ticks, *as_sent(kept, ticks)),
         reject_reason=missing_key("currency"),
     )
     return start_consumer(spark, subscription, job, delivery)
@@ -77,7 +77,7 @@ def start_quarantining_job(
     """Upsert a stream of decoded ticks, except the batches that the store refuses.
 
     ``refusals`` gives the ``sink_error`` per ``batch_id``. Each tick is applied, rejected or
-    quarantined, and ``batch_outcomes`` records what became of the ticks of each ``batch_id``.
+    quarantined, and ``batch_outcomes`` records each ``batch_id`` once, as written or failed.
     """
     errors = Lookup(refusals, ["batch_id"])
     refused = F.col("sink_error").isNotNull()
@@ -86,8 +86,9 @@ def start_quarantining_job(
         quarantined = batch.where(refused).withColumnRenamed("sink_error", "error")
         set_aside(quarantined, job.path("quarantine"), token, "tick_seq")
         target.upsert(keyed(batch.where(~refused)), token, TICK_ARRIVAL)
-        outcomes = batch_outcomes(count_rows(batch).join(refusals, "batch_id", "left"))
-        set_aside(outcomes, job.path("batch_outcomes"), token)
+        status = F.when(refused, FAILED).otherwise(WRITTEN).alias("status")
+        outcomes = batch.select("batch_id", status, F.col("sink_error").alias("error"))
+        set_aside(outcomes, job.path("batch_outcomes"), token, "batch_id")
 
     delivery = Delivery(
         apply,
@@ -100,7 +101,7 @@ def start_quarantining_job(
 
 def upsert_latest(target: Index, order: Sequence[str], nulls: Nulls = "keep") -> Handler:
     """A batch handler that upserts the quotes that have a currency."""
-    return lambda batch, token: target.upsert(keyed(batch), token, order, nulls)
+    return lambda batch, token: target.upsert(keyed(batch), token, as_sent(order, batch), nulls)
 
 
 def merge_backlog(ticks: DataFrame, target: KeyedTable, rejects_path: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Publishing: from landed market responses, or from typed ticks, to one topic per asset."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +11,25 @@ from pyspark.sql.streaming import StreamingQuery
 from tickfold.operators.batches import distinct_ticks
 from tickfold.operators.joins import Lookup
 from tickfold.operators.messages import encode_messages, with_topic
+from tickfold.operators.ranges import consecutive_ranges
 from tickfold.operators.snapshots import (
-    explode_snapshots,
+    items_and_rejects,
     parse_snapshots,
     reject_reason,
     select_assets,
 )
 from tickfold.schemas import DEFAULT_ASSETS, MESSAGE, TOPIC_PREFIX
 from tickfold.sinks.messages import publisher_for
-from tickfold.sinks.tables import new_token, set_aside
+from tickfold.sinks.tables import AppendTable, new_token, set_aside
 from tickfold.sources.messages import MessageLog, MessageTable, scan_messages
-from tickfold.sources.snapshots import Landing, read_snapshots
+from tickfold.sources.snapshots import (
+    RESPONSE_IDENTITY,
+    Landing,
+    empty_responses,
+    in_ranges,
+    scan_landing,
+    with_digest,
+)
 from tickfold.sources.tables import read_table, spread, table_path
 from tickfold.streaming.runner import Delivery, Job, start_job, wait_for
 from tickfold.workspace import cached, output_folder
@@ -28,9 +37,11 @@ from tickfold.workspace import cached, output_folder
 # A message table also records where each message came from. A published message takes its
 # response's fetched_at as broker_ts, so that the log's order does not depend on when jobs ran.
 PUBLISHED_MESSAGE = f"{MESSAGE}, snapshot_id bigint, item_index int, collector_id bigint"
-PUBLISH_ORDER = ("broker_ts", "snapshot_id", "item_index")
+PUBLISH_ORDER = ("broker_ts", "snapshot_id", "collector_id", "item_index")
 REFILLED_MESSAGE = f"{MESSAGE}, tick_seq bigint"
 
+TICKS_PER_TASK = 1_000_000
+
 
 def start_publisher(
     spark: SparkSession,
@@ -45,43 +56,56 @@ def start_publisher(
     """Publish each quote object of newly landed responses, whole, to its asset's topic.
 
     Only ``asset_ids`` are published (all for ``None``), and with ``watchlists`` only those that
-    the response's own collector lists. Bodies that are no JSON array go to the job's rejects.
+    the response's own collector lists. Bodies that are no JSON array go to the job's rejects. A
+    large backlog is published in consecutive ranges of ``fetched_at``, each committed by itself.
     """
-    log = with_layout(target, PUBLISHED_MESSAGE)
-    publisher = publisher_for(spark, log, unique_by=["broker_ts", "snapshot_id"])
-    allowed = None
+    publisher = publisher_for(spark, with_layout(target, PUBLISHED_MESSAGE))
+    watched = None
     if watchlists is not None:
-        pairs = watchlists.select("collector_id", F.col("asset_id").alias("id")).distinct()
-        allowed = Lookup(pairs, ["collector_id", "id"])
-
-    def publish(parsed: DataFrame, token: str) -> None:
-        items = select_assets(explode_snapshots(parsed), asset_ids)
-        if allowed:
-            items = allowed.join(items, "left_semi")
-        messages = with_topic(items, prefix).drop("id")
-        messages = messages.withColumnsRenamed({"item": "payload", "fetched_at": "broker_ts"})
+        entries = watchlists.selectExpr("collector_id", "asset_id AS id", "true AS is_watched")
+        watched = Lookup(entries.distinct(), ["collector_id", "id"])
+
+    def split(backlog: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+        if (empty := empty_responses(spark, source)) is not None:
+            rejects = AppendTable(spark, job.path("rejects"), "snapshot_id bigint, digest bigint")
+            empty = rejects.without_stored(with_digest(empty), *RESPONSE_IDENTITY)
+            if not empty.isEmpty():
+                yield new_token(), empty
+        yield from in_ranges(source, backlog, "fetched_at")
+
+    def prepare(responses: DataFrame) -> DataFrame:
+        stamped = with_digest(responses).withColumn("broker_ts", F.col("fetched_at"))
+        fresh = publisher.unpublished(spread(stamped), "broker_ts", "snapshot_id", "collector_id")
+        rows = select_assets(items_and_rejects(parse_snapshots(fresh)), asset_ids)
+        if watched:
+            rows = watched.join(rows, "left").where("is_watched OR item IS NULL").drop("is_watched")
+        return rows
+
+    def publish(rows: DataFrame, token: str) -> None:
+        items = with_topic(rows.where("item IS NOT NULL"), prefix)
+        messages = items.select("topic", F.col("item").alias("payload"), *PUBLISH_ORDER)
         publisher.write_messages(messages, token, PUBLISH_ORDER)
 
-    delivery = Delivery(
-        publish,
-        prepare=lambda snapshots: parse_snapshots(spread(snapshots)),
-        reject_reason=reject_reason(),
-        identity="snapshot_id",
-    )
-    return start_job(read_snapshots(spark, source, streaming=True), job, delivery)
+    delivery = Delivery(publish, prepare, reject_reason(), RESPONSE_IDENTITY, split)
+    return start_job(scan_landing(spark, source, streaming=True), job, delivery)
 
 
 def refill_topics(
     ticks: DataFrame, target: MessageLog, rejects_path: str, prefix: str = TOPIC_PREFIX
 ) -> None:
-    """Publish typed ticks in ``tick_seq`` order. Ticks without an id have no topic: rejects."""
-    log = with_layout(target, REFILLED_MESSAGE)
-    publisher, token = publisher_for(ticks.sparkSession, log, unique_by=["tick_seq"]), new_token()
-    with cached(distinct_ticks(ticks)) as once:
-        set_aside(once.where("id IS NULL"), rejects_path, token, "tick_seq")
-        messages = encode_messages(once.where("id IS NOT NULL"), prefix)
-        stamped = messages.withColumn("broker_ts", F.current_timestamp())
-        publisher.write_messages(stamped, token, ["tick_seq"])
+    """Publish typed ticks in ``tick_seq`` order, in consecutive ranges with one commit each.
+
+    Ticks without an id have no topic, and go to the rejects.
+    """
+    publisher = publisher_for(ticks.sparkSession, with_layout(target, REFILLED_MESSAGE))
+    for part in consecutive_ranges(ticks, "tick_seq", TICKS_PER_TASK):
+        fresh = publisher.unpublished(ticks.where(part.holds("tick_seq")), "tick_seq")
+        token = new_token()
+        with cached(distinct_ticks(fresh)) as once:
+            set_aside(once.where("id IS NULL"), rejects_path, token, "tick_seq")
+            messages = encode_messages(once.where("id IS NOT NULL"), prefix)
+            stamped = messages.withColumn("broker_ts", F.lit(datetime.now(timezone.utc)))
+            publisher.write_messages(stamped, token, ["broker_ts", "tick_seq"])
 
 
 def with_layout(log: MessageLog, schema: str) -> MessageLog:

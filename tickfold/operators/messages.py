@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickfold.functions.json_text import to_json_exact
 from tickfold.operators.joins import Lookup
-from tickfold.schemas import TICK_FIELDS, TOPIC_PREFIX
+from tickfold.schemas import SENT_ORDER, TICK_FIELDS, TOPIC_PREFIX
 
 PARTITION_KEY = ("topic", "partition_id")
 
@@ -34,6 +34,14 @@ def encode_messages(ticks: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
     return with_topic(ticks, prefix).withColumn("payload", payload).drop(*TICK_FIELDS)
 
 
+def as_sent(order: Sequence[str], messages: DataFrame) -> list[str]:
+    """``order``, with the publisher's own order before the broker's time if messages carry it."""
+    names = list(order)
+    if SENT_ORDER in messages.columns and "broker_ts" in names:
+        names.insert(names.index("broker_ts"), SENT_ORDER)
+    return names
+
+
 def payload_bytes() -> Column:
     """A message's length in bytes; 0 for a null payload."""
     return F.coalesce(F.octet_length("payload"), F.lit(0)).cast("long")

@@ -1,41 +1,51 @@
-"""Publishing routed messages, to a Kafka cluster or to a Parquet message table."""
+"""Publishing routed messages, to a Kafka cluster or to a Parquet message table.
+
+A publisher reads its messages several times, so they should be cached or materialized.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickfold.operators.cuts import whole_number
 from tickfold.operators.joins import Lookup
 from tickfold.operators.messages import PARTITION_KEY, end_offsets
-from tickfold.operators.series import Series, running_rank
-from tickfold.schemas import OFFSETS
+from tickfold.operators.series import Series, earlier_sum
+from tickfold.schemas import OFFSETS, SENT_ORDER
 from tickfold.sinks.tables import AppendTable, VersionedTable
 from tickfold.sources.messages import Broker, MessageLog, MessageTable
-from tickfold.workspace import cached, materialize
+from tickfold.workspace import materialize
 
 
 class BrokerPublisher:
     """Sends messages to Kafka, at least once.
 
     Tasks send their shares in order but side by side, so a busy topic's backlog can interleave.
-    Each topic's newest message is held back until the rest are in, because whatever arrives last
-    stays in the latest-quote index.
+    Every record therefore carries its place in the header ``sent_order``, by which the consumers
+    upsert. For readers that ignore it, each topic's newest message is still sent last.
     """
 
     def __init__(self, broker: Broker):
         self._broker = broker
 
+    def unpublished(self, rows: DataFrame, *key: str) -> DataFrame:
+        """All ``rows``, since a broker cannot be asked what it holds."""
+        return rows
+
     def write_messages(self, messages: DataFrame, token: str, order: Sequence[str]) -> None:
         """Send each ``payload`` to its ``topic`` without a key, and wait for the broker."""
         place = ["topic", *order]
-        with cached(messages.select(*place, "payload")) as batch:
-            ends = batch.groupBy("topic").agg(F.max(F.struct(*order)).alias("end"))
-            newest = Lookup(materialize(ends.select("topic", "end.*")), place)
-            self._send(newest.join(batch, "left_anti").orderBy(place))
-            self._send(newest.join(batch, "left_semi"))
-
-    def _send(self, messages: DataFrame) -> None:
-        records = messages.select("topic", F.col("payload").cast("binary").alias("value"))
+        ends = messages.groupBy("topic").agg(F.max(F.struct(*order)).alias("end"))
+        newest = Lookup(materialize(ends.select("topic", "end.*")), place)
+        self._send(newest.join(messages, "left_anti").orderBy(place), order)
+        self._send(newest.join(messages, "left_semi"), order)
+
+    def _send(self, messages: DataFrame, order: Sequence[str]) -> None:
+        place = F.to_json(F.array(*(whole_number(messages, name) for name in order)))
+        header = F.struct(F.lit(SENT_ORDER).alias("key"), place.cast("binary").alias("value"))
+        value = F.col("payload").cast("binary").alias("value")
+        records = messages.select("topic", value, F.array(header).alias("headers"))
         options = self._broker.connection_options()
         records.write.save(format=self._broker.connector, mode="append", **options)
 
@@ -48,27 +58,27 @@ class TablePublisher:
     Parquet's dictionaries and page indexes.
     """
 
-    def __init__(self, spark: SparkSession, table: MessageTable, unique_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, table: MessageTable):
         self._log = AppendTable(spark, table.path, table.schema)
         self._ends = VersionedTable(spark, f"{table.path}/_end_offsets", OFFSETS)
-        self._unique_by = unique_by
         self._log.folder.create()
 
+    def unpublished(self, rows: DataFrame, *key: str) -> DataFrame:
+        """The ``rows`` whose ``key`` no message in the log has."""
+        return self._log.without_stored(rows, *key)
+
     def write_messages(self, messages: DataFrame, token: str, order: Sequence[str]) -> None:
         """Append messages with ``topic``, ``broker_ts`` and ``payload``, numbered by ``order``."""
         if self._log.holds(token):
             return
-        if self._unique_by:
-            messages = self._log.without_stored(messages, *self._unique_by)
         records = messages.withColumns(
             {"partition_id": F.lit(0).cast("long"), "payload": F.col("payload").cast("binary")}
         )
-        with cached(records):
-            series = Series.by_quantiles(records, ["topic"], order)
-            numbered = series.with_running(self._with_last_offset(records), _no=running_rank())
-            offset = F.coalesce("last_offset", F.lit(-1)) + F.col("_no")
-            numbered = numbered.withColumn("msg_offset", offset)
-            self._log.append(numbered.sortWithinPartitions("topic", "msg_offset"), token)
+        series = Series.by_quantiles(records, ["topic"], order)
+        numbered = series.with_running(self._with_last_offset(records), _no=earlier_sum(F.lit(1)))
+        offset = F.zeroifnull(F.col("last_offset") + 1) + F.col("_no")
+        numbered = numbered.withColumn("msg_offset", offset)
+        self._log.append(numbered.sortWithinPartitions("topic", "msg_offset"), token)
 
     def _with_last_offset(self, records: DataFrame) -> DataFrame:
         """Add where each topic ends, from a small table that is caught up one write at a time."""
@@ -81,10 +91,6 @@ class TablePublisher:
         return Lookup(self._ends.read(), PARTITION_KEY).join(records, "left")
 
 
-def publisher_for(
-    spark: SparkSession, target: MessageLog, unique_by: Sequence[str] = ()
-) -> BrokerPublisher | TablePublisher:
-    """The publisher for a log. A table skips messages whose ``unique_by`` it already holds."""
-    if isinstance(target, Broker):
-        return BrokerPublisher(target)
-    return TablePublisher(spark, target, unique_by)
+def publisher_for(spark: SparkSession, target: MessageLog) -> BrokerPublisher | TablePublisher:
+    """The publisher for a log."""
+    return BrokerPublisher(target) if isinstance(target, Broker) else TablePublisher(spark, target)
