@@ -3,8 +3,10 @@ import os
 import pytest
 
 from tests.odd_feed import build_feed
-from tests.rows import land
+from tests.rows import at, land
+from tests.stand_ins import document_store, record_file
 from tickfold.session import build_session
+from tickfold.sinks.index import SearchIndex
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +59,21 @@ def odd_dir(odd_feed, tmp_path_factory):
 def data_dir(request):
     """Each of the two data folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def stand_in(spark):
+    """The name of a connector that writes rows to a file, and serves Kafka records."""
+    connector = record_file(at())
+    spark.dataSource.register(connector)
+    return connector.name()
+
+
+@pytest.fixture
+def search_index(spark, tmp_path):
+    """An empty search index behind a stand-in connector."""
+    connector = document_store()
+    spark.dataSource.register(connector)
+    (tmp_path / "search").mkdir()
+    options = {"folder": str(tmp_path / "search")}
+    return SearchIndex("http://search", options=options, connector=connector.name())

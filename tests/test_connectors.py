@@ -6,23 +6,21 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import (
-    DataSource,
-    DataSourceWriter,
-    SimpleDataSourceStreamReader,
-    WriterCommitMessage,
-)
-
-from tests.rows import at, frame, values
-from tickfold.jobs.history import start_history_job
+
+from tests.rows import at, frame, land, quote, values
+from tests.stand_ins import sent
+from tickfold.jobs.history import load_history_database, start_history_job
 from tickfold.jobs.latest import MESSAGE_ORDERS, start_latest_job
+from tickfold.jobs.publish import start_publisher
+from tickfold.jobs.repair import replay
 from tickfold.schemas import DOCUMENT, HISTORY, LATEST_TOPICS
 from tickfold.sinks.database import DatabaseTable, in_process_database
-from tickfold.sinks.index import SearchIndex
+from tickfold.sinks.index import KeyedTable, SearchIndex
 from tickfold.sinks.messages import publisher_for
 from tickfold.sources.messages import Broker
+from tickfold.sources.snapshots import Landing
 from tickfold.streaming.consumer import Subscription
-from tickfold.streaming.runner import Job
+from tickfold.streaming.runner import Job, wait_for
 
 
 @pytest.fixture
@@ -30,58 +28,6 @@ def database(spark):
     return DatabaseTable(spark, in_process_database(spark), connections=3)
 
 
-@pytest.fixture(scope="module")
-def stand_in(spark):
-    """A connector that serves one Kafka record per subscribed topic, and writes rows to a file."""
-
-    class Reader(SimpleDataSourceStreamReader):
-        def __init__(self, topics, time):
-            self.records = [
-                (None, json.dumps({"id": topic}).encode(), topic, 0, 5, time) for topic in topics
-            ]
-
-        def initialOffset(self):
-            return {"n": 0}
-
-        def read(self, start):
-            return iter(self.records[start["n"] :]), {"n": len(self.records)}
-
-        def readBetweenOffsets(self, start, end):
-            return iter(self.records[start["n"] : end["n"]])
-
-    class Writer(DataSourceWriter):
-        def __init__(self, path):
-            self.path = path
-
-        def write(self, rows):
-            with open(self.path, "a") as out:
-                for row in rows:
-                    print(json.dumps(row.asDict(), default=lambda raw: raw.decode()), file=out)
-            return WriterCommitMessage()
-
-    start = at()
-
-    class StandIn(DataSource):
-        def schema(self):
-            return (
-                "key binary, value binary, topic string, partition int, offset bigint, "
-                "timestamp timestamp"
-            )
-
-        def simpleStreamReader(self, schema):
-            return Reader(self.options["subscribe"].split(","), start)
-
-        def writer(self, schema, overwrite):
-            return Writer(self.options["file"])
-
-    spark.dataSource.register(StandIn)
-    return StandIn.name()
-
-
-def sent(path):
-    return [json.loads(line) for line in path.read_text().splitlines()]
-
-
 def test_the_database_keeps_text_times_repeats_and_nulls(spark, database):
     rows = [
         (None, None, None, None, None),
@@ -120,6 +66,35 @@ def test_rows_that_a_retried_task_staged_twice_are_loaded_once(spark, database,
     assert (len(stagings), database.read().count()) == (2, 1)
 
 
+def test_a_load_in_chunks_goes_on_after_a_failure_between_them(
+    spark, odd_feed, odd_dir, monkeypatch
+):
+    database = DatabaseTable(spark, in_process_database(spark), rows_per_commit=200)
+    commit, tokens = DatabaseTable._commit, []
+
+    def failing_on_the_third(self, connection, token):
+        tokens.append(token)
+        if len(tokens) == 3:
+            raise ConnectionError("connection reset")
+        commit(self, connection, token)
+
+    monkeypatch.setattr(DatabaseTable, "_commit", failing_on_the_third)
+    with pytest.raises(ConnectionError):
+        load_history_database(spark, odd_dir, database)
+    n_ticks = len(odd_feed["tick_batches"])
+    assert 0 < database.read().count() < n_ticks
+    load_history_database(spark, odd_dir, database)
+    assert database.read().count() == n_ticks
+    assert len(tokens) - 1 == len(set(tokens)) == math.ceil(n_ticks / 200)
+
+
+def test_one_date_in_1970_leaves_the_read_back_balanced(spark, database):
+    times = [None, at(days=-19_900), *(at(minutes=7 * n) for n in range(898))]
+    database.append(frame(spark, HISTORY, [("a", time, 1.0, 1.0, 1.0) for time in times]), "batch")
+    parts = database.read().groupBy(F.spark_partition_id()).count()
+    assert [size for (size,) in values(parts, "count")] == pytest.approx([300] * 3, abs=5)
+
+
 def test_the_database_is_named_by_session_settings():
     # The password is made up for the test.
     settings = {"url": "jdbc:postgresql://db/quotes", "table": "prices", "password": "made-up"}
@@ -164,7 +139,28 @@ def test_a_broker_is_sent_keyless_messages_in_order(spark, stand_in, tmp_path):
     rows = [("t", 2, "é"), ("t", 1, "a")]
     messages = frame(spark, "topic string, n bigint, payload string", rows)
     publisher_for(spark, broker).write_messages(messages, "token", ["n"])
-    assert sent(tmp_path / "sent") == [{"topic": "t", "value": "a"}, {"topic": "t", "value": "é"}]
+    assert sent(tmp_path / "sent") == [
+        {"topic": "t", "value": payload, "headers": [{"key": "sent_order", "value": place}]}
+        for payload, place in (("a", "[1]"), ("é", "[2]"))
+    ]
+
+
+def test_the_index_follows_the_order_of_publishing_not_of_delivery(spark, stand_in, tmp_path):
+    broker = Broker("broker:9092", {"file": str(tmp_path / "sent")}, connector=stand_in)
+    quotes = [quote("bitcoin", price, market_cap=cap) for price, cap in ((1, 1), (2, 2), (3, None))]
+    responses = [(n, 0, at(), json.dumps([each])) for n, each in enumerate(quotes)]
+    landing = Landing(land(tmp_path, "market_snapshots", responses))
+    wait_for(start_publisher(spark, landing, broker, Job.at(tmp_path / "publish")))
+    records = (tmp_path / "sent").read_text().splitlines()
+    (tmp_path / "sent").write_text("\n".join(reversed(records)))
+
+    index, job = KeyedTable(spark, tmp_path / "index"), Job.at(tmp_path, every="100 milliseconds")
+    query = start_latest_job(spark, Subscription(broker, LATEST_TOPICS), index, job)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(index.read(), "price", "market_cap") == [(3, 2)]
 
 
 def test_each_topics_newest_message_is_sent_after_the_backlog(spark, stand_in, tmp_path):
@@ -201,6 +197,28 @@ def test_a_search_index_is_sent_no_number_that_json_cannot_hold(spark, stand_in,
     ]
 
 
+def test_a_quarantine_is_replayed_into_a_search_index(spark, search_index, tmp_path):
+    def quotes(rows):
+        return frame(spark, f"n bigint, batch_id bigint, {DOCUMENT}", rows)
+
+    assert search_index.read().isEmpty()
+    stored = [(1, 0, "behind", at(), 1.0, 1.0, None), (9, 2, "ahead", at(hours=2), 9.0, None, None)]
+    search_index.upsert(quotes(stored), "token", ["n"])
+    lost = [(5, 1, asset, at(hours=1), 5.0, 5.0, None) for asset in ("behind", "ahead", "missing")]
+    repaired = replay(quotes(lost), search_index, ("n",), f"{tmp_path}/replayed")
+
+    assert values(repaired, "currency", "damaged_price") == [
+        ("ahead", 9),
+        ("behind", 1),
+        ("missing", None),
+    ]
+    assert values(search_index.read()) == [
+        ("ahead", at(hours=2), 9, 5, None),
+        ("behind", at(hours=1), 5, 5, None),
+        ("missing", at(hours=1), 5, 5, None),
+    ]
+
+
 def test_a_search_index_cannot_be_ordered_by_event_time(spark, tmp_path):
     subscription, index = Subscription(Broker("broker:9092")), SearchIndex("http://search")
     with pytest.raises(ValueError, match="event time"):

@@ -1,9 +1,12 @@
 """The price history as a table in a relational database."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
+import numpy as np
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from tickfold.operators.quotes import QUOTE_KEY, QUOTE_VALUES
 from tickfold.schemas import HISTORY, SINK_NAME
 from tickfold.sinks.tables import new_token
 from tickfold.sources.tables import empty_table
+from tickfold.workspace import scratch_folder
 
 SETTINGS_PREFIX = "spark.tickfold.jdbc."
 
@@ -26,7 +30,8 @@ class DatabaseTable:
 
     History rows have no key, so a plain JDBC append would store a retried task or a replayed batch
     twice. Here at most ``connections`` tasks fill a staging table, and one transaction then moves
-    the rows over and enters the batch's token in the table ``<table>_loads``.
+    the rows over and enters their token in the table ``<table>_loads``. A batch of more than
+    ``rows_per_commit`` rows is loaded in chunks, each with a transaction and a token of its own.
     """
 
     spark: SparkSession = field(repr=False)
@@ -35,6 +40,7 @@ class DatabaseTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     rows_per_call: int = 10_000
+    rows_per_commit: int = 2_000_000
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "DatabaseTable":
@@ -51,7 +57,7 @@ class DatabaseTable:
         return cls(spark, url, settings.pop("table", SINK_NAME), settings)
 
     def append(self, rows: DataFrame, token: str) -> None:
-        """Insert the five history columns, all or nothing, unless this token was loaded before.
+        """Insert the five history columns, except the chunks loaded under this token before.
 
         Only PostgreSQL can hold NaN and infinities; elsewhere they are stored as null.
         """
@@ -61,29 +67,61 @@ class DatabaseTable:
 
         self._create(self.table, HISTORY)
         self._create(self._ledger, "token string", createTableColumnTypes="token VARCHAR(99)")
+        n_chunks = math.ceil(history.count() / self.rows_per_commit)
+        if n_chunks <= 1:
+            self._load(history, token)
+            return
+        # A row's chunk follows from its content, so a retry cuts the batch the same way.
+        chunked = history.withColumn("chunk", F.pmod(F.xxhash64(*history.columns), F.lit(n_chunks)))
+        with scratch_folder(self.spark) as path:
+            chunked.hint("rebalance", "chunk").write.partitionBy("chunk").parquet(path)
+            chunks = self.spark.read.schema(chunked.schema).parquet(path)
+            for n in range(n_chunks):
+                self._load(chunks.where(F.col("chunk") == n).drop("chunk"), f"{token}-{n}")
+
+    def read(self) -> DataFrame:
+        """The stored rows, fetched in parallel by ranges of ``dates`` that hold equally many."""
+        self._create(self.table, HISTORY)
+        options = self._options()
+        dates, points = self._quoted("dates"), self._balanced_points()
+        if not points:
+            return self.spark.read.jdbc(self.url, self.table, properties=options)
+        predicates = [
+            f"{dates} < {points[0]} OR {dates} IS NULL",
+            *(f"{dates} >= {low} AND {dates} < {high}" for low, high in pairwise(points)),
+            f"{dates} >= {points[-1]}",
+        ]
+        return self.spark.read.jdbc(self.url, self.table, predicates=predicates, properties=options)
+
+    def _load(self, chunk: DataFrame, token: str) -> None:
+        """Insert rows all or nothing, unless this token was loaded before."""
         with self._connect() as connection:
             if self._is_loaded(connection, token):
                 return
-            n_rows = history.count()
+            n_rows = chunk.count()
             for _ in range(LOAD_ATTEMPTS):
                 with self._staging_table(connection) as staging:
-                    self._insert(history, staging)
+                    self._insert(chunk, staging)
                     if self._copy_over(connection, staging) == n_rows:
                         self._commit(connection, token)
                         return
-        raise RuntimeError(f"could not stage exactly {n_rows} rows; nothing was loaded")
+        raise RuntimeError(f"could not stage exactly {n_rows} rows; none of them was loaded")
 
-    def read(self) -> DataFrame:
-        """The stored rows, fetched in parallel by ranges of ``dates``."""
-        self._create(self.table, HISTORY)
+    def _balanced_points(self) -> list[str]:
+        """Rising time literals at the quantiles of ``dates``, interpolated from counts per day."""
         dates = self._quoted("dates")
-        span = f"SELECT MIN({dates}) AS oldest, MAX({dates}) AS newest FROM {self.table}"
-        ends = self.spark.read.load(format="jdbc", **self._options(query=span))
-        low, high = ends.select(*(F.col(name).cast("string") for name in ends.columns)).first()
-        options = self._options(dbtable=self.table)
-        if low != high:
-            options |= {"partitionColumn": "dates", "lowerBound": low, "upperBound": high}
-        return self.spark.read.load(format="jdbc", **options)
+        dated = f"SELECT CAST({dates} AS DATE) AS d, {dates} AS t FROM {self.table}"
+        daily = f"SELECT MIN(t) AS low, MAX(t) AS high, COUNT(t) AS n FROM ({dated}) x GROUP BY d"
+        days = self.spark.read.load(format="jdbc", **self._options(query=daily)).where("n > 0")
+        spans = sorted(days.select(F.unix_millis("low"), F.unix_millis("high"), "n").collect())
+        if not spans:
+            return []
+        times = [end for low, high, _ in spans for end in (low, high)]
+        rows_before = np.cumsum([count for *_, n in spans for count in (0, int(n))])
+        shares = np.linspace(0, rows_before[-1], self.connections + 1)[1:-1]
+        spell = self.spark._jvm.java.sql.Timestamp
+        points = np.interp(shares, rows_before, times)
+        return sorted({f"{{ts '{spell(int(point)).toString()}'}}" for point in points})
 
     @property
     def _ledger(self) -> str:

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickfold.functions.numbers import finite_or_null
@@ -11,6 +12,7 @@ from tickfold.operators.latest import DOCUMENT_KEY, DOCUMENT_VALUES, SET_BY, Nul
 from tickfold.operators.quotes import QUOTE_VALUES
 from tickfold.schemas import DOCUMENT, SINK_NAME
 from tickfold.sinks.tables import VersionedTable
+from tickfold.workspace import materialize
 
 
 class KeyedTable:
@@ -38,6 +40,19 @@ class KeyedTable:
         table = self._with_positions
         table.replace(latest_by_key(quotes, order, nulls=nulls, stored=table.read()), token)
 
+    def amend(self, documents: DataFrame, token: str) -> None:
+        """Store the non-null values of ``documents``, one per currency, over those held."""
+        stored = self._documents.read_as_written()
+        news = documents.select(DOCUMENT_KEY, F.struct(*DOCUMENT_VALUES).alias("new"))
+        merged = {name: F.coalesce(f"new.{name}", name) for name in DOCUMENT_VALUES}
+        amended = stored.join(news, DOCUMENT_KEY, "full").withColumns(merged)
+        self._view(stored.schema).replace(amended, token)
+
+    def delete(self, keys: DataFrame, token: str) -> None:
+        """Remove the document of each ``currency`` in ``keys``."""
+        stored = self._documents.read_as_written()
+        self._view(stored.schema).replace(stored.join(keys, DOCUMENT_KEY, "left_anti"), token)
+
     def read(self) -> DataFrame:
         """The current documents."""
         return self._documents.read()
@@ -53,7 +68,7 @@ class KeyedTable:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """An index in Elasticsearch, written through its Spark connector.
+    """An index in Elasticsearch, reached through its Spark connector.
 
     Each batch is reduced to one document per currency first, so that tasks never race for a hot
     document. The store merges the non-null fields of each batch in the order of the batches.
@@ -82,9 +97,35 @@ class SearchIndex:
 
         NaN and infinities count as null: the store refuses them, which would fail every retry too.
         """
-        storable = quotes.withColumns({name: finite_or_null(name) for name in QUOTE_VALUES})
-        documents = latest_by_key(storable, order, nulls=nulls).drop(SET_BY)
-        documents.write.save(format=self.connector, mode="append", **self.write_options(nulls))
+        self.amend(latest_by_key(_storable(quotes), order, nulls=nulls), token, nulls)
+
+    def amend(self, documents: DataFrame, token: str, nulls: Nulls = "keep") -> None:
+        """Send ``documents``, one per currency, to be merged into those stored."""
+        writer = _storable(documents).select(DOCUMENT_KEY, *DOCUMENT_VALUES).write
+        writer.save(format=self.connector, mode="append", **self.write_options(nulls))
+
+    def delete(self, keys: DataFrame, token: str) -> None:
+        """Remove the document of each ``currency`` in ``keys``."""
+        options = self.write_options() | {"es.write.operation": "delete"}
+        keys.select(DOCUMENT_KEY).write.save(format=self.connector, mode="append", **options)
+
+    def read(self) -> DataFrame:
+        """A copy of the documents as they stand now, which later writes do not change.
+
+        Without a mapping, the store keeps times as the epoch milliseconds that the connector sends,
+        and knows no field that was always null.
+        """
+        spark = SparkSession.active()
+        address = {"es.nodes": self.nodes, "es.resource": self.index}
+        options = address | {"es.index.read.missing.as.empty": "true"} | dict(self.options)
+        stored = spark.read.load(format=self.connector, **options)
+        if dict(stored.dtypes).get("timestamp") == "bigint":
+            stored = stored.withColumn("timestamp", F.timestamp_millis("timestamp"))
+        return materialize(stored.to(StructType.fromDDL(DOCUMENT)))
+
+
+def _storable(quotes: DataFrame) -> DataFrame:
+    return quotes.withColumns({name: finite_or_null(name) for name in QUOTE_VALUES})
 
 
 Index = KeyedTable | SearchIndex
