@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import run_statement
 from tests.rows import at, frame, land, values
+from tickfold.models import clusters
 from tickfold.models.bot import MAX_AGE, run_bot, run_half_hour_bot
 from tickfold.models.clusters import FEATURES, cluster_assets
 from tickfold.models.direction import bot_direction_forecast
@@ -154,6 +155,36 @@ def test_every_distinct_point_gets_a_cluster_among_many_copies(spark, tmp_path,
     assert sorted(cluster_no for cluster_no, _ in found) == list(range(n_distinct))
 
 
+def test_unsettled_clusters_are_never_returned(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_assets(spark, sample_dir)
+
+
+def test_both_forecasts_hold_up_on_a_freshly_generated_market(spark, tmp_path):
+    """The last return is all that tells the direction here, so the yardstick is the true odds."""
+    dice, rows, odds = np.random.default_rng(11), [], {}
+    for asset in range(30):
+        level, step, mood, scale = 0.0, 0.0, 0.0, 10 ** dice.uniform(-3, -1.5)
+        for bar in range(9 * 48):
+            mood = 0.95 * mood + dice.normal(0, 0.15)
+            step = 0.3 * step + dice.normal(0, scale * math.exp(mood))
+            level += step
+            odds[f"a{asset}", at(minutes=30 * bar)] = step / scale / math.exp(mood)
+            rows.append((f"a{asset}", at(minutes=30 * bar), math.exp(level), 1.0, 1.0))
+    land(tmp_path, "price_history", rows)
+
+    rises = as_pandas(bot_direction_forecast(spark, tmp_path)).dropna()
+    labels = rises.went_up.astype(bool)
+    rises["odds"] = [odds[bar] for bar in zip(rises.currency, rises.bar_start)]
+    reached, best = (area_under_curve(rises[name], labels) - 0.5 for name in ("p_up", "odds"))
+    assert reached > 0.9 * best > 0.1
+    moves = as_pandas(bot_volatility_forecast(spark, tmp_path)).dropna()
+    guesses = (moves.forecast, moves.last_move, moves.next_move.median())
+    error, *baselines = ((moves.next_move - guess).abs().median() for guess in guesses)
+    assert error < min(baselines)
+
+
 def trending_history(spark, n_bars):
     """Two assets whose trends turn every 16 half-hours, and one that never moves."""
     rows, level = [], 0
@@ -189,6 +220,17 @@ def test_the_bot_follows_trends_decides_once_and_reuses_its_models(spark, tmp_pa
     assert RecordLog(spark, tmp_path / "direction").read("cutoff bigint").count() == 1
 
 
+def test_the_bot_uses_no_later_price_and_no_stray_row_moves_its_clock(spark, tmp_path):
+    now, history = at(minutes=30 * 200), trending_history(spark, 200)
+    stray = frame(spark, HISTORY, [("flat", at(days=9), 1.0, 1.0, 1.0)])
+    documents = [(name, at(days=9), 77.0, None, None) for name in ("rising", "new")]
+    decided = run_bot(history.union(stray), frame(spark, DOCUMENT, documents), tmp_path)
+    assert values(decided, "decided_at", "currency", "price", "action") == [
+        (now, "new", None, "skip"),
+        (now, "rising", pytest.approx(1.01**8), "buy"),
+    ]
+
+
 def test_the_bot_gives_every_odd_document_a_valid_decision(spark, odd_feed, odd_dir):
     decided = as_pandas(run_half_hour_bot(spark, odd_dir))
     assert sorted(decided.currency) == sorted(row[0] for row in odd_feed["latest_index"])

@@ -11,15 +11,15 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.clock import DAY, HALF_HOUR, HOUR, SECOND
+from tickfold.functions.clock import DAY, HALF_HOUR, HOUR, SECOND, period_no
 from tickfold.functions.numbers import is_positive
 from tickfold.models.direction import DirectionModel, direction_features
-from tickfold.models.holdout import newest_quote_time
 from tickfold.models.volatility import VolatilityModel, volatility_features
+from tickfold.operators.quotes import last_price, priced_rows
 from tickfold.sinks.records import RecordLog
 from tickfold.sinks.tables import AppendTable
 from tickfold.sources.tables import read_table, stored_documents
-from tickfold.workspace import output_folder
+from tickfold.workspace import materialize, output_folder
 
 DECISION = (
     "decided_at timestamp, currency string, price double, p_up double, expected_move double, "
@@ -48,23 +48,37 @@ def run_bot(
 ) -> DataFrame:
     """Decide on the last half-hour that ended by ``as_of``, and return those decisions.
 
-    Without ``as_of`` that is the half-hour of the history's newest quote. Each half-hour is
-    decided once, so running again changes nothing. The models below ``folder`` are refitted daily;
-    other runs compute features from little more than the last day.
+    Without ``as_of`` that is the history's ``last_fed_bar``. No price quoted after it is used. Each
+    half-hour is decided once, so running again changes nothing. The models below ``folder`` are
+    refitted daily; other runs compute features from little more than the last day.
     """
     if as_of is None:
-        now = (newest_quote_time(history) // HALF_HOUR + 1) * HALF_HOUR
+        now = (last_fed_bar(history) + 1) * HALF_HOUR
     else:
         now = int(as_of.timestamp()) * SECOND // HALF_HOUR * HALF_HOUR
     decisions = AppendTable(history.sparkSession, f"{folder}/decisions", DECISION)
     token = f"as_of_{now}"
     if not decisions.holds(token):
         known = history.where(F.col("dates") < _instant(now))
-        signals = documents.join(_signals(known, now, folder), "currency", "left")
+        prices = _prices_at(now, documents, known)
+        signals = prices.join(_signals(known, now, folder), "currency", "left")
         decisions.append(decide(signals, now), token)
     return decisions.read(token)
 
 
+def last_fed_bar(history: DataFrame) -> int:
+    """The newest half-hour in which the feed was running; 0 for a history without usable quotes.
+
+    It must follow another that has quotes, and quote at least half as many assets as the median
+    half-hour. A stray row dated in the future thus does not move the clock.
+    """
+    bars = priced_rows(history).groupBy(period_no("dates", HALF_HOUR).alias("bar"))
+    bars = materialize(bars.agg(F.count_distinct("currency").alias("n_assets")))
+    busy = bars.where(2 * F.col("n_assets") >= bars.agg(F.median("n_assets")).scalar())
+    following = busy.join(bars.selectExpr("bar + 1 AS bar", "bar AS before"), "bar", "left")
+    return following.selectExpr("coalesce(max(before) + 1, max(bar), 0)").first()[0]
+
+
 def decide(signals: DataFrame, now: int) -> DataFrame:
     """Add an ``action`` (buy, sell, hold, or skip for lack of current data) and its ``stake``.
 
@@ -72,7 +86,7 @@ def decide(signals: DataFrame, now: int) -> DataFrame:
     """
     current = (
         is_positive("price")
-        & (F.unix_micros("timestamp") >= now - MAX_AGE)
+        & F.unix_micros("timestamp").between(now - MAX_AGE, now)
         & F.col("p_up").isNotNull()
         & F.col("expected_move").isNotNull()
     )
@@ -90,6 +104,18 @@ def decide(signals: DataFrame, now: int) -> DataFrame:
     )
 
 
+def _prices_at(now: int, documents: DataFrame, known: DataFrame) -> DataFrame:
+    """Each document's price and time or, if it is ahead of ``now``, the last ``known`` ones."""
+    recent = priced_rows(known).where(F.col("dates") >= _instant(now - MAX_AGE))
+    last = F.struct(F.max("dates").alias("timestamp"), last_price().alias("price"))
+    quote = F.when(F.col("timestamp") > _instant(now), F.col("last"))
+    return (
+        documents.join(recent.groupBy("currency").agg(last.alias("last")), "currency", "left")
+        .select("currency", quote.otherwise(F.struct("timestamp", "price")).alias("quote"))
+        .select("currency", "quote.*")
+    )
+
+
 def _signals(history: DataFrame, now: int, folder: str) -> DataFrame:
     """Each currency's newest ``p_up``, ``flat_share`` and ``expected_move``."""
     rises, bars = _current(DirectionModel, direction_features, history, now, f"{folder}/direction")

@@ -22,7 +22,9 @@ MIN_ROWS = 10
 
 # Fitting ends once fewer than this share of the assets would still change their cluster.
 SETTLED_SHARE = 0.02
-MAX_PASSES = 100
+
+# Lloyd's steps always settle. Far beyond any real need, this only turns a cycle into an error.
+MAX_PASSES = 10_000
 
 # A feature whose standard deviation is below this counts as constant.
 MIN_SPREAD = 1e-12
@@ -62,7 +64,7 @@ def fit_centres(points: DataFrame, n_points: int, k: int) -> np.ndarray:
         if n_moved < SETTLED_SHARE * n_points:
             return candidate
         candidate = centres if len(means) == len(centres) else None
-    return means
+    raise RuntimeError(f"the clusters did not settle in {MAX_PASSES} passes")
 
 
 def nearest(centres: np.ndarray) -> Column:

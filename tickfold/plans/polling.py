@@ -55,7 +55,10 @@ def polling_gaps(snapshots: DataFrame) -> DataFrame:
 
 
 def count_responses(snapshots: DataFrame) -> DataFrame:
-    """Per collector, its responses by outcome and the time of its last good one."""
+    """Per collector, its responses by outcome and the time of its last good one.
+
+    The outcomes add up. ``n_other`` counts the JSON bodies that are no array and name no error.
+    """
     status = F.col("status")
     return (
         check_snapshots(snapshots)
@@ -66,6 +69,8 @@ def count_responses(snapshots: DataFrame) -> DataFrame:
             F.count_if(F.col("error_code") == RATE_LIMITED).alias("n_rate_limited"),
             F.count_if(F.col("error_code") != RATE_LIMITED).alias("n_service_errors"),
             F.count_if(status.isin("blank", "not_json")).alias("n_broken"),
+            F.count_if(status == "empty").alias("n_empty"),
+            F.count_if((status == "not_array") & F.isnull("error_code")).alias("n_other"),
             F.max(F.when(status == "ok", F.col("fetched_at"))).alias("last_good_at"),
         )
     )
