@@ -7,6 +7,8 @@ import pytest
 from tests.rows import at, land, message, quote, values
 from tickfold import cli
 from tickfold.catalog import find_queries
+from tickfold.plans.index_health import reconcile_sinks
+from tickfold.plans.market import market_board
 from tickfold.sinks.database import DatabaseTable, in_process_database
 from tickfold.sinks.index import KeyedTable, SearchIndex
 from tickfold.sources.messages import Broker
@@ -56,6 +58,25 @@ def test_the_chain_can_be_scheduled_again_and_again(spark, run, poll, tmp_path):
     assert values(KeyedTable(spark, tmp_path / "index").read(), "price") == [(1,), (100,)]
 
 
+def test_the_reports_read_the_folders_that_the_chain_writes(spark, run, poll, tmp_path, capsys):
+    index = f"{tmp_path}/latest_index.parquet"
+    sinks = f"--history {tmp_path}/price_history.parquet --index {index}"
+    places = f"--source {tmp_path}/landing --log {tmp_path}/log --folder {tmp_path}/jobs"
+    for number in (1, 2):
+        poll(number, bitcoin=100 + number, solana=number)
+        run(f"chain --layout files --history-assets bitcoin solana {places} {sinks}")
+
+    prices = values(market_board(spark, tmp_path), "currency", "price")
+    assert prices == [("bitcoin", 102), ("solana", 2)]
+    statuses = values(reconcile_sinks(spark, tmp_path), "currency", "quoted_at", "status")
+    assert statuses == [(asset, at(minutes=10), "same") for asset in ("bitcoin", "solana")]
+
+    capsys.readouterr()
+    run(f"superseded --table {index}")
+    (old_version,) = capsys.readouterr().out.splitlines()
+    assert old_version.startswith(f"{index}/commit=0000000000")
+
+
 def test_the_chain_keeps_the_history_of_the_named_assets(spark, run, poll, tmp_path):
     poll(1, bitcoin=100, solana=3, tether=1)
     places = " ".join(f"--{n} {tmp_path}/{n}" for n in ("log", "history", "index", "folder"))

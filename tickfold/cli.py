@@ -17,11 +17,16 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tickfold.catalog import find_queries, writes_output
+from tickfold.commits import Commits
+from tickfold.folder import Folder
+from tickfold.jobs.archive import start_archiver
 from tickfold.jobs.chain import run_chain, start_fan_out
+from tickfold.jobs.healing import heal_index
 from tickfold.jobs.history import History, start_history_job
 from tickfold.jobs.latest import MESSAGE_ORDERS, start_latest_job
 from tickfold.jobs.publish import start_publisher
 from tickfold.jobs.repair import load_snapshots, replay
+from tickfold.jobs.retirement import Retirement
 from tickfold.models.bot import run_bot
 from tickfold.operators.batches import PREVIEW_ROWS
 from tickfold.operators.messages import committed_offsets
@@ -38,10 +43,11 @@ from tickfold.schemas import (
 from tickfold.session import build_session
 from tickfold.sinks.database import DatabaseTable
 from tickfold.sinks.index import Index, KeyedTable, SearchIndex
+from tickfold.sinks.periods import superseded_periods
 from tickfold.sinks.tables import AppendTable
 from tickfold.sources.messages import Broker, MessageLog, MessageTable
 from tickfold.sources.snapshots import Landing
-from tickfold.sources.tables import read_files
+from tickfold.sources.tables import read_committed, read_files
 from tickfold.streaming.consumer import Subscription
 from tickfold.streaming.runner import Job, wait_for
 
@@ -115,7 +121,11 @@ def build_parser() -> argparse.ArgumentParser:
     chain = command("chain", _chain, "source", "log", "history", "index", "folder")
     load = command("load", _load, "source", "target", "rejects")
     repair = command("replay", _replay, "records", "index")
+    archive = command("archive", _archive, "source", "target")
+    command("heal", _heal, "history", "index")
+    retire = command("retire", _retire, "history", "index", "archive")
     bot = command("bot", _bot, "history", "index", "folder")
+    command("superseded", _superseded, "table")
     query = command("query", _query, "data")
     commands.add_parser("list", help="List the ready-made queries.")
 
@@ -129,7 +139,7 @@ def build_parser() -> argparse.ArgumentParser:
     for sub in (latest, repair):
         sub.add_argument("--order", choices=MESSAGE_ORDERS, default="arrival", help="what is last")
         sub.add_argument("--nulls", choices=["keep", "overwrite"], default="keep")
-    for sub in (publish, history, latest, fan_out):
+    for sub in (publish, history, latest, fan_out, archive):
         sub.add_argument("--checkpoint", required=True, help="folder for the job's progress")
         sub.add_argument("--records", help="folder for audit and rejects (CHECKPOINT-records)")
         sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
@@ -139,13 +149,19 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--start", default="earliest", help="earliest, latest or an offsets table")
     history.add_argument("--preview", type=int, default=PREVIEW_ROWS, help="rows shown per batch")
     latest.add_argument("--on-error", choices=["fail", "quarantine"], default="fail")
-    bot.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time, UTC if no zone")
+    bot.add_argument("--as-of", type=_instant, help="ISO time, UTC if no zone")
+    retire.add_argument("--cutoff", type=_instant, required=True, help="ISO time, UTC if no zone")
     query.add_argument("name", choices=sorted(find_queries()), metavar="NAME")
     query.add_argument("--out", help="folder for the tables that the query writes")
     query.add_argument("--save", help="new folder for the result; without it, rows are shown")
     return parser
 
 
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given.replace(tzinfo=given.tzinfo or timezone.utc)
+
+
 def _job(args: argparse.Namespace) -> Job:
     records = args.records or f"{args.checkpoint.rstrip('/')}-records"
     return Job(args.checkpoint, records, args.every, args.on_error)
@@ -154,7 +170,8 @@ def _job(args: argparse.Namespace) -> Job:
 def _subscription(stores: Stores, args: argparse.Namespace) -> Subscription:
     start = args.start
     if start not in ("earliest", "latest"):
-        start = committed_offsets(stores.spark.read.parquet(start), consumer=args.command)
+        commits = read_files(stores.spark, start, TABLES["consumer_offsets"])
+        start = committed_offsets(commits, consumer=args.command)
     return Subscription(stores.log(args.source), args.topics or None, start)
 
 
@@ -209,20 +226,45 @@ def _load(stores: Stores, args: argparse.Namespace) -> None:
 
 
 def _replay(stores: Stores, args: argparse.Namespace) -> None:
-    """Apply the batches that the latest-quote job quarantined to its keyed table."""
-    quarantine = stores.spark.read.parquet(f"{args.records}/quarantine")
-    index, ledger = KeyedTable(stores.spark, args.index), f"{args.records}/replayed"
+    """Apply the batches that the latest-quote job quarantined to its index."""
+    quarantine = read_committed(stores.spark, f"{args.records}/quarantine")
+    index, ledger = stores.index(args.index), f"{args.records}/replayed"
     replay(quarantine, index, MESSAGE_ORDERS[args.order], ledger, args.nulls).show(truncate=False)
 
 
+def _archive(stores: Stores, args: argparse.Namespace) -> None:
+    """Append the raw messages of all topics to a lasting archive."""
+    wait_for(start_archiver(stores.spark, stores.log(args.source), args.target, _job(args)))
+
+
+def _heal(stores: Stores, args: argparse.Namespace) -> None:
+    """Rewrite the index's missing, undated and outdated documents from the history."""
+    healed = heal_index(stores.history(args.history).read(), stores.index(args.index))
+    healed.groupBy("action").count().show()
+
+
+def _retire(stores: Stores, args: argparse.Namespace) -> None:
+    """Move the assets last seen before a cutoff from both sinks to an archive."""
+    history = AppendTable(stores.spark, args.history, HISTORY)
+    retirement = Retirement(history, stores.index(args.index), args.archive)
+    retirement.run(args.cutoff)
+    retirement.report(args.cutoff).where("retired").show(truncate=False)
+
+
 def _bot(stores: Stores, args: argparse.Namespace) -> None:
     """Make the bot's decisions on the half-hour that ended last."""
-    history, index = stores.history(args.history), KeyedTable(stores.spark, args.index)
-    given = args.as_of or datetime.now(timezone.utc)
-    as_of = given.replace(tzinfo=given.tzinfo or timezone.utc)
+    history, index = stores.history(args.history), stores.index(args.index)
+    as_of = args.as_of or datetime.now(timezone.utc)
     run_bot(history.read(), index.read(), args.folder, as_of).show(truncate=False)
 
 
+def _superseded(stores: Stores, args: argparse.Namespace) -> None:
+    """Print the folders of a table that no new reader needs, for you to remove."""
+    folder = Folder(stores.spark, args.table)
+    for name in [*Commits(folder).superseded(), *superseded_periods(folder)]:
+        print(f"{folder.path}/{name}")
+
+
 def _query(stores: Stores, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of the feed's tables."""
     query = find_queries()[args.name]
