@@ -37,7 +37,8 @@ def plainly_rendered(rows: list[tuple]) -> dict:
             text, spans = "", []
             for *_, role, said in sorted(turns):
                 other = "system" if role == "system" else "user name=" + re.sub(r"\s", "_", role)
-                text += f"<|im_start|>{'assistant' if role == speaker else other}\n{said}<|im_end|>\n"
+                shown = "assistant" if role == speaker else other
+                text += f"<|im_start|>{shown}\n{said}<|im_end|>\n"
                 spans += [f"{said}<|im_end|>"] * (role == speaker)
             expected[conv_id, speaker] = text, spans
     return expected

@@ -62,7 +62,7 @@ def test_sample_matches_the_statement(spark, sample_dir):
 @pytest.mark.parametrize("bits", [2, 48])
 def test_odd_texts_are_told_apart_even_if_fingerprints_collide(spark, bits):
     long = "Long text " * 200_000
-    texts = [None, "", " ", "Ab", "aB", "ab ", "É", "é", "K", "K", "a\0b", long, long.upper()]
+    texts = [None, "", " ", "Ab", "aB", "ab ", "É", "é", "K", "\u212a", "a\0b", long, long.upper()]
     docs = documents(spark, enumerate([*texts, long + ".", *["hot"] * 500]))
     found = find_exact_copies(with_clashing_columns(docs).repartition(4), bits)
     found = found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest", "row_key")

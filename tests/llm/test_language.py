@@ -60,7 +60,7 @@ def test_odd_rows(spark):
     profiles = learn_profiles(with_clashing_columns(documents(spark, labelled)))
     assert profiles.languages == ["el", "en", "twin"]
 
-    rows = [(1, None), (2, ""), (3, "12 ?! ́"), (4, english.upper()), (4, english.upper())]
+    rows = [(1, None), (2, ""), (3, "12 ?! \u0301"), (4, english.upper()), (4, english.upper())]
     rows += [(None, "ΓΆΤΑ"), (5, "the " * 5000 + f"{greek} " * 50_000)]
     found = identify_languages(with_clashing_columns(documents(spark, rows)), profiles)
     assert values(found.where("doc_id < 5")) == [

@@ -109,7 +109,7 @@ def test_odd_rows_are_planned_and_copied_with_all_their_columns(spark):
         (1, None, None, "a"),
         (2, "", "en", "a"),
         (3, " \t\x0b\r\n", "en", "blank"),
-        (4, "one word " * 100_000, "en", "c"),
+        (4, "one\xa0word " * 100_000, "en", "c"),
         (None, "no id here", "en", None),
         (None, "nor here", "en", None),
         *[(5, "the same row " * 400, "en", "d")] * 60,

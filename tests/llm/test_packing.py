@@ -63,7 +63,8 @@ def test_best_fit_equals_a_search_through_all_open_bins(sizes):
 
 def test_encoding_in_stretches_gives_the_tokens_of_the_whole_text(tokenizer):
     rng = random.Random(0)
-    text = "".join(rng.choice(["it's", "é", " ", " ", "\n", "12", "?!", " "]) for _ in range(30_000))
+    parts = ["it's", "é", " ", " ", "\n", "12", "?!", "\xa0"]
+    text = "".join(rng.choice(parts) for _ in range(30_000))
     assert encode_document(tokenizer, text)[:-1].tolist() == tokenizer.encode_ordinary(text)
 
 

@@ -18,7 +18,8 @@ def land(spark, folder, rows, labels):
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rng = random.Random(0)
     clean = [(n, prose(rng, 120, 400), "en", f"s{n % 3}") for n in range(90)]
-    odd = [(90, None, None, None), (91, "", "en", "s0"), (None, prose(rng, 30_000, 400), "en", "s1")]
+    odd = [(90, None, None, None), (91, "", "en", "s0")]
+    odd.append((None, prose(rng, 30_000, 400), "en", "s1"))
     planted = [
         (100, "CLICK!! HERE!! " * 40, "en", "s0"),
         (101, clean[70][1].capitalize(), "en", "s0"),

@@ -117,8 +117,10 @@ def test_every_outcome(spark):
 
 
 def test_only_permitted_headers_are_merged(spark):
-    old = ["Content-Type: text/html", "Content-Length: 3", "Vary: a", "Vary: b", "X-Hop: old", "X-Old: é"]
-    new = ["content-length: 0", "Connection: close, X-Hop", "X-Hop: new", "VARY: c,\r\n\td", "Age: 5 "]
+    old = ["Content-Type: text/html", "Content-Length: 3", "Vary: a", "Vary: b"]
+    old += ["X-Hop: old", "X-Old: é"]
+    new = ["content-length: 0", "Connection: close, X-Hop", "X-Hop: new"]
+    new += ["VARY: c,\r\n\td", "Age: 5 "]
     raw = [record("a", "http://a/", 0, 200, *old, body=b"one"), revisit("b", "http://a/", 1, *new)]
     (found,) = records(resolved(spark, raw))
     assert found["status"] == 200 and found["original_date"] == at(hours=0)

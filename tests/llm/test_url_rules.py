@@ -30,7 +30,9 @@ def parts_of(url: str | None) -> tuple[str, str, str]:
 
 def tokens_of(url: str | None) -> frozenset[str]:
     places = zip(("host", "path", "query"), parts_of(url))
-    return frozenset(f"{p}:{word}" for p, text in places for word in re.findall(r"[^\W_]+", fold(text)))
+    return frozenset(
+        f"{place}:{word}" for place, text in places for word in re.findall(r"[^\W_]+", fold(text))
+    )
 
 
 def listed_rule(url: str | None) -> ListedRule | None:
@@ -49,7 +51,8 @@ def made_up_urls(seed: int, n: int) -> list[tuple[str, bool]]:
     for _ in range(n):
         site = rng.choice(["news", "free-maps", "free-games", "shop", "Lottery"])
         section = rng.choice(["prize", "about", "blog"])
-        url = f"https://{site}.example.{rng.choice(['com', 'org'])}/{section}/{rng.randrange(10**6)}"
+        domain = rng.choice(["com", "org"])
+        url = f"https://{site}.example.{domain}/{section}/{rng.randrange(10**6)}"
         rows.append((url, site == "Lottery" or (site.startswith("free") and section == "prize")))
     return rows
 
@@ -60,12 +63,13 @@ def pages(spark, rows):
 
 @pytest.fixture(scope="module")
 def noisy_labels():
-    return [(url, blocked != (n % 50 == 0)) for n, (url, blocked) in enumerate(made_up_urls(0, 600))]
+    return [(url, label != (n % 50 == 0)) for n, (url, label) in enumerate(made_up_urls(0, 600))]
 
 
 @pytest.fixture(scope="module")
 def mined(spark, noisy_labels):
-    return mine_rules(frame(spark, LABELLED, [*noisy_labels, ("http://x/", None)]), min_support=0.02)
+    labelled = frame(spark, LABELLED, [*noisy_labels, ("http://x/", None)])
+    return mine_rules(labelled, min_support=0.02)
 
 
 def test_rules_are_the_minimal_frequent_and_confident_combinations(mined, noisy_labels):
@@ -101,12 +105,13 @@ def test_a_long_repeated_url_does_not_explode_the_search(spark):
 
 def test_odd_urls_and_the_longest_listed_rule(spark, mined):
     long_path = "/x" * 50_000 + "/prize"
+    english = ("example.net/en/", "allow")
     cases = [
         (None, "", "", None, "allow"),
         ("", "", "", None, "allow"),
         ("lottery.net/en/", "", "", None, "allow"),
-        ("HTTP://A.Example.NET/en/x?u=http://b/#f", "a.example.net", "/en/x", "example.net/en/", "allow"),
-        ("http://lottery.example.net/en/", "lottery.example.net", "/en/", "example.net/en/", "allow"),
+        ("HTTP://A.Example.NET/en/x?u=http://b/#f", "a.example.net", "/en/x", *english),
+        ("http://lottery.example.net/en/", "lottery.example.net", "/en/", *english),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://example.net?x=/en/", "example.net", "", None, "allow"),

@@ -51,7 +51,8 @@ def text_chunks(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that their ``text`` stays near ``max_bytes``. A row is never cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + np.int64(ROW_OVERHEAD_BYTES)
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
+        sizes += ROW_OVERHEAD_BYTES
         firsts = run_starts((np.cumsum(sizes) - sizes) // max_bytes)
         for start, stop in pairwise([*firsts, len(sizes)]):
             yield batch.slice(start, stop - start)

@@ -1,10 +1,10 @@
 """From the buckets of a similarity index to bounded groups for exact comparison, without pairs.
 
 Near copies share many buckets, and one bucket may hold a third of all rows. So the caller first
-compares each node with its closest leaders, and gives one *label* to the nodes it proves alike. What
-remains are pairs with different labels. They are screened by their sketches, tile by tile. Nodes live
-in *homes* of bounded size, and those that pass are invited to a *meeting* of their two homes. No
-bucket is capped: every pair that shares one has the same label, fails the screen, or meets.
+compares each node with its closest leaders, and gives one *label* to the nodes it proves alike.
+What remains are pairs with different labels. They are screened by their sketches, tile by tile.
+Nodes live in *homes* of bounded size, and those that pass are invited to a *meeting* of their two
+homes. No bucket is capped: a pair that shares one has the same label, fails the screen, or meets.
 """
 
 from collections.abc import Callable, Iterator
@@ -51,7 +51,7 @@ def closest_leaders(members: DataFrame) -> DataFrame:
 
 
 def with_homes(guests: DataFrame, draw: Column) -> DataFrame:
-    """Deal the guests of each ``host`` by ``draw`` into as many homes as their ``load`` adds up to."""
+    """Deal the guests of each ``host`` by ``draw`` into as many homes as their ``load`` needs."""
     sizes = guests.groupBy("host").agg(F.ceil(F.sum("load")).alias("n_homes"))
     dealt = lookup(sizes.where("n_homes > 1"), "host").join(guests, "left")
     return dealt.withColumn("home", F.xxhash64("host", F.pmod(draw, "n_homes"))).drop("n_homes")

@@ -20,7 +20,7 @@ _LAST_POSITION = 2**62
 
 @dataclass(frozen=True)
 class Template:
-    """A turn is rendered as ``start``, its role, a line break, its text, ``end`` and a line break."""
+    """A turn is ``start``, its role, a line break, its text, ``end`` and a line break."""
 
     start: str = "<|im_start|>"
     end: str = "<|im_end|>"
@@ -111,7 +111,8 @@ def _gather(rows: DataFrame, template: Template) -> DataFrame:
         )
 
     turns = F.sort_array(F.collect_list(F.struct("position", "role", "text")))
-    return rows.groupBy("conv_key", "conv_id", "part").agg(F.transform(turns, prepared).alias("turns"))
+    parts = rows.groupBy("conv_key", "conv_id", "part")
+    return parts.agg(F.transform(turns, prepared).alias("turns"))
 
 
 def _text(template: Template) -> Column:

@@ -33,7 +33,7 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``token_weights`` is indexed by token; ``weights`` (gram, weight) holds the longer n-grams."""
+    """``token_weights`` is indexed by token; ``weights`` (gram, weight) holds longer n-grams."""
 
     vocabulary: Vocabulary
     order: int
@@ -71,9 +71,8 @@ def train_ngram_model(
                 grams = grams.withColumn("suffix", suffix).join(lower, "suffix")
             backed_off = F.col("backoff") * F.col("lower")
             chance = F.col("kept") / F.col("total") + backed_off
-            level = store(
-                grams.select("gram", chance.alias("chance"), F.log(chance / backed_off).alias("gain"))
-            )
+            gain = F.log(chance / backed_off)
+            level = store(grams.select("gram", chance.alias("chance"), gain.alias("gain")))
             lower = level.select("gram", "chance").toDF("suffix", "lower")
             terms += [level.select("gram", "gain"), contexts.select("context", F.log("backoff"))]
         summed = reduce(DataFrame.union, terms).groupBy("gram")

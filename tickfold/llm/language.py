@@ -75,7 +75,8 @@ class Encoder:
         for back in range(self.n):
             letters = grams >> np.uint64(back * self._letter_bits) & (1 << self._letter_bits) - 1
             signs ^= np.roll(self.letter_vectors(letters), back, axis=1)
-        return (1 - 2 * np.unpackbits(signs.view(np.uint8), axis=1).view(np.int8)).astype(np.float32)
+        bits = np.unpackbits(signs.view(np.uint8), axis=1).view(np.int8)
+        return (1 - 2 * bits).astype(np.float32)
 
     def _count_ngrams(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Letters are lower-cased. Anything else is a gap, as is the space around a text."""

@@ -1,9 +1,9 @@
 """Near-duplicate detection on word shingles with HyperMinHash.
 
 Bands of compressed registers propose candidates, the collision-corrected estimate screens them,
-and the full shingle sets confirm every link. Of texts with equal sets only one takes part, and texts
-are fetched only for the candidates. See ``candidates`` for how large groups of near copies are
-settled without listing their pairs.
+and the full shingle sets confirm every link. Of texts with equal sets only one takes part, and
+texts are fetched only for the candidates. See ``candidates`` for how large groups of near copies
+are settled without listing their pairs.
 """
 
 import hashlib
@@ -72,7 +72,7 @@ class Likeness:
     ) -> np.ndarray:
         """Which pairs their sizes and sketches leave worth verifying.
 
-        The slack of one shingle covers tiny sets, where two shingles in a bucket shift the estimate.
+        The slack of one shingle covers tiny sets, where two in one bucket shift the estimate.
         """
         small, large = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
         error = math.sqrt(self.threshold * (1 - self.threshold) / N_REGISTERS)
@@ -177,7 +177,8 @@ def _likely_copies(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     hosts = F.posexplode(F.array("anchor", "elder")).alias("visit", "host")
     guests = Lookup(closest_leaders(members), ["node"]).join(nodes)
-    housed = with_homes(guests.select("node", "row_key", "load", hosts), F.xxhash64("node", "visit"))
+    visits = guests.select("node", "row_key", "load", hosts)
+    housed = with_homes(visits, F.xxhash64("node", "visit"))
     return housed.selectExpr("home AS group", "row_key", "node AS label").distinct()
 
 

@@ -35,6 +35,7 @@ FIXED_HEADERS = (
 )
 
 _REVISITS_PER_COPY = 200
+_URL_PARTS = r"^([A-Za-z][\w+.-]*://[^/?#]*)([^?#]*)\??([^#]*)"
 
 
 def canonical_url(url: Column) -> Column:
@@ -44,9 +45,7 @@ def canonical_url(url: Column) -> Column:
     and ``utm_`` parameters go, and the other parameters are sorted.
     """
     url = F.trim(url)
-    site, path, query = (
-        F.regexp_extract(url, r"^([A-Za-z][\w+.-]*://[^/?#]*)([^?#]*)\??([^#]*)", n) for n in (1, 2, 3)
-    )
+    site, path, query = (F.regexp_extract(url, _URL_PARTS, n) for n in (1, 2, 3))
     origin = F.regexp_replace(F.lower(site), r"^(http://.*):80$|^(https://.*):443$", "$1$2")
     parameters = F.regexp_extract_all(query, F.lit(r"(?:^|&)(?!utm_)([^&]+)"))
     sorted_query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
@@ -96,7 +95,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 def _with_originals(heads: DataFrame) -> DataFrame:
     """The as-of join: a running maximum over each URL's records, in slices for a hot URL."""
-    is_full = (F.col("type") == "response") & F.col("status").isin(*FULL_STATUSES) & F.col("is_whole")
+    is_full = F.expr("type = 'response' AND is_whole") & F.col("status").isin(*FULL_STATUSES)
     is_revisit, is_placed = F.col("type") == "revisit", present("url", "date")
     response = F.struct(
         "date", "record_id", "record_key", "status", "payload_start", "payload_size", "headers"
@@ -151,13 +150,13 @@ def _merged_headers() -> Column:
 
 
 def _with_payloads(revisits: DataFrame, records: DataFrame) -> DataFrame:
-    """Fetch each needed response once, or in several salted copies if very many revisits share it."""
+    """Fetch each needed response once, or in salted copies if very many revisits share it."""
     needed = revisits.where("status IS NOT NULL").groupBy("record_key")
     copies = lookup(needed.agg(F.ceil(F.count("*") / _REVISITS_PER_COPY).alias("n")), "record_key")
-    keys = ["record_key", "salt"]
+    keys, salts = ["record_key", "salt"], F.sequence(F.lit(0), F.col("n") - 1)
     originals = (
         copies.join(records.select(record_key(), "record"))
-        .select("record_key", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("salt"), "record")
+        .select("record_key", F.explode(salts).alias("salt"), "record")
         .dropDuplicates(keys)
     )
     salted = copies.join(revisits, "left").withColumn("salt", F.pmod("draw", "n"))

@@ -3,11 +3,11 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfold.folder import Folder
-from tickfold.workspace import shared_folder
+from tickfold.workspace import scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -20,17 +20,16 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     use follows the largest step and not their sum. The folder is removed when the block ends:
     whatever is to outlive it must be materialized first.
     """
-    shared, own = Folder(spark, shared_folder(spark)), f"scratch-{uuid.uuid4().hex}"
-
-    def store(rows: DataFrame) -> DataFrame:
-        path = f"{shared.path}/{own}/{uuid.uuid4().hex}"
-        rows.write.parquet(path, compression="zstd")
-        return spark.read.schema(rows.schema).parquet(path)
-
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        yield store
+        with scratch_folder(spark) as folder:
+            yield partial(_store, folder)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-        shared.remove(own)
+
+
+def _store(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

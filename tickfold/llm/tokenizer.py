@@ -37,7 +37,7 @@ def token_type(tokenizer: tiktoken.Encoding) -> np.dtype:
 
 
 def encode_document(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
-    """The tokens of a whole text, then the end-of-text token. Markers in the text are plain text."""
+    """The tokens of a whole text, then the end-of-text token. Markers count as plain text."""
     parts = [
         tokenizer.encode_to_numpy(stretch, disallowed_special=())
         for stretch in _STRETCH.findall(text)

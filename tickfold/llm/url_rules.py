@@ -12,8 +12,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickfold.functions.columns import ascii_lower
 from tickfold.llm.corpus import lookup, read_corpus
-from tickfold.llm.words import ascii_lower
 from tickfold.sources.tables import empty_table
 from tickfold.workspace import materialize
 
@@ -119,9 +119,9 @@ def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
     Without one, a URL is blocked if a ``mined`` rule fits, and else allowed. Returns, per row:
     page_id, host, path, rule, verdict, and the surest mined_rule with its confidence.
 
-    A URL that is null or lacks ``://`` has an empty host and path and is allowed. URLs of any length
-    are matched whole. Repeated rows and rows without an id each get a verdict. Other columns are
-    ignored, and an empty table gives no rows.
+    A URL that is null or lacks ``://`` has an empty host and path and is allowed. URLs of any
+    length are matched whole. Repeated rows and rows without an id each get a verdict. Other columns
+    are ignored, and an empty table gives no rows.
     """
     urls = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"))
     surest = F.max(F.struct("confidence", "n_blocked", F.array_join("tokens", " ").alias("name")))
@@ -138,7 +138,9 @@ def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
     )
     mined_verdict = F.when(F.isnull("mined_rule"), ALLOW).otherwise(BLOCK)
     verdict = F.coalesce("listed.verdict", mined_verdict).alias("verdict")
-    return judged.select("page_id", "host", "path", "listed.rule", verdict, "mined_rule", "confidence")
+    return judged.select(
+        "page_id", "host", "path", "listed.rule", verdict, "mined_rule", "confidence"
+    )
 
 
 def seed_labels(pages: DataFrame, words: Sequence[str] = SEED_WORDS) -> DataFrame:

@@ -51,14 +51,16 @@ def parse_heads(records: DataFrame) -> DataFrame:
     )
 
     def field(name: str) -> Column:
-        return F.nullif(F.regexp_extract("warc", rf"(?i)\n{name}:[ \t]*<?([^\r\n>]*)", 1), F.lit(""))
+        value = F.regexp_extract("warc", rf"(?i)\n{name}:[ \t]*<?([^\r\n>]*)", 1)
+        return F.nullif(value, F.lit(""))
 
     names, values = (
         F.regexp_extract_all("http", F.lit(r"\n([^\s:]+):[ \t]*((?:[^\r\n]*\S)?)"), n).alias(name)
         for n, name in enumerate(("name", "value"), 1)
     )
     block_size = field("Content-Length").try_cast("int").cast("bigint")
-    is_whole = (F.col("block_start") + block_size <= F.col("size")) & field("WARC-Truncated").isNull()
+    has_all_bytes = F.col("block_start") + block_size <= F.col("size")
+    is_whole = has_all_bytes & field("WARC-Truncated").isNull()
     return heads.select(
         "record_key",
         field("WARC-Record-ID").alias("record_id"),

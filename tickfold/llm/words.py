@@ -1,6 +1,5 @@
 """Words as runs of anything but ASCII white space, in Spark expressions and inside tasks."""
 
-import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,11 +22,6 @@ def word_count(text: ColumnOrName) -> Column:
     return F.zeroifnull(F.regexp_count(text, F.lit(WORD))).cast("bigint")
 
 
-def ascii_lower(text: ColumnOrName) -> Column:
-    """Lower-case A to Z and nothing else."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of several texts as positions in their bytes, without a Python object per word.
