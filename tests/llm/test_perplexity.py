@@ -94,7 +94,7 @@ def test_sharded_perplexity_equals_the_textbook_recursion(spark, monkeypatch, or
     ]
     judged = judge_quality(documents(spark, enumerate(texts)), model)
     found = [score for _, score in values(judged, "doc_id", "perplexity")]
-    assert found == pytest.approx(expected, rel=1e-5)
+    assert found == pytest.approx([None, None, *expected[2:]], rel=1e-5)
 
 
 def test_held_out_labels_agree_with_the_verdicts(spark, sample_dir):
@@ -119,13 +119,13 @@ def test_each_language_has_its_own_quantile(spark, model):
     assert len({row["threshold"] for row in judged}) == 2
 
 
-def test_odd_rows_are_judged_and_only_junk_goes(spark, model):
+def test_odd_rows_are_judged_and_only_junk_and_blanks_go(spark, model):
     rng = random.Random(2)
     clean = [(n, prose(rng, 60, 300)) for n in range(20)]
-    clean += [(None, clean[0][1]), clean[1], (20, prose(rng, 200_000, 300)), (21, None), (22, "")]
+    clean += [(None, clean[0][1]), clean[1], (20, prose(rng, 200_000, 300))]
     # Made-up junk: one word on and on, shouting, and a good start with a long bad end.
     junk = [(30, "w1 " * 60), (None, "BUY!! NOW!! " * 30), (1, clean[2][1] + " ### $$$" * 9000)]
-    docs = with_clashing_columns(documents(spark, clean + junk))
+    docs = with_clashing_columns(documents(spark, [*clean, *junk, (21, None), (22, " \n")]))
     kept = drop_low_quality(docs, model)
     assert kept.columns == docs.columns
     assert Counter(values(kept, "doc_id", "text")) == Counter(clean)
@@ -134,4 +134,4 @@ def test_odd_rows_are_judged_and_only_junk_goes(spark, model):
 def test_empty_tables(spark, model):
     assert drop_low_quality(documents(spark, []), model).isEmpty()
     untrained = train_ngram_model(documents(spark, []))
-    assert drop_low_quality(documents(spark, [(1, "a b"), (2, None)]), untrained).count() == 2
+    assert drop_low_quality(documents(spark, [(1, "a b"), (2, "c")]), untrained).count() == 2

@@ -37,8 +37,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         ids[name] = Counter(doc_id for (doc_id,) in values(kept, "doc_id"))
         docs = with_clashing_columns(kept)
 
-    assert Counter(row[0] for row in clean + odd + planted) - ids["quality"] == {100: 1}
-    assert ids["quality"] - ids["exact_dedup"] == {70: 1, 72: 1, 90: 1}
+    given = Counter(row[0] for row in clean + odd + planted)
+    assert given - ids["quality"] == {90: 1, 91: 1, 100: 1}
+    assert ids["quality"] - ids["exact_dedup"] == {70: 1, 72: 1}
     assert ids["exact_dedup"] - ids["near_dedup"] == {102: 1}
     assert ids["mix"].keys() <= ids["near_dedup"].keys() and max(ids["mix"].values()) == 3
     sequences = records(corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)))

@@ -29,8 +29,10 @@ from tickfold.llm.arrays import (
 )
 from tickfold.llm.corpus import apply_verdicts, lookup, null_safe, read_corpus, row_key
 from tickfold.llm.kneser_ney import NgramModel, train_ngram_model
-from tickfold.llm.scratch import scratch_tables
+from tickfold.llm.scratch import freeing_shuffles
 from tickfold.llm.vocabulary import BLOCK_BYTES, Vocabulary
+from tickfold.llm.words import WORD
+from tickfold.operators.joins import Lookup
 from tickfold.session import task_count
 from tickfold.sources.tables import spread
 from tickfold.workspace import materialize
@@ -75,7 +77,7 @@ def score_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
         .mapInArrow(join.partial_sums, "row_key binary, log_chance double, n_tokens double")
     )
     perplexity = F.exp(-F.sum("log_chance") / F.sum("n_tokens"))
-    with scratch_tables(spark):
+    with freeing_shuffles(spark):
         return materialize(sums.groupBy("row_key").agg(perplexity.alias("perplexity")))
 
 
@@ -89,19 +91,20 @@ def judge_quality(
     outside the ordinary, and so leaves a clean corpus alone. Returns, per row: doc_id, lang,
     perplexity, threshold, kept and row_key.
 
-    A null or empty text is scored by the chance of ending at once, and texts of any length are
+    A null, empty or blank text has no perplexity and is rejected, and texts of any length are
     scored whole. Null is a language like any other. Repeated rows and rows without an id each get
     a verdict, and rows that tie get the same. Other columns are ignored, and an empty table gives
     no rows.
     """
     keyed = docs.select("doc_id", "lang", "text", row_key("text", "lang"))
-    scored = materialize(lookup(score_perplexity(keyed, model), "row_key").join(keyed.drop("text")))
+    scores = score_perplexity(keyed.where(F.col("text").rlike(WORD)), model)
+    scored = materialize(Lookup(scores, ["row_key"]).join(keyed.drop("text"), "left"))
     scored = scored.withColumn("lang_key", null_safe("lang"))
 
     # In steps of a thousandth the exact quantile needs only a small histogram from each task.
     steps = F.percentile(F.floor(F.log("perplexity") * 1000) + 1, quantile)
     limits = scored.groupBy("lang_key").agg((margin * F.exp(steps / 1000)).alias("threshold"))
-    kept = (F.col("perplexity") <= F.col("threshold")).alias("kept")
+    kept = (F.col("perplexity") <= F.col("threshold")).eqNullSafe(True).alias("kept")
     judged = lookup(limits, "lang_key").join(scored)
     return judged.select("doc_id", "lang", "perplexity", "threshold", kept, "row_key")
 

@@ -13,22 +13,29 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that writes rows as Parquet to a new shared folder and reads them back.
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, have Spark free each step's shuffle files once its result is stored.
 
-    Inside the block Spark frees each step's shuffle files once its result is stored, so that disk
-    use follows the largest step and not their sum. The folder is removed when the block ends:
-    whatever is to outlive it must be materialized first.
+    Disk use then follows the largest step and not the sum of all.
     """
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        with scratch_folder(spark) as folder:
-            yield partial(_store, folder)
+        yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that writes rows as Parquet to a new shared folder and reads them back.
+
+    The folder is removed when the block ends, so whatever is to outlive it must be materialized.
+    """
+    with freeing_shuffles(spark), scratch_folder(spark) as folder:
+        yield partial(_store, folder)
+
+
 def _store(folder: str, rows: DataFrame) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path, compression="zstd")
