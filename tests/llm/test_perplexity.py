@@ -76,7 +76,7 @@ def test_discounts_follow_the_counts_of_counts():
 
 @pytest.mark.parametrize("order, min_count", [(2, 1), (3, 2), (4, 1)])
 def test_sharded_perplexity_equals_the_textbook_recursion(spark, monkeypatch, order, min_count):
-    monkeypatch.setattr(perplexity, "_TASKS_PER_LANE", 4)
+    monkeypatch.setattr(perplexity, "_TASKS_PER_COPY", 0.5)
     rng = random.Random(order)
     trusted = [None, "", *(prose(rng, rng.randrange(1, 50), 200) for _ in range(200))]
     size = FIRST_WORD + 60

@@ -16,6 +16,9 @@ COLUMNS = {
     "conversations": ("conv_id", "turn", "role", "text"),
 }
 
+# A word is a run of anything but ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a corpus table, leaving out any columns beyond its declared ones."""

@@ -11,8 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickfold.llm.corpus import apply_verdicts, lookup, null_safe, read_corpus, row_key
-from tickfold.llm.words import word_count
+from tickfold.llm.corpus import WORD, apply_verdicts, lookup, null_safe, read_corpus, row_key
 from tickfold.operators.series import Series, earlier_sum, key_total
 from tickfold.session import task_count
 from tickfold.workspace import materialize
@@ -55,7 +54,7 @@ def plan_mixture(
             "source",
             row_key("text", "source"),
             null_safe("source").alias("source_key"),
-            word_count("text").alias("size"),
+            F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("bigint").alias("size"),
         )
     )
     cells = materialize(sized.groupBy("source_key", "size").agg(F.sum("size").alias("words")))

@@ -27,11 +27,10 @@ from tickfold.llm.arrays import (
     run_starts,
     text_chunks,
 )
-from tickfold.llm.corpus import apply_verdicts, lookup, null_safe, read_corpus, row_key
+from tickfold.llm.corpus import WORD, apply_verdicts, lookup, null_safe, read_corpus, row_key
 from tickfold.llm.kneser_ney import NgramModel, train_ngram_model
 from tickfold.llm.scratch import freeing_shuffles
 from tickfold.llm.vocabulary import BLOCK_BYTES, Vocabulary
-from tickfold.llm.words import WORD
 from tickfold.operators.joins import Lookup
 from tickfold.session import task_count
 from tickfold.sources.tables import spread
@@ -40,8 +39,9 @@ from tickfold.workspace import materialize
 _NGRAMS_PER_SHARD = 2_000_000
 _MIN_SHARDS = 8
 
-# Each shard is copied to one lane per this many tasks, which spreads even its hottest n-gram.
-_TASKS_PER_LANE = 32
+# Each shard is copied to several lanes, which spreads its hot n-grams, until there is one copy for
+# this many of the session's tasks.
+_TASKS_PER_COPY = 4
 
 _DOCS_PER_BLOCK = BLOCK_BYTES // ROW_OVERHEAD_BYTES
 
@@ -62,7 +62,7 @@ def score_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
     """The ``perplexity`` per word of the whole ``text`` under each distinct ``row_key``."""
     spark = docs.sparkSession
     n_shards = max(_MIN_SHARDS, math.ceil(model.weights.count() / _NGRAMS_PER_SHARD))
-    n_lanes = math.ceil(task_count(spark) / _TASKS_PER_LANE)
+    n_lanes = math.ceil(task_count(spark) / (_TASKS_PER_COPY * n_shards))
     join = _ShardedJoin(model.vocabulary, model.order, model.token_weights, n_shards)
 
     layout = from_arrow_schema(_PARCEL)

@@ -86,7 +86,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         original["status"].alias("status"),
         F.when(applies, _merged_headers()).alias("headers"),
         F.coalesce(original["record_key"], F.col("record_key")).alias("record_key"),
-        F.xxhash64("record_key").alias("draw"),
+        F.monotonically_increasing_id().alias("draw"),
         F.col("original.payload_start"),
         F.col("original.payload_size"),
     )
@@ -159,7 +159,7 @@ def _with_payloads(revisits: DataFrame, records: DataFrame) -> DataFrame:
         .select("record_key", F.explode(salts).alias("salt"), "record")
         .dropDuplicates(keys)
     )
-    salted = copies.join(revisits, "left").withColumn("salt", F.pmod("draw", "n"))
+    salted = copies.join(revisits, "left").withColumn("salt", F.expr("coalesce(draw % n, draw)"))
     payload = F.substring("record", F.col("payload_start") + 1, F.col("payload_size"))
     joined = salted.join(originals, keys, "left").withColumn("payload", payload)
     return joined.drop(*keys, "n", "draw", "record", "payload_start", "payload_size")

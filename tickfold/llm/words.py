@@ -1,27 +1,17 @@
-"""Words as runs of anything but ASCII white space, in Spark expressions and inside tasks."""
+"""Finding and hashing words, the runs of anything but ASCII white space, inside tasks."""
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from tickfold.functions.columns import ColumnOrName
 from tickfold.llm.arrays import mix, places_in_runs
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 _STEP = 8
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(_STEP + 1)], np.uint64)
 
 
-def word_count(text: ColumnOrName) -> Column:
-    """How many words a text has; 0 for null."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(WORD))).cast("bigint")
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of several texts as positions in their bytes, without a Python object per word.
