@@ -29,7 +29,7 @@ from tickfold.llm.arrays import (
 )
 from tickfold.llm.corpus import WORD, apply_verdicts, lookup, null_safe, read_corpus, row_key
 from tickfold.llm.kneser_ney import NgramModel, train_ngram_model
-from tickfold.llm.scratch import freeing_shuffles
+from tickfold.llm.scratch import frugal
 from tickfold.llm.vocabulary import BLOCK_BYTES, Vocabulary
 from tickfold.operators.joins import Lookup
 from tickfold.session import task_count
@@ -77,7 +77,7 @@ def score_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
         .mapInArrow(join.partial_sums, "row_key binary, log_chance double, n_tokens double")
     )
     perplexity = F.exp(-F.sum("log_chance") / F.sum("n_tokens"))
-    with freeing_shuffles(spark):
+    with frugal(spark):
         return materialize(sums.groupBy("row_key").agg(perplexity.alias("perplexity")))
 
 

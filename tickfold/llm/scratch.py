@@ -9,21 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.workspace import scratch_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Frees a step's shuffle files once its result is stored, so disk use follows the largest step.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Hands texts to Python one block at a time, since both sides buffer a batch several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Inside the block, have Spark free each step's shuffle files once its result is stored.
-
-    Disk use then follows the largest step and not the sum of all.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Run the jobs inside the block with less disk and memory. Results are the same."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @contextmanager
@@ -32,7 +36,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 
     The folder is removed when the block ends, so whatever is to outlive it must be materialized.
     """
-    with freeing_shuffles(spark), scratch_folder(spark) as folder:
+    with frugal(spark), scratch_folder(spark) as folder:
         yield partial(_store, folder)
 
 
