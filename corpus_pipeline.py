@@ -8,7 +8,7 @@ states, and an empty table stays empty throughout.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfold.llm.corpus import COLUMNS, read_corpus
+from tickfold.llm.corpus import as_table, read_corpus
 from tickfold.llm.exact_dedup import drop_exact_copies
 from tickfold.llm.kneser_ney import train_ngram_model
 from tickfold.llm.mixing import cyclic_weights, mix_sources
@@ -21,22 +21,22 @@ from tickfold.workspace import output_folder
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the trusted ones finds far less likely than the rest."""
     model = train_ngram_model(trusted_texts(docs, read_corpus(spark, sf_dir, "labels")))
-    return drop_low_quality(_documents(docs), model)
+    return drop_low_quality(as_table(docs, "documents"), model)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A to Z, keep the one with the largest id."""
-    return drop_exact_copies(_documents(docs))
+    return drop_exact_copies(as_table(docs, "documents"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts chained by 80% overlap in five-word shingles, keep the one with the smallest id."""
-    return drop_near_copies(_documents(docs))
+    return drop_near_copies(as_table(docs, "documents"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, so that the sources weigh 1, 2 and 3 in turn."""
-    return mix_sources(_documents(docs), cyclic_weights(docs))
+    return mix_sources(as_table(docs, "documents"), cyclic_weights(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +61,3 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
-
-
-def _documents(docs: DataFrame) -> DataFrame:
-    return docs.select(*COLUMNS["documents"])

@@ -15,14 +15,22 @@ COLUMNS = {
     "pages": ("page_id", "url", "html"),
     "conversations": ("conv_id", "turn", "role", "text"),
 }
+_TEXT_COLUMNS = ("text", "lang", "source", "url", "html", "role")
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a corpus table, leaving out any columns beyond its declared ones."""
-    return spark.read.parquet(table_path(data_dir, name)).select(*COLUMNS[name])
+    """Read a corpus table with its declared columns."""
+    return as_table(spark.read.parquet(table_path(data_dir, name)), name)
+
+
+def as_table(rows: DataFrame, name: str) -> DataFrame:
+    """Only the named table's columns. Texts are cast, since a column of nulls may have no type."""
+    return rows.select(
+        *(F.col(each).cast("string") if each in _TEXT_COLUMNS else each for each in COLUMNS[name])
+    )
 
 
 def row_key(*content: str) -> Column:

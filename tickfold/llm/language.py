@@ -109,7 +109,8 @@ def learn_profiles(labelled: DataFrame, encoder: Encoder = Encoder()) -> Profile
 
     Rows without a language or without a letter are left out. Tasks send one vector per language.
     """
-    rows = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("text", "lang")
+    lang = F.make_valid_utf8("lang").alias("lang")
+    rows = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(_text(), lang)
     sums = (
         spread(rows)
         .mapInArrow(partial(_language_sums, encoder), "lang string, vector array<double>")
@@ -134,7 +135,7 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     order. Repeated rows and rows without an id each get a result. Other columns are ignored, and an
     empty table gives no rows.
     """
-    rows = docs.select("doc_id", F.when(_has_letter(), F.col("text")).otherwise("").alias("text"))
+    rows = docs.select("doc_id", _text())
     layout = rows.drop("text").schema.add("lang_pred", "string").add("score", "double")
     return spread(rows).mapInArrow(partial(_predict, profiles), layout)
 
@@ -151,6 +152,10 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
+def _text() -> Column:
+    return F.when(_has_letter(), F.make_valid_utf8("text")).otherwise("").alias("text")
+
+
 def _symbol(character: str) -> int:
     return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LM" else 0
 

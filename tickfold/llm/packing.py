@@ -87,7 +87,8 @@ def pack_documents(
     table gives no sequences.
     """
     costs = dict(costs or training_costs())
-    texts = docs.select(F.col("doc_id").cast("bigint"), row_key("text"), "text")
+    text = F.make_valid_utf8("text").alias("text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), row_key("text"), text)
     (n_bytes,) = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_OVERHEAD_BYTES)).first()
     n_lanes = (n_bytes or 0) // lane_bytes + 1
 
