@@ -94,7 +94,8 @@ def test_sharded_perplexity_equals_the_textbook_recursion(spark, monkeypatch, or
     ]
     judged = judge_quality(documents(spark, enumerate(texts)), model)
     found = [score for _, score in values(judged, "doc_id", "perplexity")]
-    assert found == pytest.approx([None, None, *expected[2:]], rel=1e-5)
+    assert found[:2] == [None, None]
+    assert found[2:] == pytest.approx(expected[2:], rel=1e-5)
 
 
 def test_held_out_labels_agree_with_the_verdicts(spark, sample_dir):
