@@ -8,9 +8,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.samples import documents, prose, records, stored, with_clashing_columns
+from tests.llm.samples import documents, prose, records, stored, with_clashing_columns, words_of
 from tests.rows import values
-from tickfold.llm import perplexity
+from tickfold.llm import count_join
 from tickfold.llm.corpus import read_corpus
 from tickfold.llm.kneser_ney import estimate_discounts, train_ngram_model
 from tickfold.llm.perplexity import document_quality, drop_low_quality, judge_quality, trusted_texts
@@ -63,6 +63,31 @@ def sentence(model, text: str | None) -> list[int]:
     return [START, *model.vocabulary.tokens(pa.array([text], pa.string()))[0].tolist(), END]
 
 
+class TextbookSpelling:
+    """The chance of a rare word among those of its shape, by discounted counts in dictionaries."""
+
+    def __init__(self, model, texts: list[str | None], min_count: int):
+        counts = Counter(word for text in texts for word in words_of(text))
+        self.shapes = defaultdict(dict)
+        for word, token in zip(counts, sentence(model, " ".join(counts))[1:]):
+            if token < FIRST_WORD:
+                self.shapes[token][word] = counts[word]
+        frequencies = Counter(n for words in self.shapes.values() for n in words.values())
+        self.discounts = estimate_discounts([frequencies[n] for n in (1, 2, 3, 4)])
+        self.unseen, self.min_count = 1 / (frequencies.total() + 1), min_count
+
+    def log_chance(self, word: str, token: int) -> float:
+        if token >= FIRST_WORD:
+            return 0
+        counts = self.shapes[token]
+        shares = {
+            other: (count - self.discounts[min(count, 3) - 1]) / sum(counts.values())
+            for other, count in counts.items()
+            if count >= self.min_count
+        }
+        return math.log(shares.get(word, 0) + (1 - sum(shares.values())) * self.unseen)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
@@ -76,7 +101,7 @@ def test_discounts_follow_the_counts_of_counts():
 
 @pytest.mark.parametrize("order, min_count", [(2, 1), (3, 2), (4, 1)])
 def test_sharded_perplexity_equals_the_textbook_recursion(spark, monkeypatch, order, min_count):
-    monkeypatch.setattr(perplexity, "_TASKS_PER_COPY", 0.5)
+    monkeypatch.setattr(count_join, "_TASKS_PER_COPY", 0.5)
     rng = random.Random(order)
     trusted = [None, "", *(prose(rng, rng.randrange(1, 50), 200) for _ in range(200))]
     size = FIRST_WORD + 60
@@ -87,17 +112,34 @@ def test_sharded_perplexity_equals_the_textbook_recursion(spark, monkeypatch, or
     assert sum(textbook.chance(context, token) for token in range(END, size)) == pytest.approx(1)
 
     texts = [*trusted[:20], *(prose(rng, 30, 400) for _ in range(20)), "w1 " * 20, "UNSEEN!! é"]
-    costs = model.vocabulary.spelling_costs()
-    expected = [
-        math.exp(-(textbook.log_chance(tokens) + costs[tokens].sum()) / (len(tokens) - 1))
-        for tokens in (sentence(model, text) for text in texts)
-    ]
+    spelling = TextbookSpelling(model, trusted, min_count)
+    expected = []
+    for text in texts:
+        tokens = sentence(model, text)
+        of_words = sum(map(spelling.log_chance, words_of(text), tokens[1:]))
+        expected.append(math.exp(-(textbook.log_chance(tokens) + of_words) / (len(tokens) - 1)))
     judged = judge_quality(documents(spark, enumerate(texts)), model)
     found = [score for _, score in values(judged, "doc_id", "perplexity")]
     assert found[:2] == [None, None]
     assert found[2:] == pytest.approx(expected[2:], rel=1e-5)
 
 
+def test_every_repeated_word_has_its_own_chance_however_small_the_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr(count_join, "_TERMS_PER_SHARD", 300)
+    text = " ".join(f"w{n}" for n in range(1000, 4000))
+    trusted = documents(spark, enumerate([text, text, *["w1000"] * 5]))
+    model = train_ngram_model(trusted, vocabulary_size=FIRST_WORD)
+    assert model.word_weights.count() == 3000
+    judged = judge_quality(documents(spark, enumerate(["w1000", "w3999", "w4000"])), model)
+    often, twice, never = (score for _, score in values(judged, "doc_id", "perplexity"))
+    assert often < twice < never
+
+
+def test_texts_without_rare_words_are_scored(spark, model):
+    judged = judge_quality(documents(spark, [(1, "w1 w2 w1")]), model)
+    assert values(judged, "kept") == [(True,)]
+
+
 def test_held_out_labels_agree_with_the_verdicts(spark, sample_dir):
     docs, labels = (read_corpus(spark, sample_dir, name) for name in ("documents", "labels"))
     model = train_ngram_model(trusted_texts(docs, labels.where("doc_id % 2 = 0")))

@@ -8,6 +8,10 @@ counts the distinct tokens seen before it, unless it begins a text.
 The model is stored as one additive weight per n-gram (Heafield et al., 2012): the log of what the
 n-gram gains over backing off, plus the log of its own backoff as a context. The log-probability of
 a text is then the plain sum over all n-grams in it, which a join can compute.
+
+Rare words are too sparse for n-grams of their own, so they share those of their shape, as in a
+class-based model (Brown et al., 1992): P(w | h) = P(shape | h) * P(w | shape). The second factor
+comes from the count of every such word, discounted in the same way. Both tables grow with the text.
 """
 
 import math
@@ -21,24 +25,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.llm.arrays import count_values, text_chunks
+from tickfold.llm.count_join import BLOCK_BYTES, TERM_BITS
 from tickfold.llm.scratch import scratch_tables
-from tickfold.llm.vocabulary import BLOCK_BYTES, END, START, Vocabulary, learn_vocabulary
+from tickfold.llm.vocabulary import END, START, Vocabulary, choose_vocabulary, count_words
 from tickfold.workspace import materialize
 
-MAX_NGRAM_BITS = 48
-
 # The usual discounts for an order whose counts are too few to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``token_weights`` is indexed by token; ``weights`` (gram, weight) holds longer n-grams."""
+    """``token_weights`` is indexed by token; ``weights`` (gram, weight) holds longer n-grams.
+
+    ``word_weights`` (word, weight) says how much likelier each rare word is than an unseen one.
+    """
 
     vocabulary: Vocabulary
     order: int
     token_weights: np.ndarray
     weights: DataFrame
+    word_weights: DataFrame
 
 
 def train_ngram_model(
@@ -46,23 +53,27 @@ def train_ngram_model(
 ) -> NgramModel:
     """Count the n-grams in the whole ``text`` of every row, and estimate the model from them.
 
-    N-grams of two or more tokens that were seen fewer than ``min_count`` times still shape the
-    discounts and lower orders, but hand their probability to the backoff. That keeps a training
-    text from scoring well merely because the model has seen it. Without any text the model is
-    uniform; a null text counts as empty.
+    Rare words and n-grams of two or more tokens that were seen fewer than ``min_count`` times still
+    shape the discounts and lower orders, but hand their probability to the backoff. That keeps a
+    training text from scoring well merely because the model has seen it. A word is rare if
+    ``vocabulary_size`` has no token for it. Without any text the model is uniform; a null text
+    counts as empty.
     """
-    if order < 2 or order * (vocabulary_size - 1).bit_length() > MAX_NGRAM_BITS:
-        raise ValueError(f"order must be 2 or more, and an n-gram fit in {MAX_NGRAM_BITS} bits")
-    vocabulary = learn_vocabulary(texts, vocabulary_size)
+    if order < 2 or order * (vocabulary_size - 1).bit_length() > TERM_BITS:
+        raise ValueError(f"order must be 2 or more, and an n-gram fit in {TERM_BITS} bits")
+    with scratch_tables(texts.sparkSession) as store:
+        vocabulary, rare = choose_vocabulary(store(count_words(texts)), vocabulary_size)
+        shape_terms, word_weights = _weigh_rare_words(rare, vocabulary.n_rare, min_count)
     uniform = 1 / (vocabulary.size - END)
     counted = texts.select("text").mapInArrow(
         partial(_count_ngrams, vocabulary, order), "gram long, seen long"
     )
     with scratch_tables(texts.sparkSession) as store:
-        terms, lower = [], None
+        terms, lower = [shape_terms], None
         for length, counts in _counts_by_order(counted, order, vocabulary.bits, store):
             grams, contexts = _discounted(counts, vocabulary.bits, min_count if length > 1 else 1)
             contexts = store(contexts)
+            # A context has at most one n-gram per token, so even the most frequent one is small.
             grams = grams.join(contexts, "context")
             if lower is None:
                 grams = grams.withColumn("lower", F.lit(uniform))
@@ -80,7 +91,7 @@ def train_ngram_model(
 
     is_short = F.col("gram") < vocabulary.size
     token_weights = _token_weights(weights.where(is_short), vocabulary) + math.log(uniform)
-    return NgramModel(vocabulary, order, token_weights, weights.where(~is_short))
+    return NgramModel(vocabulary, order, token_weights, weights.where(~is_short), word_weights)
 
 
 def estimate_discounts(n_with_count: list[int]) -> tuple[float, ...]:
@@ -105,6 +116,20 @@ def _suffix(length: int, bits: int) -> Column:
     return F.col("gram") % (1 << length * bits)
 
 
+def _weigh_rare_words(rare: DataFrame, n_rare: int, min_count: int) -> tuple[DataFrame, DataFrame]:
+    """The log of each shape's backoff to all rare words alike, and of what a word gains over it."""
+    gram = F.shiftleft("shape", TERM_BITS) + F.col("word")
+    counts = rare.withColumns({"gram": gram, "count": F.col("seen")})
+    words, shapes = _discounted(counts, TERM_BITS, min_count)
+    shapes = materialize(shapes)
+    gain = F.log1p(F.col("kept") / F.col("total") / (F.col("backoff") / (n_rare + 1)))
+    # There are fewer shapes than tokens, and one of them holds most of the words.
+    weights = words.join(F.broadcast(shapes), "context").select(
+        _suffix(1, TERM_BITS).alias("word"), gain.cast("float").alias("weight")
+    )
+    return shapes.select("context", F.log("backoff")).toDF("gram", "gain"), materialize(weights)
+
+
 def _counts_by_order(
     counted: DataFrame, order: int, bits: int, store: Callable[[DataFrame], DataFrame]
 ) -> list[tuple[int, DataFrame]]:
@@ -124,10 +149,7 @@ def _counts_by_order(
 
 
 def _discounted(counts: DataFrame, bits: int, min_count: int) -> tuple[DataFrame, DataFrame]:
-    """What each n-gram keeps of its count, and each context's total and backoff.
-
-    A context has at most one n-gram per token, so even the most frequent one is a small group.
-    """
+    """What each n-gram keeps of its count, and each context's total and backoff."""
     count = F.col("count")
     once, twice, more = estimate_discounts(
         list(counts.agg(*(F.count_if(count == n) for n in (1, 2, 3, 4))).first())

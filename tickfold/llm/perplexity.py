@@ -1,84 +1,32 @@
 """Filtering documents by their perplexity under an n-gram model of trusted text.
 
-The model is never gathered in one place. It is cut into shards by the last two tokens of its
-n-grams, so that all that one position of a text needs lies in one shard. Each block of documents
-sends every shard its counts of that shard's n-grams, and gets partial log-probabilities back.
+The model is never gathered in one place. A text's log-probability comes from two sharded joins of
+its counts with the model's weights: one for its n-grams, and one for its rare words.
 """
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from tickfold.llm.arrays import (
-    ROW_OVERHEAD_BYTES,
-    count_values,
-    deflate,
-    inflate,
-    joined_batches,
-    mix,
-    run_starts,
-    text_chunks,
-)
+
 from tickfold.llm.corpus import WORD, apply_verdicts, lookup, null_safe, read_corpus, row_key
+from tickfold.llm.count_join import TERM_BITS, StoredWeights, sum_weights
 from tickfold.llm.kneser_ney import NgramModel, train_ngram_model
-from tickfold.llm.scratch import frugal
-from tickfold.llm.vocabulary import BLOCK_BYTES, Vocabulary
+from tickfold.llm.vocabulary import Vocabulary
 from tickfold.operators.joins import Lookup
-from tickfold.session import task_count
-from tickfold.sources.tables import spread
 from tickfold.workspace import materialize
 
-_NGRAMS_PER_SHARD = 2_000_000
-_MIN_SHARDS = 8
-
-# Each shard is copied to several lanes, which spreads its hot n-grams, until there is one copy for
-# this many of the session's tasks.
-_TASKS_PER_COPY = 4
-
-_DOCS_PER_BLOCK = BLOCK_BYTES // ROW_OVERHEAD_BYTES
-
-# A parcel holds either some of a shard's weights, or one block's counts per n-gram and document.
-_PARCEL = pa.schema(
-    {
-        "shard": pa.int32(),
-        "length": pa.int32(),
-        "gram_steps": pa.binary(),
-        "values": pa.binary(),
-        "docs": pa.binary(),
-        "row_keys": pa.list_(pa.binary()),
-    }
-)
-
 
 def score_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
     """The ``perplexity`` per word of the whole ``text`` under each distinct ``row_key``."""
-    spark = docs.sparkSession
-    n_shards = max(_MIN_SHARDS, math.ceil(model.weights.count() / _NGRAMS_PER_SHARD))
-    n_lanes = math.ceil(task_count(spark) / (_TASKS_PER_COPY * n_shards))
-    join = _ShardedJoin(model.vocabulary, model.order, model.token_weights, n_shards)
-
-    layout = from_arrow_schema(_PARCEL)
-    weights = model.weights.mapInArrow(join.weight_parcels, layout)
-    counts = spread(docs.select("row_key", "text")).mapInArrow(join.count_parcels, layout)
-    parcels = weights.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))).union(
-        counts.withColumn("lane", F.spark_partition_id() % n_lanes)
-    )
-    sums = (
-        parcels.repartitionById(n_shards * n_lanes, F.col("shard") * n_lanes + F.col("lane"))
-        .sortWithinPartitions(F.isnotnull("docs"))
-        .mapInArrow(join.partial_sums, "row_key binary, log_chance double, n_tokens double")
-    )
-    perplexity = F.exp(-F.sum("log_chance") / F.sum("n_tokens"))
-    with frugal(spark):
-        return materialize(sums.groupBy("row_key").agg(perplexity.alias("perplexity")))
+    ngrams = _Ngrams(model.vocabulary, model.order, model.token_weights)
+    of_ngrams = sum_weights(docs, ngrams, model.weights)
+    of_words = sum_weights(docs, _RareWords(model.vocabulary), model.word_weights)
+    sums = of_ngrams.unionByName(of_words.drop("n_terms"), allowMissingColumns=True)
+    perplexity = F.exp(-F.sum("weight") / F.sum("n_terms"))
+    return materialize(sums.groupBy("row_key").agg(perplexity.alias("perplexity")))
 
 
 def judge_quality(
@@ -129,76 +77,40 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _ShardedJoin:
-    """The two map sides and the reduce side of the join of counts with weights."""
+class _Ngrams:
+    """N-grams as the terms of a join."""
 
     vocabulary: Vocabulary
     order: int
     token_weights: np.ndarray
-    n_shards: int
-
-    def weight_parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in joined_batches(batches, _NGRAMS_PER_SHARD):
-            grams, weights = (column.to_numpy() for column in table.sort_by("gram").columns)
-            parcels = [parcel for parcel, _ in self._parcels(grams, weights)]
-            yield pa.RecordBatch.from_pylist(parcels, _PARCEL)
-
-    def count_parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_chunks(batches, BLOCK_BYTES):
-            grams, n_grams = self.vocabulary.ngrams(block, self.order)
-            docs = np.repeat(np.arange(len(block)), n_grams)
-            postings, counts = count_values(grams * _DOCS_PER_BLOCK + docs)
-            grams, docs = np.divmod(postings, _DOCS_PER_BLOCK)
-            for parcel, chosen in self._parcels(grams, counts.astype(np.uint32)):
-                is_present = np.bincount(docs[chosen], minlength=len(block)) > 0
-                places = (np.cumsum(is_present) - 1).astype(np.uint16)
-                parcel["docs"] = deflate(places[docs[chosen]])
-                parcel["row_keys"] = block["row_key"].filter(is_present).to_pylist()
-                yield pa.RecordBatch.from_pylist([parcel], _PARCEL)
-
-    def partial_sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Hold one shard, whose parcels come first, and stream the counts past it."""
-        # N-gram 0 never occurs. Its weight of 0 comes last, where a failed search points.
-        shard, index = [(np.zeros(1, np.int64), np.zeros(1, np.float32))], None
-        for parcel in (row for batch in batches for row in batch.to_struct_array()):
-            parcel = parcel.as_py()
-            unpack = partial(inflate, length=parcel["length"])
-            grams = np.cumsum(unpack(parcel["gram_steps"], dtype=np.int64))
-            if parcel["docs"] is None:
-                shard.append((grams, unpack(parcel["values"], dtype=np.float32)))
-                continue
-            if index is None:
-                known, weights = map(np.concatenate, zip(*reversed(shard)))
-                index = pd.Index(known)
-            docs = unpack(parcel["docs"], dtype=np.uint16)
-            counts = unpack(parcel["values"], dtype=np.uint32)
-            yield pa.record_batch(
-                {
-                    "row_key": pa.array(parcel["row_keys"], pa.binary()),
-                    "log_chance": np.bincount(docs, counts * self._weigh(grams, index, weights)),
-                    "n_tokens": np.bincount(docs, counts),
-                }
-            )
-
-    def _parcels(self, grams: np.ndarray, values: np.ndarray) -> Iterator[tuple[dict, np.ndarray]]:
-        """Split rising n-grams by shard; yield each parcel and the positions that went into it."""
-        endings = grams & (1 << 2 * self.vocabulary.bits) - 1
-        shards = (mix(endings) % np.uint64(self.n_shards)).astype(np.min_scalar_type(self.n_shards))
-        order = np.argsort(shards, kind="stable")
-        for chosen in np.split(order, run_starts(shards[order])[1:]):
-            parcel = {
-                "shard": shards[chosen[0]],
-                "length": len(chosen),
-                "gram_steps": deflate(np.diff(grams[chosen], prepend=0)),
-                "values": deflate(values[chosen]),
-            }
-            yield parcel, chosen
-
-    def _weigh(self, grams: np.ndarray, index: pd.Index, weights: np.ndarray) -> np.ndarray:
+
+    @property
+    def shard_bits(self) -> int:
+        """The last two tokens, so that all that one position of a text needs lies in one shard."""
+        return 2 * self.vocabulary.bits
+
+    def of(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return self.vocabulary.ngrams(block, self.order)
+
+    def weigh(self, grams: np.ndarray, stored: StoredWeights) -> np.ndarray:
         """For each n-gram, the sum of the weights of all its suffixes."""
         bits = self.vocabulary.bits
         total = self.token_weights[grams & (1 << bits) - 1]
         for length in range(2, self.order + 1):
             is_long_enough = grams >> (length - 1) * bits > 0
-            total += weights[index.get_indexer((grams & (1 << length * bits) - 1) * is_long_enough)]
+            total += stored((grams & (1 << length * bits) - 1) * is_long_enough)
         return total
+
+
+@dataclass(frozen=True)
+class _RareWords:
+    """The words that n-grams know only by their shape, as the terms of a join."""
+
+    vocabulary: Vocabulary
+    shard_bits: int = TERM_BITS
+
+    def of(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return self.vocabulary.rare_words(block)
+
+    def weigh(self, words: np.ndarray, stored: StoredWeights) -> np.ndarray:
+        return stored(words)

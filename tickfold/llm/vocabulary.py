@@ -1,4 +1,7 @@
-"""The tokens of the n-gram model: frequent words as they are, and other words by their shape."""
+"""The tokens of the n-gram model: frequent words as they are, and rare words by their shape.
+
+Only the list of frequent words is sent to the tasks. The rare ones, however many, stay in a table.
+"""
 
 import math
 import string
@@ -12,12 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.llm.arrays import count_values, places_in_runs, run_starts, text_chunks
-from tickfold.llm.scratch import scratch_tables
+from tickfold.llm.count_join import BLOCK_BYTES, TERM_BITS
 from tickfold.llm.words import Words
 
-# Text is counted in blocks of this size before anything is shuffled.
-BLOCK_BYTES = 8 << 20
-
 # A shape is the kind of a word's first, middle and last byte, and the class of its length.
 _BYTE_KINDS = (string.ascii_uppercase, string.digits, ".", ",", string.punctuation)
 _KIND_OF_BYTE = np.array(
@@ -39,7 +39,7 @@ FIRST_WORD = _FIRST_SHAPE + _N_SHAPES
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the known ``words``, and how many other words the training text had.
+    """The hashes of the frequent ``words``, and how many rare words the training text had.
 
     Words keep their case and punctuation. A word that is repeated on and on gets special tokens,
     because an n-gram model would otherwise find such a text as likely as the word itself.
@@ -59,7 +59,7 @@ class Vocabulary:
         return (self.size - 1).bit_length()
 
     def spelling_costs(self) -> np.ndarray:
-        """Per token, the log-probability of one particular word: a shape stands for many."""
+        """Per token, the log-probability of one particular word if all rare ones were alike."""
         costs = np.zeros(self.size)
         costs[_FIRST_REPEAT:FIRST_WORD] = -math.log(self.n_rare + 1)
         return costs
@@ -67,22 +67,12 @@ class Vocabulary:
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts in a row, and how many each text has."""
         words = Words.of(texts)
-        hashes = words.hashes().view(np.int64)
-        known = pc.index_in(hashes, pa.array(self.words)).fill_null(-1).to_numpy()
-        tokens = known + np.int64(FIRST_WORD)
+        return self._tokens(words, _hashes(words)), np.diff(words.bounds)
 
-        rare = np.flatnonzero(known < 0)
-        starts, lengths = words.starts[rare], words.lengths[rare]
-        shapes = _CLASS_OF_LENGTH.take(lengths, mode="clip")
-        for offset in (0, lengths // 2, lengths - 1):
-            shapes = shapes * _N_KINDS + _KIND_OF_BYTE[words.data[starts + offset]]
-        tokens[rare] = _FIRST_SHAPE + shapes
-
-        n_words = np.diff(words.bounds)
-        runs = run_starts(hashes + np.repeat(np.arange(len(n_words)), n_words))
-        repeat = places_in_runs(np.diff(runs, append=len(hashes))) - 2
-        tokens[repeat >= 0] = _FIRST_REPEAT + np.minimum(repeat[repeat >= 0], _N_REPEATS - 1)
-        return tokens, n_words
+    def rare_words(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the words whose token is a shape, and how many each ``text`` has."""
+        parts = [self._rare_words(Words.of(chunk["text"])) for chunk in text_chunks([block])]
+        return tuple(map(np.concatenate, zip(*parts)))
 
     def ngrams(self, block: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each token and at the end of each ``text``, and their numbers.
@@ -92,6 +82,24 @@ class Vocabulary:
         parts = [self._ngrams(chunk["text"], order) for chunk in text_chunks([block])]
         return tuple(map(np.concatenate, zip(*parts)))
 
+    def _tokens(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        known = pc.index_in(hashes, pa.array(self.words)).fill_null(-1).to_numpy()
+        tokens = known + np.int64(FIRST_WORD)
+        rare = np.flatnonzero(known < 0)
+        tokens[rare] = _shapes(words, rare)
+
+        n_words = np.diff(words.bounds)
+        runs = run_starts(hashes + np.repeat(np.arange(len(n_words)), n_words))
+        repeat = places_in_runs(np.diff(runs, append=len(hashes))) - 2
+        tokens[repeat >= 0] = _FIRST_REPEAT + np.minimum(repeat[repeat >= 0], _N_REPEATS - 1)
+        return tokens
+
+    def _rare_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        hashes = _hashes(words)
+        tokens = self._tokens(words, hashes)
+        rare = np.flatnonzero((tokens >= _FIRST_SHAPE) & (tokens < FIRST_WORD))
+        return hashes[rare], np.diff(rare.searchsorted(words.bounds))
+
     def _ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         tokens, n_words = self.tokens(texts)
         border = [END, *[0] * (order - 2), START]
@@ -104,20 +112,41 @@ class Vocabulary:
         return grams[stream[order - 1 :] > START], n_words + 1
 
 
-def learn_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    """Count all words of ``texts``, and keep as many repeated ones as fit into ``size`` tokens."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """The hash of every ``word``, the token of its ``shape``, and how often it was ``seen``."""
+    counted = texts.select("text").mapInArrow(_count_words, "word long, shape long, seen long")
+    return counted.groupBy("word").agg(F.min("shape").alias("shape"), F.sum("seen").alias("seen"))
+
+
+def choose_vocabulary(counts: DataFrame, size: int) -> tuple[Vocabulary, DataFrame]:
+    """Give the most repeated words what is left of ``size`` tokens; also return all the others."""
     if size < FIRST_WORD:
         raise ValueError(f"a vocabulary needs at least {FIRST_WORD} tokens")
-    with scratch_tables(texts.sparkSession) as store:
-        counted = texts.select("text").mapInArrow(_count_words, "word long, n long")
-        counts = store(counted.groupBy("word").agg(F.sum("n").alias("n")))
-        frequent = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(size - FIRST_WORD)
-        (words,) = frequent.agg(F.sort_array(F.collect_list("word"))).first()
-        return Vocabulary(np.array(words, np.int64), counts.count() - len(words))
+    frequent = counts.where("seen > 1").orderBy(F.desc("seen"), "word").limit(size - FIRST_WORD)
+    (words,) = frequent.agg(F.sort_array(F.collect_list("word"))).first()
+    vocabulary = Vocabulary(np.array(words, np.int64), counts.count() - len(words))
+    return vocabulary, counts.join(F.broadcast(frequent), "word", "left_anti")
+
+
+def _hashes(words: Words) -> np.ndarray:
+    return np.maximum(words.hashes() >> np.uint64(64 - TERM_BITS), 1).view(np.int64)
+
+
+def _shapes(words: Words, chosen: np.ndarray) -> np.ndarray:
+    """The token of the shape of each chosen word."""
+    starts, lengths = words.starts[chosen], words.lengths[chosen]
+    shapes = _CLASS_OF_LENGTH.take(lengths, mode="clip")
+    for offset in (0, lengths // 2, lengths - 1):
+        shapes = shapes * _N_KINDS + _KIND_OF_BYTE[words.data[starts + offset]]
+    return _FIRST_SHAPE + shapes
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_chunks(batches, BLOCK_BYTES):
-        hashes = [Words.of(chunk["text"]).hashes() for chunk in text_chunks([block])]
-        words, counts = count_values(np.concatenate(hashes).view(np.int64))
-        yield pa.record_batch({"word": words, "n": counts})
+        shaped = [
+            _shapes(words, np.arange(len(words.starts))) << TERM_BITS | _hashes(words)
+            for words in (Words.of(chunk["text"]) for chunk in text_chunks([block]))
+        ]
+        distinct, seen = count_values(np.concatenate(shaped))
+        shapes, hashes = np.divmod(distinct, 1 << TERM_BITS)
+        yield pa.record_batch({"word": hashes, "shape": shapes, "seen": seen})
