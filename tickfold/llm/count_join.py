@@ -27,10 +27,8 @@ from tickfold.llm.arrays import (
     run_starts,
     text_chunks,
 )
-from tickfold.llm.scratch import frugal
 from tickfold.session import task_count
 from tickfold.sources.tables import spread
-from tickfold.workspace import materialize
 
 # Text is counted in blocks of this size before anything is shuffled.
 BLOCK_BYTES = 8 << 20
@@ -79,9 +77,8 @@ def sum_weights(docs: DataFrame, terms: Terms, weights: DataFrame) -> DataFrame:
 
     ``weights`` has two columns: distinct terms, and their weights in single precision.
     """
-    spark = docs.sparkSession
     n_shards = max(_MIN_SHARDS, math.ceil(weights.count() / _TERMS_PER_SHARD))
-    n_lanes = math.ceil(task_count(spark) / (_TASKS_PER_COPY * n_shards))
+    n_lanes = math.ceil(task_count(docs.sparkSession) / (_TASKS_PER_COPY * n_shards))
     join = _ShardedJoin(terms, n_shards)
 
     layout = from_arrow_schema(_PARCEL)
@@ -90,15 +87,13 @@ def sum_weights(docs: DataFrame, terms: Terms, weights: DataFrame) -> DataFrame:
     parcels = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))).union(
         counts.withColumn("lane", F.spark_partition_id() % n_lanes)
     )
-    sums = (
+    return (
         parcels.repartitionById(n_shards * n_lanes, F.col("shard") * n_lanes + F.col("lane"))
         .sortWithinPartitions(F.isnotnull("docs"))
         .mapInArrow(join.partial_sums, "row_key binary, weight double, n_terms double")
         .groupBy("row_key")
         .agg(F.sum("weight").alias("weight"), F.sum("n_terms").alias("n_terms"))
     )
-    with frugal(spark):
-        return materialize(sums)
 
 
 @dataclass(frozen=True)

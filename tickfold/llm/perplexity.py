@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickfold.llm.corpus import WORD, apply_verdicts, lookup, null_safe, read_corpus, row_key
 from tickfold.llm.count_join import TERM_BITS, StoredWeights, sum_weights
 from tickfold.llm.kneser_ney import NgramModel, train_ngram_model
+from tickfold.llm.scratch import scratch_tables
 from tickfold.llm.vocabulary import Vocabulary
 from tickfold.operators.joins import Lookup
 from tickfold.workspace import materialize
@@ -22,11 +23,13 @@ from tickfold.workspace import materialize
 def score_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
     """The ``perplexity`` per word of the whole ``text`` under each distinct ``row_key``."""
     ngrams = _Ngrams(model.vocabulary, model.order, model.token_weights)
-    of_ngrams = sum_weights(docs, ngrams, model.weights)
-    of_words = sum_weights(docs, _RareWords(model.vocabulary), model.word_weights)
-    sums = of_ngrams.unionByName(of_words.drop("n_terms"), allowMissingColumns=True)
     perplexity = F.exp(-F.sum("weight") / F.sum("n_terms"))
-    return materialize(sums.groupBy("row_key").agg(perplexity.alias("perplexity")))
+    with scratch_tables(docs.sparkSession) as store:
+        # Storing the first sums frees their shuffle before the second begins.
+        of_ngrams = store(sum_weights(docs, ngrams, model.weights))
+        of_words = store(sum_weights(docs, _RareWords(model.vocabulary), model.word_weights))
+        sums = of_ngrams.unionByName(of_words.drop("n_terms"), allowMissingColumns=True)
+        return materialize(sums.groupBy("row_key").agg(perplexity.alias("perplexity")))
 
 
 def judge_quality(
