@@ -1,9 +1,10 @@
 """The corpus tables, and carrying verdicts made on narrow rows back to whole documents."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.operators.joins import Lookup
+from tickfold.operators.series import Series, running_rank
 from tickfold.sources.tables import table_path
 from tickfold.workspace import materialize
 
@@ -65,9 +66,18 @@ def apply_verdicts(docs: DataFrame, key: Column, verdicts: DataFrame, wanted: Co
     copies = F.expr("coalesce(cast(wanted div found AS int), 1)")
     rows = joined.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row")
 
-    uneven = F.col("wanted") % F.col("found")
-    if not changes.where(uneven > 0).isEmpty():
-        repeat = F.row_number().over(Window.partitionBy("row_key").orderBy(F.to_json("row")))
-        extra = joined.where(uneven > 0).withColumn("repeat", repeat)
-        rows = rows.union(extra.where(F.col("repeat") <= uneven).select("row"))
+    n_extra = F.col("wanted") % F.col("found")
+    if not changes.where(n_extra > 0).isEmpty():
+        uneven = joined.where(n_extra > 0).select("row_key", "row", n_extra.alias("n_extra"))
+        rows = rows.union(_extra_copies(uneven))
     return rows.select("row.*")
+
+
+def _extra_copies(repeats: DataFrame) -> DataFrame:
+    """Choose ``n_extra`` of the rows under each ``row_key``. A hot key is counted in slices."""
+    # Cut points pass through doubles, which hold a number of this size exactly.
+    draw = F.pmod(F.xxhash64(F.to_json("row")), F.lit(2**50))
+    order = {"draw": draw, "row_no": F.monotonically_increasing_id()}
+    drawn = materialize(repeats.withColumns(order))
+    series = Series.by_quantiles(drawn, ["row_key"], list(order))
+    return series.with_running(drawn, place=running_rank()).where("place <= n_extra").select("row")
