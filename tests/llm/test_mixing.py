@@ -104,6 +104,22 @@ def test_plan_does_not_depend_on_the_partitioning(skewed):
     assert first == second
 
 
+def test_many_sources_are_weighed_and_filled_across_tasks(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rng = random.Random(2)
+    names = [None, "", "\uffff", "\U00010000", *(f"site{n}" for n in range(400))]
+    rows = [(n, "a " * int(rng.lognormvariate(3, 2)), "en", name) for n, name in enumerate(names)]
+    docs = documents(wide, rows)
+    assert_meets_cyclic_targets(records(plan_mixture(docs, cyclic_weights(docs))))
+
+
+def test_a_share_beyond_all_room_fills_the_sources_with_a_weight(spark, skewed):
+    weights = frame(spark, "source string, weight double", [("hot", 0.1), ("b", math.nan)])
+    plan = records(plan_mixture(skewed, weights, share=10))
+    assert {(row["source"] == "hot", row["copies"]) for row in plan} == {(True, 3), (False, 0)}
+
+
 def test_odd_rows_are_planned_and_copied_with_all_their_columns(spark):
     rows = [
         (1, None, None, "a"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickfold.llm.corpus import WORD, apply_verdicts, lookup, null_safe, read_corpus, row_key
-from tickfold.operators.series import Series, earlier_sum, key_total
+from tickfold.operators.series import Series, earlier_sum, key_total, running_rank
 from tickfold.session import task_count
 from tickfold.workspace import materialize
 
@@ -82,8 +82,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, **options: float) -> DataFr
 
 def cyclic_weights(docs: DataFrame, period: int = 3) -> DataFrame:
     """Weigh the sources 1, 2, ... ``period``, 1, 2, ... in code point order, with null last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
-    return docs.select("source").distinct().withColumn("weight", (place - 1) % period + 1)
+    order = F.col("source").asc_nulls_last()
+    sources = docs.select("source").distinct().repartitionByRange(order)
+    ranges = materialize(sources.withColumn("range_no", F.spark_partition_id()))
+    ranked = Series([], [order], F.col("range_no")).with_running(ranges, place=running_rank())
+    return ranked.select("source", ((F.col("place") - 1) % period + 1).alias("weight"))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,27 +96,30 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _targets(cells: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
-    """Fill the sources like vessels: each gets ``weight * level`` words, or all that it can hold.
-
-    Supposing that the first k sources to fill up are full gives a level for each k. None of these
-    exceeds the true level, and one equals it.
-    """
+    """Fill the sources like vessels: each gets ``weight * level`` words, or all it can hold."""
     weighed = weights.groupBy(null_safe("source").alias("source_key")).agg(
         F.sum("weight").cast("double").alias("weight")
     )
-    sources = cells.groupBy("source_key").agg(F.sum("words").alias("source_size"))
-    weight, room = F.col("weight"), F.col("source_size").cast("double") * max_copies
-    filling = Window.orderBy(room / weight, "source_key")
-    everything = Window.partitionBy()
-    full = F.sum(F.when(weight > 0, room)).over(filling.rowsBetween(Window.unboundedPreceding, -1))
-    open_weight = F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing))
-    level = (share * F.sum("source_size").over(everything) - F.zeroifnull(full)) / open_weight
-    return (
-        sources.join(weighed.where(weight > 0), "source_key", "left")
-        .withColumn("level", level)
-        .withColumn("target", F.least(room, F.zeroifnull(weight * F.max("level").over(everything))))
-        .select("source_key", "source_size", "target")
+    sources = materialize(
+        cells.groupBy("source_key")
+        .agg(F.sum("words").alias("source_size"))
+        .withColumn("room", F.col("source_size").cast("double") * max_copies)
+        .join(weighed.where("weight > 0 AND NOT isnan(weight)"), "source_key", "left")
     )
+    target = F.least("room", F.zeroifnull(F.col("weight") * _fill_level(sources, share)))
+    return sources.select("source_key", "source_size", target.alias("target"))
+
+
+def _fill_level(sources: DataFrame, share: float) -> float:
+    """Words per unit of weight. Each pass shares out what the full sources have no room for."""
+    level = 0.0
+    while True:
+        is_full = F.col("room") <= F.col("weight") * level
+        left = share * F.sum("source_size") - F.zeroifnull(F.sum(F.when(is_full, F.col("room"))))
+        (higher,) = sources.agg(left / F.sum(F.when(~is_full, F.col("weight")))).first()
+        if higher is None or higher <= level:
+            return level
+        level = higher
 
 
 def _rate(max_copies: int, length_power: float) -> Column:
