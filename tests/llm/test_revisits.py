@@ -6,6 +6,7 @@ All records here are made up for the tests.
 import gzip
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import records, with_clashing_columns
@@ -42,25 +43,36 @@ def resolved(spark, raw: list[bytes | None]):
     return resolve_revisits(with_clashing_columns(rows))
 
 
-def test_plain_gzipped_and_damaged_files_are_split_by_declared_length(spark, tmp_path):
+@pytest.mark.parametrize("limit", [1 << 20, 100, 0], ids=["loaded", "mixed", "streamed"])
+def test_plain_gzipped_and_damaged_files_are_split_by_declared_length(spark, tmp_path, limit):
     inner = record("inner", "http://a/", 0, 200) + b"\r\n\r\n"
     raw = [record(n, "http://a/", n, 200, body=bytes(range(256)) + inner * n) for n in range(3)]
     stored = [each + b"\r\n\r\n" for each in raw]
     (tmp_path / "plain.warc").write_bytes(b"".join(stored))
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, stored)))
+    (tmp_path / "odd é %20#?.warc").write_bytes(stored[0])
     (tmp_path / "cut.warc").write_bytes(b"".join(stored)[:-20])
     (tmp_path / "other.txt").write_bytes(b"no archive")
     found = {}
-    for row in records(read_records(spark, str(tmp_path))):
+    for row in records(read_records(spark, str(tmp_path), limit)):
         found.setdefault(row["path"].rpartition("/")[2], []).append(row["record"])
     assert found == {
         "plain.warc": raw,
         "packed.warc.gz": raw,
+        "odd é %20#?.warc": raw[:1],
         "cut.warc": [*raw[:2], None],
         "other.txt": [None],
     }
 
 
+def test_a_file_too_large_for_spark_to_load_is_streamed(spark, tmp_path):
+    raw = [record(n, "http://a/", n, 200, body=bytes([n]) * 3_000_000) for n in range(7)]
+    (tmp_path / "large.warc").write_bytes(b"\r\n\r\n".join(raw))
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.sources.binaryFile.maxLength", 1 << 20)
+    assert [row["record"] for row in records(read_records(strict, str(tmp_path), 1 << 20))] == raw
+
+
 def test_canonical_urls(spark):
     cases = [
         (None, None),

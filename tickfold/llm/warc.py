@@ -5,9 +5,12 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +20,22 @@ _LENGTH_LINE = re.compile(rb"content-length:\s*(\d{1,18})\s*", re.IGNORECASE)
 _BYTES_PER_BATCH = 8 << 20
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, max_whole_bytes: int = 128 << 20) -> DataFrame:
     """One row (path, record) per record of the plain or gzipped archive files below ``path``.
 
-    Each file is unpacked as a stream by one task. If it is damaged, its readable records are kept
-    and followed by one row with a null record.
+    Spark loads the files of up to ``max_whole_bytes``. Larger ones are streamed through pyarrow's
+    file systems (local, HDFS, S3, GCS and Azure, with the executor's credentials), so that memory
+    does not grow with the file. For any other store, raise the limit; Spark stops at 2 GB.
+
+    If a file is damaged, its readable records are kept and followed by one row with a null record.
+    A failure of the store is no damage: it fails the task, which Spark runs again.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInArrow(_split_files, "path string, record binary")
+    small = files.where(F.col("length") <= max_whole_bytes).select("path", "content")
+    large = files.where(F.col("length") > max_whole_bytes).select("path")
+    return small.unionByName(large, allowMissingColumns=True).mapInArrow(
+        _split_files, "path string, record binary"
+    )
 
 
 def record_key() -> Column:
@@ -79,14 +90,25 @@ def parse_heads(records: DataFrame) -> DataFrame:
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            held, n_bytes = [], 0
-            for record in _records(content.as_buffer()):
-                held.append(record)
-                n_bytes += len(record or b"")
-                if n_bytes >= _BYTES_PER_BATCH:
-                    yield _batch(path, held)
-                    held, n_bytes = [], 0
+            with pa.BufferReader(content.as_buffer()) if content.is_valid else _open(path) as file:
+                yield from _split_file(path, file)
+
+
+def _open(path: str) -> pa.NativeFile:
+    """Open a file by the name that Spark lists, which is not escaped and calls S3 ``s3a``."""
+    system, name = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
+    return system.open_input_stream(name, compression=None)
+
+
+def _split_file(path: str, file: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+    held, n_bytes = [], 0
+    for record in _records(file):
+        held.append(record)
+        n_bytes += len(record or b"")
+        if n_bytes >= _BYTES_PER_BATCH:
             yield _batch(path, held)
+            held, n_bytes = [], 0
+    yield _batch(path, held)
 
 
 def _batch(path: str, records: list[bytes | None]) -> pa.RecordBatch:
@@ -94,13 +116,13 @@ def _batch(path: str, records: list[bytes | None]) -> pa.RecordBatch:
     return pa.record_batch({"path": paths, "record": pa.array(records, pa.binary())})
 
 
-def _records(content: pa.Buffer) -> Iterator[bytes | None]:
+def _records(file: pa.NativeFile) -> Iterator[bytes | None]:
     """Records are told apart by their declared lengths, so a payload may itself be an archive."""
-    stream = io.BufferedReader(pa.BufferReader(content))
+    stream = io.BufferedReader(file, _BYTES_PER_BATCH)
     if stream.peek(2).startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     try:
-        for line in stream:
+        for line in iter(partial(stream.readline, _BYTES_PER_BATCH), b""):
             if line.strip():
                 yield _read_record(line, stream)
     except (EOFError, ValueError, gzip.BadGzipFile, zlib.error):
