@@ -40,8 +40,12 @@ class Lookup:
         salted = rows.join(salts, self._keys, "left").select(
             *rows.columns, F.pmod(spread, n_salts).alias("_salt")
         )
-        copies = self._table.join(salts, self._keys, "left").select(
-            *self._table.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
+        table = self._table
+        if how in ("left_semi", "left_anti"):
+            # Otherwise every repeat of a key that is hot on both sides would go to every salt.
+            table = table.select(*self._keys).distinct()
+        copies = table.join(salts, self._keys, "left").select(
+            *table.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
         )
         return salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
