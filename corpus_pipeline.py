@@ -6,8 +6,12 @@ Null values, empty and very long texts, ties and repeated rows get the results t
 states, and an empty table stays empty throughout.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickfold.commits import Commits, token_of
+from tickfold.folder import Folder
 from tickfold.llm.corpus import as_table, read_corpus
 from tickfold.llm.exact_dedup import drop_exact_copies
 from tickfold.llm.kneser_ney import train_ngram_model
@@ -15,6 +19,8 @@ from tickfold.llm.mixing import cyclic_weights, mix_sources
 from tickfold.llm.near_dedup import drop_near_copies
 from tickfold.llm.packing import pack_documents
 from tickfold.llm.perplexity import drop_low_quality, trusted_texts
+from tickfold.session import build_session
+from tickfold.sources.tables import read_committed, table_path
 from tickfold.workspace import output_folder
 
 
@@ -54,10 +60,39 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, each written below ``out_dir``; return the sequences."""
-    folder = output_folder(spark, out_dir, "corpus")
-    docs = read_corpus(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``, each committed below ``out_dir``; return the sequences.
+
+    Given the ``out_dir`` of an interrupted run, it goes on after the last complete stage. If the
+    input's files have changed since, every stage gets a new version. Changed code is not noticed.
+    """
+    folder = Folder(spark, output_folder(spark, out_dir, "corpus"))
+    docs, version = read_corpus(spark, sf_dir, "documents"), _input_version(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        table = folder.child(name)
+        commits = Commits(table)
+        if version not in map(token_of, commits.current()):
+            with commits.adding(version, full=True) as (_, path):
+                stage(spark, docs, sf_dir).write.parquet(path)
+        docs = read_committed(spark, table.path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="gets a table per stage; name it again to resume")
+    arguments = parser.parse_args()
+    sequences = run(build_session("corpus-pipeline"), arguments.data_dir, arguments.out_dir)
+    print(f"{sequences.count()} sequences in {arguments.out_dir}/pack")
+
+
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """A hash of the names, sizes and times of the input's files, whose contents are not read."""
+    paths = [table_path(sf_dir, name) for name in ("documents", "labels")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
+if __name__ == "__main__":
+    main()

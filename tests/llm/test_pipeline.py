@@ -3,6 +3,10 @@
 import random
 from collections import Counter
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.samples import documents, prose, records, with_clashing_columns
 from tests.rows import frame, values
@@ -50,3 +54,32 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):
     land(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_run_resumes_after_its_last_complete_stage_until_the_input_changes(
+    spark, tmp_path, monkeypatch
+):
+    started, out_dir = [], f"{tmp_path}/out"
+
+    def shift(spark, docs, sf_dir):
+        started.append("shift")
+        return docs.withColumn("doc_id", F.col("doc_id") + 10)
+
+    def double(spark, docs, sf_dir):
+        started.append("double")
+        works = F.lit(started.count("double") > 1) | (F.col("doc_id") < 12)
+        return docs.union(docs).where(F.assert_true(works, "cut off").isNull())
+
+    def ids():
+        return [n for (n,) in values(corpus_pipeline.run(spark, str(tmp_path), out_dir), "doc_id")]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("shift", shift), ("double", double)])
+    land(spark, tmp_path, [(1, "one"), (2, "two")], [])
+    with pytest.raises(SparkRuntimeException, match="cut off"):
+        ids()
+    assert ids() == ids() == [11, 11, 12, 12]
+    assert started == ["shift", "double", "double"]
+
+    documents(spark, [(3, "three")]).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    assert ids() == [11, 11, 12, 12, 13, 13]
+    assert started[3:] == ["shift", "double"]
