@@ -25,9 +25,10 @@ from tickfold.workspace import output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the trusted ones finds far less likely than the rest."""
-    model = train_ngram_model(trusted_texts(docs, read_corpus(spark, sf_dir, "labels")))
-    return drop_low_quality(as_table(docs, "documents"), model)
+    """Drop the documents that a model of the trusted ones finds far less likely than those."""
+    labels = read_corpus(spark, sf_dir, "labels")
+    model = train_ngram_model(trusted_texts(docs, labels))
+    return drop_low_quality(as_table(docs, "documents"), model, labels)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,14 +8,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import filter_quality
 from tests.llm.samples import documents, prose, records, stored, with_clashing_columns, words_of
-from tests.rows import values
+from tests.rows import frame, values
 from tickfold.llm import count_join
 from tickfold.llm.corpus import read_corpus
 from tickfold.llm.kneser_ney import estimate_discounts, train_ngram_model
 from tickfold.llm.perplexity import document_quality, drop_low_quality, judge_quality, trusted_texts
 from tickfold.llm.vocabulary import END, FIRST_WORD, START
 
+LABEL = "doc_id bigint, quality bigint, toxic bigint"
+
 
 class TextbookModel:
     """Interpolated modified Kneser-Ney on dictionaries, by its recursive definition."""
@@ -162,6 +165,48 @@ def test_each_language_has_its_own_quantile(spark, model):
     assert len({row["threshold"] for row in judged}) == 2
 
 
+def shouting(rng: random.Random) -> str:
+    """Junk that is made up for the tests."""
+    return " ".join(rng.choices(["BUY!!", "NOW!!", "###", "$$$", "WIN!!"], k=60))
+
+
+@pytest.mark.parametrize("n_texts", [1, 100], ids=["copies", "source"])
+def test_junk_in_a_third_of_the_rows_does_not_lift_the_threshold(spark, tmp_path, n_texts):
+    rng = random.Random(3)
+    clean = [(n, prose(rng, 80, 300), "es" if n < 50 else "en") for n in range(200)]
+    texts = [shouting(rng) for _ in range(n_texts)]
+    junk = [(n, texts[n % n_texts], "es", "junk") for n in range(200, 300)]
+    docs = documents(spark, clean + junk)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = frame(spark, LABEL, [(n, 1, 0) for n in range(0, 200, 2)])
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    expected = [(n,) for n in range(200)]
+    assert values(document_quality(spark, str(tmp_path)).where("kept"), "doc_id") == expected
+    assert values(filter_quality(spark, docs, str(tmp_path)), "doc_id") == expected
+
+
+def test_a_language_without_trusted_texts_counts_each_of_its_texts_once(spark, model):
+    rng = random.Random(4)
+    clean = [(n, prose(rng, 60, 300), None if n < 20 else "en") for n in range(40)]
+    text = shouting(rng)
+    docs = documents(spark, [*clean, *((n, text, None) for n in range(40, 60))])
+    kept = drop_low_quality(docs, model, frame(spark, LABEL, [(n, 1, 0) for n in range(20, 40)]))
+    assert values(kept, "doc_id") == [(n,) for n in range(40)]
+
+
+def test_trusted_texts_known_by_heart_do_not_empty_their_language(spark):
+    rng = random.Random(5)
+    rows = [(n, prose(rng, 80, 3000), ("en", "es", "fr")[n % 3]) for n in range(300)]
+    copied, varied = prose(rng, 200, 3000), prose(rng, 200, 3000)
+    rows += [(n, copied, "es") for n in range(300, 330)]
+    rows += [(n, f"{varied} w{n}", "fr") for n in range(330, 340)]
+    labels = frame(spark, LABEL, [(n, 1, 0) for n in (*range(0, 300, 3), *range(300, 340))])
+    docs = documents(spark, rows)
+    model = train_ngram_model(trusted_texts(docs, labels))
+    assert drop_low_quality(docs, model, labels).count() == len(rows)
+
+
 def test_odd_rows_are_judged_and_only_junk_and_blanks_go(spark, model):
     rng = random.Random(2)
     clean = [(n, prose(rng, 60, 300)) for n in range(20)]

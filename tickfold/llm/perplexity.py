@@ -19,6 +19,9 @@ from tickfold.llm.vocabulary import Vocabulary
 from tickfold.operators.joins import Lookup
 from tickfold.workspace import materialize
 
+# With fewer trusted texts than this, a few easy ones could put a language's level far too low.
+_FEW_ANCHORS = 20
+
 
 def score_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
     """The ``perplexity`` per word of the whole ``text`` under each distinct ``row_key``."""
@@ -33,50 +36,90 @@ def score_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
 
 
 def judge_quality(
-    docs: DataFrame, model: NgramModel, quantile: float = 0.7, margin: float = 25.0
+    docs: DataFrame,
+    model: NgramModel,
+    quantile: float = 0.7,
+    margin: float = 25.0,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
-    """Judge each row of ``docs`` (doc_id, text, lang) against the others of its language.
+    """Judge each row of ``docs`` (doc_id, text, lang) against the trusted texts of its language.
+
+    A row is kept if its perplexity is at most ``margin`` times its language's level, which is the
+    ``quantile`` of the texts that ``labels`` (doc_id, quality, toxic) trusts. No amount of other
+    text moves it. A text that is trusted in several rows is left out, since a model trained on them
+    knows it by heart. A language with only a few trusted texts gets at least the level of all
+    languages together. One with none falls back on the quantile of its own distinct texts: copies
+    cannot move that, but distinct junk can, once its share exceeds ``1 - quantile``.
 
-    A row is kept if its perplexity is at most ``margin`` times the ``quantile`` of all rows in its
-    language. A margin of 1 always drops the worst share; a larger one drops only what lies far
-    outside the ordinary, and so leaves a clean corpus alone. Returns, per row: doc_id, lang,
-    perplexity, threshold, kept and row_key.
+    A margin of 1 always drops the worst share; a larger one drops only what lies far outside the
+    ordinary, and so leaves a clean corpus alone. Returns, per row: doc_id, lang, perplexity,
+    threshold, kept and row_key.
 
     A null, empty or blank text has no perplexity and is rejected, and texts of any length are
     scored whole. Null is a language like any other. Repeated rows and rows without an id each get
     a verdict, and rows that tie get the same. Other columns are ignored, and an empty table gives
     no rows.
     """
-    keyed = docs.select("doc_id", "lang", "text", row_key("text", "lang"))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    keyed = docs.select("doc_id", "lang", "text", text_hash, row_key("text", "lang"))
     scores = score_perplexity(keyed.where(F.col("text").rlike(WORD)), model)
     scored = materialize(Lookup(scores, ["row_key"]).join(keyed.drop("text"), "left"))
     scored = scored.withColumn("lang_key", null_safe("lang"))
 
-    # In steps of a thousandth the exact quantile needs only a small histogram from each task.
-    steps = F.percentile(F.floor(F.log("perplexity") * 1000) + 1, quantile)
-    limits = scored.groupBy("lang_key").agg((margin * F.exp(steps / 1000)).alias("threshold"))
+    judged = lookup(_levels(scored, labels, quantile), "lang_key").join(scored)
+    judged = judged.withColumn("threshold", margin * F.col("level"))
     kept = (F.col("perplexity") <= F.col("threshold")).eqNullSafe(True).alias("kept")
-    judged = lookup(limits, "lang_key").join(scored)
     return judged.select("doc_id", "lang", "perplexity", "threshold", kept, "row_key")
 
 
-def drop_low_quality(docs: DataFrame, model: NgramModel, **options: float) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: NgramModel, labels: DataFrame | None = None, **options: float
+) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    verdicts = judge_quality(docs, model, **options)
+    verdicts = judge_quality(docs, model, labels=labels, **options)
     return apply_verdicts(docs, row_key("text", "lang"), verdicts, F.count_if("kept"))
 
 
 def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The texts that ``labels`` (doc_id, quality, toxic) calls good and does not call toxic."""
-    good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
-    return lookup(good, "doc_id").join(docs.select("doc_id", "text"), "left_semi").select("text")
+    return _trusted(docs.select("doc_id", "text"), labels).select("text")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from all documents labelled good, then judge every document by its perplexity."""
-    docs = read_corpus(spark, data_dir, "documents")
-    model = train_ngram_model(trusted_texts(docs, read_corpus(spark, data_dir, "labels")))
-    return judge_quality(docs, model).drop("row_key")
+    docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    model = train_ngram_model(trusted_texts(docs, labels))
+    return judge_quality(docs, model, labels=labels).drop("row_key")
+
+
+def _trusted(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+    return lookup(good, "doc_id").join(rows, "left_semi")
+
+
+def _levels(scored: DataFrame, labels: DataFrame | None, quantile: float) -> DataFrame:
+    """The ``level`` of perplexity that ordinary texts reach under each ``lang_key``."""
+    rows = scored.withColumn("trusted", F.lit(False))
+    if labels is not None:
+        rows = rows.unionByName(_trusted(scored, labels).withColumn("trusted", F.lit(True)))
+    # In steps of a thousandth the exact quantile needs only a small histogram from each task.
+    texts = rows.groupBy("lang_key", "text_hash").agg(
+        (F.floor(F.log(F.min("perplexity")) * 1000) + 1).alias("step"),
+        F.count_if("trusted").alias("n_trusted"),
+    )
+    anchor = F.when(F.col("n_trusted") == 1, F.col("step"))
+    of_anchors = F.percentile(anchor, quantile)
+    languages = texts.groupBy("lang_key").agg(
+        F.count(anchor).alias("n_anchors"),
+        of_anchors.alias("of_anchors"),
+        F.percentile("step", quantile).alias("of_all"),
+    )
+    steps = (
+        F.when(F.col("n_anchors") >= _FEW_ANCHORS, F.col("of_anchors"))
+        .when(F.col("n_anchors") > 0, F.greatest("of_anchors", texts.agg(of_anchors).scalar()))
+        .otherwise(F.col("of_all"))
+    )
+    return languages.select("lang_key", F.exp(steps / 1000).alias("level"))
 
 
 @dataclass(frozen=True)
