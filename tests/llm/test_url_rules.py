@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.samples import fold, records, runs_python, stored, with_clashing_columns
 from tests.rows import frame, values
+from tickfold.llm import url_rules
 from tickfold.llm.url_rules import (
     SEED_WORDS,
     SITE_POLICY,
@@ -17,6 +18,7 @@ from tickfold.llm.url_rules import (
     mine_rules,
     url_verdicts,
 )
+from tickfold.operators.joins import BROADCAST_LIMIT_SETTING
 
 LABELLED = "url string, blocked boolean"
 
@@ -72,22 +74,31 @@ def mined(spark, noisy_labels):
     return mine_rules(labelled, min_support=0.02)
 
 
-def test_rules_are_the_minimal_frequent_and_confident_combinations(mined, noisy_labels):
+def exhaustive_rules(labels: list[tuple[str, bool]], least: int) -> Counter:
     fitting, blocked = Counter(), Counter()
-    for url, label in noisy_labels:
+    for (url, label), copies in Counter(labels).items():
         tokens = tokens_of(url)
         for size in range(1, len(tokens) + 1):
             for combination in map(frozenset, combinations(tokens, size)):
-                fitting[combination] += 1
-                blocked[combination] += label
-    sure = [each for each, n in blocked.items() if n >= 12 and n / fitting[each] >= 0.9]
-    expected = {
+                fitting[combination] += copies
+                blocked[combination] += copies * label
+    sure = [each for each, n in blocked.items() if n >= least and n / fitting[each] >= 0.9]
+    sure.sort(key=len)
+    return Counter(
         (each, blocked[each], blocked[each] / fitting[each])
         for each in sure
         if not any(other < each for other in sure)
-    }
-    found = {(frozenset(r["tokens"]), r["n_blocked"], r["confidence"]) for r in records(mined)}
-    assert found == expected
+    )
+
+
+def figures(mined) -> Counter:
+    rules = records(mined)
+    return Counter((frozenset(r["tokens"]), r["n_blocked"], r["confidence"]) for r in rules)
+
+
+def test_rules_are_the_minimal_frequent_and_confident_combinations(mined, noisy_labels):
+    found = figures(mined)
+    assert found == exhaustive_rules(noisy_labels, 12)
     assert frozenset({"host:free", "path:prize"}) in {tokens for tokens, *_ in found}
 
 
@@ -101,6 +112,43 @@ def test_a_long_repeated_url_does_not_explode_the_search(spark):
     url = "http://spam.test/" + "/".join(f"word{n}" for n in range(500))
     rules = records(mine_rules(frame(spark, LABELLED, [(url, True)] * 20 + [(None, True)] * 5)))
     assert rules and all(len(rule["tokens"]) == 1 for rule in rules)
+    assert {rule["tokens"][0] for rule in rules} == tokens_of(url)
+
+
+@pytest.fixture(scope="module")
+def long_labels():
+    """Invented URLs of up to 14 frequent tokens, of which some always occur together."""
+    rng, rows = random.Random(2), []
+    for _ in range(60):
+        site = rng.choice(["free.gifts", "news"])
+        words = rng.sample(["prize/draw", *"abcdefghijkl"], rng.choice([3, 6, 9, 10]))
+        blocked = (site != "news" and "prize/draw" in words) or {*"abc"} <= {*words}
+        rows += [(f"http://{site}.test/{'/'.join(words)}", blocked)] * rng.randint(1, 4)
+    return [*rows, *[("http://spam.test/a/b", True)] * 3]
+
+
+@pytest.mark.parametrize("short_basket", [10, 20], ids=["levels", "fp_growth"])
+def test_long_urls_give_every_rule_by_either_search(spark, monkeypatch, long_labels, short_basket):
+    monkeypatch.setattr(url_rules, "_SHORT_BASKET", short_basket)
+    found = figures(mine_rules(frame(spark, LABELLED, long_labels)))
+    assert found == exhaustive_rules(long_labels, 3)
+
+
+@pytest.mark.parametrize("broadcast_limit", [2**20, -1])
+def test_a_pair_is_found_behind_many_more_suspicious_tokens(spark, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, str(broadcast_limit))
+    # Invented URLs. No filler word is a rule or always occurs with another.
+    words = [f"word{n}" for n in range(40)]
+    filler = "/".join(words)
+    blocked = [f"http://free/prize/{filler}"] * 10 + [f"http:///{word}" for word in words]
+    allowed = [f"http://free/{filler}", f"http://news/prize/{filler}"] * 2
+    allowed += ["http://free/", "http://news/prize"] * 20
+    labels = [(url, url in blocked) for url in blocked + allowed]
+    rules = mine_rules(frame(session, LABELLED, labels))
+    assert figures(rules) == {(frozenset({"host:free", "path:prize"}), 10, 1.0): 1}
+    judged = judge_urls(pages(session, [(1, "http://free/prize")]), rules)
+    assert values(judged, "verdict") == [("block",)]
 
 
 def test_odd_urls_and_the_longest_listed_rule(spark, mined):

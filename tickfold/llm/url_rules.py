@@ -2,6 +2,9 @@
 
 FP-growth finds the frequent combinations of URL tokens. Those that go with blocked URLs often and
 surely enough become rules, which are matched through an inverted index. No Python runs in tasks.
+
+FP-growth lists all 2 ** n combinations of a repeated URL's n tokens. Where URLs are too long for
+that, the same rules are found level by level, growing only what can still become a rule.
 """
 
 import math
@@ -9,17 +12,21 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions.columns import ascii_lower
 from tickfold.llm.corpus import lookup, read_corpus
+from tickfold.operators.joins import Lookup
 from tickfold.sources.tables import empty_table
 from tickfold.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-MINED_RULE = "tokens array<string>, rarest string, confidence double, n_blocked bigint"
+_RULE = "tokens array<string>, confidence double, n_blocked bigint"
+
+# The longest basket that FP-growth is given. It picks the search, and has no effect on the rules.
+_SHORT_BASKET = 10
 
 
 class ListedRule(NamedTuple):
@@ -67,14 +74,12 @@ def mine_rules(
     min_support: float = 0.001,
     min_count: int = 3,
     min_confidence: float = 0.9,
-    tokens_per_url: int = 10,
 ) -> DataFrame:
     """Mine rules of the form "these tokens mean block" from ``labelled`` (url, blocked).
 
     A rule must cover ``min_support`` of the labelled URLs and at least ``min_count``, be right for
-    ``min_confidence`` of those it fits, and contain no shorter rule. Since a URL with n frequent
-    tokens has 2 ** n combinations, each takes part with its ``tokens_per_url`` most suspicious
-    ones; a candidate's figures are then counted again on all tokens of all labelled URLs.
+    ``min_confidence`` of those it fits, and contain no shorter rule. Every such rule is found,
+    however many tokens it or a URL has.
 
     Returns tokens, rarest (the token under which a rule is indexed), confidence and n_blocked.
     Rows with a null label are left out, and without blocked URLs there are no rules.
@@ -88,28 +93,29 @@ def mine_rules(
     )
     least = max(min_count, math.ceil(min_support * examples.count()), 1)
     occurrences = examples.select("example", "blocked", F.explode("own").alias("token"))
-    counts = occurrences.groupBy("token").agg(*_evidence(), F.count("*").alias("n_urls"))
-    frequent = lookup(counts.where(F.col("n_blocked") >= least), "token")
-
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
-    label = F.array_compact(F.array(F.when(F.col("blocked"), BLOCK)))
-    items = F.concat(F.slice(ranked["token"], 1, tokens_per_url), label)
-    baskets = frequent.join(occurrences).groupBy("example", "blocked").agg(items.alias("items"))
-    baskets = materialize(baskets.select("items"))
-    n_baskets = baskets.count()
-    if not n_baskets:
-        return empty_table(labelled.sparkSession, MINED_RULE)
+    frequent = _frequent_tokens(occurrences, least)
 
-    miner = FPGrowth(minSupport=(least - 0.5) / n_baskets, minConfidence=min_confidence)
-    found = miner.fit(baskets).associationRules.where(F.col("consequent")[0] == BLOCK)
-    spelled = found.select(F.sort_array("antecedent").alias("tokens"))
-    candidates = (
-        frequent.join(spelled.withColumn("token", F.explode("tokens")))
-        .groupBy("tokens")
-        .agg(F.min(F.struct("n_urls", "token"))["token"].alias("rarest"))
+    # A token that is a rule by itself is part of no other, and a leader stands in for its twins.
+    is_sure = F.col("confidence") >= min_confidence
+    rules = frequent.where(is_sure).select(
+        F.array("token").alias("tokens"), "confidence", "n_blocked"
     )
-    confirmed = _fits(examples, _minimal(materialize(candidates))).groupBy("tokens", "rarest")
-    return materialize(confirmed.agg(*_evidence()).where(F.col("confidence") >= min_confidence))
+    leaders = frequent.where(~is_sure).where("token = leader")
+    baskets = materialize(
+        Lookup(leaders, ["token"])
+        .join(occurrences, "left_semi")
+        .groupBy("example", "blocked")
+        .agg(F.sort_array(F.collect_list("token")).alias("items"))
+        .drop("example")
+    )
+    longest = _longest(baskets, "items")
+    if longest > _SHORT_BASKET:
+        combined = _search_by_levels(baskets, leaders, least, min_confidence)
+    elif longest > 1:
+        combined = _search_by_fp_growth(baskets, leaders, least, min_confidence)
+    else:
+        combined = empty_table(labelled.sparkSession, _RULE)
+    return _indexed(rules.unionByName(_with_twins(materialize(combined), frequent)), frequent)
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule] = ()) -> DataFrame:
@@ -159,9 +165,109 @@ def _url_part(url: Column, number: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL_PARTS, number), F.lit(""))
 
 
+def _longest(rows: DataFrame, name: str) -> int:
+    return rows.agg(F.max(F.size(name))).first()[0] or 0
+
+
+def _confidence() -> Column:
+    return (F.col("n_blocked") / (F.col("n_blocked") + F.col("n_allowed"))).alias("confidence")
+
+
 def _evidence() -> list[Column]:
-    n_blocked = F.count_if("blocked")
-    return [(n_blocked / F.count("*")).alias("confidence"), n_blocked.alias("n_blocked")]
+    blocked = F.col("blocked")
+    return [F.count_if(blocked).alias("n_blocked"), F.count_if(~blocked).alias("n_allowed")]
+
+
+def _frequent_tokens(occurrences: DataFrame, least: int) -> DataFrame:
+    """Each ``token`` of enough blocked URLs, with its figures and the ``leader`` of its twins.
+
+    Twins occur in exactly the same URLs, which a 128-bit hash of those URLs' numbers shows.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "example")) for seed in (0, 1))
+    counts = occurrences.groupBy("token").agg(*_evidence(), F.struct(*halves).alias("urls"))
+    leader = F.min("token").over(Window.partitionBy("urls")).alias("leader")
+    frequent = counts.where(F.col("n_blocked") >= least)
+    return materialize(frequent.select("token", leader, "n_blocked", "n_allowed", _confidence()))
+
+
+def _search_by_fp_growth(
+    baskets: DataFrame, leaders: DataFrame, least: int, min_confidence: float
+) -> DataFrame:
+    """The rules among short ``baskets``, from all their frequent combinations."""
+    n_baskets = baskets.count()
+    label = F.array_compact(F.array(F.when(F.col("blocked"), BLOCK)))
+    miner = FPGrowth(minSupport=(least - 0.5) / n_baskets, minConfidence=min_confidence)
+    model = miner.fit(baskets.select(F.concat("items", label).alias("items")))
+    found = model.associationRules.where(F.col("consequent")[0] == BLOCK).select(
+        F.sort_array("antecedent").alias("tokens"),
+        "confidence",
+        F.round(F.col("support") * n_baskets).cast("bigint").alias("n_blocked"),
+    )
+    return _minimal(_indexed(found, leaders)).drop("rarest")
+
+
+def _search_by_levels(
+    baskets: DataFrame, leaders: DataFrame, least: int, min_confidence: float
+) -> DataFrame:
+    """The rules among ``baskets`` of any length, one token longer at each level.
+
+    A combination grows only while it is frequent, is no rule yet, and each of its tokens keeps out
+    an allowed URL that the others let in. Any rule is as sure without a token that does not.
+    """
+    rules = empty_table(baskets.sparkSession, _RULE)
+    growing = leaders.select("token", "n_allowed")
+    distinct = materialize(baskets.groupBy("items").agg(*_evidence()))
+    grown = distinct.select("*", F.posexplode("items").alias("place", "name"))
+    place, last = F.col("place"), F.size("items") - 1
+    is_sure = _confidence() >= min_confidence
+    while not growing.isEmpty():
+        shorter = Lookup(growing.toDF("name", "n_allowed_before"), ["name"])
+        grown = (
+            shorter.join(grown.where(place < last), "left_semi")
+            .withColumn("place", F.explode(F.sequence(place + 1, last)))
+            .withColumn("name", F.concat_ws(" ", "name", F.get("items", place)))
+        )
+        parts = (
+            grown.groupBy("name")
+            .agg(*(F.sum(count).alias(count) for count in ("n_blocked", "n_allowed")))
+            .where(F.col("n_blocked") >= least)
+            .withColumn("tokens", F.split("name", " "))
+            .withColumn("left_out", F.explode("tokens"))
+            .withColumn("name", F.array_join(F.array_remove("tokens", F.col("left_out")), " "))
+        )
+        level = materialize(
+            shorter.join(parts)
+            .where("n_allowed < n_allowed_before")
+            .groupBy("tokens", "n_blocked", "n_allowed")
+            .count()
+            .where(F.col("count") == F.size("tokens"))
+        )
+        rules = rules.union(level.where(is_sure).select("tokens", _confidence(), "n_blocked"))
+        growing = level.where(~is_sure).select(F.array_join("tokens", " "), "n_allowed")
+    return rules
+
+
+def _with_twins(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Spell out each rule over leaders with every choice among their twins."""
+    twins = Lookup(frequent.select("leader", "token"), ["leader"])
+    spelled = rules.withColumn("chosen", F.array().cast("array<string>"))
+    for place in range(_longest(rules, "tokens")):
+        choices = twins.join(spelled.withColumn("leader", F.get("tokens", place)), "left")
+        spelled = choices.select(
+            *rules.columns, F.array_append("chosen", F.col("token")).alias("chosen")
+        )
+    return spelled.withColumn("tokens", F.sort_array(F.array_compact("chosen"))).drop("chosen")
+
+
+def _indexed(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Add the ``rarest`` token of each rule."""
+    counts = Lookup(frequent.selectExpr("token", "n_blocked + n_allowed AS n_urls"), ["token"])
+    return materialize(
+        counts.join(rules.withColumn("token", F.explode("tokens")))
+        .groupBy(*rules.columns)
+        .agg(F.min(F.struct("n_urls", "token"))["token"].alias("rarest"))
+        .select("tokens", "rarest", "confidence", "n_blocked")
+    )
 
 
 def _fits(rows: DataFrame, rules: DataFrame) -> DataFrame:
