@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from tickfold.functions.columns import ColumnOrName, any_of
 from tickfold.functions.numbers import floor_div
 from tickfold.operators.cuts import find_cuts, whole_number
-from tickfold.session import task_count
+from tickfold.session import task_count, tasks_to_hold
 
 Aggregate = Callable[[ColumnOrName], Column]
 
 SLICES_PER_TASK = 8
 NUMBERS_PER_SLICE = 64
 
+# Sorting and grouping a narrow row takes up to a kilobyte of memory, far more than its size in a
+# shuffle, by which Spark would size the tasks.
+ROWS_PER_TASK = 500_000
+
 _SLICE = "_slice"
 _IS_CUT = "_is_cut"
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
@@ -95,13 +99,15 @@ class Series:
 
     Keys are never null, ``order`` has no ties within a key except for ranking, and ``slice_no``
     never falls as the order rises. It is constant within each key for which ``is_cut`` is false.
-    The choice of slices affects only the balance of the work.
+    The slices are dealt to ``n_tasks`` tasks, or to as many as Spark chooses. The choice of slices
+    and tasks affects only the balance of the work.
     """
 
     keys: Sequence[str]
     order: Sequence[ColumnOrName]
     slice_no: Column
     is_cut: Column = field(default_factory=lambda: F.lit(True))
+    n_tasks: int | None = None
 
     @classmethod
     def by_quantiles(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
@@ -109,15 +115,17 @@ class Series:
 
         Scans the keys and the first two order columns, so ``rows`` should be the cheapest DataFrame
         that has them. Where many rows share a value of the first, they are sliced by the second.
+        Slices and tasks grow in number with ``rows``, so that the memory of a task does not.
         """
+        n_tasks = tasks_to_hold(rows.sparkSession, rows.count(), ROWS_PER_TASK)
         positions = [whole_number(rows, name) for name in order[:2]]
-        first, *others = find_cuts(rows, positions, _slice_count(rows), keys)
+        first, *others = find_cuts(rows, positions, _slice_count(rows, n_tasks), keys)
         slice_no = first.slice_no()
         if others:
             n_slices = len(others[0].points) + 1
             within = F.when(first.on_point(), others[0].slice_no()).otherwise(n_slices)
             slice_no = slice_no * (n_slices + 1) + within
-        return cls(keys, order, slice_no, first.is_cut)
+        return cls(keys, order, slice_no, first.is_cut, n_tasks)
 
     @classmethod
     def by_size(cls, rows: DataFrame, keys: Sequence[str], size: Column, *ties: str) -> "Series":
@@ -135,7 +143,7 @@ class Series:
 
         The rows are shuffled by key and slice, so those methods need not shuffle them again.
         """
-        placed = rows.withColumn(_SLICE, self.slice_no).repartition(*self.keys, _SLICE)
+        placed = self._shuffled(rows.withColumn(_SLICE, self.slice_no))
         is_cut = F.max(self.is_cut).alias(_IS_CUT)
         return placed.groupBy(*self.keys, _SLICE, *self.order).agg(*aggregates, is_cut)
 
@@ -147,16 +155,16 @@ class Series:
             frame = _ALL_ROWS if spec.whole_key else _EARLIER_ROWS
             return spec.aggregate(name).over(slices.rowsBetween(*frame))
 
-        sliced = self._sliced(rows)
         carried = (
-            sliced.where(_IS_CUT)
+            self._sliced(rows)
+            .where(_IS_CUT)
             .groupBy(*self.keys, _SLICE)
             .agg(*(spec.aggregate(spec.value).alias(name) for name, spec in columns.items()))
             .withColumns({name: handed_on(name, spec) for name, spec in columns.items()})
         )
         in_slice = self._in_slice()
         results = {name: spec.finish(F.col(name), in_slice) for name, spec in columns.items()}
-        joined = sliced.join(carried, [*self.keys, _SLICE], "left")
+        joined = self._dealt(rows).join(carried, [*self.keys, _SLICE], "left")
         return joined.withColumns(results).drop(_SLICE, _IS_CUT)
 
     def with_shifted(self, rows: DataFrame, **columns: tuple[str, int]) -> DataFrame:
@@ -177,7 +185,7 @@ class Series:
         local["_edge"] = F.col(_IS_CUT) & near_end
         filled = {name: F.coalesce(name, shifted(*spec, across)) for name, spec in columns.items()}
 
-        sliced = self._sliced(rows)
+        sliced = self._dealt(rows)
         inner = sliced.withColumns(local).where("NOT _edge")
         edges = sliced.where(_IS_CUT).withColumns(local).where("_edge").withColumns(filled)
         return inner.unionByName(edges).drop(_SLICE, _IS_CUT, "_edge")
@@ -201,7 +209,7 @@ class Series:
         in_slice = self._in_slice()
         pieces_in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy("_piece")
         pieces = (
-            self._sliced(rows)
+            self._dealt(rows)
             .withColumn("_starts", ~value.eqNullSafe(F.lag(value).over(in_slice)))
             .withColumn("_piece", F.count_if("_starts").over(in_slice))
             .groupBy(*self.keys, _SLICE, "_piece", *same)
@@ -235,9 +243,20 @@ class Series:
             return rows
         return rows.withColumns({_SLICE: self.slice_no, _IS_CUT: self.is_cut})
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Sliced rows, ready for a window. Without ``n_tasks`` the window shuffles them itself."""
+        if self.n_tasks and _SLICE not in rows.columns:
+            return self._shuffled(self._sliced(rows))
+        return self._sliced(rows)
+
+    def _shuffled(self, sliced: DataFrame) -> DataFrame:
+        if self.n_tasks:
+            return sliced.repartition(self.n_tasks, *self.keys, _SLICE)
+        return sliced.repartition(*self.keys, _SLICE)
+
     def _in_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
 
 
-def _slice_count(rows: DataFrame) -> int:
-    return SLICES_PER_TASK * task_count(rows.sparkSession)
+def _slice_count(rows: DataFrame, n_tasks: int | None = None) -> int:
+    return SLICES_PER_TASK * (n_tasks or task_count(rows.sparkSession))
