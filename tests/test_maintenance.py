@@ -15,13 +15,14 @@ from tests.compare import assert_same_rows, run_statement
 from tests.rows import at, frame, land, message, quote, setting, values
 from tickfold.folder import Folder
 from tickfold.jobs.archive import archive_log_to_object_store, take_inventory
-from tickfold.jobs.consensus import consensus_prices
+from tickfold.jobs.consensus import consensus_prices, settle_prices
 from tickfold.jobs.healing import heal_index
 from tickfold.jobs.history import start_history_job
 from tickfold.jobs.latest import start_latest_job
 from tickfold.jobs.merging import merge_split_assets
 from tickfold.jobs.migration import migrate_log_and_checkpoints
 from tickfold.jobs.retirement import Retirement
+from tickfold.operators import joins
 from tickfold.operators.messages import committed_offsets
 from tickfold.operators.ranges import MAX_ROWS_SETTING
 from tickfold.schemas import DOCUMENT, HISTORY, MESSAGE
@@ -190,3 +191,50 @@ def test_a_collectors_last_price_is_its_vote_and_dissent_is_kept(spark, tmp_path
     assert values(prices) == [("a", at(), 3, 100.5, 1, "agreed")]
     dissent = read_committed(spark, f"{tmp_path}/out/dissent")
     assert values(dissent, "collector_id", "snapshot_id", "price") == [(3, 3, 120)]
+
+
+def test_only_crowded_and_contested_polls_are_joined_to_the_votes(spark, tmp_path, monkeypatch):
+    votes = [("calm", at(minutes=5 * n), c, n, 100.0 + c / 10) for n in range(1000) for c in (1, 2)]
+    votes += [("crowded", at(), c, c, 100.0 if c else 200.0) for c in range(500)]
+    votes += [("split", at(), c, c, price) for c, price in enumerate([50.0, 100.0, 100.0])]
+    layout = (
+        "currency string, slot_start timestamp, collector_id bigint, snapshot_id bigint, "
+        "price double"
+    )
+    measure, lookups = joins.size_in_bytes, []
+
+    def recording(table):
+        lookups.append([currency for (currency,) in values(table, "currency")])
+        return measure(table)
+
+    monkeypatch.setattr(joins, "size_in_bytes", recording)
+    prices = settle_prices(frame(spark, layout, votes), str(tmp_path))
+
+    sketched, contested = lookups
+    assert "crowded" in sketched and len(sketched) < 100
+    assert contested == ["crowded", "split"]
+    assert Counter(values(prices, "currency", "n_votes", "n_dissenting")) == {
+        ("calm", 2, 0): 1000,
+        ("crowded", 500, 1): 1,
+        ("split", 3, 1): 1,
+    }
+
+
+@pytest.mark.parametrize("broadcast_limit", [joins.DEFAULT_BROADCAST_LIMIT, 0])
+def test_odd_and_repeated_responses_hide_no_dissent(spark, tmp_path, broadcast_limit):
+    # The damaged bodies and the absurd prices are made up for the test.
+    bodies = [json.dumps([quote("a", price)]) for price in (1e-300, 1, 1e100, 1e100, 1e100)]
+    bodies += [None, "", "[]", "[{", json.dumps([quote(None, 1), quote("a"), quote("a", -1)])]
+    responses = [(n, n, at(), body) for n, body in enumerate(bodies)] * 2
+    responses += [(20, 1, None, bodies[1]), (21, None, at(), json.dumps([quote("b", 5)]))]
+    land(tmp_path, "market_snapshots", responses)
+    with setting(spark, joins.BROADCAST_LIMIT_SETTING, broadcast_limit):
+        prices = consensus_prices(spark, tmp_path, f"{tmp_path}/out")
+    assert values(prices) == [("a", at(), 5, 1e100, 1, "agreed"), ("b", at(), 1, 5, 0, "single")]
+    assert values(read_committed(spark, f"{tmp_path}/out/dissent")) == [("a", at(), 1, 1, 1, 1e100)]
+
+
+def test_responses_without_a_vote_give_empty_tables(spark, tmp_path):
+    land(tmp_path, "market_snapshots", [(1, 1, at(), "[]")])
+    assert consensus_prices(spark, tmp_path, f"{tmp_path}/out").isEmpty()
+    assert read_committed(spark, f"{tmp_path}/out/dissent").isEmpty()

consensus_prices: sketch and join only the polls that need it

Symptom: consensus_prices shuffled 37.8 MB for 7 MB of input and broadcast up to 29.4 MB at once, in tables with a row per poll.
Evidence: Gathering the votes took 13.7 MB. The other 24.1 MB were a quantile sketch, bins and a sort for each of 184,094 polls of two or three votes on average; all polls were also joined back to the votes twice, by more shuffles once they outgrow the broadcast limit.
Fix: exact_medians sketches only the crowded polls, whose number follows the tasks and not the data, and sorts the others in one shuffle. That sort also gives each poll's extremes, so only polls that can hold dissent are joined back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 549 -> 463 s, shuffle 0.84 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 126 -> 67 MB; at 6 GB of input CPU 1727 -> 1234 s, shuffle 4.93 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 57 -> 53 s, peak JVM execution memory of a task 436 -> 201 MB; with hot keys, at 1 GB of input CPU 600 -> 403 s, shuffle 0.82 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 126 -> 67 MB.

@@ -1,14 +1,17 @@
 """One price per asset and poll from the responses of all collectors, and who disagreed with it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.functions.clock import POLL_INTERVAL, floor_time
 from tickfold.functions.numbers import is_positive, log_ratio
+from tickfold.operators.cuts import frequent_keys
 from tickfold.operators.decoding import decode_quotes
 from tickfold.operators.joins import Lookup
 from tickfold.operators.medians import exact_medians
+from tickfold.operators.series import SLICES_PER_TASK
 from tickfold.operators.snapshots import explode_snapshots, parse_snapshots
+from tickfold.session import task_count
 from tickfold.sinks.tables import save_table
 from tickfold.sources.tables import read_for_parsing
 from tickfold.workspace import materialize, output_folder
@@ -36,19 +39,28 @@ def settle_prices(votes: DataFrame, folder: str, tolerance: float = TOLERANCE) -
     """Write each poll's median to ``prices`` and the votes far from it to ``dissent``.
 
     A poll is ``single`` with one vote, ``agreed`` if under half dissent, and else ``disputed``.
-    The medians are exact, yet no task holds all votes of a poll. Returns the prices as written.
+    The medians are exact, yet no task holds all votes of a crowded poll. Returns the prices as
+    written.
     """
+
+    def is_far(price: str) -> Column:
+        return F.abs(log_ratio(price, "median_price")) > tolerance
+
     votes = materialize(votes)
-    medians = exact_medians(votes, _POLL, "price").toDF(*_POLL, "n_votes", "median_price")
-    medians = materialize(medians)
-    compared = Lookup(medians.drop("n_votes"), _POLL).join(votes)
-    is_far = F.abs(log_ratio("price", "median_price")) > tolerance
-    dissent = save_table(compared.where(is_far), f"{folder}/dissent")
+    is_crowded = frequent_keys(votes, _POLL, SLICES_PER_TASK * task_count(votes.sparkSession))
+    medians = exact_medians(votes, _POLL, "price", is_large=is_crowded, with_extremes=True)
+    medians = materialize(medians.toDF(*_POLL, "n_votes", "median_price", "least", "greatest"))
+
+    # No vote is far unless the least or the greatest is. A ratio that rounds to 0 has no logarithm,
+    # and so says nothing about the votes in between.
+    contested = medians.where(F.coalesce(is_far("least") | is_far("greatest"), F.lit(True)))
+    compared = Lookup(contested.select(*_POLL, "median_price"), _POLL).join(votes)
+    dissent = save_table(compared.where(is_far("price")), f"{folder}/dissent")
 
     status = F.when(F.col("n_votes") == 1, "single")
     status = status.when(F.expr("2 * n_dissenting < n_votes"), "agreed").otherwise("disputed")
     counts = dissent.groupBy(_POLL).agg(F.count("*").alias("n_dissenting"))
-    polls = medians.join(counts, _POLL, "left").fillna(0, "n_dissenting")
+    polls = medians.drop("least", "greatest").join(counts, _POLL, "left").fillna(0, "n_dissenting")
     return save_table(polls.withColumn("status", status), f"{folder}/prices")
 
 

@@ -15,6 +15,9 @@ ROWS_PER_SLICE = 10_000_000
 # Cut points affect only the balance of the work, so a sample of this size places them well enough.
 _SAMPLES_PER_SLICE = 256
 
+# The smallest share of the rows for which Spark finds frequent items.
+_MIN_SHARE = 1e-4
+
 
 @dataclass(frozen=True)
 class Cuts:
@@ -74,6 +77,17 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], one_in: int) -> tuple[Colum
     return F.expr(condition), sum(heavy.values())
 
 
+def frequent_keys(rows: DataFrame, keys: Sequence[str], one_in: int) -> Column:
+    """A condition for at most ``one_in`` keys, among them all with over one in so many rows.
+
+    Unlike ``heavy_keys`` it shuffles no count per key, so it suits keys that are nearly as many as
+    the rows. Beyond 10,000, ``one_in`` makes no difference.
+    """
+    key_hash = F.xxhash64(*keys)
+    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], max(1 / one_in, _MIN_SHARE))
+    return key_hash.isin(frequent.first()[0])
+
+
 def quantiles(
     rows: DataFrame, positions: list[Column], n_slices: int, n_rows: int
 ) -> list[list[int]]:

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickfold.functions.columns import present
 from tickfold.operators.joins import Lookup
 from tickfold.session import task_count
 from tickfold.workspace import materialize
@@ -13,7 +14,13 @@ MIN_ACCURACY = 10_000
 
 
 def exact_medians(
-    rows: DataFrame, key: str | Sequence[str], value: str, accuracy: int | None = None
+    rows: DataFrame,
+    key: str | Sequence[str],
+    value: str,
+    accuracy: int | None = None,
+    *,
+    is_large: Column | None = None,
+    with_extremes: bool = False,
 ) -> DataFrame:
     """``median`` and ``n_values`` of the non-null ``value`` per non-null ``key``.
 
@@ -21,29 +28,56 @@ def exact_medians(
     sketch first brackets the middle; a second pass counts the values on either side, and sorts
     only the distinct ones inside the bracket, which are about ``8 / accuracy`` of the group. By
     default that is less than one task's share, on a cluster of any size.
+
+    A sketch of a few values is no smaller than they are. Given ``is_large``, a condition on the
+    key, only those groups are sketched and the others are sorted whole, with the same result.
+    ``with_extremes`` adds each group's ``least`` and ``greatest`` value.
     """
     accuracy = accuracy or max(MIN_ACCURACY, 16 * task_count(rows.sparkSession))
     keys = [key] if isinstance(key, str) else list(key)
-    values = rows.select(*keys, F.col(value).alias("value")).where("value IS NOT NULL")
+    is_large = F.lit(True) if is_large is None else is_large
+    values = rows.select(*keys, F.col(value).alias("value")).where(present(*keys, "value"))
+    singles = values.where(~is_large).withColumn("n", F.lit(1))
+    bins = _bins_around_middle(values.where(is_large), keys, accuracy).unionByName(singles)
+
+    rising = Window.partitionBy(*keys).orderBy("value")
+    so_far = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    group = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = bins.withColumns(
+        {
+            "upto": F.sum("n").over(so_far),
+            "next_value": F.lead("value").over(rising),
+            "n_values": F.sum("n").over(group),
+            "least": F.min("value").over(group),
+            "greatest": F.max("value").over(group),
+        }
+    )
+    middle = ranked.where("2 * (upto - n) < n_values AND 2 * upto >= n_values")
+    median = "(value + if(2 * upto > n_values, value, next_value)) / 2 AS median"
+    extremes = ["least", "greatest"] if with_extremes else []
+    return middle.select(*keys, "n_values", F.expr(median), *extremes)
+
+
+def _bins_around_middle(values: DataFrame, keys: list[str], accuracy: int) -> DataFrame:
+    """Reduce each group to bins of ``n`` values, exact near the median and at both extremes."""
     margin = 4 / accuracy
     shares = [max(0.5 - margin, 0.0), min(0.5 + margin, 1.0)]
-    sketched = values.groupBy(keys).agg(F.percentile_approx("value", shares, accuracy).alias("at"))
-    brackets = materialize(sketched.selectExpr(*keys, "at[0] AS low", "at[1] AS high"))
-
-    # Values outside the bracket form one bin per side, represented by the value nearest to it.
-    # In a small group that value can itself be one of the middle two.
-    side = F.expr("CASE WHEN value < low THEN -1 WHEN value > high THEN 1 ELSE 0 END")
-    bins = (
-        Lookup(brackets, keys)
+    sketched = values.groupBy(keys).agg(
+        F.percentile_approx("value", shares, accuracy).alias("at"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+    )
+    brackets = sketched.selectExpr(*keys, "least", "at[0] AS low", "at[1] AS high", "greatest")
+
+    # Values between the bracket and an extreme form one bin per side, represented by the value
+    # nearest to the bracket. In a small group that value can itself be one of the middle two.
+    below, above = "least < value AND value < low", "high < value AND value < greatest"
+    side = F.expr(f"CASE WHEN {below} THEN -1 WHEN {above} THEN 1 ELSE 0 END")
+    return (
+        Lookup(materialize(brackets), keys)
         .join(values)
         .withColumn("side", side)
         .groupBy(*keys, "side", F.expr("if(side = 0, value, NULL)").alias("inside"))
         .agg(F.count("*").alias("n"), F.expr("if(side < 0, max(value), min(value))").alias("value"))
+        .drop("side", "inside")
     )
-    group = Window.partitionBy(*keys)
-    ranked = bins.withColumns(
-        {"upto": F.sum("n").over(group.orderBy("value")), "n_values": F.sum("n").over(group)}
-    )
-    lower = F.expr("min(value) FILTER (WHERE 2 * upto >= n_values)")
-    upper = F.expr("min(value) FILTER (WHERE 2 * upto > n_values)")
-    return ranked.groupBy(*keys, "n_values").agg(((lower + upper) / 2).alias("median"))
