@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_same_rows, run_statement
 from tests.rows import at, frame, land, message, quote, setting, values
 from tickfold.folder import Folder
-from tickfold.jobs.archive import archive_log_to_object_store, take_inventory
+from tickfold.jobs.archive import archive_log_to_object_store, start_archiver, take_inventory
 from tickfold.jobs.consensus import consensus_prices, settle_prices
 from tickfold.jobs.healing import heal_index
 from tickfold.jobs.history import start_history_job
@@ -30,6 +30,7 @@ from tickfold.sinks.index import KeyedTable
 from tickfold.sinks.tables import AppendTable
 from tickfold.sources.messages import MessageTable
 from tickfold.sources.tables import read_committed, read_table
+from tickfold.streaming import runner
 from tickfold.streaming.consumer import Subscription, stored_log
 from tickfold.streaming.runner import Job, wait_for
 
@@ -107,6 +108,68 @@ def test_the_archive_keeps_each_message_once_past_a_half_copied_batch(
     assert Counter(values(archived)) == Counter(messages)
 
 
+def attempts(spark, job):
+    audit = values(job.audit(spark).read(), "recorded_at", "batch_id", "n_rows", "status")
+    return [attempt[1:] for attempt in audit]
+
+
+def test_a_batch_is_archived_and_counted_by_one_uncached_job(spark, tmp_path, monkeypatch):
+    # The unreadable payload and the message of nulls are made up for the test.
+    messages = [message(0, None), message(1, b""), *[message(2, b"\xff")] * 2, (None,) * 5]
+    log, job = MessageTable(land(tmp_path, "quote_messages", messages)), Job.at(tmp_path / "job")
+    monkeypatch.delattr(runner, "cached")
+    query = start_archiver(spark, log, job.path("messages"), job)
+    wait_for(query)
+
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == 1
+    assert Counter(values(read_committed(spark, job.path("messages")))) == Counter(messages)
+    assert attempts(spark, job) == [(0, 5, "written")]
+
+
+def test_the_archive_audits_empty_failed_replayed_and_unreadable_batches(
+    spark, tmp_path, monkeypatch
+):
+    job = Job.at(tmp_path / "out")
+
+    def archive():
+        archive_log_to_object_store(spark, tmp_path, job.records)
+
+    path = land(tmp_path, "quote_messages", [])
+    archive()
+    assert not list(tmp_path.glob("out/messages/*"))
+
+    land(tmp_path, "quote_messages", [message(0, None), message(1, b"")])
+    with stopping_halfway(monkeypatch, 0):
+        archive()
+    archive()
+    for progress in ("1", ".1.crc"):
+        os.remove(f"{job.checkpoint}/commits/{progress}")
+    archive()
+
+    # This damaged file is made up for the test.
+    (tmp_path / path / "damaged.parquet").write_text("no Parquet")
+    with pytest.raises(StreamingQueryException):
+        archive()
+
+    assert attempts(spark, job) == [
+        (0, 0, "empty"),
+        (1, 2, "failed"),
+        (1, 2, "written"),
+        (1, 2, "written"),
+        (2, None, "failed"),
+    ]
+    assert read_committed(spark, job.path("messages")).count() == 2
+
+
+def test_a_batch_that_the_archive_refuses_can_be_quarantined(spark, tmp_path):
+    log = MessageTable(land(tmp_path, "quote_messages", [message(0, None)]))
+    job = Job.at(tmp_path / "job", on_error="quarantine")
+    foreign_folder = land(tmp_path, "watchlists", [])
+    wait_for(start_archiver(spark, log, foreign_folder, job))
+    assert attempts(spark, job) == [(0, 1, "failed")]
+    assert values(read_committed(spark, job.path("quarantine")), "msg_offset") == [(0,)]
+
+
 def test_a_retried_migration_lets_a_consumer_resume(
     spark, odd_feed, odd_dir, tmp_path, monkeypatch
 ):

archive_log_to_object_store: count each batch while writing it

Symptom: archive_log_to_object_store went over every micro-batch three times: to cache it, to count it for the audit, and to write it.
Evidence: At ten times sf0.1, filling the cache was the costliest stage (5 of 12 task seconds), and it held 261 MB for 45 MB of input, although the archive writes each batch only once.
Fix: The batch goes straight to the archive and is counted in that pass. An empty batch still makes no commit, failed and replayed batches keep their audit rows, and a job that quarantines keeps its cache.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 224 -> 181 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 1.18 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 681 -> 469 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 29.02 -> 7.14 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 205 -> 191 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 1.18 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -20,7 +20,8 @@ def start_archiver(spark: SparkSession, source: MessageLog, path: str, job: Job)
     Neither the archive nor the job's progress needs an atomic rename (see ``tickfold.commits``).
     """
     archive = AppendTable(spark, path, MESSAGE)
-    return start_job(read_messages(spark, source, None), job, Delivery(archive.append))
+    delivery = Delivery(archive.append_and_count, single_pass=True)
+    return start_job(read_messages(spark, source, None), job, delivery)
 
 
 def take_inventory(spark: SparkSession, path: str) -> DataFrame:

@@ -5,9 +5,10 @@ whose token is already there is skipped, which is what makes a replayed micro-ba
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,10 @@ def new_token() -> str:
     return uuid.uuid4().hex
 
 
+class _NoRows(Exception):
+    """Gives up a write that turned out to be empty."""
+
+
 class Table:
     """What all kinds of table share: a folder of commits with rows of one schema."""
 
@@ -59,10 +64,17 @@ class Table:
         return reader.parquet(*(f"{self.folder.path}/{name}" for name in names))
 
     def _write(
-        self, rows: DataFrame, token: str, full: bool = False, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        token: str,
+        full: bool = False,
+        partition_by: Sequence[str] = (),
+        before_commit: Callable[[], None] | None = None,
     ) -> str:
         with Commits(self.folder).adding(token, full) as (name, path):
             rows.select(self.schema.names).write.partitionBy(*partition_by).parquet(path)
+            if before_commit:
+                before_commit()
         return name
 
 
@@ -82,10 +94,30 @@ class AppendTable(Table):
         super().__init__(spark, path, schema)
         self.unique_by = [unique_by] if isinstance(unique_by, str) else list(unique_by)
 
-    def append(self, rows: DataFrame, token: str) -> None:
-        """Add the table's columns of ``rows``, unless this token was written before."""
+    def append(
+        self, rows: DataFrame, token: str, before_commit: Callable[[], None] | None = None
+    ) -> None:
+        """Add the table's columns of ``rows``, unless this token was written before.
+
+        ``before_commit`` runs once the files are written. If it raises, nothing is added.
+        """
         if not self.holds(token):
-            self._write(self.without_stored(rows, *self.unique_by), token)
+            fresh = self.without_stored(rows, *self.unique_by)
+            self._write(fresh, token, before_commit=before_commit)
+
+    def append_and_count(self, rows: DataFrame, token: str) -> int:
+        """Append ``rows`` and count them in the same pass. Without rows, no commit is made."""
+        if self.holds(token):
+            return rows.count()
+        seen = Observation()
+
+        def require_rows() -> None:
+            if not seen.get["n_rows"]:
+                raise _NoRows
+
+        with suppress(_NoRows):
+            self.append(rows.observe(seen, F.count("*").alias("n_rows")), token, require_rows)
+        return seen.get["n_rows"]
 
     def rewrite(self, rows: DataFrame, token: str) -> None:
         """Make ``rows`` all that the table holds. Earlier tokens still count as written."""

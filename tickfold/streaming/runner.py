@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Literal
 
@@ -20,7 +21,7 @@ from tickfold.workspace import cached
 log = logging.getLogger(__name__)
 
 # Receives a non-empty batch, and a token that is the same whenever that batch is replayed.
-Handler = Callable[[DataFrame, str], None]
+Handler = Callable[[DataFrame, str], int | None]
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,9 @@ class Delivery:
     ``reject_reason`` is not null are copied to the rejects table; the handler still sees them.
     ``identity`` names the columns by which a row that is delivered again is recognised there.
     ``split`` cuts a batch that may be too large to cache into named parts, each delivered in turn.
+
+    A ``single_pass`` handler reads its batch once, returns how many rows it had, and writes nothing
+    if it had none. Its batch is cached only if the rejects or the quarantine may need it too.
     """
 
     handler: Handler
@@ -74,6 +78,7 @@ class Delivery:
     reject_reason: Column | None = None
     identity: str | Sequence[str] = ()
     split: Callable[[DataFrame], Iterable[tuple[str, DataFrame]]] | None = None
+    single_pass: bool = False
 
 
 def start_job(stream: DataFrame, job: Job, delivery: Delivery) -> StreamingQuery:
@@ -118,9 +123,13 @@ def deliver(rows: DataFrame, batch_id: int, token: str, job: Job, delivery: Deli
     Only the handler's failures are quarantined. A batch that cannot be read always stops the job.
     """
     audit = job.audit(rows.sparkSession)
+    prepared = delivery.prepare(rows) if delivery.prepare else rows
+    if delivery.single_pass and delivery.reject_reason is None and job.on_error == "fail":
+        _deliver_uncached(prepared, batch_id, token, audit, delivery.handler)
+        return
     reason = F.lit(None) if delivery.reject_reason is None else delivery.reject_reason
     n_rows, handed_over = None, False
-    with cached(delivery.prepare(rows) if delivery.prepare else rows) as batch:
+    with cached(prepared) as batch:
         try:
             n_rows, n_rejects = batch.agg(F.count("*"), F.count(reason)).first()
             if n_rejects:
@@ -141,3 +150,20 @@ def deliver(rows: DataFrame, batch_id: int, token: str, job: Job, delivery: Deli
         else:
             log.info("batch %d: %d rows, %d rejects", batch_id, n_rows, n_rejects)
             audit.write_audit(batch_id, n_rows, WRITTEN if n_rows else EMPTY)
+
+
+def _deliver_uncached(
+    batch: DataFrame, batch_id: int, token: str, audit: AuditTrail, handler: Handler
+) -> None:
+    """Record the handler's own count. A failed batch is counted afterwards, if it can be read."""
+    n_rows = None
+    try:
+        n_rows = handler(batch, token)
+    except Exception as error:
+        log.error("batch %d failed: %s", batch_id, error)
+        with suppress(Exception):
+            n_rows = batch.count()
+        audit.write_audit(batch_id, n_rows, FAILED, str(error))
+        raise
+    log.info("batch %d: %d rows, 0 rejects", batch_id, n_rows)
+    audit.write_audit(batch_id, n_rows, WRITTEN if n_rows else EMPTY)
