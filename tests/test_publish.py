@@ -3,12 +3,14 @@
 import itertools
 import json
 import os
+import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.rows import at, frame, land, quote, setting, values
+from tests.rows import at, frame, land, quote, setting, tick, values
 from tickfold.jobs.publish import (
     PUBLISHED_MESSAGE,
     encode_ticks,
@@ -154,6 +156,46 @@ def test_refilled_topics_decode_to_the_ticks_in_order(spark, data_dir, tmp_path)
     assert by_offset == values(log, "topic", "tick_seq")
 
 
+@pytest.mark.parametrize("rows_per_commit, n_commits, n_counts", [(1000, 1, 1), (200, 2, 3)])
+def test_a_refill_repeats_no_count_comparison_or_sort(
+    spark, tmp_path, monkeypatch, rows_per_commit, n_commits, n_counts
+):
+    assets = ["hot", "", "hot", None, "hot", "rare"]
+    ticks = [tick(n, None, None, assets[n % 6]) for n in reversed(range(300))]
+    land(tmp_path, "tick_batches", ticks + ticks[::7])
+    append, count, plans, counted = AppendTable.append, type(spark.range(0)).count, [], []
+
+    def recording(self, rows, token):
+        if self.folder.path.endswith("messages"):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        append(self, rows, token)
+
+    def counting(rows):
+        counted.append(rows)
+        return count(rows)
+
+    monkeypatch.setattr(AppendTable, "append", recording)
+    monkeypatch.setattr(type(spark.range(0)), "count", counting)
+    with setting(spark, MAX_ROWS_SETTING, rows_per_commit):
+        encode_ticks(spark, tmp_path, f"{tmp_path}/out")
+
+    assert (len(plans), len(counted)) == (n_commits, n_counts)
+    assert not any(re.search(r"LeftAnti|Sort \[.*msg_offset", plan) for plan in plans)
+    assert all(plan.index("Window") < plan.index("Sort") for plan in plans)
+
+    for file in tmp_path.glob("out/messages/commit=*/*.parquet"):
+        places = pq.ParquetFile(file).read(["topic", "msg_offset"])
+        assert places == places.sort_by([("topic", "ascending"), ("msg_offset", "ascending")])
+    log = spark.read.parquet(f"{tmp_path}/out/messages")
+    assert values(log, "topic", "msg_offset", "tick_seq") == [
+        (f"crypto_{asset}", offset, n)
+        for asset in ("", "hot", "rare")
+        for offset, n in enumerate(n for n in range(300) if assets[n % 6] == asset)
+    ]
+    rejects = spark.read.parquet(f"{tmp_path}/out/rejects")
+    assert values(rejects, "tick_seq") == [(n,) for n in range(3, 300, 6)]
+
+
 def landed_files(folder, bodies):
     """Land bodies by relative path, one minute apart."""
     for minute, (name, body) in enumerate(bodies.items()):

@@ -98,14 +98,21 @@ def refill_topics(
     Ticks without an id have no topic, and go to the rejects.
     """
     publisher = publisher_for(ticks.sparkSession, with_layout(target, REFILLED_MESSAGE))
+
+    # Ranges share no tick. Planned before any write, none is compared with the others' commits.
+    planned = []
     for part in consecutive_ranges(ticks, "tick_seq", TICKS_PER_TASK):
-        fresh = publisher.unpublished(ticks.where(part.holds("tick_seq")), "tick_seq")
+        backlog = ticks.where(part.holds("tick_seq"))
+        fresh = publisher.unpublished(backlog, "tick_seq")
+        planned.append((fresh, part.n_rows if fresh is backlog else None))
+
+    for fresh, size_hint in planned:
         token = new_token()
         with cached(distinct_ticks(fresh)) as once:
             set_aside(once.where("id IS NULL"), rejects_path, token, "tick_seq")
             messages = encode_messages(once.where("id IS NOT NULL"), prefix)
             stamped = messages.withColumn("broker_ts", F.lit(datetime.now(timezone.utc)))
-            publisher.write_messages(stamped, token, ["broker_ts", "tick_seq"])
+            publisher.write_messages(stamped, token, ["broker_ts", "tick_seq"], size_hint)
 
 
 def with_layout(log: MessageLog, schema: str) -> MessageLog:

@@ -110,14 +110,22 @@ class Series:
     n_tasks: int | None = None
 
     @classmethod
-    def by_quantiles(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
+    def by_quantiles(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        size_hint: int | None = None,
+    ) -> "Series":
         """A series in order of whole numbers or times, with the heavy keys of ``rows`` cut evenly.
 
         Scans the keys and the first two order columns, so ``rows`` should be the cheapest DataFrame
         that has them. Where many rows share a value of the first, they are sliced by the second.
         Slices and tasks grow in number with ``rows``, so that the memory of a task does not.
+        A caller that knows how many there are at most saves a count by passing ``size_hint``.
         """
-        n_tasks = tasks_to_hold(rows.sparkSession, rows.count(), ROWS_PER_TASK)
+        n_rows = rows.count() if size_hint is None else size_hint
+        n_tasks = tasks_to_hold(rows.sparkSession, n_rows, ROWS_PER_TASK)
         positions = [whole_number(rows, name) for name in order[:2]]
         first, *others = find_cuts(rows, positions, _slice_count(rows, n_tasks), keys)
         slice_no = first.slice_no()

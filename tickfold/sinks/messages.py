@@ -1,6 +1,7 @@
 """Publishing routed messages, to a Kafka cluster or to a Parquet message table.
 
-A publisher reads its messages several times, so they should be cached or materialized.
+A publisher reads its messages several times, so they should be cached or materialized. A
+``size_hint``, which says how many they are at most, spares it a pass to count them.
 """
 
 from collections.abc import Sequence
@@ -33,7 +34,9 @@ class BrokerPublisher:
         """All ``rows``, since a broker cannot be asked what it holds."""
         return rows
 
-    def write_messages(self, messages: DataFrame, token: str, order: Sequence[str]) -> None:
+    def write_messages(
+        self, messages: DataFrame, token: str, order: Sequence[str], size_hint: int | None = None
+    ) -> None:
         """Send each ``payload`` to its ``topic`` without a key, and wait for the broker."""
         place = ["topic", *order]
         ends = messages.groupBy("topic").agg(F.max(F.struct(*order)).alias("end"))
@@ -67,18 +70,20 @@ class TablePublisher:
         """The ``rows`` whose ``key`` no message in the log has."""
         return self._log.without_stored(rows, *key)
 
-    def write_messages(self, messages: DataFrame, token: str, order: Sequence[str]) -> None:
+    def write_messages(
+        self, messages: DataFrame, token: str, order: Sequence[str], size_hint: int | None = None
+    ) -> None:
         """Append messages with ``topic``, ``broker_ts`` and ``payload``, numbered by ``order``."""
         if self._log.holds(token):
             return
         records = messages.withColumns(
             {"partition_id": F.lit(0).cast("long"), "payload": F.col("payload").cast("binary")}
         )
-        series = Series.by_quantiles(records, ["topic"], order)
+        series = Series.by_quantiles(records, ["topic"], order, size_hint)
         numbered = series.with_running(self._with_last_offset(records), _no=earlier_sum(F.lit(1)))
         offset = F.zeroifnull(F.col("last_offset") + 1) + F.col("_no")
-        numbered = numbered.withColumn("msg_offset", offset)
-        self._log.append(numbered.sortWithinPartitions("topic", "msg_offset"), token)
+        # The window that numbers the messages leaves each task's share sorted by topic and offset.
+        self._log.append(numbered.withColumn("msg_offset", offset), token)
 
     def _with_last_offset(self, records: DataFrame) -> DataFrame:
         """Add where each topic ends, from a small table that is caught up one write at a time."""
